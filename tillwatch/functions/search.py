@@ -1,0 +1,16 @@
+"""Binary search in an array column."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_at_most(ascending: Column, key: Column, max_length: int) -> Column:
+    """How many elements of a sorted array of up to ``max_length`` are ``<= key``; 0 for a null array."""
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(max_length, 1).bit_length()))))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
