@@ -117,6 +117,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, request, query, sql, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, folder), sql, folder)

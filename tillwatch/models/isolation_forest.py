@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -75,21 +76,25 @@ class IsolationForest:
         return spark.createDataFrame(self.nodes, NODE_SCHEMA)
 
     @cached_property
-    def _packed(self) -> Broadcast:
+    def _trees(self) -> Broadcast:
         index_of = {name: index for index, name in enumerate(self.preparation.features)}
-        nodes = {name: self.nodes[name].to_numpy() for name in self.nodes.column_names}
-        nodes["feature_index"] = np.array([index_of.get(name, -1) for name in nodes["split_feature"]])
-        return SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(isolation_trees.PackedForest(nodes)))
+        nodes = defaultdict(dict)
+        for tree_id, node_id, _, rows, feature, split in zip(*self.nodes.to_pydict().values()):
+            nodes[tree_id][node_id] = (rows, index_of.get(feature), split)
+        trees = [isolation_trees.Tree(nodes[tree_id]) for tree_id in sorted(nodes)]
+        return SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(trees))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, without a shuffle. The features in the output stay as they were."""
-        packed, width = self._packed, len(self.preparation.features)
+        pickled_trees = self._trees
 
         @F.arrow_udf("double")
-        def anomaly_score(inputs: pa.Array) -> pa.Array:
-            return pa.array(cloudpickle.loads(packed.value).score(inputs.flatten().to_numpy().reshape(-1, width)))
+        def anomaly_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            trees = cloudpickle.loads(pickled_trees.value)
+            for batch in batches:
+                yield pa.array(isolation_trees.score(trees, np.stack([column.to_numpy() for column in batch.flatten()])))
 
-        return rows.withColumn("anomaly_score", anomaly_score(F.array(*self.preparation.standardized())))
+        return rows.withColumn("anomaly_score", anomaly_score(F.struct(*self.preparation.standardized())))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the trees as Parquet, and the feature list, medians and scaling as JSON."""

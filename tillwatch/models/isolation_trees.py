@@ -5,7 +5,8 @@ After Liu, Ting and Zhou, "Isolation Forest", ICDM 2008. Node k has the children
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
@@ -33,40 +34,50 @@ def grow(sample: np.ndarray, random: np.random.Generator) -> Iterator[tuple[int,
         pending += [(2 * node_id + 1, rows[~goes_left]), (2 * node_id, rows[goes_left])]
 
 
-def expected_depth(rows: np.ndarray) -> np.ndarray:
+def expected_depth(rows: int) -> float:
     """How many further splits it takes, on average, to isolate one of so many rows."""
-    others = np.maximum(rows - 1, 1)
-    return np.where(rows > 2, 2 * (np.log(others) + EULER_GAMMA) - 2 * others / (others + 1), rows - 1.0)
-
-
-class PackedForest:
-    """Trees as arrays indexed by tree and node id, so that a whole batch descends one level at a time.
-
-    Every leaf is extended leftwards to the deepest level. All rows then take the same number of steps.
-    """
-
-    def __init__(self, nodes: dict[str, np.ndarray]):
-        trees, ids, depths, counts = (nodes[name] for name in ("tree_id", "node_id", "depth", "sample_count"))
-        leaf = nodes["feature_index"] < 0
-        self.levels = int(depths.max())
-        shape = (int(trees.max()) + 1, 2 << self.levels)
-
-        self.features = np.zeros(shape, dtype=np.intp)
-        self.features[trees[~leaf], ids[~leaf]] = nodes["feature_index"][~leaf]
-        self.splits = np.full(shape, np.inf)
-        self.splits[trees[~leaf], ids[~leaf]] = nodes["split_value"][~leaf]
-        self.path_lengths = np.zeros(shape)
-        self.path_lengths[trees[leaf], (ids << (self.levels - depths))[leaf]] = (depths + expected_depth(counts))[leaf]
-        self.usual_path_length = float(expected_depth(counts.max())) or 1.0
-
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly scores in (0, 1]: the sooner the trees isolate a row, the higher."""
-        cells = rows.ravel()
-        row_starts = np.arange(len(rows)) * rows.shape[1]
-        path_sum = np.zeros(len(rows))
-        for features, splits, path_lengths in zip(self.features, self.splits, self.path_lengths):
-            nodes = np.ones(len(rows), dtype=np.intp)
-            for _ in range(self.levels):
-                nodes += nodes + (cells.take(row_starts + features.take(nodes)) > splits.take(nodes))
-            path_sum += path_lengths.take(nodes)
-        return np.exp2(-path_sum / len(self.features) / self.usual_path_length)
+    return rows - 1.0 if rows <= 2 else 2 * (math.log(rows - 1) + EULER_GAMMA) - 2 * (rows - 1) / rows
+
+
+class Tree:
+    """One tree, laid out so that whole columns pass through it at once."""
+
+    def __init__(self, nodes: Mapping[int, tuple[int, int | None, float | None]]):
+        """``nodes`` maps each id to (rows, feature index, split value)."""
+        lengths = []
+
+        def nest(node_id: int) -> tuple | None:
+            rows, feature, split = nodes[node_id]
+            if feature is None:
+                lengths.append(node_id.bit_length() - 1 + expected_depth(rows))
+                return None
+            leaves_before = len(lengths)
+            left = nest(2 * node_id)
+            return feature, split, left, len(lengths) - leaves_before, nest(2 * node_id + 1)
+
+        self._root = nest(1)
+        self._path_lengths = np.array(lengths)
+        self._leaf_type = np.min_scalar_type(len(lengths) - 1)
+        self.sample_size = nodes[1][0]
+
+    def path_lengths(self, columns: np.ndarray) -> np.ndarray:
+        if self._root is None:
+            return self._path_lengths.repeat(columns.shape[1])
+        return self._path_lengths.take(self._leaves(self._root, columns))
+
+    def _leaves(self, node: tuple, columns: np.ndarray) -> np.ndarray:
+        """The leaf, counted from the left of this subtree, that each row would reach in it.
+
+        Every split is compared for every row. Sweeping bytes is faster than following each row's path.
+        """
+        feature, split, left, left_leaves, right = node
+        goes_right = (columns[feature] > split).view(np.uint8)
+        skipped = self._leaf_type.type(left_leaves)
+        leaves = goes_right * (self._leaves(right, columns) + skipped if right else skipped)
+        return np.maximum(leaves, self._leaves(left, columns), out=leaves) if left else leaves
+
+
+def score(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    """Anomaly scores in (0, 1] of a features-by-rows matrix: the sooner the trees isolate a row, the higher."""
+    mean_path_lengths = sum(tree.path_lengths(columns) for tree in trees) / len(trees)
+    return np.exp2(-mean_path_lengths / (expected_depth(trees[0].sample_size) or 1.0))

@@ -7,17 +7,18 @@ interpolation and fails on an empty column, and its scaler divides by the sample
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.profiling import aggregate_each
+from tillwatch.functions.arithmetic import finite_or_null
 from tillwatch.operators.quantiles import MEDIAN, exact_quantiles
+from tillwatch.operators.reshape import name_of, stack_numbers
 from tillwatch.sources import files
 
-_IS_PRESENT = "abs(double({0})) < double('inf')"
 _PREPARATION_FILE = "preparation.json"
 
 
@@ -29,12 +30,12 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> MedianImputer:
-        medians = dict(exact_quantiles(rows, features, MEDIAN).collect())
+        medians = dict(exact_quantiles(rows, features, MEDIAN).select("column_name", "median").collect())
         return cls({name: medians.get(name, 0.0) for name in features})
 
     def formula(self, name: str) -> str:
         """The filled feature as a SQL expression of type double."""
-        return f"IF({_IS_PRESENT.format(f'`{name}`')}, double(`{name}`), {self.fill_values[name]!r}D)"
+        return f"IF(abs(double(`{name}`)) < double('inf'), double(`{name}`), {self.fill_values[name]!r}D)"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The rows with their missing feature values filled."""
@@ -42,22 +43,22 @@ class MedianImputer:
 
     def report(self, rows: DataFrame, in_fit: Column) -> DataFrame:
         """Per feature: its fill value, and in fit and test rows how many values it replaces and the mean after."""
-        pairs = rows.select(
-            in_fit.alias("_in_fit"),
-            *(F.expr(f"struct(`{name}` AS raw, {self.formula(name)} AS filled) AS `{name}`") for name in self.fill_values),
-        )
-        statistics = {"filled": f"count(*) - count_if({_IS_PRESENT.format('{0}.raw')})", "mean": "avg({0}.filled)"}
-        names, values = F.lit(list(self.fill_values)), F.lit(list(self.fill_values.values()))
+        features = list(self.fill_values)
+        fill_value = F.get(F.lit(list(self.fill_values.values())), "column_no")
+        value, periods = finite_or_null("value"), {"fit": F.col("in_fit"), "test": ~F.col("in_fit")}
         return (
-            aggregate_each(pairs, list(self.fill_values), statistics, ["_in_fit"])
-            .groupBy(F.col("column_name").alias("feature"))
+            stack_numbers(rows.withColumn("in_fit", in_fit), features, ["in_fit"])
+            .groupBy("column_no")
             .agg(
-                F.map_from_arrays(names, values)[F.col("column_name")].alias("fill_value"),
-                F.expr("sum(IF(_in_fit, filled, 0)) AS fit_filled"),
-                F.expr("sum(IF(_in_fit, 0, filled)) AS test_filled"),
-                F.expr("max(IF(_in_fit, mean, NULL)) AS fit_mean_after"),
-                F.expr("max(IF(_in_fit, NULL, mean)) AS test_mean_after"),
+                name_of(features).alias("feature"),
+                fill_value.alias("fill_value"),
+                *(F.count_if(test & value.isNull()).alias(f"{name}_filled") for name, test in periods.items()),
+                *(
+                    F.avg(F.when(test, F.coalesce(value, fill_value))).alias(f"{name}_mean_after")
+                    for name, test in periods.items()
+                ),
             )
+            .drop("column_no")
         )
 
 
@@ -71,17 +72,15 @@ class Preparation:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Preparation:
-        imputer = MedianImputer.fit(rows, features)
-        # Distances from the median are exactly 0 for a constant feature, where a mean could be off in its last bit.
-        distances = rows.selectExpr(
-            *(f"{imputer.formula(name)} - {fill!r}D AS `{name}`" for name, fill in imputer.fill_values.items())
-        )
-        moments = aggregate_each(distances, features, {"mean": "avg({0})", "std": "stddev_pop({0})"}).collect()
-        return cls(
-            imputer,
-            means={name: imputer.fill_values[name] + (mean or 0.0) for name, mean, _ in moments},
-            scales={name: std or 1.0 for name, _, std in moments},
-        )
+        """Filling adds copies of the median, so the filled moments follow from the unfilled ones without a scan."""
+        fills, means, scales = dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)
+        for known in exact_quantiles(rows, features, MEDIAN, moments=True).collect():
+            name, row_count = known.column_name, known.value_count + known.missing_count
+            filled_share, gap = known.missing_count / row_count, known.median - known.mean
+            fills[name] = known.median
+            means[name] = known.mean + filled_share * gap
+            scales[name] = math.sqrt(known.squares / row_count + filled_share * (1 - filled_share) * gap * gap) or 1.0
+        return cls(MedianImputer(fills), means, scales)
 
     @property
     def features(self) -> list[str]:

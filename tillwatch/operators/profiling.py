@@ -10,22 +10,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import safe_ratio
 from tillwatch.functions.clock import HOURS_PER_DAY
 from tillwatch.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles
-from tillwatch.operators.reshape import join_null_safe
-
-_MOMENTS = {
-    "row_count": "count(*)",
-    "value_count": "count({0})",
-    "mean": "avg({0})",
-    "std": "stddev_samp({0})",
-    "min": "double(min({0}))",
-    "max": "double(max({0}))",
-}
-_FINITENESS = {
-    "positive_inf_count": "count_if({0} = double('inf'))",
-    "negative_inf_count": "count_if({0} = double('-inf'))",
-    "missing_count": "count_if({0} IS NULL OR isnan({0}))",
-    "finite_count": "count_if(abs({0}) < double('inf'))",
-}
+from tillwatch.operators.reshape import name_of, stack_numbers
+from tillwatch.sources.scratch import local_table
 
 
 def aggregate_each(
@@ -58,12 +44,17 @@ def _with_declarations(profile: DataFrame, rows: DataFrame) -> DataFrame:
     return profile.withColumns({"column_no": column_no, "data_type": data_type})
 
 
-def describe_numbers(
-    rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group and column: row and value counts, mean, sample deviation, extremes and exact quantiles."""
-    moments = aggregate_each(rows, columns, _MOMENTS, by)
-    return join_null_safe(moments, exact_quantiles(rows, columns, levels, by), [*by, "column_name"], "left")
+def _for_every_column(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give the columns that had nothing to aggregate a row too, with counts of 0."""
+    names = local_table(profile.sparkSession, [{"column_name": name} for name in columns], "column_name string")
+    counts = [name for name in profile.columns if name.endswith("_count")]
+    return names.join(F.broadcast(profile), "column_name", "left").fillna(0, counts)
+
+
+def describe_numbers(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Per column, over its finite values: counts, mean, sample deviation, extremes and exact quantiles."""
+    profile = exact_quantiles(rows, columns, levels, moments=True)
+    return _for_every_column(profile, columns).withColumn("std", F.expr("sqrt(try_divide(squares, value_count - 1))"))
 
 
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,8 +111,19 @@ def time_coverage(transactions: DataFrame) -> DataFrame:
 
 def finiteness(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its infinite, missing and finite values, and its nulls once infinities are removed."""
+    counts = (
+        stack_numbers(rows, features)
+        .groupBy("column_no")
+        .agg(
+            name_of(features).alias("column_name"),
+            F.expr("count_if(value = double('inf')) AS positive_inf_count"),
+            F.expr("count_if(value = double('-inf')) AS negative_inf_count"),
+            F.expr("count_if(value IS NULL OR isnan(value)) AS missing_count"),
+            F.expr("count_if(abs(value) < double('inf')) AS finite_count"),
+        )
+    )
     return (
-        aggregate_each(rows, features, _FINITENESS)
+        _for_every_column(counts.drop("column_no"), features)
         .withColumnRenamed("column_name", "feature")
         .withColumn("null_count_after", F.expr("positive_inf_count + negative_inf_count + missing_count"))
     )
@@ -145,7 +147,7 @@ def feature_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return describe_numbers(rows, features).select(
         F.col("column_name").alias("feature"),
         "value_count",
-        safe_ratio(F.expr("row_count - value_count"), "row_count").alias("null_rate"),
+        safe_ratio("missing_count", F.expr("missing_count + value_count"), fill=1).alias("null_rate"),
         "mean",
         "std",
         "min",

@@ -14,19 +14,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.reshape import join_null_safe
+from tillwatch.functions.arithmetic import finite_or_null
+from tillwatch.operators.reshape import join_null_safe, name_of, stack_numbers
 from tillwatch.sources.scratch import lookup_table, settle
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+# ``squares`` is the sum of squared distances from the mean.
+MOMENTS = ("missing_count", "mean", "squares", "min", "max")
 
 # The most values that one task sorts for one bracket.
 MAX_BRACKET_VALUES = 500_000
 
-# The first histogram has this many cells per factor of e, so under 200,000 for all doubles.
-_CELLS_PER_E = 64
-_LOG_OF_TINIEST_DOUBLE = -745
-_CELLS_PER_CUT = 4096
+# The first histogram has this many cells per factor of e, so under 100,000 for all doubles.
+_CELLS_PER_E = 32
+_LOG_OF_TINIEST_DOUBLE = math.floor(math.log(math.ulp(0)))
+_CELLS_PER_CUT = 16_384
 
 
 def exact_quantiles(
@@ -34,87 +37,92 @@ def exact_quantiles(
     columns: Sequence[str],
     levels: Mapping[str, float],
     by: Sequence[str] = (),
+    moments: bool = False,
     max_bracket_values: int = MAX_BRACKET_VALUES,
 ) -> DataFrame:
-    """One row per group and column that has finite values: ``(*by, column_name, *levels)``.
+    """One row per group and column that has finite values: ``(*by, column_name, *levels, value_count)``.
 
-    Level q interpolates linearly at position q * (n - 1), from 0, among the n sorted values.
+    Level q interpolates linearly at position q * (n - 1), from 0, among the n sorted values. With
+    ``moments``, the histogram also yields the :data:`MOMENTS`, at no further scan.
     """
-    keys = [*by, "_column"]
-    values = (
-        rows.selectExpr(*by, *(f"CAST(`{name}` AS DOUBLE) AS _{number}" for number, name in enumerate(columns)))
-        .select(*by, F.posexplode(F.array(*(f"_{number}" for number in range(len(columns))))).alias("_column", "_value"))
-        .where(F.abs("_value") < math.inf)
-    )
+    keys, facts = [*by, "column_no"], ["value_count", *(MOMENTS if moments else ())]
+    values = stack_numbers(rows, columns, by).withColumn("value", finite_or_null("value"))
+
+    def values_in(wanted: Column) -> DataFrame:
+        # A key has at most two brackets per level, and they are disjoint, so no value is multiplied.
+        joined = join_null_safe(values.where("value IS NOT NULL"), lookup_table(brackets).where(wanted), keys)
+        return joined.where("value BETWEEN low AND high")
 
-    brackets = settle(_first_brackets(values, keys, levels))
-    is_open = F.col("_low") < F.col("_high")
-    crowded = is_open & (F.col("_inside") > max_bracket_values)
+    brackets = settle(_wanted_cells(_first_cells(values, keys), keys, facts, levels))
+    is_open = F.col("low") < F.col("high")
+    crowded = is_open & (F.col("inside") > max_bracket_values)
     while not brackets.where(crowded).isEmpty():
-        finer = _cut_brackets(_values_in(values, lookup_table(brackets).where(crowded), keys), keys, levels)
+        # The two ends of a bracket fall into different cells, so every cut makes progress.
+        cell = F.expr(f"floor(try_divide(value - low, high - low) * {_CELLS_PER_CUT})")
+        finer = _wanted_cells(_histogram(values_in(crowded), [*keys, *facts, "below"], cell), keys, facts, levels)
         brackets = settle(brackets.where(~crowded).unionByName(finer))
 
     filled = (
-        _values_in(values, lookup_table(brackets).where(is_open), keys)
+        values_in(is_open)
         .groupBy(*brackets.columns)
-        .agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
+        .agg(F.sort_array(F.collect_list("value")).alias("sorted"))
         .unionByName(brackets.where(~is_open), allowMissingColumns=True)
     )
-    quantiles = filled.groupBy(*keys, "_count").agg(*(_interpolate(level).alias(name) for name, level in levels.items()))
-    return quantiles.select(*by, F.get(F.lit(list(columns)), "_column").alias("column_name"), *levels)
+    quantiles = filled.groupBy(*keys, *facts).agg(*(_interpolate(level).alias(name) for name, level in levels.items()))
+    return quantiles.select(*by, name_of(columns).alias("column_name"), *levels, *facts)
 
 
-def _position(level: float) -> Column:
-    return (F.col("_count") - 1) * float(level)
+def _histogram(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    return values.groupBy(*keys, cell.alias("cell")).agg(
+        F.count("value").alias("inside"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("*").alias("cell_rows"),
+        F.sum("value").alias("cell_sum"),
+        F.var_pop("value").alias("cell_variance"),
+    )
 
 
-def _first_brackets(values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cells on a logarithmic scale, which needs no knowledge of the range and suits long tails."""
-    magnitude = ((F.ln(F.abs("_value")) - _LOG_OF_TINIEST_DOUBLE) * _CELLS_PER_E * F.signum("_value")).cast("int")
-    cells = _histogram(values, keys, F.coalesce(magnitude, F.lit(0)))
-    counted = cells.withColumns({"_below": F.lit(0), "_count": F.sum("_inside").over(Window.partitionBy(*keys))})
-    return _cells_with_wanted_ranks(counted, keys, levels)
-
-
-def _cut_brackets(values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Equal-width cells within each bracket. Its two ends fall apart, so every cut makes progress."""
-    share = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
-    cells = _histogram(values, [*keys, "_count", "_below"], F.floor(share * _CELLS_PER_CUT))
-    return _cells_with_wanted_ranks(cells, keys, levels)
+    magnitude = f"int(sign(value) * (ln(abs(value)) - {_LOG_OF_TINIEST_DOUBLE}) * {_CELLS_PER_E})"
+    all_cells = Window.partitionBy(*keys)
+    count, low, high = F.sum("inside").over(all_cells), F.min("low").over(all_cells), F.max("high").over(all_cells)
+    # A constant column gets its exact mean and no spread, where sums could be off in the last bit.
+    mean = F.when(low == high, low).otherwise(F.try_divide(F.sum("cell_sum").over(all_cells), count))
+    squares = F.expr("IF(min = max, 0, inside * (cell_variance + pow(try_divide(cell_sum, inside) - mean, 2)))")
+    missing = F.sum("cell_rows").over(all_cells) - count
+    return (
+        _histogram(values, keys, F.expr(f"coalesce({magnitude}, 0)"))
+        .withColumns({"value_count": count, "missing_count": missing, "min": low, "max": high, "mean": mean})
+        .withColumns({"squares": F.sum(squares).over(all_cells), "below": F.lit(0)})
+    )
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    return values.groupBy(*keys, cell.alias("_cell")).agg(
-        F.count("*").alias("_inside"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
+def _position(level: float) -> str:
+    if not 0 <= level <= 1:
+        raise ValueError(f"a quantile level must lie between 0 and 1, not {level}")
+    return f"((value_count - 1) * {float(level)!r}D)"
 
 
-def _cells_with_wanted_ranks(cells: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Count the values below each cell, and keep the cells that hold a neighbor of a level's position."""
-    siblings = Window.partitionBy(*keys, "_below").orderBy("_cell")
-    below, inside = F.col("_below"), F.col("_inside")
-    positions = F.array(*(_position(level) for level in levels.values()))
+def _wanted_cells(cells: DataFrame, keys: Sequence[str], facts: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """Count the values below each cell, and keep as brackets the cells that hold a neighbor of a level's position."""
+    siblings = Window.partitionBy(*keys, "below").orderBy("cell")
+    holds = (f"{position} > below - 1 AND {position} < below + inside" for position in map(_position, levels.values()))
     return (
-        cells.withColumn("_below", below + F.sum(inside).over(siblings) - inside)
-        .where(F.exists(positions, lambda position: (position > below - 1) & (position < below + inside)))
-        .select(*keys, "_count", "_below", "_inside", "_low", "_high")
+        cells.withColumn("below", F.col("below") + F.sum("inside").over(siblings) - F.col("inside"))
+        .where(f"inside > 0 AND ({' OR '.join(holds)})")
+        .select(*keys, *facts, "below", "inside", "low", "high")
     )
 
 
-def _values_in(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A key has at most two brackets per level, and they are disjoint, so no value is multiplied."""
-    return join_null_safe(values, brackets, keys).where(F.col("_value").between(F.col("_low"), F.col("_high")))
+def _interpolate(level: float) -> Column:
+    """An aggregate over the brackets of one key. A bracket without ``sorted`` values holds one value many times."""
 
+    def value_at(rank: str) -> Column:
+        value = f"IF(sorted IS NULL, low, get(sorted, try_cast({rank} - below AS INT)))"
+        return F.expr(f"max(IF({rank} >= below AND {rank} < below + inside, {value}, NULL))")
 
-def _interpolate(level: float) -> Column:
-    """An aggregate over the brackets of one key."""
     position = _position(level)
-    lower, upper = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    weight = position % 1
+    lower, upper, weight = value_at(f"floor({position})"), value_at(f"ceil({position})"), F.expr(f"{position} % 1")
     return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
-
-
-def _value_at(rank: Column) -> Column:
-    index = rank - F.col("_below")
-    value = F.when(F.isnull("_sorted"), F.col("_low")).otherwise(F.get("_sorted", index.try_cast("int")))
-    return F.max(F.when((index >= 0) & (index < F.col("_inside")), value))

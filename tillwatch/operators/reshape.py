@@ -49,8 +49,26 @@ def labeled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column
     )
 
 
+def stack_numbers(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Numeric columns as rows of ``(*by, column_no, value double)``, with ``column_no`` from 0.
+
+    A few aggregates by column number run many times faster than the same aggregates written out for
+    dozens of columns, whose generated code is too large for the JIT compiler.
+    """
+    doubles = ", ".join(f"double(`{name}`)" for name in columns)
+    return rows.selectExpr(*by, f"posexplode(array({doubles})) AS (column_no, value)")
+
+
+def name_of(columns: Sequence[str]) -> Column:
+    """The name behind the ``column_no`` of :func:`stack_numbers`."""
+    return F.get(F.lit(list(columns)), "column_no")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join on ``keys`` in which null matches null."""
     right_keys = {key: f"_right_{key}" for key in keys}
-    matches = [F.equal_null(key, other) for key, other in right_keys.items()]
+    matches = [
+        F.equal_null(key, other) if left.schema[key].nullable else F.col(key) == F.col(other)
+        for key, other in right_keys.items()
+    ]
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())

@@ -17,7 +17,7 @@ from tillwatch.plans.ingest import clean_extract
 from tillwatch.session import run_together
 from tillwatch.sources.batches import KeyedTable
 from tillwatch.sources.reports import write_report, write_reports
-from tillwatch.sources.scratch import materialize, temporary_tables
+from tillwatch.sources.scratch import checkpoint, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +48,13 @@ class FeatureStore:
     def load_or_build(self, transactions: Callable[[], DataFrame], reused: bool = True) -> DataFrame:
         """The stored features; failing that, features built from ``transactions()`` and not saved here.
 
-        Built features go to scratch space, unless the caller will not reuse them.
+        Built features are checkpointed, unless the caller will not reuse them.
         """
         if self.is_complete():
             return self.load()
         log.info("there is no complete feature table at %s; building the features", self.path)
         features = build_features(transactions())
-        return materialize(features) if reused else features
+        return checkpoint(features) if reused else features
 
     def refresh(self, latest: DataFrame) -> None:
         """Apply the latest versions of new, late and corrected transactions, one row per ``row_id``.

@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.features import build_features
 from tillwatch.schema import FIELDS
+from tillwatch.session import tuned
 from tillwatch.sources.exports import restore_exports
-from tillwatch.sources.scratch import materialize, new_folder
+from tillwatch.sources.scratch import checkpoint, new_folder
 from tillwatch.sources.tables import read_table, read_transactions
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    return read_table(tuned(spark), f"{data_dir}/{name}.parquet", columns)
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("row_id", *FIELDS)) -> DataFrame:
     """The typed ledger."""
-    return read_transactions(spark, table_path(data_dir, "transactions"))
+    return read_transactions(tuned(spark), f"{data_dir}/transactions.parquet", columns)
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new, late, resent and corrected transactions that were delivered after the ledger was taken."""
-    return read_table(spark, table_path(data_dir, "transaction_feed"), ("delivery_id", "batch_no", "row_id", *FIELDS))
+    return _table(spark, data_dir, "transaction_feed", "delivery_id", "batch_no", "row_id", *FIELDS)
 
 
 def untyped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose fields are all text."""
-    return read_table(spark, table_path(data_dir, "untyped_transactions"))
+    return _table(spark, data_dir, "untyped_transactions")
 
 
 def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV exports, archived as one row per line."""
-    return read_table(spark, table_path(data_dir, "export_lines"), ("file_name", "line_id", "line_text"))
+    return _table(spark, data_dir, "export_lines", "file_name", "line_id", "line_text")
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
@@ -44,14 +47,14 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
 
 def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of an unsupervised screen that runs elsewhere."""
-    return read_table(spark, table_path(data_dir, "outlier_scores"), ("row_id", "score"))
+    return _table(spark, data_dir, "outlier_scores", "row_id", "score")
 
 
 def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score log of classifiers that run elsewhere, retries included."""
-    return read_table(spark, table_path(data_dir, "classifier_scores"), ("model", "row_id", "step", "isfraud", "score"))
+    return _table(spark, data_dir, "classifier_scores", "model", "row_id", "step", "isfraud", "score")
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the ledger, computed once."""
-    return materialize(build_features(transactions(spark, data_dir)))
+    return checkpoint(build_features(transactions(spark, data_dir)))

@@ -12,7 +12,7 @@ from tillwatch.queries import inputs
 from tillwatch.schema import EVENT_ORDER, MONEY_FIELDS, NUMERIC_FIELDS, REQUIRED_FIELDS
 from tillwatch.sources import exports
 from tillwatch.sources.scratch import new_folder
-from tillwatch.sources.tables import first_rows, read_transactions
+from tillwatch.sources.tables import first_rows
 
 _MONEY_FEATURES = (*MONEY_FIELDS, *BALANCE_RATIOS)
 
@@ -35,7 +35,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_rows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10,000 rows of the ledger, with the columns that features need."""
-    return first_rows(read_transactions(spark, inputs.table_path(data_dir, "transactions"), ("row_id", *REQUIRED_FIELDS)))
+    return first_rows(inputs.transactions(spark, data_dir, ("row_id", *REQUIRED_FIELDS)))
 
 
 def event_order(spark: SparkSession, data_dir: str) -> DataFrame:

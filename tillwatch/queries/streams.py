@@ -9,7 +9,7 @@ from tillwatch.operators.features import build_features
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.queries import inputs
 from tillwatch.schema import EVENT_ORDER
-from tillwatch.sources.scratch import materialize, new_folder
+from tillwatch.sources.scratch import checkpoint, new_folder
 from tillwatch.streaming.accounts import ReceiverHistory, SenderProfiles
 from tillwatch.streaming.detection import AlertQueue, RiskModels, RiskScoring
 from tillwatch.streaming.hours import ClosedHours, HourlyMonitoring
@@ -71,7 +71,7 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, folder = inputs.transactions(spark, data_dir), new_folder(spark, "scoring")
     split = TimeSplit.of(ledger)
     past = ledger.where(split.in_fit)
-    RiskModels.learn(materialize(build_features(past)), split).save(spark, f"{folder}/models")
+    RiskModels.learn(checkpoint(build_features(past)), split).save(spark, f"{folder}/models")
 
     job = RiskScoring(spark, folder, RiskModels.load(spark, f"{folder}/models"))
     job.start_history(past)
