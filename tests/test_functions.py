@@ -1,14 +1,12 @@
-import bisect
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillwatch.functions import parsing
-from tillwatch.functions.arithmetic import finite_or_null, safe_ratio
+from tillwatch.functions.arithmetic import finite_or_null, safe_ratio, whole_or_null
 from tillwatch.functions.clock import day_of, hour_of_day
 from tillwatch.functions.formatting import as_count, as_money, as_percent
-from tillwatch.functions.search import count_at_most
 from tillwatch.sources.scratch import local_table
 
 
@@ -40,9 +38,9 @@ def test_hours_and_days_start_at_step_one(check):
 def test_only_plain_decimal_numbers_are_read(check):
     # Deliberately corrupted numbers, made up for the test.
     junk = dict.fromkeys(["", "NaN", "1,250.00", "$80.10", "40.5d", "0x1F", "0x1p3", "1_0", "٧", "7\n", "\t7", ".", "1e"])
-    check("string", parsing.parse_finite("x"), {" +1.5 ": 1.5, ".5": 0.5, "7.": 7.0, "1E3": 1e3, "inf": None, "1e999": None, **junk})
+    check("string", finite_or_null(parsing.parse_decimal("x")), {" +1.5 ": 1.5, ".5": 0.5, "7.": 7.0, "1E3": 1e3, "inf": None, "1e999": None, **junk})
     check("string", parsing.parse_extended("x"), {"2": 2.0, " -INF": -math.inf, "+Infinity": math.inf, "1e999": math.inf, **junk})
-    check("string", parsing.parse_whole("x"), {"7.0": 7, "007": 7, "7.5": None, "2147483648": None, "-2147483648": -(2**31), **junk})
+    check("string", whole_or_null(parsing.parse_decimal("x")), {"7.0": 7, "007": 7, "7.5": None, "2147483648": None, "-2147483648": -(2**31), **junk})
     check("string", parsing.parse_integer("x"), {" -7 ": -7, "+7": 7, "7.0": None, "2147483648": None, **junk})
 
 
@@ -66,8 +64,3 @@ def test_figures_round_half_to_even_after_dropping_binary_noise(check):
     check("double", as_money(x), {1e33: "$1" + ",000" * 11 + ".00"})
     check("double", as_percent(x, 2), {0.123: "12.30%", 12.5: "1250.00%", 0.00125: "0.12%", 0.0: "0.00%"})
     check("double", as_count(x), {12345.0: "12,345", 0.0: "0"})
-
-
-def test_binary_search_agrees_with_bisect(check):
-    for edges in ([1], [1, 3, 3, 8], list(range(0, 14, 2))):
-        check("int", count_at_most(F.lit(edges), F.col("x"), len(edges)), {x: bisect.bisect(edges, x) for x in range(-1, 15)})

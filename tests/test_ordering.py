@@ -1,10 +1,11 @@
+import bisect
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tillwatch.operators.ordering import with_position, with_running_totals
+from tillwatch.operators.ordering import with_count_at_most, with_position, with_running_totals
 from tillwatch.sources.scratch import local_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -32,3 +33,9 @@ def test_running_totals_continue_across_slices_and_restart_with_each_group(spark
 
     expected = [(row["t"], total_from(row["g"], row["t"]), total_from(row["g"], 0)) for row in records]
     assert_same_rows(found.select("t", "running_n", "all_n"), expected)
+
+
+@pytest.mark.parametrize("edges", [[1], [1, 3, 3, 8], list(range(0, 14, 2))])
+def test_binary_search_agrees_with_bisect(spark, edges):
+    found = with_count_at_most(spark.range(-1, 15).withColumn("edges", F.lit(edges)), "edges", "id", len(edges), "count")
+    assert_same_rows(found.select("id", "count"), [(key, bisect.bisect(edges, key)) for key in range(-1, 15)])

@@ -26,6 +26,12 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, as_column(value))
 
 
+def whole_or_null(value: Column | str) -> Column:
+    """The value as an integer if it is whole and fits 32 bits, else null."""
+    value = as_column(value)
+    return F.when(value == F.rint(value), value.try_cast("int"))
+
+
 def is_true(test: Column) -> Column:
     """The test, with an unknown outcome counting as false."""
     return F.coalesce(test, F.lit(False))

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.arithmetic import as_column, finite_or_null
+from tillwatch.functions.arithmetic import as_column
 
 # The spellings with which exports mark a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null", "NULL")
@@ -36,24 +36,16 @@ def parse_integer(text: Column | str, integer_type: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(integer_type))
 
 
-def parse_finite(text: Column | str) -> Column:
-    """A decimal number with optional sign, point and exponent; null if it is too large for a double."""
+def parse_decimal(text: Column | str) -> Column:
+    """Digits with optional sign, point and exponent, as a double; infinite if the number is too large for one."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def parse_extended(text: Column | str) -> Column:
-    """Like :func:`parse_finite`, but ``inf``, ``infinity`` and overflowing numbers are infinite."""
+    """Like :func:`parse_decimal`, but ``inf`` and ``infinity`` are read too."""
     text = as_column(text)
-    infinity = F.when(text.contains("-"), -math.inf).otherwise(math.inf)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double")).when(text.rlike(_INFINITY), infinity)
-
-
-def parse_whole(text: Column | str) -> Column:
-    """A decimal number that is whole and fits 32 bits, so ``7.0`` and ``7e0`` give 7."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (number == F.rint(number)), number.try_cast("int"))
+    return parse_decimal(text).when(text.rlike(_INFINITY), F.when(text.contains("-"), -math.inf).otherwise(math.inf))
 
 
 def null_if_marked_missing(text: Column) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.search import count_at_most
+from tillwatch.operators.ordering import with_count_at_most
 from tillwatch.sources.scratch import local_table
 
 MIN_SLICE_ROWS = 50_000
@@ -32,7 +32,7 @@ class Cuts:
     """One row per account, with the sorted positions ``_cuts`` at which a new slice of it starts."""
 
     table: DataFrame
-    count: int
+    most_per_account: int
 
 
 def find_cuts(
@@ -67,7 +67,7 @@ def find_cuts(
     for account in accounts:
         if own := [record for record in records if record["side"] == account]:
             table = local_table(spark, own, cuts.schema).select(F.col("account").alias(account), "_cuts")
-            found[account] = Cuts(table, sum(len(record["_cuts"]) for record in own))
+            found[account] = Cuts(table, max(len(record["_cuts"]) for record in own))
     return found
 
 
@@ -88,11 +88,14 @@ def with_slice(rows: DataFrame, account: str, order: Sequence[str], cuts: Cuts |
     unsliced = F.when(F.isnull(account), F.col("row_id")).otherwise(-1)
     if cuts is None:
         return rows.withColumns({"_slice_step": F.lit(0), "_slice_no": unsliced})
+    placed = rows.join(F.broadcast(cuts.table), account, how).withColumn("_place", F.struct(*order))
     busy = F.isnotnull("_cuts")
-    slice_step = F.when(busy, F.col("step")).otherwise(0) if order[0] == "step" else F.lit(0)
-    slice_no = F.when(busy, count_at_most(F.col("_cuts"), F.struct(*order), cuts.count)).otherwise(unsliced)
+    slice_keys = {
+        "_slice_step": F.when(busy, F.col("step")).otherwise(0) if order[0] == "step" else F.lit(0),
+        "_slice_no": F.when(busy, F.col("_cuts_passed")).otherwise(unsliced),
+    }
     return (
-        rows.join(F.broadcast(cuts.table), account, how)
-        .withColumns({"_slice_step": slice_step, "_slice_no": slice_no})
-        .drop("_cuts")
+        with_count_at_most(placed, "_cuts", "_place", cuts.most_per_account, "_cuts_passed")
+        .withColumns(slice_keys)
+        .drop("_cuts", "_place", "_cuts_passed")
     )

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.arithmetic import finite_or_null
-from tillwatch.functions.parsing import parse_extended, parse_finite, parse_whole
+from tillwatch.functions.arithmetic import finite_or_null, whole_or_null
+from tillwatch.functions.parsing import parse_decimal, parse_extended
 from tillwatch.schema import (
     FIELDS,
     MONEY_FIELDS,
@@ -33,11 +33,11 @@ def deduplicate(transactions: DataFrame, columns: Sequence[str] = FIELDS) -> Dat
 
 def coerce_numeric(extract: DataFrame) -> DataFrame:
     """Read the numeric fields from text. What is no finite number becomes null and adds to ``junk_count``."""
-    numbers = {name: (parse_finite if name in MONEY_FIELDS else parse_whole)(name) for name in NUMERIC_FIELDS}
     missing = missing_cells(NUMERIC_FIELDS)
     return (
         extract.withColumn("_missing_before", missing)
-        .withColumns(numbers)
+        .withColumns({name: parse_decimal(name) for name in NUMERIC_FIELDS})
+        .withColumns({name: (finite_or_null if name in MONEY_FIELDS else whole_or_null)(name) for name in NUMERIC_FIELDS})
         .withColumn("junk_count", missing - F.col("_missing_before"))
         .drop("_missing_before")
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.arithmetic import safe_ratio
+from tillwatch.functions.arithmetic import safe_ratio, total
 from tillwatch.operators.features import (
     RECEIVER,
     RECEIVER_HISTORY,
@@ -17,7 +19,7 @@ from tillwatch.operators.features import (
 from tillwatch.schema import FIELDS
 from tillwatch.sources.scratch import Store
 
-_CELL_KEYS = ("hour", "type")
+CELL_KEYS = ("hour", "type")
 _CELL_MEASURES = {"txn_count": "bigint", "fraud_count": "bigint", "exact_amount": "decimal(38,8)", "huge_amount": "double"}
 
 
@@ -27,33 +29,55 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("row_id").agg(F.max_by(delivery, "delivery_id").alias("latest")).select("row_id", "latest.*")
 
 
-def type_cells(transactions: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """What each transaction adds to the hourly report by type, or with ``sign`` -1, takes out of it.
+def type_cells(transactions: DataFrame, sign: Column | int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """What transactions add to each cell of the hourly report by type, or where ``sign`` is -1, take out of it.
 
     Amounts are carried as decimals, so withdrawing one leaves no rounding trace, however wrong it was.
     Only amounts of 10^18 and more, whose sums a decimal might not hold, are carried as doubles.
     """
     amount = F.coalesce("amount", F.lit(0.0)) * sign
     exact = amount.try_cast("decimal(26,8)")
-    return transactions.where("type IS NOT NULL").select(
-        F.col("step").alias("hour"),
-        "type",
-        F.lit(sign).alias("txn_count"),
-        (F.col("isfraud") * sign).alias("fraud_count"),
-        F.coalesce(exact, F.lit(0)).alias("exact_amount"),
-        F.when(exact.isNull(), amount).otherwise(0.0).alias("huge_amount"),
+    shares = {
+        "txn_count": F.lit(sign),
+        "fraud_count": F.col("isfraud") * sign,
+        "exact_amount": exact,
+        "huge_amount": F.when(exact.isNull(), amount),
+    }
+    return (
+        transactions.where("type IS NOT NULL")
+        .groupBy(F.col("step").alias("hour"), "type", *by)
+        .agg(*(total(shares[name]).cast(kind).alias(name) for name, kind in _CELL_MEASURES.items()))
     )
 
 
-def add_up_cells(cells: DataFrame) -> DataFrame:
-    """One row of :func:`type_cells` per hour and type."""
-    return cells.groupBy(*_CELL_KEYS).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in _CELL_MEASURES.items()))
+def cells_after_each_turn(cells: DataFrame, known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The new totals of the cells that each ``turn`` of deliveries touches, applied in ascending order.
+
+    ``known`` holds the versions that ``cells`` count now. A delivery withdraws the newest version before
+    it and adds its own, unless it is older than that version. A turn has each ``row_id`` at most once.
+    """
+    version = F.struct("last_delivery_id", "step", "type", "amount", "isfraud")
+    earlier_turns = Window.partitionBy("row_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    moves = F.array(version.withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
+    signed = (
+        delivered.unionByName(known, allowMissingColumns=True)
+        .withColumn("old", F.max(version).over(earlier_turns))
+        .where("turn IS NOT NULL AND (old.last_delivery_id IS NULL OR old.last_delivery_id < last_delivery_id)")
+        .select("turn", F.inline(moves))
+    )
+    so_far = Window.partitionBy(*CELL_KEYS).orderBy("turn")
+    return (
+        type_cells(signed, F.col("sign"), ["turn"])
+        .unionByName(cells, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far).cast(kind) for name, kind in _CELL_MEASURES.items()})
+        .where("turn IS NOT NULL")
+    )
 
 
 def cells_as_report(cells: DataFrame) -> DataFrame:
     """The hourly report by type. A cell whose transactions were all withdrawn has no row."""
     return cells.where("txn_count > 0").select(
-        *_CELL_KEYS,
+        *CELL_KEYS,
         "txn_count",
         "fraud_count",
         (F.col("exact_amount").cast("double") + F.col("huge_amount")).alias("total_amount"),

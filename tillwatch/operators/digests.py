@@ -40,11 +40,14 @@ def as_entries(transactions: DataFrame, account: str) -> DataFrame:
     return with_entry_totals(transactions.where(F.isnotnull(account))).select(account, *_LAST_ROW, *TOTALS)
 
 
-def merge_entries(entries: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """One entry per value of ``keys``. ``order`` decides which transaction is the last."""
-    last = F.max(F.struct(*order, *(name for name in _LAST_ROW if name not in order)))
+def merge_entries(entries: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One entry per value of ``keys``. ``order`` decides which of them is the last.
+
+    With a single column in ``order`` Spark aggregates by hashing; with more it has to sort.
+    """
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     return entries.groupBy(*keys).agg(
-        *(last[name].alias(name) for name in _LAST_ROW if name not in keys),
+        *(F.max_by(name, place).alias(name) for name in _LAST_ROW if name not in keys),
         F.min("entry_first_step").alias("entry_first_step"),
         F.sum("entry_count").alias("entry_count"),
         F.sum("entry_sum").alias("entry_sum"),
@@ -56,16 +59,16 @@ def _with_recency(entries: DataFrame, account: str) -> DataFrame:
 
 
 def digest(entries: DataFrame, account: str, steps: int = 0, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Reduce each account to at most ``steps + 1`` entries.
+    """Reduce each account to at most ``steps + 1`` entries. Only a digest without steps may have another ``order``.
 
     Digesting a digest together with further rows, however late, equals digesting all rows at once:
     a step that is among the latest at the end was among the latest at all times, so it was never folded.
     """
     if steps == 0:
         return merge_entries(entries, [account], order)
-    by_step = _with_recency(merge_entries(entries, [account, "step"], order), account)
+    by_step = _with_recency(merge_entries(entries, [account, "step"], ["row_id"]), account)
     slotted = by_step.withColumn("_recency", F.least("_recency", F.lit(steps + 1)))
-    return merge_entries(slotted, [account, "_recency"], order).drop("_recency")
+    return merge_entries(slotted, [account, "_recency"], ["step"]).drop("_recency")
 
 
 def profiles(digests: DataFrame, account: str, windows: Sequence[int]) -> DataFrame:

@@ -111,7 +111,8 @@ def _inherited(transactions: DataFrame, lookback: Lookback, order: Sequence[str]
     """Per slice of a busy account, the history at its start. An account has one entry per step and cut."""
     account = lookback.account
     busy_entries = with_slice(_entries(transactions, lookback), account, order, cuts, "inner")
-    slices = digests.merge_entries(busy_entries, [account, *SLICE_KEYS], order)
+    order_within_slice = order[1:] if order[0] == "step" else order
+    slices = digests.merge_entries(busy_entries, [account, *SLICE_KEYS], order_within_slice)
     history = _look_back(slices, [account], order, lookback, _INHERITED)
     return history.select(account, *SLICE_KEYS, *(name for name in history.columns if name.startswith(_INHERITED)))
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.reshape import join_null_safe
-from tillwatch.sources.scratch import checkpoint
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources.scratch import checkpoint, lookup_table
 
 Order = Sequence[Column | str]
 
@@ -62,10 +63,24 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts
     )
 
     within_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{count}": F.col(f"running_{count}") + F.sum(count).over(within_slice) for count in counts}
-    return join_null_safe(sliced, offsets, keys).withColumns(running).drop("_slice")
+    own = {f"_own_{count}": F.sum(count).over(within_slice) for count in counts}
+    # Hashing would put some slices together and leave other tasks idle.
+    spread = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").withColumns(own)
+    running = {f"running_{count}": F.col(f"running_{count}") + F.col(f"_own_{count}") for count in counts}
+    return join_null_safe(spread, lookup_table(offsets), keys).withColumns(running).drop("_slice", *own)
 
 
 def first_in_order(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task keeps only its own best rows; nothing is fully sorted."""
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_count_at_most(rows: DataFrame, ascending: str, key: str, max_length: int, name: str) -> DataFrame:
+    """Add how many elements of a sorted array column, of up to ``max_length``, are ``<= key``; 0 for a null array.
+
+    The binary search is one projection per halving. Unlike a higher-order function, these are compiled.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(max_length.bit_length()))):
+        rows = rows.withColumn(name, F.expr(f"{name} + IF(get({ascending}, {name} + {stride - 1}) <= {key}, {stride}, 0)"))
+    return rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import is_true, safe_ratio
 from tillwatch.functions.clock import day_of
 from tillwatch.functions.formatting import fraud_label
-from tillwatch.functions.search import count_at_most
+from tillwatch.operators.ordering import with_count_at_most
 from tillwatch.operators.profiling import aggregate_each
 from tillwatch.operators.reshape import labeled_rows
 from tillwatch.operators.summaries import AMOUNT_PERCENTILES, PROFILED_FIELDS, TOTAL_LABEL
@@ -114,8 +114,7 @@ def approx_ranking_metrics(scored: DataFrame, bins: int = FRAUD_SCORE_BINS) -> D
     edges = scored.where("isfraud = 1").groupBy("model").agg(quantiles.alias("edges"))
 
     histogram = (
-        scored.join(lookup_table(edges), "model", "left")
-        .withColumn("bin", count_at_most(F.col("edges"), F.col("score"), bins + 1))
+        with_count_at_most(scored.join(lookup_table(edges), "model", "left"), "edges", "score", bins + 1, "bin")
         .groupBy("model", "bin", is_true(F.get("edges", F.col("bin") - 1) == F.col("score")).alias("on_edge"))
         .agg(F.count_if(F.col("isfraud") == 1).alias("frauds"), F.count_if(F.col("isfraud") == 0).alias("others"))
     )

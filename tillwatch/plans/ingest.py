@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.cleaning import clean_transactions
 from tillwatch.operators.reshape import union_all
 from tillwatch.session import run_together
-from tillwatch.sources import exports
+from tillwatch.sources import exports, files
 from tillwatch.sources.scratch import Store, local_table, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> Load:
     lines = exports.read_lines(spark, source)
 
     def save(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{output}/{name}")
+        files.write_parquet(rows, f"{output}/{name}", "overwrite")
         return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
 
     with temporary_tables(spark) as store:

@@ -9,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.corrections import add_up_cells, cells_as_report, latest_deliveries, type_cells
+from tillwatch.operators.corrections import CELL_KEYS, cells_after_each_turn, cells_as_report, latest_deliveries, type_cells
 from tillwatch.schema import FIELDS
-from tillwatch.sources.batches import KeyedTable
+from tillwatch.sources.batches import KeyedTable, sequence_of_row
 from tillwatch.sources.scratch import temporary_tables
 
 
-def _batch(feed: DataFrame, batch_no: int) -> DataFrame:
-    return latest_deliveries(feed.where(F.col("batch_no") == batch_no))
-
-
 class Ledger:
     """Transactions by ``row_id``, each in the version with the highest delivery id. Nothing is ever deleted."""
 
@@ -33,7 +29,7 @@ class Ledger:
     def merge(self, feed: DataFrame) -> None:
         """Merge the batches that are not merged yet, lowest ``batch_no`` first."""
         for batch_no in self.table.pending(feed):
-            self.table.upsert(batch_no, _batch(feed, batch_no))
+            self.table.upsert(batch_no, latest_deliveries(feed.where(F.col("batch_no") == batch_no)))
 
     def rows(self) -> DataFrame:
         """The current rows. ``status`` is ``inserted``, ``updated`` or ``unchanged`` against the opening rows."""
@@ -52,48 +48,35 @@ class Ledger:
 
 
 class RunningTypeReport:
-    """The hourly report by type, updated by differences: a correction withdraws its old version and adds the new."""
+    """The hourly report by type. It follows a ledger's batches by their differences, not by reading all rows again."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.ledger = Ledger(spark, f"{folder}/ledger")
-        self._cells = KeyedTable(spark, f"{folder}/cells", ["hour", "type"])
+        self._cells = KeyedTable(spark, f"{folder}/cells", CELL_KEYS)
 
     def start(self, transactions: DataFrame) -> None:
         """Store the opening ledger and its report, unless that has been done before."""
         self.ledger.start(transactions)
         if not self._cells.has_base():
-            self._cells.replace(add_up_cells(type_cells(self.ledger.table.base())))
+            self._cells.replace(type_cells(self.ledger.table.base()))
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply the batches that are not applied yet, lowest ``batch_no`` first, writing only the cells they touch."""
-        versions = self.ledger.table
-        if not (pending := self._cells.pending(feed)):
+        """Merge a feed into the ledger, then write the cells touched by each batch that the report has not seen.
+
+        However many batches there are, one scan of the ledger finds the versions that they replace.
+        """
+        self.ledger.merge(feed)
+        versions, applied = self.ledger.table, self._cells.batches()
+        pending = {batch: turn for batch, turn in versions.batches().items() if batch not in applied}
+        if not pending:
             return
+        delivered = versions.rows_of(pending).withColumn("turn", sequence_of_row())
+        known = versions.current(before=next(iter(pending)), among=delivered)
         with temporary_tables(self.spark) as store:
-            # One scan of the opening ledger serves all the batches.
-            opening = store(versions.base(among=feed))
-            for batch_no in pending:
-                batch = _batch(feed, batch_no)
-                versions.upsert(batch_no, batch)
-                known = opening.unionByName(versions.changes(before=batch_no, among=batch))
-                differences = store(add_up_cells(_differences(known, batch)))
-                cells = self._cells.current(before=batch_no, among=differences)
-                self._cells.upsert(batch_no, add_up_cells(cells.unionByName(differences)))
+            cells = store(cells_after_each_turn(self._cells.current(), known, delivered))
+            for batch, turn in pending.items():
+                self._cells.upsert(batch, cells.where(F.col("turn") == turn).drop("turn"))
 
     def rows(self) -> DataFrame:
         return cells_as_report(self._cells.current())
-
-
-def _differences(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The cells that a batch adds and withdraws. A delivery older than the known version changes nothing."""
-    version = F.struct("last_delivery_id", "step", "type", "amount", "isfraud")
-    newest_known = known.groupBy("row_id").agg(F.max(version).alias("old"))
-    moves = F.array(F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
-    signed = (
-        batch.select("row_id", version.alias("new"))
-        .join(newest_known, "row_id", "left")
-        .where("old.last_delivery_id IS NULL OR old.last_delivery_id < new.last_delivery_id")
-        .select(F.inline(moves))
-    )
-    return type_cells(signed, F.col("sign"))

@@ -8,10 +8,10 @@ and nothing is rewritten or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,11 @@ def _batch_of(folder: str) -> str:
     return folder.split(".")[1]
 
 
+def sequence_of_row() -> Column:
+    """The place, among the batches of its log, of the batch from which a row is being read."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
+
+
 class BatchLog:
     """An append-only table. Without a ``schema`` it can be read only once it has a batch."""
 
@@ -40,19 +45,23 @@ class BatchLog:
         """The complete folders in the order written; with ``before``, those written before that batch."""
         return list(takewhile(lambda name: _batch_of(name) != str(before), files.list_complete(self.spark, self.path)))
 
+    def batches(self) -> list[str]:
+        """The names of the batches, in the order written."""
+        return [_batch_of(name) for name in self.folders()]
+
     def has(self, batch: Batch) -> bool:
-        return str(batch) in map(_batch_of, self.folders())
+        return str(batch) in self.batches()
 
     def pending(self, feed: DataFrame) -> list[int]:
         """The values of ``batch_no`` in a feed that have not been added yet, ascending."""
-        done = set(map(_batch_of, self.folders()))
+        done = set(self.batches())
         return sorted(number for (number,) in feed.select("batch_no").distinct().collect() if str(number) not in done)
 
     def append(self, batch: Batch, rows: DataFrame) -> None:
         """Add a batch, unless one of that name is there."""
         folders = self.folders()
         if str(batch) not in map(_batch_of, folders):
-            rows.write.parquet(f"{self.path}/{len(folders):09d}.{batch}.{uuid.uuid4().hex[:8]}")
+            files.write_parquet(rows, f"{self.path}/{len(folders):09d}.{batch}.{uuid.uuid4().hex[:8]}")
         self.schema = self.schema or rows.schema
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
@@ -91,20 +100,25 @@ class KeyedTable:
     def has_base(self) -> bool:
         return files.is_complete(self.spark, self.path)
 
-    def has(self, batch: Batch) -> bool:
-        return self._log.has(batch)
+    def batches(self) -> dict[str, int]:
+        """The applied batches in order, each with its :func:`sequence_of_row`."""
+        return {name: sequence for sequence, name in enumerate(self._log.batches()) if not name.startswith(_FOLDED)}
+
+    def rows_of(self, batches: Collection[str]) -> DataFrame:
+        """The rows that these batches brought, superseded or not."""
+        return self._log.read([name for name in self._log.folders() if _batch_of(name) in batches])
 
     def pending(self, feed: DataFrame) -> list[int]:
         return self._log.pending(feed)
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table over with these rows as its base."""
-        rows.write.mode("overwrite").parquet(self.path)
+        files.write_parquet(rows, self.path, "overwrite")
         self._log.schema = rows.schema
 
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
         """Add or replace the keys in ``rows``, unless a batch of that name was applied."""
-        if len(self._open_folders()) >= MAX_OPEN_CHANGES and not self.has(batch):
+        if len(self._open_folders()) >= MAX_OPEN_CHANGES and not self._log.has(batch):
             self._log.append(f"{_FOLDED}-{batch}", self.changes())
         self._log.append(batch, rows)
 
@@ -118,8 +132,7 @@ class KeyedTable:
         rows = self._log.read(folders)
         if len(folders) <= 1:
             return self._restrict(rows, among)
-        sequence = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
-        version = F.col(self._version) if self._version else sequence
+        version = F.col(self._version) if self._version else sequence_of_row()
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return (
             self._restrict(rows.withColumn("_version", version), among)

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillwatch.functions.arithmetic import total
-from tillwatch.functions.parsing import is_number, null_if_marked_missing, parse_finite, parse_integer, split_csv_line
+from tillwatch.functions.arithmetic import finite_or_null, total
+from tillwatch.functions.parsing import is_number, null_if_marked_missing, parse_decimal, parse_integer, split_csv_line
 from tillwatch.schema import FIELDS, LABELS, MONEY_FIELDS, TEXT_FIELDS
 from tillwatch.sources import files
 from tillwatch.sources.scratch import Store, lookup_table, materialize, settle
@@ -41,6 +41,7 @@ def restore_exports(archive: DataFrame, folder: str, subfolder_by: str | None =
         .sortWithinPartitions(*levels, "line_id")
         .select(*levels, "line_text")
         .write.mode("append")
+        .option("maxRecordsPerFile", 0)
         .partitionBy(*levels)
         .text(folder)
     )
@@ -52,53 +53,66 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
-def place_lines(scanned: DataFrame, path: str) -> DataFrame:
-    """Turn a batch of :func:`scan_text` into ``(file_name, block, line_no, line_text)``.
+class ExportLines:
+    """A batch of :func:`scan_text` over ``path``."""
 
-    A plain file is named by its path below ``path``.
-    """
-    file_system, location = files.locate(scanned.sparkSession, path)
-    folder = location.getParent() if file_system.isFile(location) else location
-    root = file_system.makeQualified(folder).toUri().getRawPath().rstrip("/") + "/"
-    file_path, value = F.col("file_path"), F.col("value")
-
-    def between(opening: str, closing: str) -> Column:
-        return F.substring_index(F.substring_index(file_path, opening, -1), closing, 1)
-
-    in_pieces = file_path.contains(f"{_PIECES_SUFFIX}/part-")
-    # A name in a folder of pieces is escaped three times: by us, as a partition value, and as a URI.
-    name_of_pieces = F.url_decode(F.url_decode(F.url_decode(between(f"/{_PIECES_COLUMN}=", f"{_PIECES_SUFFIX}/"))))
-    relative_path = F.substr(file_path, F.instr(file_path, root) + len(root))
-    plain_name = F.url_decode(F.replace(relative_path, F.lit("+"), F.lit("%2B")))
-    piece = F.when(in_pieces, between("/part-", "-").try_cast("int")).otherwise(0)
-    return scanned.select(
-        F.when(in_pieces, name_of_pieces).otherwise(plain_name).alias("file_name"),
-        F.struct(piece.alias("piece"), "file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
-    )
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the export at ``path``, or of all exports under it."""
-    files.require_input(spark, path)
-    return place_lines(scan_text(spark.read, path), path)
+    def __init__(self, scanned: DataFrame, path: str):
+        file_system, location = files.locate(scanned.sparkSession, path)
+        folder = location.getParent() if file_system.isFile(location) else location
+        self._root = file_system.makeQualified(folder).toUri().getRawPath().rstrip("/") + "/"
+        value = F.col("value")
+        self._rows = scanned.select(
+            "file_path",
+            "file_block_start",
+            F.monotonically_increasing_id().alias("line_no"),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
+        )
 
+    def count(self) -> int:
+        return self._rows.count()
+
+    def headers(self) -> DataFrame:
+        """One row per physical file: its export, its piece number, and that export's ``header_text`` and ``header``.
+
+        A plain file is named by its path below the scanned folder.
+        """
+        file_path = F.col("file_path")
+
+        def between(opening: str, closing: str) -> Column:
+            return F.substring_index(F.substring_index(file_path, opening, -1), closing, 1)
+
+        in_pieces = file_path.contains(f"{_PIECES_SUFFIX}/part-")
+        # A name in a folder of pieces is escaped three times: on restoring, as a partition value, and as a URI.
+        name_of_pieces = F.url_decode(F.url_decode(F.url_decode(between(f"/{_PIECES_COLUMN}=", f"{_PIECES_SUFFIX}/"))))
+        relative_path = F.substr(file_path, F.instr(file_path, self._root) + len(self._root))
+        plain_name = F.url_decode(F.replace(relative_path, F.lit("+"), F.lit("%2B")))
+        return (
+            self._rows.where("file_block_start = 0")
+            .groupBy("file_path")
+            .agg(
+                F.when(in_pieces, name_of_pieces).otherwise(plain_name).alias("file_name"),
+                F.when(in_pieces, between("/part-", "-").try_cast("int")).otherwise(0).alias("piece"),
+                F.min_by("line_text", "line_no").alias("header_text"),
+            )
+            .withColumn("header_text", F.first("header_text").over(Window.partitionBy("file_name").orderBy("piece")))
+            .withColumn("header", split_csv_line("header_text"))
+        )
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """One row per export: its first line as ``header_text``, and split into ``header``."""
-    return (
-        lines.where("block.file_block_start = 0")
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", F.struct("block", "line_no")).alias("header_text"))
-        .withColumn("header", split_csv_line("header_text"))
-    )
+    def split(self, headers: DataFrame) -> DataFrame:
+        """Every line with its place, its ``fields`` and the columns of its file in ``headers``."""
+        return self._rows.join(lookup_table(headers), "file_path").withColumns(
+            {
+                "block": F.struct("piece", "file_block_start"),
+                "fields": split_csv_line("line_text"),
+                "equals_header": F.col("line_text") == F.col("header_text"),
+            }
+        )
 
 
-def _split(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return lines.join(lookup_table(headers), "file_name").withColumns(
-        {"fields": split_csv_line("line_text"), "equals_header": F.col("line_text") == F.col("header_text")}
-    )
+def read_lines(spark: SparkSession, path: str) -> ExportLines:
+    """The lines of the export at ``path``, or of all exports under it."""
+    files.require_input(spark, path)
+    return ExportLines(scan_text(spark.read, path), path)
 
 
 def _mark_headers(stored: DataFrame) -> DataFrame:
@@ -127,12 +141,12 @@ def _bind_columns(headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, store: Store = materialize) -> DataFrame:
+def parse_lines(lines: ExportLines, store: Store = materialize) -> DataFrame:
     """Give every line a ``status``: ``header``, ``empty``, ``accepted`` or ``rejected``.
 
     Accepted lines have the eleven typed fields; rejected ones have ``line_text`` and a ``reason``.
     """
-    split = _split(lines, _bind_columns(_headers(lines))).withColumns(
+    split = lines.split(_bind_columns(lines.headers())).withColumns(
         {
             f"text_{name}": null_if_marked_missing(F.get("fields", F.get("indexes", number)))
             for number, name in enumerate(FIELDS)
@@ -143,10 +157,10 @@ def parse_lines(lines: DataFrame, store: Store = materialize) -> DataFrame:
         {
             "step": parse_integer(text["step"]),
             **{name: text[name] for name in TEXT_FIELDS},
-            **{name: parse_finite(text[name]) for name in MONEY_FIELDS},
+            **{name: parse_decimal(text[name]) for name in MONEY_FIELDS},
             **{name: F.when(F.trim(text[name]).isin("0", "1"), text[name].try_cast("int")) for name in LABELS},
         }
-    )
+    ).withColumns({name: finite_or_null(name) for name in MONEY_FIELDS})
     width, wanted_width = F.size("fields"), F.size("header")
     reason = F.coalesce(
         "refusal",
@@ -173,7 +187,7 @@ def parse_lines(lines: DataFrame, store: Store = materialize) -> DataFrame:
 def _number_lines(stored: DataFrame, per_file: bool, limit: int | None = None) -> DataFrame:
     """Add ``number``, from 0 in file order, and keep those under ``limit``. No window is larger than an input split."""
     block = ["file_name", "block"]
-    in_order = Window.partitionBy(*block[:per_file]).orderBy(*block)
+    in_order = Window.partitionBy(["file_name"] if per_file else []).orderBy(*block)
     blocks = stored.groupBy(*block).count().select(*block, (F.sum("count").over(in_order) - F.col("count")).alias("before"))
     if limit is not None:
         blocks = blocks.where(F.col("before") < limit)
@@ -204,17 +218,17 @@ def load_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def infer_column_types(lines: DataFrame, probe_records: int = PROBE_RECORDS) -> DataFrame:
+def infer_column_types(lines: ExportLines, probe_records: int = PROBE_RECORDS) -> DataFrame:
     """Per export and header field, the type that all records need, and the type that the first few suggest."""
 
     def width_of(value: Column) -> Column:
         fits_double = F.isnull(null_if_marked_missing(value)) | is_number(value)
         return F.when(F.isnotnull(parse_integer(value, "bigint")), 0).when(fits_double, 1).otherwise(2)
 
-    headers = settle(_headers(lines))
+    headers = settle(lines.headers())
     is_record = (F.col("line_text") != "") & (F.array_size("fields") == F.array_size("header"))
     widths = F.when(is_record, F.transform("fields", width_of)).alias("widths")
-    stored = materialize(_split(lines, headers).select(*_PLACE, "equals_header", widths))
+    stored = materialize(lines.split(headers).select(*_PLACE, "equals_header", widths))
     records = _mark_headers(stored).where("widths IS NOT NULL AND NOT is_header")
 
     def values(rows: DataFrame, name: str) -> DataFrame:
@@ -225,6 +239,7 @@ def infer_column_types(lines: DataFrame, probe_records: int = PROBE_RECORDS) ->
 
     return (
         headers.select("file_name", F.posexplode("header").alias("index", "column_name"))
+        .distinct()
         .join(
             values(records, "full")
             .unionByName(values(_number_lines(records, True, probe_records), "probe"), allowMissingColumns=True)

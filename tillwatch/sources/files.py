@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's writers leave this marker once every task has committed.
 SUCCESS_MARKER = "_SUCCESS"
@@ -61,6 +61,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table. Dictionaries are kept for the type alone: on ids and money they cost time and save no space."""
+    dictionaries = {"parquet.enable.dictionary": False, "parquet.enable.dictionary#type": True}
+    rows.write.mode(mode).options(**dictionaries).parquet(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file."""
     file_system, location = locate(spark, path)

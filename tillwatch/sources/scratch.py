@@ -77,8 +77,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    # Most columns here are ids and money, on which building dictionaries costs time and saves no space.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    files.write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

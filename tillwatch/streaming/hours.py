@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.arithmetic import indicator, is_true
+from tillwatch.functions.arithmetic import is_true, total
 from tillwatch.operators.periods import BASELINE_HOURS, period_totals, with_baseline
 from tillwatch.session import run_together
 from tillwatch.sources.batches import BatchLog, KeyedTable
@@ -18,6 +18,7 @@ _REPORT_SCHEMA = (
     "hour int, txn_count bigint, fraud_count bigint, fraud_rate double, total_amount double, fraud_amount double, "
     "fraud_rate_zscore_like double, fraud_count_spike_flag boolean, fraud_rate_spike_flag boolean"
 )
+_TOTALS = ("delivery_count", "fraud_count", "total_amount")
 _TOTALS_SCHEMA = "hour int, delivery_count bigint, fraud_count bigint, total_amount double"
 
 
@@ -63,39 +64,48 @@ class ClosedHours(StreamJob):
         self._hours = BatchLog(spark, f"{folder}/hours", f"{_TOTALS_SCHEMA}, late_count bigint, is_closed boolean")
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        earlier = self._hours.latest(before=increment)
-        deliveries = rows.join(lookup_table(self._oldest_open_steps(rows, earlier)), "batch_no")
-        is_late = is_true(F.col("step") < F.col("oldest_open"))
-        additions = deliveries.select(
-            F.col("step").alias("hour"),
-            indicator(~is_late).alias("delivery_count"),
-            indicator(~is_late & (F.col("isfraud") == 1)).alias("fraud_count"),
-            F.coalesce(F.when(~is_late, F.col("amount")), F.lit(0.0)).alias("total_amount"),
-            indicator(is_late).alias("late_count"),
-        )
-        newest = F.max("hour").over(Window.partitionBy()).cast("bigint")
-        hours = settle(
-            earlier.unionByName(additions, allowMissingColumns=True)
+        judged = settle(self._judge(rows, self._hours.latest(before=increment)))
+        late_cells = lookup_table(judged).where("is_late").select("batch_no", F.col("hour").alias("step"))
+        late = rows.join(late_cells, ["batch_no", "step"], "left_semi").select(*rows.columns)
+
+        is_late = F.col("is_late")
+        hours = (
+            judged.coalesce(1)
             .groupBy("hour")
-            .agg(*(F.sum(name).alias(name) for name in additions.columns[1:]), is_true(F.max("is_closed")).alias("was_closed"))
-            .withColumn("is_closed", F.col("hour") < newest - self.open_hours)
+            .agg(
+                *(total(F.when(~is_late, F.col(name))).alias(name) for name in _TOTALS),
+                total(F.when(is_late, F.col("delivery_count")).otherwise(F.col("late_count"))).alias("late_count"),
+                F.max("closes").alias("is_closed"),
+                is_true(F.max("is_closed")).alias("was_closed"),
+            )
         )
-        closing = hours.where("is_closed AND NOT was_closed AND delivery_count > 0")
+        closing = hours.where("is_closed AND NOT was_closed AND delivery_count > 0").select("hour", *_TOTALS)
         run_together(
             self.spark,
             [
-                lambda: self.late.append(increment, deliveries.where(is_late).select(*rows.columns)),
-                lambda: self.published.append(increment, closing.drop("late_count", "was_closed", "is_closed").coalesce(1)),
-                lambda: self._hours.append(increment, hours.drop("was_closed").coalesce(1)),
+                lambda: self.late.append(increment, late),
+                lambda: self.published.append(increment, closing),
+                lambda: self._hours.append(increment, hours.drop("was_closed")),
             ],
         )
 
-    def _oldest_open_steps(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Per batch of the increment, the lowest step that was still open when it began."""
-        steps = earlier.select(F.col("hour").alias("step")).unionByName(rows.select("step", "batch_no"), allowMissingColumns=True)
-        before = Window.orderBy(F.asc_nulls_first("batch_no")).rowsBetween(Window.unboundedPreceding, -1)
-        newest_before = F.max(F.max("step")).over(before).cast("bigint")
-        return steps.groupBy("batch_no").agg((newest_before - self.open_hours).alias("oldest_open"))
+    def _judge(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The stored hours and the new totals per batch and hour, each marked if it ``is_late`` and if it ``closes``."""
+        arrived = rows.groupBy("batch_no", F.col("step").alias("hour")).agg(
+            F.count("*").alias("delivery_count"),
+            F.count_if(F.col("isfraud") == 1).alias("fraud_count"),
+            total("amount").alias("total_amount"),
+        )
+        # Stored hours have no batch number, so they come before every batch.
+        by_batch = Window.orderBy(F.col("batch_no").cast("bigint").asc_nulls_first())
+
+        def closed_by(last_batch: int) -> Column:
+            newest = F.max("hour").over(by_batch.rangeBetween(Window.unboundedPreceding, last_batch))
+            return is_true(F.col("hour") < newest.cast("bigint") - self.open_hours)
+
+        return earlier.unionByName(arrived, allowMissingColumns=True).withColumns(
+            {"is_late": F.isnotnull("batch_no") & closed_by(-1), "closes": closed_by(Window.unboundedFollowing)}
+        )
 
     def result(self) -> DataFrame:
         """Every hour seen so far, open or closed, with its late deliveries."""

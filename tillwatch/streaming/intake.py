@@ -39,7 +39,7 @@ class ExportIngest(StreamJob):
 
     def process(self, rows: DataFrame, increment: int) -> None:
         with temporary_tables(self.spark) as store:
-            parsed = exports.parse_lines(exports.place_lines(rows, self.landing), store)
+            parsed = exports.parse_lines(exports.ExportLines(rows, self.landing), store)
             accepted = parsed.where("status = 'accepted'").select("file_name", *FIELDS)
             run_together(
                 self.spark,

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources import exports, files
 from tillwatch.sources.scratch import new_folder
 from tillwatch.streaming.job import StreamJob
@@ -48,7 +49,7 @@ class Recording:
     @classmethod
     def ordered(cls, rows: DataFrame, *order: str, increments: int = INCREMENTS) -> Self:
         """Consecutive stretches of ``order``, of about equal size."""
-        tasks_each = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // increments)
+        tasks_each = max(1, shuffle_partitions(rows.sparkSession) // increments)
         ranges = rows.repartitionByRange(increments * tasks_each, *order)
         return cls.numbered(ranges, F.floor(F.spark_partition_id() / tasks_each))
 
