@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from tillwatch.operators.sampling import Undersampling
 from tillwatch.plans.business import business_summary
 from tillwatch.plans.ingest import ingest_exports
 from tillwatch.plans.phases import ALL, PHASES, Workflow
@@ -27,6 +28,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output", help="the folder under which each phase saves its artifacts")
     run.add_argument("--phase", choices=(*PHASES, ALL), default=ALL)
     run.add_argument("--row-limit", type=int, help="use only the first rows; the audit still reads all")
+    run.add_argument(
+        "--max-sample-rows",
+        type=int,
+        default=Undersampling.max_rows,
+        help="size limit of the classifiers' training sample; it must exceed the number of frauds",
+    )
     run.add_argument("--resume", action="store_true", help="skip the phases that a stopped run finished")
 
     summary = commands.add_parser("summary", help="show the headline figures of a finished run")
@@ -42,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "ingest":
         ingest_exports(spark, options.source, options.output)
     elif options.command == "run":
-        workflow = Workflow(spark, options.source, options.output, options.row_limit)
+        sampling = Undersampling(max_rows=options.max_sample_rows)
+        workflow = Workflow(spark, options.source, options.output, options.row_limit, sampling)
         workflow.run(options.phase, options.resume).show(_ROWS_SHOWN, truncate=False)
     else:
         business_summary(spark, options.output).show(_ROWS_SHOWN, truncate=False)

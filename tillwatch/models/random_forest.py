@@ -15,7 +15,7 @@ from tillwatch.models.training import TrainingSet
 from tillwatch.sources.scratch import cached
 
 _MIN_PARTITIONS = 8
-_ROWS_PER_PARTITION = 10_000
+_ROWS_PER_PARTITION = 50_000
 
 
 def _vector(preparation: Preparation) -> Column:

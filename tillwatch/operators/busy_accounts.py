@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ordering import with_count_at_most
+from tillwatch.functions.search import count_at_most
 from tillwatch.sources.scratch import local_table
 
 MIN_SLICE_ROWS = 50_000
@@ -88,14 +88,10 @@ def with_slice(rows: DataFrame, account: str, order: Sequence[str], cuts: Cuts |
     unsliced = F.when(F.isnull(account), F.col("row_id")).otherwise(-1)
     if cuts is None:
         return rows.withColumns({"_slice_step": F.lit(0), "_slice_no": unsliced})
-    placed = rows.join(F.broadcast(cuts.table), account, how).withColumn("_place", F.struct(*order))
     busy = F.isnotnull("_cuts")
+    cuts_passed = count_at_most(F.col("_cuts"), F.struct(*order), cuts.most_per_account)
     slice_keys = {
         "_slice_step": F.when(busy, F.col("step")).otherwise(0) if order[0] == "step" else F.lit(0),
-        "_slice_no": F.when(busy, F.col("_cuts_passed")).otherwise(unsliced),
+        "_slice_no": F.when(busy, cuts_passed).otherwise(unsliced),
     }
-    return (
-        with_count_at_most(placed, "_cuts", "_place", cuts.most_per_account, "_cuts_passed")
-        .withColumns(slice_keys)
-        .drop("_cuts", "_place", "_cuts_passed")
-    )
+    return rows.join(F.broadcast(cuts.table), account, how).withColumns(slice_keys).drop("_cuts")

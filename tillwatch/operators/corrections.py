@@ -19,6 +19,9 @@ from tillwatch.operators.features import (
 from tillwatch.schema import FIELDS
 from tillwatch.sources.scratch import Store
 
+# At most four million buckets of twelve bytes are broadcast, however many accounts a refresh touches.
+_BUCKET_BITS = 22
+
 CELL_KEYS = ("hour", "type")
 _CELL_MEASURES = {"txn_count": "bigint", "fraud_count": "bigint", "exact_amount": "decimal(38,8)", "huge_amount": "double"}
 
@@ -86,36 +89,54 @@ def cells_as_report(cells: DataFrame) -> DataFrame:
 
 
 def restate_features(stored: DataFrame, latest: DataFrame, store: Store) -> DataFrame | None:
-    """The feature rows that are new or different once ``latest`` replaces its ids; None if nothing changes.
+    """The feature rows to write once ``latest`` replaces its ids; None if no transaction changes.
 
-    Only accounts that a changed row joins or leaves are computed again. A row may be touched on one
-    side only; it then keeps its stored features of the other side, whose history is not read.
+    A changed row touches the accounts that it joins and leaves, from its step on, and only their
+    histories are computed again. A row may be touched on one side only; it then keeps its stored
+    features of the other side, whose history is not read.
     """
     windows = windows_of(stored)
     versions = stored.select("row_id", F.struct(*FIELDS).alias("old"))
     changed = store(
-        latest.select("row_id", *FIELDS).join(versions, "row_id", "left").where(~F.equal_null(F.struct(*FIELDS), "old"))
+        latest.select("row_id", F.struct(*FIELDS).alias("new")).join(versions, "row_id", "left").where("NOT new <=> old")
     )
     if changed.isEmpty():
         return None
 
-    unchanged = stored.join(changed, "row_id", "left_anti").select("row_id", *FIELDS, F.struct(*stored.columns).alias("old"))
-    rows = unchanged.unionByName(changed.drop("old"), allowMissingColumns=True)
+    rows = stored.join(changed, "row_id", "left_anti").unionByName(
+        changed.select("row_id", "new.*", F.lit(True).alias("is_stale")), allowMissingColumns=True
+    )
     sides = {SENDER.account: sender_features(windows), RECEIVER.account: RECEIVER_HISTORY}
-    marks = {account: f"{account}_touched" for account in sides}
-    for account, mark in marks.items():
-        touched = changed.select(F.explode(F.array(account, f"old.{account}")).alias(account)).dropna().distinct()
-        rows = rows.join(touched.withColumn(mark, F.lit(True)), account, "left")
-    scope = store(rows.where(F.isnull("old") | F.coalesce(*marks.values())))
-
-    kept = {
-        name: F.when(F.col(marks[account]), F.col(name)).otherwise(F.col(f"old.{name}"))
+    kept = {account: f"kept_{account}" for account in sides}
+    for account, names in sides.items():
+        since = F.col("touched_since")
+        rows = (
+            rows.join(_touched_buckets(changed, account), _bucket(account) == F.col("bucket"), "left")
+            .withColumn("is_stale", F.col("is_stale") | (F.col("step") >= since))
+            .withColumn(kept[account], F.when(since.isNull(), F.struct(*names)))
+            .drop("bucket", "touched_since")
+        )
+    carried = ["is_stale", *kept.values()]
+    is_needed = " OR ".join(["is_stale", *(f"{name} IS NULL" for name in kept.values())])
+    scope = store(rows.where(is_needed).select("row_id", *FIELDS, *carried))
+
+    merged = {
+        name: F.expr(f"IF({kept[account]} IS NULL, {name}, {kept[account]}.{name})")
         for account, names in sides.items()
         for name in names
     }
-    return (
-        build_features(scope, windows, keep=["old", *marks.values()])
-        .withColumns(kept)
-        .where(~F.equal_null(F.struct(*stored.columns), "old"))
-        .select(*stored.columns)
-    )
+    return build_features(scope, windows, keep=carried).where("is_stale").withColumns(merged).select(*stored.columns)
+
+
+def _bucket(account: str) -> Column:
+    return F.when(F.isnotnull(account), F.shiftrightunsigned(F.xxhash64(account), 64 - _BUCKET_BITS))
+
+
+def _touched_buckets(changed: DataFrame, account: str) -> DataFrame:
+    """The earliest touched step per hash bucket of accounts.
+
+    Joining on the account itself would send a busy one to a single task. The buckets are few enough to
+    broadcast, and an account that merely shares one is computed again to the same values.
+    """
+    touches = changed.select(F.inline(F.array("old", "new"))).where(F.isnotnull(account))
+    return F.broadcast(touches.groupBy(_bucket(account).alias("bucket")).agg(F.min("step").alias("touched_since")))

@@ -73,14 +73,3 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts
 def first_in_order(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task keeps only its own best rows; nothing is fully sorted."""
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
-
-
-def with_count_at_most(rows: DataFrame, ascending: str, key: str, max_length: int, name: str) -> DataFrame:
-    """Add how many elements of a sorted array column, of up to ``max_length``, are ``<= key``; 0 for a null array.
-
-    The binary search is one projection per halving. Unlike a higher-order function, these are compiled.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    for stride in (1 << bit for bit in reversed(range(max_length.bit_length()))):
-        rows = rows.withColumn(name, F.expr(f"{name} + IF(get({ascending}, {name} + {stride - 1}) <= {key}, {stride}, 0)"))
-    return rows

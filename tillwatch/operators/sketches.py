@@ -4,59 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import is_true, safe_ratio
 from tillwatch.functions.clock import day_of
 from tillwatch.functions.formatting import fraud_label
-from tillwatch.operators.ordering import with_count_at_most
-from tillwatch.operators.profiling import aggregate_each
+from tillwatch.functions.search import count_at_most
 from tillwatch.operators.reshape import labeled_rows
 from tillwatch.operators.summaries import AMOUNT_PERCENTILES, PROFILED_FIELDS, TOTAL_LABEL
 from tillwatch.schema import ACCOUNT_OF_SIDE
 from tillwatch.sources.scratch import lookup_table
 
-RANK_ERROR = 0.001
+# A KLL sketch of this size misses a rank by under 0.025% of the rows in 99 of 100 cases.
+KLL_SIZE = 12_000
 # 2^14 registers: a standard error of 0.8% in 16 KB at most.
 HLL_PRECISION = 14
 BUSY_SHARE = 0.01
 FRAUD_SCORE_BINS = 2_000
 
 
-def _accuracy(rank_error: float) -> int:
-    """Spark's accuracy setting for half the allowed error, which leaves room for rounding the rank."""
-    return round(2 / rank_error)
+def _estimate(sketch: Column, value_count: Column, levels: float | list[float]) -> Column:
+    return F.when(value_count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(levels)))
 
 
 def approx_amount_quantiles(
-    transactions: DataFrame,
-    levels: Sequence[float] = tuple(AMOUNT_PERCENTILES.values()),
-    rank_error: float = RANK_ERROR,
+    transactions: DataFrame, levels: Sequence[float] = tuple(AMOUNT_PERCENTILES.values()), size: int = KLL_SIZE
 ) -> DataFrame:
-    """Amount quantiles per type and over all rows. Each estimate's rank is off by at most ``rank_error``."""
-    measures = [
-        F.count("amount").alias("value_count"),
-        F.percentile_approx("amount", list(levels), _accuracy(rank_error)).alias("estimates"),
-    ]
-    by_type = transactions.where("type IS NOT NULL").groupBy("type").agg(F.lit(False).alias("is_total"), *measures)
-    overall = transactions.agg(F.lit(TOTAL_LABEL).alias("type"), F.lit(True).alias("is_total"), *measures)
+    """Amount quantiles per type and, by merging the types' sketches, over all rows. One scan yields both."""
+    sketches = transactions.groupBy("type").agg(
+        F.count("amount").alias("amounts"), F.kll_sketch_agg_double("amount", size).alias("sketch")
+    )
+    value_count, is_total = F.sum("amounts"), F.col("is_total")
     return (
-        by_type.unionByName(overall)
+        sketches.withColumn("is_total", F.explode(F.lit([False, True])))
+        .where(is_total | F.isnotnull("type"))
+        .groupBy(F.when(is_total, TOTAL_LABEL).otherwise(F.col("type")).alias("type"), "is_total")
+        .agg(
+            value_count.alias("value_count"),
+            _estimate(F.kll_merge_agg_double("sketch", size), value_count, list(levels)).alias("estimates"),
+        )
         .select("*", F.posexplode(F.lit(list(levels))).alias("number", "quantile"))
         .select("type", "is_total", "quantile", "value_count", F.get("estimates", "number").alias("estimate"))
     )
 
 
-def approx_fraud_profile(transactions: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
+def approx_fraud_profile(transactions: DataFrame, size: int = KLL_SIZE) -> DataFrame:
     """Per label and column: the exact count and mean, and an estimated median, from a single scan."""
-    statistics = {
-        "value_count": "count({0})",
-        "mean": "avg({0})",
-        "median_estimate": f"double(percentile_approx({{0}}, 0.5, {_accuracy(rank_error)}))",
-    }
-    labeled = transactions.withColumn("fraud_label", fraud_label())
-    return aggregate_each(labeled, PROFILED_FIELDS, statistics, ["fraud_label"])
+
+    def profile(name: str) -> dict[str, Column]:
+        sketch = F.kll_sketch_agg_double(F.col(name).cast("double"), size)
+        count = F.count(name)
+        return {"value_count": count, "mean": F.avg(name), "median_estimate": _estimate(sketch, count, 0.5)}
+
+    by_label = transactions.groupBy(fraud_label().alias("fraud_label"))
+    return by_label.agg(labeled_rows("column_name", {name: profile(name) for name in PROFILED_FIELDS}))
 
 
 def approx_distinct_accounts(transactions: DataFrame, precision: int = HLL_PRECISION) -> DataFrame:
@@ -114,7 +116,8 @@ def approx_ranking_metrics(scored: DataFrame, bins: int = FRAUD_SCORE_BINS) -> D
     edges = scored.where("isfraud = 1").groupBy("model").agg(quantiles.alias("edges"))
 
     histogram = (
-        with_count_at_most(scored.join(lookup_table(edges), "model", "left"), "edges", "score", bins + 1, "bin")
+        scored.join(lookup_table(edges), "model", "left")
+        .withColumn("bin", count_at_most(F.col("edges"), F.col("score"), bins + 1))
         .groupBy("model", "bin", is_true(F.get("edges", F.col("bin") - 1) == F.col("score")).alias("on_edge"))
         .agg(F.count_if(F.col("isfraud") == 1).alias("frauds"), F.count_if(F.col("isfraud") == 0).alias("others"))
     )

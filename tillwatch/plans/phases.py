@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.reshape import union_all
+from tillwatch.operators.sampling import Undersampling
 from tillwatch.plans.anomaly import run_anomaly_backtest
 from tillwatch.plans.audit import run_audit
 from tillwatch.plans.features import FEATURE_TABLE, FeatureStore, run_feature_build
@@ -32,8 +33,16 @@ class Workflow:
     ``row_limit`` confines all phases but the audit to the first rows, for development runs.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, row_limit: int | None = None):
-        self.spark, self.source, self.output, self.row_limit = spark, source, output, row_limit
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        row_limit: int | None = None,
+        sampling: Undersampling = Undersampling(),
+    ):
+        self.spark, self.source, self.output = spark, source, output
+        self.row_limit, self.sampling = row_limit, sampling
         self._store = FeatureStore(spark, f"{output}/features")
 
     def run(self, phase: str = ALL, resume: bool = False) -> DataFrame:
@@ -65,7 +74,7 @@ class Workflow:
             case "anomaly":
                 return run_anomaly_backtest(self._features(), folder).reports
             case _:
-                return run_model_backtest(self._features(), folder).reports
+                return run_model_backtest(self._features(), folder, sampling=self.sampling).reports
 
     @cached_property
     def _all_transactions(self) -> DataFrame:

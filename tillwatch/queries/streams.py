@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.features import build_features
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.queries import inputs
-from tillwatch.schema import EVENT_ORDER
+from tillwatch.schema import BALANCES, EVENT_ORDER, LABELS
 from tillwatch.sources.scratch import checkpoint, new_folder
 from tillwatch.streaming.accounts import ReceiverHistory, SenderProfiles
 from tillwatch.streaming.detection import AlertQueue, RiskModels, RiskScoring
@@ -37,7 +37,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures and alarms, revised as late rows arrive."""
-    arrivals = Recording.shuffled(inputs.transactions(spark, data_dir))
+    arrivals = Recording.shuffled(inputs.transactions(spark, data_dir).select("row_id", "step", "amount", *LABELS))
     return replay(HourlyMonitoring(spark, new_folder(spark, "hours")), arrivals)
 
 
@@ -61,7 +61,7 @@ def stream_receiver_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 most unusual transactions, matched from two streams that arrive independently."""
-    transactions = Recording.shuffled(inputs.transactions(spark, data_dir))
+    transactions = Recording.shuffled(inputs.transactions(spark, data_dir).drop(*BALANCES))
     scores = Recording.ordered(inputs.outlier_scores(spark, data_dir), "row_id")
     return replay(AlertQueue(spark, new_folder(spark, "alerts")), transactions, scores)
 

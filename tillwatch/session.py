@@ -17,6 +17,12 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, and fused stages over the 32 model inputs exceed the limit.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Deduplication and the alert join remember every row, which is more than executors can hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

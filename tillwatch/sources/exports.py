@@ -11,6 +11,8 @@ are comparable only within one scan, so lines are stored before places are used
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -123,9 +125,14 @@ def _mark_headers(stored: DataFrame) -> DataFrame:
     return marked.drop("equals_header", "start")
 
 
+def _ascii_lower(text: Column) -> Column:
+    """Field names are ASCII. Spark's ``lower`` would first spend seconds loading Unicode tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _bind_columns(headers: DataFrame) -> DataFrame:
     """Add where each field stands in a header, and the ``refusal`` of a header that lacks or repeats one."""
-    names = F.coalesce(F.transform("header", lambda name: F.lower(F.trim(name))), F.array())
+    names = F.coalesce(F.transform("header", lambda name: _ascii_lower(F.trim(name))), F.array())
     wanted = F.lit(list(FIELDS))
     absent = F.array_except(wanted, names)
     repeated = F.filter(wanted, lambda field: F.size(names) - F.size(F.array_remove(names, field)) > 1)

@@ -61,10 +61,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
     """Write a table. Dictionaries are kept for the type alone: on ids and money they cost time and save no space."""
     dictionaries = {"parquet.enable.dictionary": False, "parquet.enable.dictionary#type": True}
-    rows.write.mode(mode).options(**dictionaries).parquet(path)
+    rows.write.mode(mode).options(**dictionaries).parquet(path, partitionBy=partition_by)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

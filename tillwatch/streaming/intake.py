@@ -91,7 +91,7 @@ class QualityAudit(StreamJob):
 
 
 class Deduplication(StreamJob):
-    """Passes each distinct transaction on once. It never forgets one, so give it the RocksDB state store.
+    """Passes each distinct transaction on once. Its state never forgets one, so no copy is too late to be held back.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
     the shuffle, and a transaction is new exactly if all its copies came in the same increment.

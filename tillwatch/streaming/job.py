@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import tuned
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables live under one ``folder``.
@@ -19,7 +21,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = tuned(spark), folder
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming operators, if any, that run before :meth:`process`."""

@@ -36,7 +36,7 @@ class Recording:
     def numbered(cls, rows: DataFrame, increment: Column) -> Self:
         """One increment per value of an integer expression, lowest first."""
         recording = cls(rows.sparkSession)
-        rows.withColumn(_INCREMENT, increment).write.partitionBy(_INCREMENT).parquet(recording.waiting)
+        files.write_parquet(rows.withColumn(_INCREMENT, increment), recording.waiting, partition_by=_INCREMENT)
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         recording.stream = reader.parquet(recording.landing)
         return recording
@@ -49,7 +49,7 @@ class Recording:
     @classmethod
     def ordered(cls, rows: DataFrame, *order: str, increments: int = INCREMENTS) -> Self:
         """Consecutive stretches of ``order``, of about equal size."""
-        tasks_each = max(1, shuffle_partitions(rows.sparkSession) // increments)
+        tasks_each = shuffle_partitions(rows.sparkSession)
         ranges = rows.repartitionByRange(increments * tasks_each, *order)
         return cls.numbered(ranges, F.floor(F.spark_partition_id() / tasks_each))
 
