@@ -24,7 +24,9 @@ def write_awkward_tables(folder: Path) -> None:
     draw = random.Random(1)
     transactions = messy_transactions(600)
     transactions += [{**row, "row_id": row["row_id"] + 1} for row in draw.sample(transactions, 30)]
-    transactions += [{**transactions[0], "row_id": 2**34 + copy, "type": "REVERSAL", "amount": None} for copy in range(3)]
+    transactions += [
+        {**transactions[0], "row_id": 2**34 + copy, "type": "REVERSAL", "amount": None} for copy in range(3)
+    ]
     tables = {
         "transactions": (transactions, LEDGER_SCHEMA),
         "transaction_feed": (_feed(transactions, draw), FEED_SCHEMA),
@@ -45,7 +47,9 @@ def _feed(transactions: list[dict], draw: random.Random) -> list[dict]:
     """New rows, resends and corrections, in batches whose numbers do not follow the delivery ids."""
     new = [{**row, "row_id": 2**35 + number} for number, row in enumerate(messy_transactions(60, seed=2, steps=70))]
     resent = draw.choices(transactions[:60] + new, k=120)
-    corrected = [{**row, **{name: draw.choice(new)[name] for name in draw.sample(FIELDS, draw.randrange(4))}} for row in resent]
+    corrected = [
+        {**row, **{name: draw.choice(new)[name] for name in draw.sample(FIELDS, draw.randrange(4))}} for row in resent
+    ]
     return [
         {**row, "delivery_id": 2**36 + number, "batch_no": draw.choice([-1, 2, 10])}
         for number, row in enumerate(new + corrected)
@@ -74,7 +78,15 @@ def _export_lines(transactions: list[dict], draw: random.Random) -> list[dict]:
     def export(header, count, quoting=csv.QUOTE_MINIMAL) -> list[str]:
         rows = [_as_text(row, draw) for row in draw.sample(transactions, count)]
         records = [line([row.get(name.strip().lower(), "a, b") for name in header], quoting) for row in rows]
-        damaged = ["", " ", line(header, quoting), records[0] + ",", records[1][:9], records[2] + '"', "\r" + records[3]]
+        damaged = [
+            "",
+            " ",
+            line(header, quoting),
+            records[0] + ",",
+            records[1][:9],
+            records[2] + '"',
+            "\r" + records[3],
+        ]
         return [line(header, quoting), *draw.sample(records + damaged, count + len(damaged)), ""]
 
     exports = {
@@ -87,12 +99,18 @@ def _export_lines(transactions: list[dict], draw: random.Random) -> list[dict]:
         "blank_header.csv": ["", line(FIELDS)],
     }
     lines = [(name, text) for name, texts in exports.items() for text in texts]
-    return [{"line_id": 2**33 + 3 * number, "file_name": name, "line_text": text} for number, (name, text) in enumerate(lines)]
+    return [
+        {"line_id": 2**33 + 3 * number, "file_name": name, "line_text": text}
+        for number, (name, text) in enumerate(lines)
+    ]
 
 
 def _outlier_scores(transactions: list[dict], draw: random.Random) -> list[dict]:
     ids = [row["row_id"] for row in draw.sample(transactions, 550)] + [1, 2]
-    return [{"row_id": row_id, "score": draw.choice([0.5, 0.5, round(draw.random(), 1), draw.random(), None])} for row_id in ids]
+    return [
+        {"row_id": row_id, "score": draw.choice([0.5, 0.5, round(draw.random(), 1), draw.random(), None])}
+        for row_id in ids
+    ]
 
 
 def _classifier_scores(transactions: list[dict], draw: random.Random) -> list[dict]:

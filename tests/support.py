@@ -100,7 +100,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | None = None,
         for name, table in tables.items():
             database.register(name, table.toArrow())
         expected = database.sql(sql)
-        columns = [(name, _SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)]
+        columns = [
+            (name, _SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)
+        ]
         assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
         assert_same_rows(actual, expected.fetchall())
 

@@ -35,7 +35,9 @@ def examples(spark):
         }
         for number, fraud in enumerate(random.random(2_000) < 0.04)
     ]
-    return local_table(spark, records, "row_id bigint, step int, isfraud int, signal double, long_tail double, constant double")
+    return local_table(
+        spark, records, "row_id bigint, step int, isfraud int, signal double, long_tail double, constant double"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +68,9 @@ def test_the_logistic_fit_agrees_with_mllib(training, logistic):
     solver = LogisticRegression(regParam=1 / training.row_count, standardization=False, weightCol="weight", tol=1e-12)
     other = solver.fit(vectors.coalesce(1))
     assert logistic.converged
-    assert [logistic.intercept, *logistic.coefficients] == pytest.approx([other.intercept, *other.coefficients], abs=1e-5)
+    assert [logistic.intercept, *logistic.coefficients] == pytest.approx(
+        [other.intercept, *other.coefficients], abs=1e-5
+    )
     assert logistic.objective == pytest.approx(other.summary.objectiveHistory[-1] * training.row_count)
 
 
@@ -79,7 +83,9 @@ def test_saved_models_predict_as_before(spark, training, logistic, examples, tmp
     for model in (logistic, SMALL_FOREST(training)):
         folder = str(tmp_path / type(model).__name__)
         model.save(spark, folder)
-        before, after = (each.transform(examples).select("predicted_probability") for each in (model, model.load(spark, folder)))
+        before, after = (
+            each.transform(examples).select("predicted_probability") for each in (model, model.load(spark, folder))
+        )
         assert before.collect() == after.collect()
 
 
@@ -93,7 +99,9 @@ def test_training_rows_of_one_class_are_refused(examples):
 @pytest.mark.parametrize("learner", [LogisticModel.fit, SMALL_FOREST], ids=["logistic", "forest"])
 def test_neither_later_labels_nor_partitioning_change_a_probability(examples, learner):
     altered = examples.withColumn("isfraud", F.expr("IF(step > 70, 1 - isfraud, isfraud)")).repartition(3, "step")
-    before, after = (score_with(learner, rows, INPUTS).select("row_id", "predicted_probability") for rows in (examples, altered))
+    before, after = (
+        score_with(learner, rows, INPUTS).select("row_id", "predicted_probability") for rows in (examples, altered)
+    )
     assert_same_rows(after, before)
 
 
@@ -119,7 +127,8 @@ def test_scores_find_held_out_fraud_at_the_best_validation_threshold(spark, data
 
 def test_both_models_hold_up_without_the_balances_after_a_transaction(spark, data_dir):
     rows = learning.pre_authorization_backtest(spark, data_dir).collect()
-    assert sorted((row.feature_set, row.feature_count) for row in rows) == [("all", 32)] * 2 + [("pre_authorization", 28)] * 2
+    sets = sorted((row.feature_set, row.feature_count) for row in rows)
+    assert sets == [("all", 32)] * 2 + [("pre_authorization", 28)] * 2
     assert all(row.roc_auc >= 0.85 for row in rows)
 
 
@@ -132,6 +141,8 @@ def test_the_reported_coefficients_are_the_optimum_of_the_whole_training_period(
     inputs = (filled - filled.mean()) / filled.std(ddof=0).replace(0, 1)
     signs, weights = 2 * train.isfraud - 1, len(train) / (2 * train.groupby("isfraud").isfraud.transform("size"))
     margins = signs * (inputs @ coefficients + terms.coefficient["intercept"])
-    assert terms.objective.iloc[0] == pytest.approx(weights @ np.logaddexp(0, -margins) + coefficients @ coefficients / 2)
+    assert terms.objective.iloc[0] == pytest.approx(
+        weights @ np.logaddexp(0, -margins) + coefficients @ coefficients / 2
+    )
     assert np.abs(coefficients - inputs.T @ (weights * signs / (1 + np.exp(margins)))).max() < 1e-6
     assert (len(terms), terms.train_rows.iloc[0]) == (33, len(train))

@@ -32,7 +32,9 @@ def test_f1_values_that_doubles_cannot_tell_apart_are_told_apart(spark):
         {"threshold": 0.1, "frauds": 1, "running_frauds": n + 1, "running_others": n, "all_frauds": n + 1},
     ]
     assert n / (3 * n - 1) == (n + 1) / (3 * n + 2)
-    curve = local_table(spark, points, "threshold double, frauds long, running_frauds long, running_others long, all_frauds long")
+    curve = local_table(
+        spark, points, "threshold double, frauds long, running_frauds long, running_others long, all_frauds long"
+    )
     assert evaluation.best_f1_points(curve, by=()).first().threshold == 0.9
 
 
@@ -43,7 +45,11 @@ def test_precision_divides_by_the_depth_even_if_the_queue_is_shorter(scored):
 
 @pytest.mark.parametrize(
     ("count", "sizes"),
-    [(1, {1: 1}), (3, {1: 1, 5: 1, 10: 1}), (89_458, {band: 8_945 if band in (4, 7) else 8_946 for band in range(1, 11)})],
+    [
+        (1, {1: 1}),
+        (3, {1: 1, 5: 1, 10: 1}),
+        (89_458, {band: 8_945 if band in (4, 7) else 8_946 for band in range(1, 11)}),
+    ],
 )
 def test_short_bands_are_spread_out(spark, count, sizes):
     rows = spark.range(count).selectExpr("id AS row_id", "1 AS step", "0.5D AS anomaly_score")

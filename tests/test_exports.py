@@ -9,9 +9,13 @@ from tillwatch.plans import ingest
 from tillwatch.plans.ingest import ReconciliationError, ingest_exports
 from tillwatch.schema import FIELDS, MissingColumnsError
 from tillwatch.sources import exports
+from tillwatch.sources.reports import write_report
 from tillwatch.sources.tables import read_transactions
 
-HEADER = "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud"
+HEADER = (
+    "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,"
+    "nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud"
+)
 
 
 def record(step, amount="1.5"):
@@ -39,7 +43,9 @@ def test_rows_are_numbered_in_file_order_across_splits_folders_and_codecs(spark,
     (landing / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{record(1_002)}\n".encode()))
     load = ingest_exports(spark, str(landing), str(tmp_path / "out"))
     names = ["a+1 %.csv"] * 1_000 + ["b/a+1 %.csv"] * 2 + ["c.csv.gz"]
-    assert_same_rows(load.transactions.select("row_id", "step", "file_name"), [(n, n, name) for n, name in enumerate(names)])
+    assert_same_rows(
+        load.transactions.select("row_id", "step", "file_name"), [(n, n, name) for n, name in enumerate(names)]
+    )
     assert load.line_counts == {"header": 3, "empty": 1, "accepted": 1_003}
 
 
@@ -72,17 +78,18 @@ def test_a_load_that_loses_lines_fails(spark, landing, tmp_path, monkeypatch):
 def test_a_probe_misses_what_comes_after_its_records(spark, landing, tiny_splits):
     (landing / "a.csv").write_text("\n".join(["inside,beyond", "cut", *["100000,100000"] * 999, "1.5,1", "1,x"]))
     found = exports.infer_column_types(exports.read_lines(spark, str(landing / "a.csv")))
-    assert_same_rows(found, [("a.csv", 1, "inside", 1_001, "double", "double"), ("a.csv", 2, "beyond", 1_001, "bigint", "string")])
+    assert_same_rows(
+        found, [("a.csv", 1, "inside", 1_001, "double", "double"), ("a.csv", 2, "beyond", 1_001, "bigint", "string")]
+    )
 
 
 def test_the_same_transactions_load_from_csv_and_from_parquet(spark, tmp_path):
     rows = ledger(spark, (row for row in messy_transactions(200) if "" not in row.values()))
     rows.write.parquet(str(tmp_path / "table"))
-    rows.select(*FIELDS).write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
-        str(tmp_path / "text")
-    )
+    write_report(rows.select(*FIELDS), str(tmp_path), "text")
     assert_same_rows(read_transactions(spark, str(tmp_path / "table")), rows)
-    assert read_transactions(spark, str(tmp_path / "text")).orderBy("row_id").drop("row_id").collect() == rows.drop("row_id").collect()
+    from_text = read_transactions(spark, str(tmp_path / "text"))
+    assert from_text.orderBy("row_id").drop("row_id").collect() == rows.drop("row_id").collect()
 
 
 def test_a_missing_path_or_column_is_named(spark, tmp_path):

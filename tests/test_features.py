@@ -9,6 +9,7 @@ from tillwatch.operators.cleaning import clean_transactions
 from tillwatch.operators.features import build_features, model_inputs
 from tillwatch.operators.periods import with_period_risk
 from tillwatch.plans.features import FeatureStore, run_clean_feature_build, run_feature_build
+from tillwatch.plans.repairs import fill_with_medians, remove_infinities
 from tillwatch.queries.features import feature_catalog
 from tillwatch.queries.features_sql import FEATURE_PROFILE_SQL
 from tillwatch.schema import FIELDS, LABELS, TEXT_FIELDS, MissingColumnsError
@@ -25,7 +26,10 @@ def test_the_catalog_describes_every_feature_and_measures_its_coverage(spark, aw
     rows = catalog.collect()
     assert len({row.what_it_measures for row in rows}) == 22
     assert all(row.why_it_might_indicate_risk and row.strictly_past_only and row.safe_for_modeling for row in rows)
-    assert {row.feature_name for row in rows if row.needs_balance_after} == {"orig_balance_drop", "orig_balance_drop_ratio"}
+    assert {row.feature_name for row in rows if row.needs_balance_after} == {
+        "orig_balance_drop",
+        "orig_balance_drop_ratio",
+    }
 
 
 def test_other_windows_reach_the_catalog_and_the_model_inputs(spark, tmp_path):
@@ -68,9 +72,24 @@ def test_cleaning_names_absent_required_columns_and_does_without_the_others(spar
 
 
 def test_the_clean_build_reports_dropped_rows_and_stores_no_infinity(spark, tmp_path):
-    records = [transaction(1), transaction(2), transaction(3, type=""), transaction(4, amount=1e300, oldbalanceorg=1e-300)]
+    records = [
+        transaction(1),
+        transaction(2),
+        transaction(3, type=""),
+        transaction(4, amount=1e300, oldbalanceorg=1e-300),
+    ]
     saved = run_clean_feature_build(untyped(ledger(spark, records)), str(tmp_path))
     assert saved["cleaning_summary"].first().asDict() == {"rows_before": 4, "rows_after": 2}
     assert_same_rows(saved["feature_health"].where("inf_count > 0"), [("orig_amount_to_oldbalance_ratio", 0.0, 1)])
     stored = [value for row in saved["model_features"].collect() for value in row if isinstance(value, float)]
     assert all(map(math.isfinite, stored))
+
+
+def test_repairs_save_every_row_and_change_only_the_missing_values(spark, tmp_path):
+    amounts = [1.0, 2.0, 6.0, math.inf, None]
+    rows = ledger(spark, (transaction(number, amount=amount) for number, amount in enumerate(amounts)))
+    finite = remove_infinities(rows, ["amount"], str(tmp_path))
+    assert_same_rows(finite.rows.select("row_id", "amount"), enumerate([1.0, 2.0, 6.0, None, None]))
+    assert_same_rows(finite.report, [("amount", 1, 0, 1, 3, 2)])
+    filled = fill_with_medians(rows, str(tmp_path), ["amount"])
+    assert_same_rows(filled.rows, rows.withColumn("amount", F.expr("IF(row_id < 3, amount, 2.0)")))

@@ -39,10 +39,24 @@ def test_hours_and_days_start_at_step_one(check):
 
 def test_only_plain_decimal_numbers_are_read(check):
     # Deliberately corrupted numbers, made up for the test.
-    junk = dict.fromkeys(["", "NaN", "1,250.00", "$80.10", "40.5d", "0x1F", "0x1p3", "1_0", "٧", "7\n", "\t7", ".", "1e"])
-    check("string", finite_or_null(parsing.parse_decimal("x")), {" +1.5 ": 1.5, ".5": 0.5, "7.": 7.0, "1E3": 1e3, "inf": None, "1e999": None, **junk})
-    check("string", parsing.parse_extended("x"), {"2": 2.0, " -INF": -math.inf, "+Infinity": math.inf, "1e999": math.inf, **junk})
-    check("string", whole_or_null(parsing.parse_decimal("x")), {"7.0": 7, "007": 7, "7.5": None, "2147483648": None, "-2147483648": -(2**31), **junk})
+    junk = dict.fromkeys(
+        ["", "NaN", "1,250.00", "$80.10", "40.5d", "0x1F", "0x1p3", "1_0", "٧", "7\n", "\t7", ".", "1e"]
+    )
+    check(
+        "string",
+        finite_or_null(parsing.parse_decimal("x")),
+        {" +1.5 ": 1.5, ".5": 0.5, "7.": 7.0, "1E3": 1e3, "inf": None, "1e999": None, **junk},
+    )
+    check(
+        "string",
+        parsing.parse_extended("x"),
+        {"2": 2.0, " -INF": -math.inf, "+Infinity": math.inf, "1e999": math.inf, **junk},
+    )
+    check(
+        "string",
+        whole_or_null(parsing.parse_decimal("x")),
+        {"7.0": 7, "007": 7, "7.5": None, "2147483648": None, "-2147483648": -(2**31), **junk},
+    )
     check("string", parsing.parse_integer("x"), {" -7 ": -7, "+7": 7, "7.0": None, "2147483648": None, **junk})
 
 
@@ -62,7 +76,9 @@ def test_csv_lines_are_split_by_their_quoting(check):
 
 def test_figures_round_half_to_even_after_dropping_binary_noise(check):
     x = F.col("x")
-    check("double", as_money(x), {1234.5: "$1,234.50", -1234.5: "$-1,234.50", 0.125: "$0.12", 2.675: "$2.68", None: None})
+    check(
+        "double", as_money(x), {1234.5: "$1,234.50", -1234.5: "$-1,234.50", 0.125: "$0.12", 2.675: "$2.68", None: None}
+    )
     check("double", as_money(x), {1e33: "$1" + ",000" * 11 + ".00"})
     check("double", as_percent(x, 2), {0.123: "12.30%", 12.5: "1250.00%", 0.00125: "0.12%", 0.0: "0.00%"})
     check("double", as_count(x), {12345.0: "12,345", 0.0: "0"})

@@ -70,8 +70,12 @@ def test_no_slice_is_large_when_one_account_and_hour_hold_a_third_and_nulls_anot
 
 def test_a_window_counts_active_steps_however_long_ago(spark):
     steps_and_amounts = [(1, 10.0), (1, 30.0), (24, 60.0), (100, 0.0)]
-    rows = ledger(spark, (transaction(n, step=step, amount=amount) for n, (step, amount) in enumerate(steps_and_amounts)))
-    found = build_features(rows).select("row_id", "orig_txn_count_last_1", "orig_amount_sum_last_1", "orig_amount_sum_last_6")
+    rows = ledger(
+        spark, (transaction(n, step=step, amount=amount) for n, (step, amount) in enumerate(steps_and_amounts))
+    )
+    found = build_features(rows).select(
+        "row_id", "orig_txn_count_last_1", "orig_amount_sum_last_1", "orig_amount_sum_last_6"
+    )
     assert_same_rows(found, [(0, None, None, None), (1, None, None, None), (2, 2, 40.0, 40.0), (3, 1, 60.0, 100.0)])
 
 

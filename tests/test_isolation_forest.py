@@ -72,7 +72,8 @@ def test_a_loaded_forest_gives_the_same_scores(spark, forest, points, tmp_path):
     forest.save(spark, str(tmp_path))
     loaded = IsolationForest.load(spark, str(tmp_path))
     assert loaded.preparation == forest.preparation
-    assert loaded.transform(points).select("anomaly_score").collect() == forest.transform(points).select("anomaly_score").collect()
+    before, after = (model.transform(points).select("anomaly_score").collect() for model in (forest, loaded))
+    assert after == before
 
 
 @pytest.mark.parametrize("row_count", [10, 1_000, 200_000])
@@ -106,7 +107,9 @@ def test_the_cutoff_flags_a_hundredth_of_the_fit_rows(spark, awkward_dir):
     rows = learning.anomaly_cutoff_flags(spark, awkward_dir).collect()
     cutoff = np.quantile([row.anomaly_score for row in rows if row.split == "fit"], 0.99)
     assert len(rows) == 633
-    assert all(row.cutoff == pytest.approx(cutoff) and row.is_anomaly == (row.anomaly_score > row.cutoff) for row in rows)
+    assert all(
+        row.cutoff == pytest.approx(cutoff) and row.is_anomaly == (row.anomaly_score > row.cutoff) for row in rows
+    )
 
 
 def test_the_backtest_ranks_held_out_fraud_high(spark, data_dir):
@@ -115,4 +118,6 @@ def test_the_backtest_ranks_held_out_fraud_high(spark, data_dir):
     queue = sorted(rows, key=lambda row: (-row.anomaly_score, row.step, row.row_id))
     assert [row.anomaly_rank for row in queue] == list(range(1, len(rows) + 1))
     upwards = sorted(rows, key=lambda row: (row.anomaly_score, row.step, row.row_id))
-    assert [row.alert_decile for row in upwards] == [f"D{max(1, -(-10 * n // (len(rows) - 1)))}" for n in range(len(rows))]
+    assert [row.alert_decile for row in upwards] == [
+        f"D{max(1, -(-10 * n // (len(rows) - 1)))}" for n in range(len(rows))
+    ]

@@ -41,7 +41,9 @@ def test_equal_rates_have_exactly_no_deviation(spark):
 
 
 def test_a_label_with_one_amount_gets_a_widened_range(spark):
-    histogram = summaries.log_amount_histogram(ledger(spark, [transaction(1, amount=0.0), transaction(2, amount=-1.0)]), 2)
+    histogram = summaries.log_amount_histogram(
+        ledger(spark, [transaction(1, amount=0.0), transaction(2, amount=-1.0)]), 2
+    )
     assert_same_rows(histogram, [("Non-Fraud", 1, -0.5, 0.0, 0), ("Non-Fraud", 2, 0.0, 0.5, 1)])
 
 
@@ -81,7 +83,8 @@ def test_reports_built_from_the_shared_rollup_are_right_and_in_order(spark, tmp_
     }
     for name, sql in expected.items():
         assert_matches_sql(saved[name], sql, transactions=rows)
-    rates, hours = saved_column(tmp_path, "type_summary", "fraud_rate"), saved_column(tmp_path, "hourly_type_monitoring", "hour")
+    rates = saved_column(tmp_path, "type_summary", "fraud_rate")
+    hours = saved_column(tmp_path, "hourly_type_monitoring", "hour")
     assert rates == sorted(rates, reverse=True)
     assert hours == sorted(hours)
 

@@ -12,10 +12,14 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def test_positions_run_without_gaps_through_a_huge_tie(spark):
     draw = random.Random(0)
-    records = [{"id": number, "score": draw.choice([0.5, draw.random()])} for number in draw.sample(range(2_000), 2_000)]
+    records = [
+        {"id": number, "score": draw.choice([0.5, draw.random()])} for number in draw.sample(range(2_000), 2_000)
+    ]
     ranked = with_position(local_table(spark, records, "id int, score double"), [F.desc("score"), "id"], "rank", 1, "n")
     in_order = sorted(records, key=lambda record: (-record["score"], record["id"]))
-    assert_same_rows(ranked.select("id", "rank", "n"), [(row["id"], rank, 2_000) for rank, row in enumerate(in_order, 1)])
+    assert_same_rows(
+        ranked.select("id", "rank", "n"), [(row["id"], rank, 2_000) for rank, row in enumerate(in_order, 1)]
+    )
 
 
 def test_no_rows_get_no_positions(spark):
@@ -24,7 +28,9 @@ def test_no_rows_get_no_positions(spark):
 
 def test_running_totals_continue_across_slices_and_restart_with_each_group(spark):
     draw = random.Random(1)
-    records = [{"g": draw.choice(["big", "big", "big", "small", None]), "t": t, "n": draw.randrange(5)} for t in range(600)]
+    records = [
+        {"g": draw.choice(["big", "big", "big", "small", None]), "t": t, "n": draw.randrange(5)} for t in range(600)
+    ]
     found = with_running_totals(local_table(spark, records, "g string, t int, n int"), ["g"], [F.desc("t")], ["n"])
 
     def total_from(group, start):

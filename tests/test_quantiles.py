@@ -36,15 +36,21 @@ def as_rows(spark, groups):
 def test_quantiles_equal_those_of_a_full_sort(spark, max_bracket_values):
     groups = hard_groups()
     found = exact_quantiles(as_rows(spark, groups), ["x"], LEVELS, ["g"], max_bracket_values=max_bracket_values)
-    expected = {group: pytest.approx(np.quantile(values, list(LEVELS.values())), rel=1e-14, abs=0) for group, values in groups.items()}
+    expected = {
+        group: pytest.approx(np.quantile(values, list(LEVELS.values())), rel=1e-14, abs=0)
+        for group, values in groups.items()
+    }
     assert {group: quantiles for group, *quantiles in found.select("g", *LEVELS).collect()} == expected
 
 
 def test_too_many_brackets_to_broadcast_give_the_same_quantiles(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 2)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
     groups = hard_groups()
     found = exact_quantiles(as_rows(spark, groups), ["x"], MEDIAN, ["g"], max_bracket_values=100)
-    assert_same_rows(found.select("g", "median"), [(group, float(np.median(values))) for group, values in groups.items()])
+    assert_same_rows(
+        found.select("g", "median"), [(group, float(np.median(values))) for group, values in groups.items()]
+    )
 
 
 def test_moments_are_stable_and_empty_columns_keep_their_row(spark):

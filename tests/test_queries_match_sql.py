@@ -23,6 +23,7 @@ from tillwatch.queries import (
     workflows,
     workflows_sql,
 )
+from tillwatch.session import run_together
 
 CASES = [
     (loading.csv_ingest_job, loading_sql.ACCEPTED_ROWS_SQL),
@@ -117,8 +118,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query_matches_its_sql_on_ordinary_and_on_awkward_tables(spark, data_dir, awkward_dir, query, sql):
+    def compare(folder):
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    run_together(spark, [lambda: compare(data_dir), lambda: compare(awkward_dir)])

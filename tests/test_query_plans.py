@@ -49,7 +49,13 @@ def test_features_shuffle_the_rows_once_per_side_also_when_accounts_are_sliced(s
 
 @pytest.mark.parametrize(
     "query",
-    [monitoring.overall_summary, monitoring.log_amount_histogram, scoring.precision_at_k, scoring.detector_overlap, loading.coerce_numeric],
+    [
+        monitoring.overall_summary,
+        monitoring.log_amount_histogram,
+        scoring.precision_at_k,
+        scoring.detector_overlap,
+        loading.coerce_numeric,
+    ],
 )
 def test_reports_need_neither_products_of_tables_nor_python(spark, data_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(query(spark, data_dir)))

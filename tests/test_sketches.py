@@ -84,7 +84,8 @@ def test_ranking_estimates_hold_for_many_frauds_rare_frauds_and_crowded_scores(s
     scored = spark.range(300_000).selectExpr(
         "elt(int(id % 3) + 1, 'common', 'rare', 'crowded') AS model",
         "int(IF(model = 'rare', id < 15, rand(1) < 0.2)) AS isfraud",
-        "IF(model = 'crowded', 0.999 + 1e-9 * (rand(2) + isfraud / 2), pow(rand(3), IF(isfraud = 1, 0.001, 1))) AS score",
+        "0.999 + 1e-9 * (rand(2) + isfraud / 2) AS crowded_score",
+        "IF(model = 'crowded', crowded_score, pow(rand(3), IF(isfraud = 1, 0.001, 1))) AS score",
     )
     exact = evaluation.ranking_metrics(evaluation.threshold_curve(scored))
     assert_close_to_exact(sketches.approx_ranking_metrics(scored), exact)

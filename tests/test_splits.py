@@ -10,7 +10,9 @@ def hours(spark, count):
     return spark.range(1, count + 1).selectExpr("id AS row_id", "int(id) AS step", "0 AS isfraud")
 
 
-@pytest.mark.parametrize(("count", "cuts"), [(743, (521, 632)), (720, (504, 613)), (6, (5, 6)), (1, (1, 1)), (0, (None, None))])
+@pytest.mark.parametrize(
+    ("count", "cuts"), [(743, (521, 632)), (720, (504, 613)), (6, (5, 6)), (1, (1, 1)), (0, (None, None))]
+)
 def test_cuts_fall_on_distinct_steps_in_double_arithmetic(spark, count, cuts):
     split = TimeSplit.of(hours(spark, count))
     assert (split.train_cut, split.validation_cut) == cuts
@@ -21,9 +23,12 @@ def test_an_empty_set_has_zero_counts_and_no_steps(spark):
     assert tuple(summary.where("split = 'test'").first()) == ("test", 0, 0, 0.0, None, None)
 
 
-def test_the_quota_obeys_ratio_supply_and_size():
-    quota = Undersampling().quota
-    assert [quota(5_795, 6_000_000), quota(10, 50), quota(100_000, 10**7), quota(400_000, 10**7), quota(0, 9)] == [115_900, 50, 200_000, 0, 0]
+@pytest.mark.parametrize(
+    ("frauds", "others", "quota"),
+    [(5_795, 6_000_000, 115_900), (10, 50, 50), (100_000, 10**7, 200_000), (400_000, 10**7, 0), (0, 9, 0)],
+)
+def test_the_quota_obeys_ratio_supply_and_size(frauds, others, quota):
+    assert Undersampling().quota(frauds, others) == quota
 
 
 def test_weights_balance_the_classes_that_have_rows():
@@ -32,7 +37,9 @@ def test_weights_balance_the_classes_that_have_rows():
 
 
 def test_the_draw_is_exact_uniform_and_independent_of_partitioning(spark):
-    rows = spark.range(100_000).selectExpr("id * 1024 AS row_id", "int(id / 1000) AS step", "int(id % 250 = 0) AS isfraud")
+    rows = spark.range(100_000).selectExpr(
+        "id * 1024 AS row_id", "int(id / 1000) AS step", "int(id % 250 = 0) AS isfraud"
+    )
     split = TimeSplit.of(rows)
 
     def drawn(source, seed=42):
@@ -50,6 +57,7 @@ def test_the_draw_is_exact_uniform_and_independent_of_partitioning(spark):
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_each_label_gets_exactly_its_quota(spark, request, tables):
     marked = training_sample(spark, request.getfixturevalue(tables))
-    others, frauds = marked.groupBy("isfraud", "class_quota").agg(F.count("*").alias("size"), F.count_if("in_sample").alias("drawn")).orderBy("isfraud").collect()
+    counts = F.count("*").alias("size"), F.count_if("in_sample").alias("drawn")
+    others, frauds = marked.groupBy("isfraud", "class_quota").agg(*counts).orderBy("isfraud").collect()
     assert frauds.drawn == frauds.class_quota == frauds.size
     assert others.drawn == others.class_quota == min(others.size, 20 * frauds.size)

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,8 +18,28 @@ def pairs(spark, *rows):
 
 
 def test_any_text_and_number_survives_a_report(spark, tmp_path):
-    texts = [None, "", " ", " padded ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "#note", "two\nlines", "a\r\nb", "cr\r", "null", "DÉPÔT"]
-    records = [{"text": text, "number": 0.1 * 10.0 ** (20 * n - 150), "id": 2**62 + n, "flag": n % 2 == 0} for n, text in enumerate(texts)]
+    texts = [
+        None,
+        "",
+        " ",
+        " padded ",
+        "a,b",
+        '"',
+        '""',
+        'say "hi"',
+        "back\\",
+        '\\"',
+        "#note",
+        "two\nlines",
+        "a\r\nb",
+        "cr\r",
+        "null",
+        "DÉPÔT",
+    ]
+    records = [
+        {"text": text, "number": 0.1 * 10.0 ** (20 * n - 150), "id": 2**62 + n, "flag": n % 2 == 0}
+        for n, text in enumerate(texts)
+    ]
     report = local_table(spark, [*records, {}], "text string, number double, id bigint, flag boolean")
     write_report(report, str(tmp_path), "odd")
     loaded = read_report(spark, str(tmp_path), "odd")
@@ -27,6 +48,15 @@ def test_any_text_and_number_survives_a_report(spark, tmp_path):
     assert loaded.orderBy("id").collect() == report.orderBy("id").collect()
 
 
+def test_random_mixes_of_special_characters_survive_a_report(spark, tmp_path):
+    draw = random.Random(0)
+    alphabet = [*'a ,"\\#\'\t\r\n', *map(chr, (0, 1, 0x1A, 0x85, 0xA0, 0x2028, 0xFEFF, 0x1F600))]
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(6))) for _ in range(3_000)] + ["long," * 50_000]
+    records = [{"first": text, "id": number, "last": text} for number, text in enumerate(texts)]
+    report = local_table(spark, records, "first string, id int, last string")
+    assert write_report(report, str(tmp_path), "odd").orderBy("id").collect() == report.collect()
+
+
 def test_a_report_whose_save_was_cut_short_is_absent(spark, tmp_path):
     pairs(spark, (1, "a")).write.csv(str(tmp_path / "cut"))
     assert read_optional_report(spark, str(tmp_path), "cut") is None
@@ -75,8 +105,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_only_a_table_that_proves_small_is_marked_for_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 10)
-    for size, marked in ((10, True), (11, False)):
+    monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 10)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 500)
+    for size, marked in ((10, True), (20, True), (100, False)):
         table = scratch.lookup_table(spark.range(size))
         assert table.count() == size
         assert ("broadcast" in table._jdf.queryExecution().analyzed().toString()) == marked

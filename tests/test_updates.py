@@ -40,7 +40,9 @@ def all_files(folder):
     [(Ledger, updates_sql.CURRENT_LEDGER_SQL), (RunningTypeReport, updates_sql.CURRENT_HOURLY_BY_TYPE_SQL)],
     ids=["ledger", "report"],
 )
-def test_batches_may_come_out_of_order_stop_midway_and_come_again(spark, awkward_dir, tmp_path, monkeypatch, job_class, sql):
+def test_batches_may_come_out_of_order_stop_midway_and_come_again(
+    spark, awkward_dir, tmp_path, monkeypatch, job_class, sql
+):
     transactions, feed = inputs.transactions(spark, awkward_dir), inputs.feed(spark, awkward_dir)
 
     def run(deliveries):
@@ -84,7 +86,9 @@ def test_withdrawing_a_wild_amount_leaves_no_trace_and_an_emptied_cell_goes(spar
     assert [tuple(row) for row in report.rows().collect()] == [(1, "TRANSFER", 4, 0, 0.01, 0.0)]
 
 
-def test_a_stopped_refresh_leaves_the_old_store_and_a_repeated_one_writes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_refresh_leaves_the_old_store_and_a_repeated_one_writes_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     store, latest = FeatureStore(spark, str(tmp_path)), latest_deliveries(inputs.feed(spark, awkward_dir))
     store.save(build_features(inputs.transactions(spark, awkward_dir)))
     stop_after(0, monkeypatch, lambda: store.refresh(latest))

@@ -34,7 +34,13 @@ def test_a_stopped_run_resumes_without_redoing_finished_phases(spark, awkward_di
     assert len(counts) == 29
     assert counts["model_features"] == fit.row_count + test.row_count
     assert (counts["anomaly_top_alerts"], counts["model_test_scored_rows"]) == (test.row_count, 2 * test.row_count)
-    fixed = {"audit_summary": 5, "feature_inventory": 22, "anomaly_decile_summary": 10, "model_split_summary": 4, "model_metrics": 2}
+    fixed = {
+        "audit_summary": 5,
+        "feature_inventory": 22,
+        "anomaly_decile_summary": 10,
+        "model_split_summary": 4,
+        "model_metrics": 2,
+    }
     assert fixed.items() <= counts.items()
     monitored = f"""
     WITH transactions AS ({loading_sql.ACCEPTED_ROWS_SQL})
@@ -48,7 +54,8 @@ def test_the_row_limit_binds_every_phase_but_the_audit(spark, awkward_dir, tmp_p
     workflow.run("audit")
     workflow.run("anomaly")
     assert read_report(spark, f"{tmp_path}/audit", "audit_summary").first().value == 633
-    assert sum(row.row_count for row in read_report(spark, f"{tmp_path}/anomaly", "anomaly_split_summary").collect()) == 100
+    sets = read_report(spark, f"{tmp_path}/anomaly", "anomaly_split_summary")
+    assert sum(row.row_count for row in sets.collect()) == 100
     assert sorted(path.name for path in tmp_path.iterdir()) == ["anomaly", "audit"]
 
 

@@ -36,6 +36,12 @@ def parse_integer(text: Column | str, integer_type: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(integer_type))
 
 
+def parse_label(text: Column | str) -> Column:
+    """The digit 0 or 1."""
+    digit = F.trim(text)
+    return F.when(digit == "0", 0).when(digit == "1", 1)
+
+
 def parse_decimal(text: Column | str) -> Column:
     """Digits with optional sign, point and exponent, as a double; infinite if the number is too large for one."""
     text = as_column(text)

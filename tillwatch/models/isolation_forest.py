@@ -65,7 +65,8 @@ class IsolationForest:
         def grow_tree(sample: pa.Table) -> pa.Table:
             tree_id = sample["tree_id"][0].as_py()
             matrix = sample["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
-            ids, depths, counts, indexes, splits = zip(*isolation_trees.grow(matrix, np.random.default_rng([seed, tree_id])))
+            nodes = isolation_trees.grow(matrix, np.random.default_rng([seed, tree_id]))
+            ids, depths, counts, indexes, splits = zip(*nodes)
             split_features = [None if index is None else names[index] for index in indexes]
             return pa.table([[tree_id] * len(ids), ids, depths, counts, split_features, splits], schema=schema)
 
@@ -92,7 +93,8 @@ class IsolationForest:
         def anomaly_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             trees = cloudpickle.loads(pickled_trees.value)
             for batch in batches:
-                yield pa.array(isolation_trees.score(trees, np.stack([column.to_numpy() for column in batch.flatten()])))
+                columns = np.stack([column.to_numpy() for column in batch.flatten()])
+                yield pa.array(isolation_trees.score(trees, columns))
 
         return rows.withColumn("anomaly_score", anomaly_score(F.struct(*self.preparation.standardized())))
 

@@ -18,7 +18,7 @@ from tillwatch.functions.search import count_at_most
 from tillwatch.sources.scratch import local_table
 
 MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 2_000_000
+MAX_SLICE_ROWS = 1_000_000
 # Slices grow beyond their usual size before a side gets more cuts than this, which bounds the broadcast.
 MAX_CUTS = 100_000
 _SAMPLES_PER_SLICE = 32

@@ -33,11 +33,12 @@ def deduplicate(transactions: DataFrame, columns: Sequence[str] = FIELDS) -> Dat
 
 def coerce_numeric(extract: DataFrame) -> DataFrame:
     """Read the numeric fields from text. What is no finite number becomes null and adds to ``junk_count``."""
+    checked = {name: finite_or_null(name) if name in MONEY_FIELDS else whole_or_null(name) for name in NUMERIC_FIELDS}
     missing = missing_cells(NUMERIC_FIELDS)
     return (
         extract.withColumn("_missing_before", missing)
         .withColumns({name: parse_decimal(name) for name in NUMERIC_FIELDS})
-        .withColumns({name: (finite_or_null if name in MONEY_FIELDS else whole_or_null)(name) for name in NUMERIC_FIELDS})
+        .withColumns(checked)
         .withColumn("junk_count", missing - F.col("_missing_before"))
         .drop("_missing_before")
     )

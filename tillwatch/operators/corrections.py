@@ -23,7 +23,12 @@ from tillwatch.sources.scratch import Store
 _BUCKET_BITS = 22
 
 CELL_KEYS = ("hour", "type")
-_CELL_MEASURES = {"txn_count": "bigint", "fraud_count": "bigint", "exact_amount": "decimal(38,8)", "huge_amount": "double"}
+_CELL_MEASURES = {
+    "txn_count": "bigint",
+    "fraud_count": "bigint",
+    "exact_amount": "decimal(38,8)",
+    "huge_amount": "double",
+}
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
@@ -97,9 +102,8 @@ def restate_features(stored: DataFrame, latest: DataFrame, store: Store) -> Data
     """
     windows = windows_of(stored)
     versions = stored.select("row_id", F.struct(*FIELDS).alias("old"))
-    changed = store(
-        latest.select("row_id", F.struct(*FIELDS).alias("new")).join(versions, "row_id", "left").where("NOT new <=> old")
-    )
+    delivered = latest.select("row_id", F.struct(*FIELDS).alias("new"))
+    changed = store(delivered.join(versions, "row_id", "left").where("new IS DISTINCT FROM old"))
     if changed.isEmpty():
         return None
 

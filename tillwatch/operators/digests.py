@@ -21,7 +21,10 @@ TOTALS = ("entry_first_step", "entry_count", "entry_sum")
 
 
 def entry_schema(account: str) -> str:
-    return f"{account} string, step int, row_id bigint, amount double, entry_first_step int, entry_count bigint, entry_sum double"
+    return (
+        f"{account} string, step int, row_id bigint, amount double, "
+        "entry_first_step int, entry_count bigint, entry_sum double"
+    )
 
 
 def with_entry_totals(transactions: DataFrame) -> DataFrame:

@@ -57,7 +57,13 @@ def sender_features(windows: Sequence[int] = ACTIVITY_WINDOWS) -> list[str]:
 
 def engineered_features(windows: Sequence[int] = ACTIVITY_WINDOWS) -> list[str]:
     """The features proper, in table order: 22 with the default windows."""
-    return [*SENDER_HISTORY, *BALANCE_RATIOS, "orig_amount_vs_prior_avg", *RECEIVER_HISTORY, *velocity_features(windows)]
+    return [
+        *SENDER_HISTORY,
+        *BALANCE_RATIOS,
+        "orig_amount_vs_prior_avg",
+        *RECEIVER_HISTORY,
+        *velocity_features(windows),
+    ]
 
 
 def windows_of(features: DataFrame) -> list[int]:

@@ -117,7 +117,9 @@ def _inherited(transactions: DataFrame, lookback: Lookback, order: Sequence[str]
     return history.select(account, *SLICE_KEYS, *(name for name in history.columns if name.startswith(_INHERITED)))
 
 
-def _look_back(entries: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: Lookback, part: str) -> DataFrame:
+def _look_back(
+    entries: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: Lookback, part: str
+) -> DataFrame:
     """Add the history that each entry has among the entries with the same ``keys``; null if it has none."""
     in_order = Window.partitionBy(*keys).orderBy(*order)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -149,7 +149,8 @@ def with_period_risk(
             transactions = transactions.withColumns({name: F.lit(0).cast(kind) for name, kind in kinds.items()})
             continue
         risks = report.select(
-            F.col(period).alias("_period"), *(F.col(context[name]).cast(kind).alias(name) for name, kind in kinds.items())
+            F.col(period).alias("_period"),
+            *(F.col(context[name]).cast(kind).alias(name) for name, kind in kinds.items()),
         )
         transactions = (
             transactions.join(lookup_table(risks), period_of(period) == F.col("_period"), "left")

@@ -44,6 +44,8 @@ def exact_quantiles(
 
     Level q interpolates linearly at position q * (n - 1), from 0, among the n sorted values. With
     ``moments``, the histogram also yields the :data:`MOMENTS`, at no further scan.
+
+    Every scan must see the same values, so store ``rows`` first if they come from sums or sampling.
     """
     keys, facts = [*by, "column_no"], ["value_count", *(MOMENTS if moments else ())]
     values = stack_numbers(rows, columns, by).withColumn("value", finite_or_null("value"))
@@ -105,7 +107,9 @@ def _position(level: float) -> str:
     return f"((value_count - 1) * {float(level)!r}D)"
 
 
-def _wanted_cells(cells: DataFrame, keys: Sequence[str], facts: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def _wanted_cells(
+    cells: DataFrame, keys: Sequence[str], facts: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
     """Count the values below each cell, and keep as brackets the cells that hold a neighbor of a level's position."""
     siblings = Window.partitionBy(*keys, "below").orderBy("cell")
     holds = (f"{position} > below - 1 AND {position} < below + inside" for position in map(_position, levels.values()))

@@ -26,14 +26,14 @@ class Undersampling:
         room = max(self.max_rows - frauds, 0)
         return min(others, self.ratio * frauds, room)
 
-    def membership(self, rows: DataFrame, frauds: int, others: int, label: str = "isfraud") -> Column:
+    def membership(self, rows: DataFrame, frauds: int, others: int) -> Column:
         """A test that holds for exactly the sampled rows, given the sizes of both classes in ``rows``.
 
         Each row's lot is a seeded hash of its id, and the lowest lots are drawn. The draw is therefore
         uniform, exact in size, and the same however the rows are divided or often a task is retried.
         """
         quota = self.quota(frauds, others)
-        is_fraud, is_other = F.col(label) == 1, F.col(label) == 0
+        is_fraud, is_other = F.col("isfraud") == 1, F.col("isfraud") == 0
         if quota == 0:
             return is_fraud
         if quota == others:

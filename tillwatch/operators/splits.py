@@ -40,19 +40,15 @@ class TimeSplit:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        train_share: float = TRAIN_SHARE,
-        validation_share: float = VALIDATION_SHARE,
-        label: str = "isfraud",
+        cls, rows: DataFrame, train_share: float = TRAIN_SHARE, validation_share: float = VALIDATION_SHARE
     ) -> TimeSplit:
         """Cut the distinct steps, not the rows, so that no hour is divided. A cut belongs to the earlier period."""
         if train_share <= 0 or validation_share < 0 or train_share + validation_share > 1:
             raise ValueError("the train share must be positive, and with the validation share at most 1")
         steps = rows.groupBy("step").agg(
             F.count("*").alias("row_count"),
-            F.count_if(F.col(label) == 1).alias("fraud_count"),
-            F.count_if(F.col(label) == 0).alias("other_count"),
+            F.count_if(F.col("isfraud") == 1).alias("fraud_count"),
+            F.count_if(F.col("isfraud") == 0).alias("other_count"),
         )
         # One row per hour is left, whatever the volume.
         in_order = Window.orderBy("step")
@@ -132,15 +128,14 @@ def with_split(rows: DataFrame, split: TimeSplit) -> DataFrame:
     )
 
 
-def mark_training_sample(
-    rows: DataFrame, split: TimeSplit, sampling: Undersampling = Undersampling(), label: str = "isfraud"
-) -> DataFrame:
+def mark_training_sample(rows: DataFrame, split: TimeSplit, sampling: Undersampling = Undersampling()) -> DataFrame:
     """The rows of the training period, each with its ``class_quota`` and whether it is ``in_sample``."""
     train, sample = rows.where(split.in_train), split.sample(sampling)
+    quota = F.when(F.col("isfraud") == 1, sample.fraud_count).otherwise(sample.other_count)
     return train.withColumns(
         {
-            "class_quota": F.when(F.col(label) == 1, sample.fraud_count).otherwise(sample.other_count).cast("bigint"),
-            "in_sample": sampling.membership(train, split.train.fraud_count, split.train.other_count, label),
+            "class_quota": quota.cast("bigint"),
+            "in_sample": sampling.membership(train, split.train.fraud_count, split.train.other_count),
         }
     )
 
@@ -155,7 +150,8 @@ def split_summary(spark: SparkSession, split: TimeSplit, sampling: Undersampling
         "test": split.test,
     }
     records = [{"split": name, **asdict(part)} for name, part in parts.items()]
-    sizes = local_table(spark, records, "split string, row_count bigint, fraud_count bigint, min_step int, max_step int")
+    schema = "split string, row_count bigint, fraud_count bigint, min_step int, max_step int"
+    sizes = local_table(spark, records, schema).coalesce(1)
     fraud_rate = safe_ratio("fraud_count", "row_count").alias("fraud_rate")
     return sizes.select("split", "row_count", "fraud_count", fraud_rate, "min_step", "max_step")
 

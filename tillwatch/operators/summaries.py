@@ -64,7 +64,11 @@ def _totals_with_quantiles(
 def type_summary(transactions: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Each type's volume, money and fraud, and its share of all typed rows; the riskiest type first."""
     activity = transactions if rollup is None else rollup
-    shares = {"share_of_all_txns": "txn_count", "share_of_all_amount": "total_amount", "share_of_all_fraud": "fraud_count"}
+    shares = {
+        "share_of_all_txns": "txn_count",
+        "share_of_all_amount": "total_amount",
+        "share_of_all_fraud": "fraud_count",
+    }
     all_types = Window.partitionBy()
     return (
         _totals_with_quantiles(transactions, activity, "type", _TYPICAL_AND_EXTREME)

@@ -12,7 +12,6 @@ from tillwatch.schema import BALANCES
 BALANCE_TOLERANCE = 0.001
 MERCHANT_PREFIX = "M"
 
-BALANCE_ERRORS = ("sender_balance_error", "dest_balance_error")
 FLAGS = (
     "flag_amount_negative",
     "flag_amount_zero",

@@ -56,11 +56,12 @@ def run_anomaly_backtest(
 
     slim = scored.select("row_id", "step", "amount", "isfraud", "anomaly_score")
     ranking = alerts.with_score_band(alerts.with_anomaly_rank(slim))
+    sets = split_summary(spark, split).where("split IN ('fit', 'test')")
     builders = {
         "anomaly_top_alerts": lambda: alerts.top_alerts(scored, queue_length),
         TOPK_REPORT: lambda: alerts.precision_at_k(slim),
         "anomaly_decile_summary": lambda: alerts.band_summary(ranking),
-        "anomaly_split_summary": lambda: split_summary(spark, split).where("split IN ('fit', 'test')").drop("fraud_rate"),
+        "anomaly_split_summary": lambda: sets.drop("fraud_rate"),
     }
     reports = write_reports(spark, builders, folder)
     return AnomalyBacktest(forest, ranking.withColumn("is_top_alert", F.col("anomaly_rank") <= queue_length), reports)
@@ -70,7 +71,6 @@ def flag_anomalies(
     features: DataFrame, split: TimeSplit, forest: IsolationForest, contamination: float = CONTAMINATION
 ) -> DataFrame:
     """Score every transaction, and flag those more unusual than all but ``contamination`` of the fit rows."""
-    scored = checkpoint(
-        forest.transform(features).select("row_id", "step", split.fit_or_test.alias("split"), "isfraud", "anomaly_score")
-    )
+    period = split.fit_or_test.alias("split")
+    scored = checkpoint(forest.transform(features).select("row_id", "step", period, "isfraud", "anomaly_score"))
     return with_anomaly_flag(scored, scored.where(split.in_fit), contamination)

@@ -27,7 +27,9 @@ REPORT_SUBJECTS = {
 }
 
 
-def run_audit(transactions: DataFrame, folder: str, *only: str, chunk_rows: int = audit.CHUNK_ROWS) -> dict[str, DataFrame]:
+def run_audit(
+    transactions: DataFrame, folder: str, *only: str, chunk_rows: int = audit.CHUNK_ROWS
+) -> dict[str, DataFrame]:
     """Save the six audit reports, or ``only`` the named ones, and return them as saved.
 
     One scan yields the counters and one finds the duplicates.
@@ -68,8 +70,10 @@ class RunningAudit:
 
     def add(self, feed: DataFrame) -> None:
         """Add the batches of ``feed`` that are not yet counted, lowest ``batch_no`` first. One scan counts them all."""
-        counts = settle(audit.counter_rows(audit.tally(feed, ["batch_no"]), ["batch_no"]))
-        for batch_no in self._totals.pending(counts):
+        pending = self._totals.pending(feed)
+        tallies = audit.tally(feed.where(F.col("batch_no").isin(pending)), ["batch_no"])
+        counts = settle(audit.counter_rows(tallies, ["batch_no"]))
+        for batch_no in pending:
             totals = audit.add_counts(self._totals.latest(), counts.where(F.col("batch_no") == batch_no))
             self._totals.append(batch_no, totals.withColumn("batch_no", F.lit(batch_no)))
 

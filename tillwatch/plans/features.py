@@ -94,8 +94,12 @@ def run_clean_feature_build(
     with temporary_tables(spark) as keep:
         cleaning = clean_extract(extract, keep)
         features = keep(zero_fill_velocity(build_features(cleaning.transactions, windows)))
-        builders = {"cleaning_summary": lambda: cleaning.summary, "feature_health": lambda: feature_health(features, names)}
+        builders = {
+            "cleaning_summary": lambda: cleaning.summary,
+            "feature_health": lambda: feature_health(features, names),
+        }
         _, reviews = run_together(
-            spark, [lambda: store.save(null_non_finite(features, names)), lambda: write_reports(spark, builders, folder)]
+            spark,
+            [lambda: store.save(null_non_finite(features, names)), lambda: write_reports(spark, builders, folder)],
         )
     return {FEATURE_TABLE: store.load(), CATALOG_REPORT: store.publish_catalog(), **reviews}

@@ -16,8 +16,6 @@ from tillwatch.sources.scratch import Store, local_table, materialize, temporary
 
 log = logging.getLogger(__name__)
 
-_REFUSALS_LOGGED = 100
-
 
 class ReconciliationError(RuntimeError):
     """What a load saved does not add up to what it read."""
@@ -40,8 +38,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> Load:
     lines = exports.read_lines(spark, source)
 
     def save(rows: DataFrame, name: str) -> DataFrame:
-        files.write_parquet(rows, f"{output}/{name}", "overwrite")
-        return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
+        return files.save_table(rows, f"{output}/{name}", "overwrite")
 
     with temporary_tables(spark) as store:
         parsed = exports.parse_lines(lines, store)
@@ -51,7 +48,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> Load:
                 lambda: save(exports.accepted_rows(parsed), "transactions"),
                 lambda: save(exports.rejected_lines(parsed), "quarantine"),
                 lines.count,
-                lambda: log_refused_files(parsed),
+                lambda: exports.log_refused_files(parsed),
             ],
         )
         statuses = [
@@ -67,13 +64,6 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> Load:
     return Load(transactions, quarantine, line_counts)
 
 
-def log_refused_files(parsed: DataFrame) -> None:
-    """Name the first files with an unusable header, and its fault. The quarantine has the lines of them all."""
-    refused = parsed.where("status = 'header' AND reason LIKE 'header %'").select("file_name", "reason")
-    for file_name, reason in refused.orderBy("file_name").take(_REFUSALS_LOGGED):
-        log.warning("%s is refused: its %s", file_name, reason)
-
-
 @dataclass(frozen=True)
 class Cleaning:
     """The clean rows, and a one-row summary of how many rows there were before and after."""

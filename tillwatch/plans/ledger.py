@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.corrections import CELL_KEYS, cells_after_each_turn, cells_as_report, latest_deliveries, type_cells
+from tillwatch.operators.corrections import (
+    CELL_KEYS,
+    cells_after_each_turn,
+    cells_as_report,
+    latest_deliveries,
+    type_cells,
+)
 from tillwatch.schema import FIELDS
 from tillwatch.sources.batches import KeyedTable, sequence_of_row
 from tillwatch.sources.scratch import temporary_tables
@@ -18,13 +24,14 @@ from tillwatch.sources.scratch import temporary_tables
 class Ledger:
     """Transactions by ``row_id``, each in the version with the highest delivery id. Nothing is ever deleted."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["row_id"], version="last_delivery_id")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/ledger", ["row_id"], version="last_delivery_id")
 
     def start(self, transactions: DataFrame) -> None:
         """Store the opening transactions, unless the ledger has been started before."""
         if not self.table.has_base():
-            self.table.replace(transactions.select("row_id", *FIELDS, F.lit(None).cast("bigint").alias("last_delivery_id")))
+            no_delivery = F.lit(None).cast("bigint").alias("last_delivery_id")
+            self.table.replace(transactions.select("row_id", *FIELDS, no_delivery))
 
     def merge(self, feed: DataFrame) -> None:
         """Merge the batches that are not merged yet, lowest ``batch_no`` first."""
@@ -52,7 +59,7 @@ class RunningTypeReport:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.ledger = Ledger(spark, f"{folder}/ledger")
+        self.ledger = Ledger(spark, folder)
         self._cells = KeyedTable(spark, f"{folder}/cells", CELL_KEYS)
 
     def start(self, transactions: DataFrame) -> None:

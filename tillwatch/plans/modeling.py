@@ -121,8 +121,9 @@ def run_model_backtest(
         verdicts = with_verdict(rows.withColumnRenamed("score", "predicted_probability"))
         return verdicts.select("row_id", "step", "isfraud", "model", "predicted_probability", "predicted_label")
 
+    sets = split_summary(spark, split, sampling).where("split <> 'fit'")
     builders = {
-        "model_split_summary": lambda: split_summary(spark, split, sampling).where("split <> 'fit'").drop("min_step", "max_step"),
+        "model_split_summary": lambda: sets.drop("min_step", "max_step"),
         METRICS_REPORT: lambda: leaderboard.orderBy("place").select("model", *evaluation.MODEL_METRICS),
         "model_test_scored_rows": scored_test_rows,
     }

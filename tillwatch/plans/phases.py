@@ -107,5 +107,7 @@ class Workflow:
         return f"{self.output}/{phase}/_finished.json"
 
     def _row_count(self, phase: str, artifact: str) -> DataFrame:
-        saved = self._store.load() if artifact == FEATURE_TABLE else read_report(self.spark, f"{self.output}/{phase}", artifact)
-        return saved.agg(F.lit(phase).alias("phase"), F.lit(artifact).alias("artifact"), F.count("*").alias("row_count"))
+        folder = f"{self.output}/{phase}"
+        saved = self._store.load() if artifact == FEATURE_TABLE else read_report(self.spark, folder, artifact)
+        names = F.lit(phase).alias("phase"), F.lit(artifact).alias("artifact")
+        return saved.agg(*names, F.count("*").alias("row_count"))

@@ -23,12 +23,14 @@ def feature_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the untyped extract, build, review and store its features, and return the stored rows."""
-    return run_clean_feature_build(inputs.untyped_extract(spark, data_dir), new_folder(spark, "features"))[FEATURE_TABLE]
+    extract = inputs.untyped_extract(spark, data_dir)
+    return run_clean_feature_build(extract, new_folder(spark, "features"))[FEATURE_TABLE]
 
 
 def time_helpers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's hour of the day and day, and whether it is a transfer or a cash-out."""
-    return features.with_time_helpers(inputs.transactions(spark, data_dir)).select("row_id", "step", *features.TIME_HELPERS)
+    rows = features.with_time_helpers(inputs.transactions(spark, data_dir))
+    return rows.select("row_id", "step", *features.TIME_HELPERS)
 
 
 def balance_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_velocity_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sender's transactions and money in the 1, 6 and 24 hours just before."""
-    return _one_side(spark, data_dir, replace(SENDER, windows=ACTIVITY_WINDOWS, by_clock=True), features.velocity_features())
+    lookback = replace(SENDER, windows=ACTIVITY_WINDOWS, by_clock=True)
+    return _one_side(spark, data_dir, lookback, features.velocity_features())
 
 
 def repeat_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def feature_table(ledger: str) -> str:
     SELECT {", ".join(FIELDS)}, row_id, (step - 24 * {DAY}::BIGINT)::INT AS hour, {DAY} AS day,
            if(type = 'TRANSFER', 1, 0) AS is_transfer, if(type = 'CASH_OUT', 1, 0) AS is_cash_out,
            {_history("nameorig", "orig")},
-           if(nameorig IS NULL, NULL, lag(amount) OVER (PARTITION BY nameorig ORDER BY step, row_id)) AS orig_prev_amount,
+           if(nameorig IS NULL, NULL, lag(amount) OVER (PARTITION BY nameorig ORDER BY step, row_id))
+               AS orig_prev_amount,
            amount / nullif(oldbalanceorg, 0) AS orig_amount_to_oldbalance_ratio,
            oldbalanceorg - newbalanceorig AS orig_balance_drop,
            orig_balance_drop / nullif(oldbalanceorg, 0) AS orig_balance_drop_ratio,

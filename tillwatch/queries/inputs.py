@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.features import build_features
+from tillwatch.plans.features import FeatureStore
 from tillwatch.schema import FIELDS
 from tillwatch.session import tuned
 from tillwatch.sources.exports import restore_exports
-from tillwatch.sources.scratch import checkpoint, new_folder
+from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.tables import read_table, read_transactions
 
 
@@ -56,5 +56,5 @@ def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the ledger, computed once."""
-    return checkpoint(build_features(transactions(spark, data_dir)))
+    """The feature table that is stored in the folder; without one, it is built from the ledger."""
+    return FeatureStore(tuned(spark), data_dir).load_or_build(lambda: transactions(spark, data_dir))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.isolation_forest import IsolationForest, read_nodes
 from tillwatch.models.logistic import LogisticModel
-from tillwatch.models.preparation import MedianImputer, Preparation
+from tillwatch.models.preparation import Preparation
 from tillwatch.models.random_forest import RandomForest
 from tillwatch.models.training import TrainingSet
 from tillwatch.operators import splits
 from tillwatch.operators.features import model_inputs
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.plans import anomaly, modeling
-from tillwatch.plans.features import FeatureStore
+from tillwatch.plans.repairs import fill_with_medians
 from tillwatch.queries import inputs
 from tillwatch.sources.scratch import new_folder
 
@@ -46,9 +46,8 @@ def _features_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model input's median in the fitting period, and what filling with it does to both periods."""
-    features, split = _features_and_split(spark, data_dir)
-    return MedianImputer.fit(features.where(split.in_fit), model_inputs(features)).report(features, split.in_fit)
+    """Save the features filled with medians of the fitting period, and show what that does to each input."""
+    return fill_with_medians(inputs.features(spark, data_dir), new_folder(spark, "filled")).report
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +74,9 @@ def anomaly_cutoff_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.flag_anomalies(features, split, IsolationForest.load(spark, _save_new_forest(features, split)))
 
 
-def _stored_or_built_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeatureStore(spark, data_dir).load_or_build(lambda: inputs.transactions(spark, data_dir))
-
-
 def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the isolation forest, save its four reports, and return the ranked test transactions."""
-    return anomaly.run_anomaly_backtest(_stored_or_built_features(spark, data_dir), new_folder(spark, "anomaly")).ranking
+    return anomaly.run_anomaly_backtest(inputs.features(spark, data_dir), new_folder(spark, "anomaly")).ranking
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +97,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supervised_modeling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest both classifiers, save their three reports, and return the leaderboard."""
-    features = _stored_or_built_features(spark, data_dir)
+    features = inputs.features(spark, data_dir)
     return modeling.run_model_backtest(features, new_folder(spark, "modeling")).leaderboard
 
 

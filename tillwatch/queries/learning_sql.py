@@ -16,8 +16,9 @@ def _cut(share: float) -> str:
 TRAIN_CUT, VALIDATION_CUT = _cut(0.7), _cut(0.85)
 
 CHRONOLOGICAL_SPLIT_SQL = f"""
-SELECT row_id, step, CASE WHEN step <= train_cut THEN 'train' WHEN step > validation_cut THEN 'test' ELSE 'validation' END
-       AS split, train_cut, validation_cut
+SELECT row_id, step,
+       CASE WHEN step <= train_cut THEN 'train' WHEN step > validation_cut THEN 'test' ELSE 'validation' END AS split,
+       train_cut, validation_cut
 FROM (SELECT *, {TRAIN_CUT} AS train_cut, {VALIDATION_CUT} AS validation_cut FROM transactions)
 """
 
@@ -60,7 +61,8 @@ SELECT *, coalesce(median(number) FILTER (in_fit AND present) OVER (PARTITION BY
        if(present, number, fill_value) AS filled
 FROM (
     SELECT *, coalesce(isfinite(number), false) AS present
-    FROM (SELECT row_id, step <= {VALIDATION_CUT} AS in_fit, COLUMNS({list(_INPUTS)})::DOUBLE FROM ({FEATURE_TABLE_SQL}))
+    FROM (SELECT row_id, step <= {VALIDATION_CUT} AS in_fit, COLUMNS({list(_INPUTS)})::DOUBLE
+          FROM ({FEATURE_TABLE_SQL}))
     UNPIVOT INCLUDE NULLS (number FOR feature IN (COLUMNS(* EXCLUDE (row_id, in_fit)))))
 """
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.operators import cleaning, profiling
+from tillwatch.operators import cleaning
 from tillwatch.operators.features import BALANCE_RATIOS, with_balance_ratios
 from tillwatch.operators.ordering import with_position
 from tillwatch.plans.ingest import clean_extract, ingest_exports
+from tillwatch.plans.repairs import remove_infinities
 from tillwatch.queries import inputs
 from tillwatch.schema import EVENT_ORDER, MONEY_FIELDS, NUMERIC_FIELDS, REQUIRED_FIELDS
 from tillwatch.sources import exports
@@ -25,7 +27,7 @@ def csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each export lost for each reason, to take up with whoever sent it."""
     parsed = exports.parse_lines(exports.read_lines(spark, inputs.export_folder(spark, data_dir)))
-    return exports.rejected_lines(parsed).groupBy("file_name", "reason").count().withColumnRenamed("count", "line_count")
+    return exports.rejected_lines(parsed).groupBy("file_name", "reason").agg(F.count("*").alias("line_count"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def event_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric fields of the untyped extract as numbers, and how many of each row's values were junk."""
-    return cleaning.coerce_numeric(inputs.untyped_extract(spark, data_dir)).select("row_id", *NUMERIC_FIELDS, "junk_count")
+    numbers = cleaning.coerce_numeric(inputs.untyped_extract(spark, data_dir))
+    return numbers.select("row_id", *NUMERIC_FIELDS, "junk_count")
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +68,10 @@ def _money_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infinite_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many infinite, missing and finite values the extract's money and balance features have."""
-    return profiling.finiteness(_money_features(spark, data_dir), _MONEY_FEATURES)
+    """Save the extract's money and balance features without infinities, and count what each of them held."""
+    return remove_infinities(_money_features(spark, data_dir), _MONEY_FEATURES, new_folder(spark, "finite")).report
 
 
 def finite_money_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that :func:`infinite_value_audit` counts, with every infinity and NaN turned into null."""
+    """The rows that :func:`infinite_value_audit` saves, with every infinity and NaN turned into null."""
     return cleaning.null_non_finite(_money_features(spark, data_dir))

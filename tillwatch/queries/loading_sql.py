@@ -16,8 +16,10 @@ def _finite(text: str) -> str:
 
 
 def _coerced(name: str) -> str:
+    if name in TEXT_FIELDS:
+        return f"nullif({name}, '')"
     number = _finite(name)
-    return number if name in MONEY_FIELDS else f"CASE WHEN {number} = floor({number}) THEN try_cast({number} AS INT) END"
+    return number if name in MONEY_FIELDS else f"if({number} = floor({number}), try_cast({number} AS INT), NULL)"
 
 
 def _typed(name: str) -> str:
@@ -39,6 +41,10 @@ FROM (
 WINDOW in_file AS (PARTITION BY file_name ORDER BY line_id)
 """
 
+_BAD_MONEY = " ".join(
+    f"WHEN text_{name} IS NOT NULL AND {name} IS NULL THEN '{name} is not a finite number'" for name in MONEY_FIELDS
+)
+
 PARSED_LINES_SQL = f"""
 WITH raw AS (
     SELECT *, [lower(trim(name, ' ')) FOR name IN header] AS names,
@@ -57,7 +63,7 @@ SELECT file_name, line_id, {_FIELDS},
             WHEN len(fields) <> len(header) THEN len(fields) || ' fields instead of ' || len(header)
             WHEN step IS NULL THEN 'step is not a 32-bit integer'
             {" ".join(f"WHEN {name} IS NULL THEN '{name} is not 0 or 1'" for name in LABELS)}
-            {" ".join(f"WHEN text_{name} NOTNULL AND {name} ISNULL THEN '{name} is not a finite number'" for name in MONEY_FIELDS)}
+            {_BAD_MONEY}
        END AS reason,
        CASE WHEN is_header THEN 'header' WHEN line_text = '' THEN 'empty'
             WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status
@@ -91,8 +97,10 @@ records AS (
     FROM lines WHERE NOT is_header AND line_text <> '' AND len(fields) = len(header)),
 cells AS (
     SELECT *, regexp_full_match(cell, {_INTEGER}) AND try_cast(cell AS BIGINT) IS NOT NULL AS is_integer,
-           cell IN {_MARKERS} OR regexp_full_match(cell, {_DECIMAL}) OR regexp_full_match(cell, {_INFINITY}) AS fits_double
-    FROM (SELECT file_name, record_no, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS cell FROM records))
+           cell IN {_MARKERS} OR regexp_full_match(cell, {_DECIMAL})
+               OR regexp_full_match(cell, {_INFINITY}) AS fits_double
+    FROM (SELECT file_name, record_no, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS cell
+          FROM records))
 SELECT file_name, column_no, column_name, count(record_no) AS record_count,
        {_column_type("record_no <= 1000")} AS probe_type, {_column_type("true")} AS full_type
 FROM columns LEFT JOIN cells USING (file_name, column_no)
@@ -115,8 +123,7 @@ FROM untyped_transactions
 
 CLEAN_TRANSACTIONS_SQL = f"""
 SELECT * FROM (
-    SELECT row_id,
-           {", ".join((f"nullif({name}, '')" if name in TEXT_FIELDS else _coerced(name)) + f" AS {name}" for name in FIELDS)}
+    SELECT row_id, {", ".join(f"{_coerced(name)} AS {name}" for name in FIELDS)}
     FROM (SELECT min(row_id) AS row_id, {_FIELDS} FROM untyped_transactions GROUP BY ALL))
 WHERE {" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)}
 """

@@ -61,7 +61,9 @@ def log_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall and per-type summaries, with each figure also as money, percent or count text."""
     ledger = transactions(spark, data_dir)
-    overall, by_type = run_together(spark, [lambda: summaries.overall_summary(ledger), lambda: summaries.type_summary(ledger)])
+    overall, by_type = run_together(
+        spark, [lambda: summaries.overall_summary(ledger), lambda: summaries.type_summary(ledger)]
+    )
     sections = [
         summaries.with_display_value(as_section(overall, "overall_summary"), percent_decimals=4),
         summaries.with_display_value(as_section(by_type, "type_summary", "type"), percent_decimals=2),

@@ -51,7 +51,8 @@ FROM transactions GROUP BY fraud_label
 
 FRAUD_PROFILE_SQL = f"""
 SELECT count(*) AS txn_count, avg(amount) AS avg_amount, median(amount) AS median_amount,
-       {", ".join(f"{statistic}({name}) AS {statistic}_{name}" for statistic in ("avg", "median") for name in BALANCES)},
+       {", ".join(f"avg({name}) AS avg_{name}" for name in BALANCES)},
+       {", ".join(f"median({name}) AS median_{name}" for name in BALANCES)},
        avg(step) AS avg_step, median(step) AS median_step, {_LABEL}
 FROM transactions GROUP BY fraud_label
 """
@@ -159,7 +160,9 @@ def type_series(ledger: str, period: str, of_step: str) -> str:
 
 DAILY_TOTALS_SQL = _period_totals("day", DAY)
 HOURLY_MONITORING_SQL = _monitoring("hour", "step", 24)
-DAILY_MONITORING_SQL = f"SELECT * EXCLUDE (avg_amount_roll_mean_7, fraud_count_spike_flag) FROM ({_monitoring('day', DAY, 7)})"
+DAILY_MONITORING_SQL = f"""
+SELECT * EXCLUDE (avg_amount_roll_mean_7, fraud_count_spike_flag) FROM ({_monitoring("day", DAY, 7)})
+"""
 HOURLY_BY_TYPE_SQL = type_series("transactions", "hour", "step")
 DAILY_BY_TYPE_SQL = type_series("transactions", "day", DAY)
 

@@ -148,7 +148,8 @@ FROM ({COLUMN_PROFILES_SQL}) JOIN ({TABLE_STRUCTURE_SQL}) USING (column_name) WH
 """
 
 CATEGORY_FREQUENCIES_SQL = _UNION.join(
-    f"SELECT '{name}' AS column_name, {name}::VARCHAR AS category, count(*) AS txn_count FROM transactions GROUP BY {name}"
+    f"""SELECT '{name}' AS column_name, {name}::VARCHAR AS category, count(*) AS txn_count
+        FROM transactions GROUP BY {name}"""
     for name in ("type", *LABELS)
 )
 

@@ -23,7 +23,7 @@ def merge_batch_audits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after all batches, with what happened to each row."""
-    ledger = Ledger(spark, f"{new_folder(spark, 'ledger')}/transactions")
+    ledger = Ledger(spark, new_folder(spark, "ledger"))
     ledger.start(inputs.transactions(spark, data_dir))
     ledger.merge(inputs.feed(spark, data_dir))
     return ledger.rows()

@@ -43,13 +43,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give the session those of the :data:`TUNING` settings that its owner has left unset."""
-    for name, value in TUNING.items():
+    """Give the session those of the :data:`TUNING` settings that its owner has left unset.
+
+    A local session also gets one shuffle partition per core. Streams keep a state store for each
+    partition, and the default of 200 makes them ten times slower on one machine.
+    """
+    context = spark.sparkContext
+    local = {"spark.sql.shuffle.partitions": context.defaultParallelism} if is_local(spark) else {}
+    for name, value in (TUNING | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

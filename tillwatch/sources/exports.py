@@ -11,6 +11,7 @@ are comparable only within one scan, so lines are stored before places are used
 
 from __future__ import annotations
 
+import logging
 import string
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -18,13 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.functions.arithmetic import finite_or_null, total
-from tillwatch.functions.parsing import is_number, null_if_marked_missing, parse_decimal, parse_integer, split_csv_line
+from tillwatch.functions.parsing import (
+    is_number,
+    null_if_marked_missing,
+    parse_decimal,
+    parse_integer,
+    parse_label,
+    split_csv_line,
+)
 from tillwatch.schema import FIELDS, LABELS, MONEY_FIELDS, TEXT_FIELDS
 from tillwatch.sources import files
 from tillwatch.sources.scratch import Store, lookup_table, materialize, settle
 
+log = logging.getLogger(__name__)
+
 PROBE_RECORDS = 1_000
 
+_REFUSALS_LOGGED = 100
 _PLACE = ("file_name", "block", "line_no")
 _PIECES_COLUMN, _PIECES_SUFFIX = "export", ".pieces"
 # From narrowest to widest; a column takes the widest type that any of its values needs.
@@ -148,58 +159,67 @@ def _bind_columns(headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: ExportLines, store: Store = materialize) -> DataFrame:
-    """Give every line a ``status``: ``header``, ``empty``, ``accepted`` or ``rejected``.
-
-    Accepted lines have the eleven typed fields; rejected ones have ``line_text`` and a ``reason``.
-    """
-    split = lines.split(_bind_columns(lines.headers())).withColumns(
-        {
-            f"text_{name}": null_if_marked_missing(F.get("fields", F.get("indexes", number)))
-            for number, name in enumerate(FIELDS)
-        }
-    )
-    text = {name: F.col(f"text_{name}") for name in FIELDS}
-    typed = split.withColumns(
-        {
-            "step": parse_integer(text["step"]),
-            **{name: text[name] for name in TEXT_FIELDS},
-            **{name: parse_decimal(text[name]) for name in MONEY_FIELDS},
-            **{name: F.when(F.trim(text[name]).isin("0", "1"), text[name].try_cast("int")) for name in LABELS},
-        }
-    ).withColumns({name: finite_or_null(name) for name in MONEY_FIELDS})
+def _with_typed_fields(split: DataFrame) -> DataFrame:
+    """Add each field's text as ``text_<field>``, and its value, which is null if the text cannot be read."""
+    texts = {
+        f"text_{name}": null_if_marked_missing(F.get("fields", F.get("indexes", number)))
+        for number, name in enumerate(FIELDS)
+    }
+    values = {
+        "step": parse_integer("text_step"),
+        **{name: F.col(f"text_{name}") for name in TEXT_FIELDS},
+        **{name: parse_decimal(f"text_{name}") for name in MONEY_FIELDS},
+        **{name: parse_label(f"text_{name}") for name in LABELS},
+    }
+    finite_money = {name: finite_or_null(name) for name in MONEY_FIELDS}
+    return split.withColumns(texts).withColumns(values).withColumns(finite_money)
+
+
+def _first_fault() -> Column:
+    """Why a line cannot be accepted; null if it can."""
     width, wanted_width = F.size("fields"), F.size("header")
-    reason = F.coalesce(
+    return F.coalesce(
         "refusal",
         F.when(F.isnull("fields"), "malformed quoting"),
         F.when(width != wanted_width, F.format_string("%d fields instead of %d", width, wanted_width)),
         F.when(F.isnull("step"), "step is not a 32-bit integer"),
         *(F.when(F.isnull(name), f"{name} is not 0 or 1") for name in LABELS),
-        *(F.when(text[name].isNotNull() & F.isnull(name), f"{name} is not a finite number") for name in MONEY_FIELDS),
-    )
-    stored = store(
-        typed.withColumn("reason", reason).select(
-            *_PLACE,
-            "equals_header",
-            F.when(F.col("line_text") == "", "empty").when(F.isnull("reason"), "accepted").otherwise("rejected").alias("status"),
-            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
-            "reason",
-            *FIELDS,
-        )
+        *(
+            F.when(F.isnotnull(f"text_{name}") & F.isnull(name), f"{name} is not a finite number")
+            for name in MONEY_FIELDS
+        ),
     )
+
+
+def parse_lines(lines: ExportLines, store: Store = materialize) -> DataFrame:
+    """Give every line a ``status``: ``header``, ``empty``, ``accepted`` or ``rejected``.
+
+    Accepted lines have the eleven typed fields; rejected ones have ``line_text`` and a ``reason``.
+    """
+    judged = _with_typed_fields(lines.split(_bind_columns(lines.headers()))).withColumn("reason", _first_fault())
+    text, has_fault = F.col("line_text"), F.isnotnull("reason")
+    outcome = {
+        "status": F.when(text == "", "empty").when(has_fault, "rejected").otherwise("accepted"),
+        "line_text": F.when(has_fault, text),
+    }
+    stored = store(judged.withColumns(outcome).select(*_PLACE, "equals_header", *outcome, "reason", *FIELDS))
     status = F.when(F.col("is_header"), "header").otherwise(F.col("status"))
     return _mark_headers(stored).withColumn("status", status).drop("is_header")
 
 
 def _number_lines(stored: DataFrame, per_file: bool, limit: int | None = None) -> DataFrame:
-    """Add ``number``, from 0 in file order, and keep those under ``limit``. No window is larger than an input split."""
+    """Add ``number``, from 0 in file order, and keep those under ``limit``.
+
+    Lines are counted within their input split. Only the splits' sizes are added up in one place.
+    """
     block = ["file_name", "block"]
     in_order = Window.partitionBy(["file_name"] if per_file else []).orderBy(*block)
-    blocks = stored.groupBy(*block).count().select(*block, (F.sum("count").over(in_order) - F.col("count")).alias("before"))
+    size = F.count("*")
+    blocks = stored.groupBy(*block).agg((F.sum(size).over(in_order) - size).alias("before"))
     if limit is not None:
         blocks = blocks.where(F.col("before") < limit)
     within_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
-    numbered = stored.join(blocks, block).withColumn("number", F.col("before") + within_block - 1)
+    numbered = stored.join(lookup_table(blocks), block).withColumn("number", F.col("before") + within_block - 1)
     return numbered if limit is None else numbered.where(F.col("number") < limit)
 
 
@@ -214,6 +234,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'rejected'").select("file_name", "line_text", "reason")
 
 
+def log_refused_files(parsed: DataFrame) -> None:
+    """Name the first files with an unusable header, and its fault. The rejected lines name them all."""
+    refused = parsed.where("status = 'header' AND reason LIKE 'header %'").select("file_name", "reason")
+    for file_name, reason in refused.orderBy("file_name").take(_REFUSALS_LOGGED):
+        log.warning("%s is refused: its %s", file_name, reason)
+
+
 def load_records(parsed: DataFrame) -> DataFrame:
     """Per export: what became of its lines, and the fraud and money in the accepted ones."""
     status = F.col("status")
@@ -225,36 +252,34 @@ def load_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def infer_column_types(lines: ExportLines, probe_records: int = PROBE_RECORDS) -> DataFrame:
-    """Per export and header field, the type that all records need, and the type that the first few suggest."""
+def _narrowest_type(value: Column) -> Column:
+    """The index of the first of the inferred types that holds a value. Only a double can be missing."""
+    fits_double = F.isnull(null_if_marked_missing(value)) | is_number(value)
+    return F.when(F.isnotnull(parse_integer(value, "bigint")), 0).when(fits_double, 1).otherwise(2)
 
-    def width_of(value: Column) -> Column:
-        fits_double = F.isnull(null_if_marked_missing(value)) | is_number(value)
-        return F.when(F.isnotnull(parse_integer(value, "bigint")), 0).when(fits_double, 1).otherwise(2)
 
-    headers = settle(lines.headers())
-    is_record = (F.col("line_text") != "") & (F.array_size("fields") == F.array_size("header"))
-    widths = F.when(is_record, F.transform("fields", width_of)).alias("widths")
-    stored = materialize(lines.split(headers).select(*_PLACE, "equals_header", widths))
-    records = _mark_headers(stored).where("widths IS NOT NULL AND NOT is_header")
+def _column_types(records: DataFrame, name: str) -> DataFrame:
+    values = records.select("file_name", F.posexplode("types").alias("index", "type"))
+    widest = F.get(F.lit(list(_INFERRED_TYPES)), F.max("type"))
+    return values.groupBy("file_name", "index").agg(widest.alias(name), F.count("*").alias("record_count"))
 
-    def values(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("file_name", F.posexplode("widths").alias("index", name))
 
-    def type_of(name: str) -> Column:
-        return F.coalesce(F.get(F.lit(list(_INFERRED_TYPES)), F.max(name)), F.lit("string")).alias(f"{name}_type")
+def infer_column_types(lines: ExportLines, probe_records: int = PROBE_RECORDS) -> DataFrame:
+    """Per export and header field, the type that all records need, and the type that the first few suggest."""
+    headers = settle(lines.headers())
+    is_record = (F.col("line_text") != "") & (F.array_size("fields") == F.array_size("header"))
+    types = F.when(is_record, F.transform("fields", _narrowest_type)).alias("types")
+    stored = materialize(lines.split(headers).select(*_PLACE, "equals_header", types))
+    records = _mark_headers(stored).where("types IS NOT NULL AND NOT is_header")
+    probed = _number_lines(records, per_file=True, limit=probe_records)
 
+    column = ["file_name", "index"]
     return (
         headers.select("file_name", F.posexplode("header").alias("index", "column_name"))
         .distinct()
-        .join(
-            values(records, "full")
-            .unionByName(values(_number_lines(records, True, probe_records), "probe"), allowMissingColumns=True)
-            .groupBy("file_name", "index")
-            .agg(F.count("full").alias("record_count"), type_of("probe"), type_of("full")),
-            ["file_name", "index"],
-            "left",
-        )
+        .join(_column_types(records, "full_type"), column, "left")
+        .join(_column_types(probed, "probe_type").drop("record_count"), column, "left")
         .fillna({"record_count": 0, "probe_type": "string", "full_type": "string"})
-        .select("file_name", (F.col("index") + 1).alias("column_no"), "column_name", "record_count", "probe_type", "full_type")
+        .withColumn("column_no", F.col("index") + 1)
+        .select("file_name", "column_no", "column_name", "record_count", "probe_type", "full_type")
     )

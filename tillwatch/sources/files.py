@@ -67,6 +67,12 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", parti
     rows.write.mode(mode).options(**dictionaries).parquet(path, partitionBy=partition_by)
 
 
+def save_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a table and return it as saved."""
+    write_parquet(rows, path, mode)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file."""
     file_system, location = locate(spark, path)

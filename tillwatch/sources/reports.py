@@ -24,6 +24,8 @@ SCHEMA_FILE = "_schema.json"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, the reader takes a NUL character beside a quote for an escape and drops it.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -41,7 +43,9 @@ def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
     return _read_parts(report.sparkSession, path, report.schema)
 
 
-def write_reports(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
+def write_reports(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
     """Build and save several reports side by side, each under its name, and return them as saved."""
 
     def build_and_write(name: str) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.session import is_local
 from tillwatch.sources import files
 
-MAX_BROADCAST_ROWS = 50_000
+MAX_LOCAL_ROWS = 50_000
+MAX_BROADCAST_BYTES = 512 * 2**20
 
 # Computes rows once, keeps them, and returns them as kept.
 Store = Callable[[DataFrame], DataFrame]
@@ -30,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{tempfile.mkdtemp(prefix='tillwatch-')}"
         _remove_at_exit(spark, root)
@@ -60,7 +62,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later scans prune columns and skip row groups."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    return files.save_table(rows, f"{new_folder(rows.sparkSession, 'table')}/rows")
 
 
 @contextmanager
@@ -68,19 +70,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A :func:`materialize` whose tables are removed when the block ends, for jobs that run again and again."""
     folder = new_folder(spark, "tables")
     try:
-        yield lambda rows: _write_and_read(rows, folder)
+        yield lambda rows: files.save_table(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         file_system, location = files.locate(spark, folder)
         file_system.cancelDeleteOnExit(location)
         file_system.delete(location, True)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/{uuid.uuid4().hex}"
-    files.write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in executor memory for the block. The lineage stays, so lost blocks are recomputed."""
@@ -101,8 +97,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """Compute a table that is usually small. If it is, it lives on in the plan; a larger one is checkpointed whole."""
     if rows.isLocal():
         return rows
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(head) > MAX_BROADCAST_ROWS:
+    head = rows.limit(MAX_LOCAL_ROWS + 1).collect()
+    if len(head) > MAX_LOCAL_ROWS:
         return checkpoint(rows)
     return local_table(rows.sparkSession, [row.asDict(recursive=True) for row in head], rows.schema)
 
@@ -110,4 +106,9 @@ def settle(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """One side of a join, marked for broadcast only if it proves to be small; else the join shuffles."""
     settled = settle(rows)
-    return F.broadcast(settled) if settled.isLocal() else settled
+    return F.broadcast(settled) if settled.isLocal() or _size_as_json(settled) <= MAX_BROADCAST_BYTES else settled
+
+
+def _size_as_json(rows: DataFrame) -> int:
+    """A measure that, unlike the planner's estimates, sees long texts and arrays."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -35,9 +35,8 @@ def read_transactions(spark: SparkSession, path: str, columns: Sequence[str] = t
     files.require_input(spark, path)
     table = spark.read.parquet(path) if _is_parquet(spark, path) else _read_exports(spark, path)
     require_columns(table, columns, path)
-    return table.selectExpr(
-        *(f"CAST({name} AS {LEDGER_TYPES[name]}) AS {name}" if name in LEDGER_TYPES else f"`{name}`" for name in columns)
-    )
+    typed = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in LEDGER_TYPES.items()}
+    return table.selectExpr(*(typed.get(name, f"`{name}`") for name in columns))
 
 
 def first_rows(transactions: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -56,4 +55,5 @@ def _read_exports(spark: SparkSession, path: str) -> DataFrame:
     parsed = exports.parse_lines(exports.read_lines(spark, path))
     if rejected := exports.rejected_lines(parsed).count():
         log.warning("%d lines of %s cannot be read and are left out", rejected, path)
+        exports.log_refused_files(parsed)
     return materialize(exports.accepted_rows(parsed))

@@ -24,7 +24,9 @@ from tillwatch.streaming.job import StreamJob
 class AccountMemory:
     """The stored digests of one side's accounts, each keeping its latest ``steps`` active steps apart."""
 
-    def __init__(self, spark: SparkSession, path: str, account: str, steps: int = 0, order: Sequence[str] = EVENT_ORDER):
+    def __init__(
+        self, spark: SparkSession, path: str, account: str, steps: int = 0, order: Sequence[str] = EVENT_ORDER
+    ):
         self.account, self.steps, self.order = account, steps, order
         self.table = KeyedTable(spark, path, [account], digests.entry_schema(account))
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.models.isolation_forest import ForestSettings, IsolationForest
 from tillwatch.models.logistic import LogisticModel
@@ -90,12 +91,14 @@ class RiskModels:
     def save(self, spark: SparkSession, folder: str) -> None:
         self.forest.save(spark, f"{folder}/forest")
         self.classifier.save(spark, f"{folder}/classifier")
-        files.write_text(spark, f"{folder}/scoring.json", json.dumps({"threshold": self.threshold, "windows": self.windows}))
+        settings = {"threshold": self.threshold, "windows": self.windows}
+        files.write_text(spark, f"{folder}/scoring.json", json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModels:
         settings = json.loads(files.read_bytes(spark, f"{folder}/scoring.json"))
-        return cls(IsolationForest.load(spark, f"{folder}/forest"), LogisticModel.load(spark, f"{folder}/classifier"), **settings)
+        forest = IsolationForest.load(spark, f"{folder}/forest")
+        return cls(forest, LogisticModel.load(spark, f"{folder}/classifier"), **settings)
 
 
 class RiskScoring(StreamJob):
@@ -124,7 +127,7 @@ class RiskScoring(StreamJob):
 
             def score() -> None:
                 features = build_features(rows, self.models.windows, sender_opening=senders, receiver_opening=receivers)
-                self._scored.append(increment, self.models.score(features).select(*self._scored.read([]).columns))
+                self._scored.append(increment, self.models.score(features).to(StructType.fromDDL(_SCORED_SCHEMA)))
 
             run_together(
                 self.spark,

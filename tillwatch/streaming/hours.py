@@ -90,7 +90,7 @@ class ClosedHours(StreamJob):
         )
 
     def _judge(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The stored hours and the new totals per batch and hour, each marked if it ``is_late`` and if it ``closes``."""
+        """The stored hours and the new totals per batch and hour, with the marks ``is_late`` and ``closes``."""
         arrived = rows.groupBy("batch_no", F.col("step").alias("hour")).agg(
             F.count("*").alias("delivery_count"),
             F.count_if(F.col("isfraud") == 1).alias("fraud_count"),

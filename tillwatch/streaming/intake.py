@@ -9,7 +9,6 @@ from tillwatch.functions.arithmetic import safe_ratio, total
 from tillwatch.operators.audit import tally
 from tillwatch.operators.reshape import labeled_rows
 from tillwatch.operators.validation import FLAGS, suspicious_rows
-from tillwatch.plans.ingest import log_refused_files
 from tillwatch.schema import FIELD_TYPES, FIELDS
 from tillwatch.session import run_together
 from tillwatch.sources import exports
@@ -47,7 +46,7 @@ class ExportIngest(StreamJob):
                     lambda: self.transactions.append(increment, accepted),
                     lambda: self.quarantine.append(increment, exports.rejected_lines(parsed)),
                     lambda: self._loads.append(increment, exports.load_records(parsed)),
-                    lambda: log_refused_files(parsed),
+                    lambda: exports.log_refused_files(parsed),
                 ],
             )
 
@@ -76,14 +75,21 @@ class QualityAudit(StreamJob):
         )
         run_together(
             self.spark,
-            [lambda: self.review.append(increment, suspicious_rows(rows)), lambda: self._counts.append(increment, counts)],
+            [
+                lambda: self.review.append(increment, suspicious_rows(rows)),
+                lambda: self._counts.append(increment, counts),
+            ],
         )
 
     def result(self) -> DataFrame:
         """Per check: how often it fired, how often on fraud, and its rate among all rows seen."""
         is_fraud = F.col("isfraud") == 1
         figures = {
-            flag: {"flag_count": total(flag), "fraud_count": total(F.when(is_fraud, F.col(flag))), "rows_seen": total("rows")}
+            flag: {
+                "flag_count": total(flag),
+                "fraud_count": total(F.when(is_fraud, F.col(flag))),
+                "rows_seen": total("rows"),
+            }
             for flag in FLAGS
         }
         checks = self._counts.latest().agg(labeled_rows("flag_name", figures))
