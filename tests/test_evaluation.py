@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows
 from tillwatch.operators import alerts, evaluation
-from tillwatch.queries import scoring, scoring_sql
+from tillwatch.operators.splits import TimeSplit
+from tillwatch.queries import inputs, scoring, scoring_sql
 from tillwatch.sources.scratch import local_table
 
 SCORES_AND_LABELS = [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 0), (0.4, 1), (0.4, 0), (0.2, 0), (0.1, 0)]
@@ -59,3 +61,10 @@ def test_short_bands_are_spread_out(spark, count, sizes):
 
 def test_metrics_hold_when_each_model_spans_several_partitions(spark, awkward_dir, many_partitions):
     assert_matches_sql(scoring.model_leaderboard(spark, awkward_dir), scoring_sql.LEADERBOARD_SQL, awkward_dir)
+
+
+def test_models_with_equal_scores_are_placed_by_name(spark, data_dir, many_partitions):
+    one_model = inputs.classifier_scores(spark, data_dir).where("model = 'challenger'").distinct()
+    clones = one_model.withColumn("model", F.explode(F.lit(list("edcba"))))
+    board = evaluation.leaderboard(clones, TimeSplit.of(inputs.transactions(spark, data_dir)))
+    assert_same_rows(board.select("place", "model"), enumerate("abcde", 1))

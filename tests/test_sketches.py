@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.support import assert_same_rows
 from tillwatch.operators import evaluation, sketches
 from tillwatch.queries import estimates, scoring
 from tillwatch.schema import ACCOUNT_OF_SIDE
@@ -89,3 +90,12 @@ def test_ranking_estimates_hold_for_many_frauds_rare_frauds_and_crowded_scores(s
     )
     exact = evaluation.ranking_metrics(evaluation.threshold_curve(scored))
     assert_close_to_exact(sketches.approx_ranking_metrics(scored), exact)
+
+
+def test_neither_repeats_nor_row_order_change_a_distinct_count(spark):
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "int(sqrt(id) / 2) + 1 AS step", "concat('C', id) AS nameorig", "concat('M', id % 2000) AS namedest"
+    )
+    doubled = rows.union(rows).repartition(5)
+    before, after = (sketches.approx_distinct_accounts(table).drop("txn_count") for table in (rows, doubled))
+    assert_same_rows(after, before)

@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -94,8 +95,9 @@ def test_upserts_replace_all_rows_of_a_key_also_after_changes_are_folded(spark,
 def test_scratch_space_lies_under_the_shared_folder_and_is_given_back(spark):
     with scratch.temporary_tables(spark) as store:
         (data_file,) = store(spark.range(3).coalesce(1)).inputFiles()
-        assert Path.from_uri(data_file).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert not Path.from_uri(data_file).exists()
+        path = Path(urlparse(data_file).path)
+        assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert not path.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.activity import totals
-from tillwatch.operators.ordering import Order, first_in_order
+from tillwatch.operators.ordering import Order, ranked_top_rows
 from tillwatch.operators.reshape import union_all
 from tillwatch.schema import ACCOUNT_OF_SIDE
 
@@ -49,7 +49,7 @@ def top_active_accounts(transactions: DataFrame, count: int = TOP_ACCOUNTS) -> D
 def _top_accounts(transactions: DataFrame, order: Order, count: int) -> DataFrame:
     def top_list(side: str) -> DataFrame:
         accounts = _account_totals(transactions, side).withColumnRenamed(ACCOUNT_OF_SIDE[side], "account")
-        placed = first_in_order(accounts.select("account", *_TOP_LIST_MEASURES), [*order, "account"], count, "place")
+        placed = ranked_top_rows(accounts.select("account", *_TOP_LIST_MEASURES), [*order, "account"], count, "place")
         return placed.select(F.lit(side).alias("side"), "place", "account", *_TOP_LIST_MEASURES)
 
     return union_all(map(top_list, ACCOUNT_OF_SIDE))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import safe_ratio
 from tillwatch.operators.features import RECEIVER, SENDER, with_comparisons
 from tillwatch.operators.history import with_history_of_few
-from tillwatch.operators.ordering import Order, first_in_order, with_position
+from tillwatch.operators.ordering import Order, ranked_top_rows, with_position
 from tillwatch.schema import EVENT_ORDER
 from tillwatch.sources.scratch import checkpoint
 
@@ -42,7 +42,7 @@ def with_anomaly_rank(scored: DataFrame) -> DataFrame:
 
 def top_alerts(scored: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     """The head of the queue, with all columns and ``anomaly_rank``."""
-    head = first_in_order(scored, _queue_order(), length, "anomaly_rank")
+    head = ranked_top_rows(scored, _queue_order(), length, "anomaly_rank")
     return head.withColumn("anomaly_rank", F.col("anomaly_rank").cast("bigint"))
 
 

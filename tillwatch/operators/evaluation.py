@@ -131,8 +131,9 @@ def leaderboard(scored: DataFrame, split: TimeSplit) -> DataFrame:
     curve = threshold_curve(scored.where(~split.in_train).withColumn("is_test", split.in_test), ["model", "is_test"])
     thresholds = tuned_thresholds(scored, split, curve.where("NOT is_test"))
     tested = metrics_at(curve.where("is_test"), thresholds).drop("threshold")
-    # One row per model is left.
-    best_first = Window.orderBy(F.desc("average_precision"), F.desc_nulls_last("roc_auc"), "model")
+    # One row per model is left. Equal metrics must tie, although sums in different orders differ in their last bits.
+    merits = (F.round(metric, 12).desc_nulls_last() for metric in ("average_precision", "roc_auc"))
+    best_first = Window.orderBy(*merits, "model")
     return (
         thresholds.join(tested, "model", "left")
         .fillna(0, [name for name in tested.columns if name != "roc_auc"])

@@ -17,6 +17,11 @@ from tillwatch.sources.scratch import checkpoint, lookup_table
 
 Order = Sequence[Column | str]
 
+PREVIEW_ROWS = 10_000
+
+_MAX_CANDIDATES = 40_000_000
+_MIN_TASK_CAP = 1_000
+
 
 def with_position(rows: DataFrame, order: Order, name: str, start: int = 0, count_as: str | None = None) -> DataFrame:
     """Number the rows from ``start`` without gaps. ``order`` should leave no ties.
@@ -70,6 +75,19 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts
     return join_null_safe(spread, lookup_table(offsets), keys).withColumns(running).drop("_slice", *own)
 
 
-def first_in_order(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Each task keeps only its own best rows; nothing is fully sorted."""
-    return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows. Each task keeps only its own best rows, so nothing is fully sorted.
+
+    One task merges those candidates. The number of tasks is capped, so that its input stops growing with the table.
+    """
+    return rows.coalesce(max(_MAX_CANDIDATES // max(count, 1), _MIN_TASK_CAP)).orderBy(*order).limit(count)
+
+
+def ranked_top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
+    """:func:`top_rows`, numbered from 1."""
+    return top_rows(rows, order, count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def first_rows(transactions: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``count`` rows that arrived first. This is a prefix of the log, not a random sample."""
+    return top_rows(transactions, ["row_id"], count)

@@ -61,6 +61,11 @@ def approx_fraud_profile(transactions: DataFrame, size: int = KLL_SIZE) -> DataF
     return by_label.agg(labeled_rows("column_name", {name: profile(name) for name in PROFILED_FIELDS}))
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its updates; a merged one from its content alone."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_distinct_accounts(transactions: DataFrame, precision: int = HLL_PRECISION) -> DataFrame:
     """Distinct senders and receivers per day and so far, from one HyperLogLog sketch per day and side."""
 
@@ -78,8 +83,8 @@ def approx_distinct_accounts(transactions: DataFrame, precision: int = HLL_PRECI
             "day",
             "side",
             "txn_count",
-            F.hll_sketch_estimate("sketch").alias("day_accounts"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("accounts_so_far"),
+            _distinct_count(F.col("sketch")).alias("day_accounts"),
+            _distinct_count(F.hll_union_agg("sketch").over(so_far)).alias("accounts_so_far"),
         )
     )
 

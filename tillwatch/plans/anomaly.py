@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,16 +56,21 @@ def run_anomaly_backtest(
     scored = materialize(null_non_finite(forest.transform(features.where(split.in_test))))
 
     slim = scored.select("row_id", "step", "amount", "isfraud", "anomaly_score")
-    ranking = alerts.with_score_band(alerts.with_anomaly_rank(slim))
     sets = split_summary(spark, split).where("split IN ('fit', 'test')")
+
+    @cache
+    def ranking() -> DataFrame:
+        ranked = alerts.with_score_band(alerts.with_anomaly_rank(slim))
+        return ranked.withColumn("is_top_alert", F.col("anomaly_rank") <= queue_length)
+
     builders = {
+        "anomaly_decile_summary": lambda: alerts.band_summary(ranking()),
         "anomaly_top_alerts": lambda: alerts.top_alerts(scored, queue_length),
         TOPK_REPORT: lambda: alerts.precision_at_k(slim),
-        "anomaly_decile_summary": lambda: alerts.band_summary(ranking),
         "anomaly_split_summary": lambda: sets.drop("fraud_rate"),
     }
     reports = write_reports(spark, builders, folder)
-    return AnomalyBacktest(forest, ranking.withColumn("is_top_alert", F.col("anomaly_rank") <= queue_length), reports)
+    return AnomalyBacktest(forest, ranking(), reports)
 
 
 def flag_anomalies(

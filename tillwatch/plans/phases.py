@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.ordering import first_rows
 from tillwatch.operators.reshape import union_all
 from tillwatch.operators.sampling import Undersampling
 from tillwatch.plans.anomaly import run_anomaly_backtest
@@ -19,7 +20,7 @@ from tillwatch.plans.monitoring import run_monitoring
 from tillwatch.sources import files
 from tillwatch.sources.reports import read_report
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import first_rows, read_transactions
+from tillwatch.sources.tables import read_transactions
 
 log = logging.getLogger(__name__)
 

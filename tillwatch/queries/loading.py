@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import cleaning
 from tillwatch.operators.features import BALANCE_RATIOS, with_balance_ratios
-from tillwatch.operators.ordering import with_position
+from tillwatch.operators.ordering import first_rows, with_position
 from tillwatch.plans.ingest import clean_extract, ingest_exports
 from tillwatch.plans.repairs import remove_infinities
 from tillwatch.queries import inputs
 from tillwatch.schema import EVENT_ORDER, MONEY_FIELDS, NUMERIC_FIELDS, REQUIRED_FIELDS
 from tillwatch.sources import exports
 from tillwatch.sources.scratch import new_folder
-from tillwatch.sources.tables import first_rows
 
 _MONEY_FEATURES = (*MONEY_FIELDS, *BALANCE_RATIOS)
 

@@ -27,7 +27,7 @@ _FOLDED = "folded"
 
 def _batch_of(folder: str) -> str:
     """Folders are named ``<sequence>.<batch>.<attempt>``."""
-    return folder.split(".")[1]
+    return folder.partition(".")[2].rpartition(".")[0]
 
 
 def sequence_of_row() -> Column:

@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark's writers leave this marker once every task has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+_PARQUET_OPTIONS = {
+    # Some clusters turn the marker off by default.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # On ids and money, dictionaries cost time and save no space.
+    "parquet.enable.dictionary": False,
+    "parquet.enable.dictionary#type": True,
+    "parquet.enable.dictionary#file_name": True,
+}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -62,9 +71,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
-    """Write a table. Dictionaries are kept for the type alone: on ids and money they cost time and save no space."""
-    dictionaries = {"parquet.enable.dictionary": False, "parquet.enable.dictionary#type": True}
-    rows.write.mode(mode).options(**dictionaries).parquet(path, partitionBy=partition_by)
+    """Write a table, and mark its folder complete."""
+    rows.write.mode(mode).options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
 
 
 def save_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

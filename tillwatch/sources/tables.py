@@ -13,8 +13,6 @@ from tillwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-PREVIEW_ROWS = 10_000
-
 _PARQUET_MAGIC = b"PAR1"
 
 
@@ -39,11 +37,6 @@ def read_transactions(spark: SparkSession, path: str, columns: Sequence[str] = t
     return table.selectExpr(*(typed.get(name, f"`{name}`") for name in columns))
 
 
-def first_rows(transactions: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The ``count`` rows that arrived first. This is a prefix of the log, not a random sample."""
-    return transactions.orderBy("row_id").limit(count)
-
-
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").endswith(".parquet"):
         return True
