@@ -1,4 +1,3 @@
-import bisect
 import math
 
 import pytest
@@ -8,7 +7,6 @@ from tillwatch.functions import parsing
 from tillwatch.functions.arithmetic import finite_or_null, safe_ratio, whole_or_null
 from tillwatch.functions.clock import day_of, hour_of_day
 from tillwatch.functions.formatting import as_count, as_money, as_percent
-from tillwatch.functions.search import count_at_most
 from tillwatch.sources.scratch import local_table
 
 
@@ -82,9 +80,3 @@ def test_figures_round_half_to_even_after_dropping_binary_noise(check):
     check("double", as_money(x), {1e33: "$1" + ",000" * 11 + ".00"})
     check("double", as_percent(x, 2), {0.123: "12.30%", 12.5: "1250.00%", 0.00125: "0.12%", 0.0: "0.00%"})
     check("double", as_count(x), {12345.0: "12,345", 0.0: "0"})
-
-
-@pytest.mark.parametrize("edges", [[1], [1, 3, 3, 8], list(range(0, 14, 2))])
-def test_binary_search_agrees_with_bisect(check, edges):
-    expected = {key: bisect.bisect(edges, key) for key in range(-1, 15)}
-    check("int", count_at_most(F.lit(edges), F.col("x"), len(edges)), expected)

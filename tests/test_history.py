@@ -36,7 +36,7 @@ def brute_force_history(row, lookback, order):
     return (row["row_id"], *count_and_sum(earlier), *previous, *windows)
 
 
-@pytest.mark.parametrize("slice_rows", [None, 7])
+@pytest.mark.parametrize("slice_rows", [None, 7, 1])
 @pytest.mark.parametrize(
     ("lookback", "order"),
     [
@@ -65,7 +65,7 @@ def test_no_slice_is_large_when_one_account_and_hour_hold_a_third_and_nulls_anot
     cuts = find_cuts(rows, ["namedest"], EVENT_ORDER, slice_rows=1_000)["namedest"]
     sizes = with_slice(rows, "namedest", EVENT_ORDER, cuts).groupBy("namedest", *SLICE_KEYS).count()
     assert sizes.agg(F.max("count")).first()[0] < 2_000
-    assert [row.namedest for row in cuts.table.collect()] == ["M0"]
+    assert {row.namedest for row in cuts.table.collect()} == {"M0"}
 
 
 def test_a_window_counts_active_steps_however_long_ago(spark):

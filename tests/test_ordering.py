@@ -1,9 +1,11 @@
+import bisect
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from tillwatch.operators.binning import Edges, with_edges_passed
 from tillwatch.operators.ordering import with_position, with_running_totals
 from tillwatch.sources.scratch import local_table
 
@@ -38,3 +40,17 @@ def test_running_totals_continue_across_slices_and_restart_with_each_group(spark
 
     expected = [(row["t"], total_from(row["g"], row["t"]), total_from(row["g"], 0)) for row in records]
     assert_same_rows(found.select("t", "running_n", "all_n"), expected)
+
+
+def test_placing_between_edges_agrees_with_bisect_for_lists_of_any_length(spark):
+    lists = {length: list(range(0, 2 * length, 2)) for length in (0, 1, 127, 128, 129, 16_384, 17_000)}
+    records = [
+        {"length": length, "edge_no": number, "edge": edge}
+        for length, edges in lists.items()
+        for number, edge in enumerate(edges, 1)
+    ]
+    edges = Edges.measure(local_table(spark, records, "length int, edge_no int, edge int"), "length")
+    values = [*range(-1, 520), *range(32_500, 33_100), 10**6]
+    rows = local_table(spark, [{"length": length, "x": x} for length in lists for x in values], "length int, x int")
+    expected = [(length, x, bisect.bisect(lists[length], x) if length else None) for length in lists for x in values]
+    assert_same_rows(with_edges_passed(rows, edges, F.col("x"), "passed").select("length", "x", "passed"), expected)

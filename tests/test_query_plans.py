@@ -40,7 +40,8 @@ def test_label_and_period_filters_reach_the_scan(spark, data_dir):
 
 def test_features_shuffle_the_rows_once_per_side_also_when_accounts_are_sliced(spark, data_dir, no_automatic_broadcast):
     ledger = inputs.transactions(spark, data_dir)
-    assert plan_of(build_features(ledger)).count("Exchange") == 2
+    unsliced = plan_of(build_features(ledger))
+    assert (unsliced.count("Exchange "), unsliced.count("Sort ")) == (2, 2)
     lines = plan_of(build_features(ledger, slice_rows=100)).splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
     assert len(shuffled) > 2

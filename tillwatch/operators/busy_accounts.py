@@ -9,77 +9,62 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.search import count_at_most
-from tillwatch.sources.scratch import local_table
+from tillwatch.operators.binning import MAX_EDGES, Edges, with_edges_passed
+from tillwatch.sources.scratch import settle
 
 MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 1_000_000
-# Slices grow beyond their usual size before a side gets more cuts than this, which bounds the broadcast.
-MAX_CUTS = 100_000
+MAX_SLICE_ROWS = 250_000
+# Slices grow beyond their usual size before a side is expected to get more cuts than this.
+MAX_CUTS = MAX_EDGES // 2
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_CORE = 2
 
 SLICE_KEYS = ("_slice_step", "_slice_no")
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """One row per account, with the sorted positions ``_cuts`` at which a new slice of it starts."""
-
-    table: DataFrame
-    most_per_account: int
-
-
 def find_cuts(
     transactions: DataFrame, accounts: Sequence[str], order: Sequence[str], slice_rows: int | None = None
-) -> dict[str, Cuts]:
+) -> dict[str, Edges]:
     """The cuts of each account column in which some account has more than about ``slice_rows`` rows.
 
     By default a slice is sized so that every core gets several.
     """
-    spark = transactions.sparkSession
     row_count = transactions.count()
     if slice_rows is None:
-        fair_share = row_count // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
-        slice_rows = min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+        cores = transactions.sparkSession.sparkContext.defaultParallelism
+        slice_rows = min(max(row_count // (_SLICES_PER_CORE * cores), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     slice_rows = max(slice_rows, math.ceil(row_count / MAX_CUTS))
     if row_count <= slice_rows:
         return {}
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    cuts = (
-        transactions.sample(samples_per_slice / slice_rows, seed=0)
-        .unpivot(list(order), list(accounts), "side", "account")
-        .where("account IS NOT NULL")
-        .withColumn("number", F.row_number().over(Window.partitionBy("side", "account").orderBy(*order)))
-        .where(F.col("number") % samples_per_slice == 0)
-        .groupBy("side", "account")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
-    records = [row.asDict(recursive=True) for row in cuts.collect()]
+    sample = transactions.sample(samples_per_slice / slice_rows, seed=0)
+    both_sides = sample.unpivot(list(order), list(accounts), "side", "account")
+    cuts = settle(_cut_every(samples_per_slice, both_sides, ["side", "account"], order))
+    tables = {name: cuts.where(F.col("side") == name).withColumnRenamed("account", name) for name in accounts}
+    return {name: Edges.measure(table, name) for name, table in tables.items() if not table.isEmpty()}
 
-    found = {}
-    for account in accounts:
-        if own := [record for record in records if record["side"] == account]:
-            table = local_table(spark, own, cuts.schema).select(F.col("account").alias(account), "_cuts")
-            found[account] = Cuts(table, max(len(record["_cuts"]) for record in own))
-    return found
 
+def cuts_at(few: DataFrame, account: str, order: Sequence[str]) -> Edges:
+    """Cuts that make each of the given rows the first of a slice."""
+    return Edges.measure(settle(_cut_every(1, few, [account], order)), account)
 
-def cuts_at(few: DataFrame, account: str, order: Sequence[str], row_count: int) -> Cuts:
-    """Cuts that make each of at most ``row_count`` rows the first of a slice."""
-    if row_count > MAX_CUTS:
-        raise ValueError(f"at most {MAX_CUTS} rows can serve as cuts, not {row_count}")
-    positions = F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")
-    return Cuts(few.where(F.isnotnull(account)).groupBy(account).agg(positions), row_count)
+
+def _cut_every(count: int, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A cut at every ``count``-th row of each account."""
+    return (
+        rows.dropna(subset=list(keys))
+        .withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("number") % count == 0)
+        .select(*keys, (F.col("number") / count).cast("int").alias("edge_no"), F.struct(*order).alias("edge"))
+    )
 
 
-def with_slice(rows: DataFrame, account: str, order: Sequence[str], cuts: Cuts | None, how: str = "left") -> DataFrame:
+def with_slice(rows: DataFrame, account: str, order: Sequence[str], cuts: Edges | None, how: str = "left") -> DataFrame:
     """Add the :data:`SLICE_KEYS`; with ``how="inner"``, keep only the rows of accounts that have cuts.
 
     An ordinary account is one slice. A busy one is divided at its cuts and, if ``order`` starts with
@@ -88,10 +73,7 @@ def with_slice(rows: DataFrame, account: str, order: Sequence[str], cuts: Cuts |
     unsliced = F.when(F.isnull(account), F.col("row_id")).otherwise(-1)
     if cuts is None:
         return rows.withColumns({"_slice_step": F.lit(0), "_slice_no": unsliced})
-    busy = F.isnotnull("_cuts")
-    cuts_passed = count_at_most(F.col("_cuts"), F.struct(*order), cuts.most_per_account)
-    slice_keys = {
-        "_slice_step": F.when(busy, F.col("step")).otherwise(0) if order[0] == "step" else F.lit(0),
-        "_slice_no": F.when(busy, cuts_passed).otherwise(unsliced),
-    }
-    return rows.join(F.broadcast(cuts.table), account, how).withColumns(slice_keys).drop("_cuts")
+    slice_step = F.when(F.isnotnull("_slice_no"), F.col("step")).otherwise(0) if order[0] == "step" else F.lit(0)
+    return with_edges_passed(rows, cuts, F.struct(*order), "_slice_no", how).withColumns(
+        {"_slice_step": slice_step, "_slice_no": F.coalesce("_slice_no", unsliced)}
+    )

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators import digests
-from tillwatch.operators.busy_accounts import MAX_CUTS, SLICE_KEYS, Cuts, cuts_at, find_cuts, with_slice
+from tillwatch.operators.binning import Edges
+from tillwatch.operators.busy_accounts import MAX_CUTS, SLICE_KEYS, cuts_at, find_cuts, with_slice
 from tillwatch.schema import EVENT_ORDER
 
 _OWN, _INHERITED = "_own", "_inherited"
@@ -81,7 +82,7 @@ def with_history_of_few(
     rows = few
     for lookback in lookbacks:
         account = lookback.account
-        cuts = cuts_at(few, account, EVENT_ORDER, row_count)
+        cuts = cuts_at(few, account, EVENT_ORDER)
         inherited = _inherited(transactions, lookback, EVENT_ORDER, cuts)
         joined = with_slice(rows, account, EVENT_ORDER, cuts).join(inherited, [account, *SLICE_KEYS], "left")
         rows = joined.select(*rows.columns, *_combined(lookback, [_INHERITED]))
@@ -89,7 +90,7 @@ def with_history_of_few(
 
 
 def _with_side(
-    rows: DataFrame, transactions: DataFrame, lookback: Lookback, order: Sequence[str], cuts: Cuts | None
+    rows: DataFrame, transactions: DataFrame, lookback: Lookback, order: Sequence[str], cuts: Edges | None
 ) -> DataFrame:
     keys = [lookback.account, *SLICE_KEYS]
     entries = with_slice(_entries(rows, lookback), lookback.account, order, cuts)
@@ -107,7 +108,7 @@ def _entries(rows: DataFrame, lookback: Lookback) -> DataFrame:
     return entries if lookback.opening is None else entries.unionByName(lookback.opening, allowMissingColumns=True)
 
 
-def _inherited(transactions: DataFrame, lookback: Lookback, order: Sequence[str], cuts: Cuts) -> DataFrame:
+def _inherited(transactions: DataFrame, lookback: Lookback, order: Sequence[str], cuts: Edges) -> DataFrame:
     """Per slice of a busy account, the history at its start. An account has one entry per step and cut."""
     account = lookback.account
     busy_entries = with_slice(_entries(transactions, lookback), account, order, cuts, "inner")
@@ -123,7 +124,6 @@ def _look_back(
     """Add the history that each entry has among the entries with the same ``keys``; null if it has none."""
     in_order = Window.partitionBy(*keys).orderBy(*order)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    tick = F.col("step").cast("bigint") if lookback.by_clock else F.dense_rank().over(in_order.orderBy("step"))
     entries = entries.withColumns(
         {
             f"{part}_txn_count_prior": F.sum("entry_count").over(earlier),
@@ -134,13 +134,51 @@ def _look_back(
     )
     if not lookback.windows:
         return entries
+    if lookback.by_clock:
+        return _with_last_hours(entries, in_order, lookback.windows, part)
+    return _with_last_active_steps(entries, keys, in_order, lookback.windows, part)
 
+
+def _with_last_hours(entries: DataFrame, in_order: WindowSpec, windows: Sequence[int], part: str) -> DataFrame:
+    recent = {}
+    for length in windows:
+        hours = in_order.orderBy("step").rangeBetween(-length, -1)
+        recent[f"{part}_txn_count_last_{length}"] = F.sum("entry_count").over(hours)
+        recent[f"{part}_amount_sum_last_{length}"] = F.sum("entry_sum").over(hours)
+    return entries.withColumns(recent)
+
+
+def _with_last_active_steps(
+    entries: DataFrame, keys: Sequence[str], in_order: WindowSpec, windows: Sequence[int], part: str
+) -> DataFrame:
+    """Only the last entry of each step carries the step's totals, so a lag that skips nulls goes back by steps.
+
+    A range frame over a dense rank would need a second sort. Spark cannot spill that sort on behalf of
+    the window before it, and tasks that are short of memory would fail.
+    """
+    same_step = Window.partitionBy(*keys, "step")
+    closes_step = F.col("row_id") == F.max("row_id").over(same_step)
+    count_so_far = F.expr(f"coalesce({part}_txn_count_prior, 0) + entry_count")
+    closed = entries.withColumns(
+        {
+            "_count_so_far": F.when(closes_step, count_so_far),
+            "_step_sum": F.when(closes_step, F.sum("entry_sum").over(same_step)),
+        }
+    )
+
+    steps_back = {"_count_so_far": [1, *(length + 1 for length in windows)], "_step_sum": range(1, max(windows) + 1)}
+    lags = {
+        f"{name}_{back}": F.expr(f"lag({name}, {back}) IGNORE NULLS").over(in_order)
+        for name, distances in steps_back.items()
+        for back in distances
+    }
     recent = {}
-    for length in lookback.windows:
-        frame = in_order.orderBy("_tick").rangeBetween(-length, -1)
-        recent[f"{part}_txn_count_last_{length}"] = F.sum("entry_count").over(frame)
-        recent[f"{part}_amount_sum_last_{length}"] = F.sum("entry_sum").over(frame)
-    return entries.withColumn("_tick", tick).withColumns(recent)
+    for length in windows:
+        # Money is added step by step. A difference of running sums would carry the rounding of the whole past.
+        step_sums = ["_step_sum_1", *(f"coalesce(_step_sum_{back}, 0)" for back in range(2, length + 1))]
+        recent[f"{part}_txn_count_last_{length}"] = F.expr(f"_count_so_far_1 - coalesce(_count_so_far_{length + 1}, 0)")
+        recent[f"{part}_amount_sum_last_{length}"] = F.expr(" + ".join(step_sums))
+    return closed.withColumns(lags).withColumns(recent).drop(*steps_back, *lags)
 
 
 def _combined(lookback: Lookback, parts: Sequence[str]) -> list[Column]:

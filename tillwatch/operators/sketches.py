@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import is_true, safe_ratio
 from tillwatch.functions.clock import day_of
 from tillwatch.functions.formatting import fraud_label
-from tillwatch.functions.search import count_at_most
+from tillwatch.operators.binning import Edges, with_edges_passed
 from tillwatch.operators.reshape import labeled_rows
 from tillwatch.operators.summaries import AMOUNT_PERCENTILES, PROFILED_FIELDS, TOTAL_LABEL
 from tillwatch.schema import ACCOUNT_OF_SIDE
-from tillwatch.sources.scratch import lookup_table
+from tillwatch.sources.scratch import settle
 
 # A KLL sketch of this size misses a rank by under 0.025% of the rows in 99 of 100 cases.
 KLL_SIZE = 12_000
@@ -118,12 +118,13 @@ def approx_ranking_metrics(scored: DataFrame, bins: int = FRAUD_SCORE_BINS) -> D
     scored = scored.where("score IS NOT NULL")
     levels = f"array({', '.join(f'{number / bins}D' for number in range(bins + 1))})"
     quantiles = F.expr(f"array_distinct(percentile_approx(score, {levels}, {10 * bins}))")
-    edges = scored.where("isfraud = 1").groupBy("model").agg(quantiles.alias("edges"))
+    of_model = scored.where("isfraud = 1").groupBy("model").agg(F.posexplode(quantiles).alias("index", "edge"))
+    edges = Edges.measure(settle(of_model.selectExpr("model", "index + 1 AS edge_no", "edge")), "model")
 
     histogram = (
-        scored.join(lookup_table(edges), "model", "left")
-        .withColumn("bin", count_at_most(F.col("edges"), F.col("score"), bins + 1))
-        .groupBy("model", "bin", is_true(F.get("edges", F.col("bin") - 1) == F.col("score")).alias("on_edge"))
+        with_edges_passed(scored, edges, F.col("score"), "edge_no")
+        .join(F.broadcast(edges.table), ["model", "edge_no"], "left")
+        .groupBy("model", F.col("edge_no").alias("bin"), is_true(F.col("score") == F.col("edge")).alias("on_edge"))
         .agg(F.count_if(F.col("isfraud") == 1).alias("frauds"), F.count_if(F.col("isfraud") == 0).alias("others"))
     )
 
