@@ -10,6 +10,8 @@ SUCCESS_MARKER = "_SUCCESS"
 _PARQUET_OPTIONS = {
     # Some clusters turn the marker off by default.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # Every writing task buffers one row group outside the memory that Spark can spill.
+    "parquet.block.size": 32 * 2**20,
     # On ids and money, dictionaries cost time and save no space.
     "parquet.enable.dictionary": False,
     "parquet.enable.dictionary#type": True,
