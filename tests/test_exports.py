@@ -38,7 +38,9 @@ def tiny_splits(spark):
 
 def test_rows_are_numbered_in_file_order_across_splits_folders_and_codecs(spark, landing, tmp_path, tiny_splits):
     (landing / "b").mkdir()
-    (landing / "a+1 %.csv").write_text("\n".join([HEADER, *map(record, range(1_000))]))
+    (landing / "a+1 %.csv").write_text(
+        "\n".join([HEADER, *(record(n) + "\ncut" * (n % 10 == 0) for n in range(1_000))])
+    )
     (landing / "b" / "a+1 %.csv").write_text("\r\n".join([HEADER, record(1_000), "", record(1_001), ""]), "utf-8-sig")
     (landing / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{record(1_002)}\n".encode()))
     load = ingest_exports(spark, str(landing), str(tmp_path / "out"))
@@ -46,7 +48,7 @@ def test_rows_are_numbered_in_file_order_across_splits_folders_and_codecs(spark,
     assert_same_rows(
         load.transactions.select("row_id", "step", "file_name"), [(n, n, name) for n, name in enumerate(names)]
     )
-    assert load.line_counts == {"header": 3, "empty": 1, "accepted": 1_003}
+    assert load.line_counts == {"header": 3, "empty": 1, "accepted": 1_003, "rejected": 100}
 
 
 def test_bad_lines_and_files_are_quarantined_with_their_reasons(spark, landing, tmp_path, caplog):

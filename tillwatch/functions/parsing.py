@@ -21,7 +21,7 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 _INFINITY = r"\A *+[+-]?(?i:inf|infinity) *+\z"
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -62,12 +62,7 @@ def null_if_marked_missing(text: Column) -> Column:
 def split_csv_line(line: Column | str) -> Column:
     """The unquoted fields of one CSV line (RFC 4180), or null if its quoting is malformed."""
     line = as_column(line)
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    # No line holds a line break, so that can stand for the commas between fields once their quotes are gone.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.split(F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), unquoted)

@@ -85,7 +85,7 @@ class ExportLines:
         return self._rows.count()
 
     def headers(self) -> DataFrame:
-        """One row per physical file: its export, its piece number, and that export's ``header_text`` and ``header``.
+        """One row per physical file: its export, its piece number, and that export's header as text and as fields.
 
         A plain file is named by its path below the scanned folder.
         """
@@ -109,6 +109,7 @@ class ExportLines:
             )
             .withColumn("header_text", F.first("header_text").over(Window.partitionBy("file_name").orderBy("piece")))
             .withColumn("header", split_csv_line("header_text"))
+            .withColumn("header_width", F.array_size("header"))
         )
 
     def split(self, headers: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def _with_typed_fields(split: DataFrame) -> DataFrame:
 
 def _first_fault() -> Column:
     """Why a line cannot be accepted; null if it can."""
-    width, wanted_width = F.size("fields"), F.size("header")
+    width, wanted_width = F.array_size("fields"), F.col("header_width")
     return F.coalesce(
         "refusal",
         F.when(F.isnull("fields"), "malformed quoting"),
@@ -201,26 +202,25 @@ def parse_lines(lines: ExportLines, store: Store = materialize) -> DataFrame:
     outcome = {
         "status": F.when(text == "", "empty").when(has_fault, "rejected").otherwise("accepted"),
         "line_text": F.when(has_fault, text),
+        "serial": _serial_among(~has_fault),
     }
     stored = store(judged.withColumns(outcome).select(*_PLACE, "equals_header", *outcome, "reason", *FIELDS))
     status = F.when(F.col("is_header"), "header").otherwise(F.col("status"))
     return _mark_headers(stored).withColumn("status", status).drop("is_header")
 
 
-def _number_lines(stored: DataFrame, per_file: bool, limit: int | None = None) -> DataFrame:
-    """Add ``number``, from 0 in file order, and keep those under ``limit``.
+def _serial_among(counted: Column) -> Column:
+    """Consecutive numbers for the counted lines of an input split. The counter advances only where it is evaluated."""
+    return F.when(counted, F.monotonically_increasing_id())
 
-    Lines are counted within their input split. Only the splits' sizes are added up in one place.
-    """
+
+def _number_lines(stored: DataFrame, per_file: bool) -> DataFrame:
+    """Turn each ``serial`` into a ``number`` from 0 in file order. Only the sizes of the splits are shuffled."""
     block = ["file_name", "block"]
     in_order = Window.partitionBy(["file_name"] if per_file else []).orderBy(*block)
     size = F.count("*")
-    blocks = stored.groupBy(*block).agg((F.sum(size).over(in_order) - size).alias("before"))
-    if limit is not None:
-        blocks = blocks.where(F.col("before") < limit)
-    within_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
-    numbered = stored.join(lookup_table(blocks), block).withColumn("number", F.col("before") + within_block - 1)
-    return numbered if limit is None else numbered.where(F.col("number") < limit)
+    shifts = stored.groupBy(*block).agg((F.sum(size).over(in_order) - size - F.min("serial")).alias("shift"))
+    return stored.join(lookup_table(shifts), block).withColumn("number", F.col("serial") + F.col("shift"))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -267,11 +267,12 @@ def _column_types(records: DataFrame, name: str) -> DataFrame:
 def infer_column_types(lines: ExportLines, probe_records: int = PROBE_RECORDS) -> DataFrame:
     """Per export and header field, the type that all records need, and the type that the first few suggest."""
     headers = settle(lines.headers())
-    is_record = (F.col("line_text") != "") & (F.array_size("fields") == F.array_size("header"))
+    is_record = (F.col("line_text") != "") & (F.array_size("fields") == F.col("header_width"))
     types = F.when(is_record, F.transform("fields", _narrowest_type)).alias("types")
-    stored = materialize(lines.split(headers).select(*_PLACE, "equals_header", types))
+    serial = _serial_among(is_record).alias("serial")
+    stored = materialize(lines.split(headers).select(*_PLACE, "equals_header", types, serial))
     records = _mark_headers(stored).where("types IS NOT NULL AND NOT is_header")
-    probed = _number_lines(records, per_file=True, limit=probe_records)
+    probed = _number_lines(records, per_file=True).where(F.col("number") < probe_records)
 
     column = ["file_name", "index"]
     return (
