@@ -79,6 +79,12 @@ def test_a_window_counts_active_steps_however_long_ago(spark):
     assert_same_rows(found, [(0, None, None, None), (1, None, None, None), (2, 2, 40.0, 40.0), (3, 1, 60.0, 100.0)])
 
 
+def test_a_window_may_span_a_month_of_hours(spark):
+    lookback = replace(SENDER, windows=(720,))
+    found = with_history(ledger(spark, RECORDS), [lookback]).drop(*FIELDS)
+    assert_same_rows(found, [brute_force_history(row, lookback, EVENT_ORDER) for row in RECORDS])
+
+
 def test_later_rows_never_change_earlier_features(spark):
     rows = ledger(spark, RECORDS)
     assert_same_rows(build_features(rows).where("step <= 50"), build_features(rows.where("step <= 50")))

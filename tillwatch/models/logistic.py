@@ -1,8 +1,8 @@
 """Class-balanced logistic regression with an L2 penalty, fitted by Newton's method.
 
 With a few dozen inputs the curvature matrix is tiny, so each pass over the rows can sum it along with
-the gradient. Newton's method then needs about ten passes where MLlib's L-BFGS needs well over a
-hundred on these long-tailed inputs. It also ends at the optimum itself, so the model does not depend
+the gradient. Newton's method then needs about a dozen passes where MLlib's L-BFGS needs well over
+a hundred on these long-tailed inputs. It also ends at the optimum itself, so the model does not depend
 on how the rows were partitioned.
 """
 

@@ -30,7 +30,7 @@ class Lookback:
     ``windows``. All are null where the account is null.
 
     A window holds the account's N latest active steps before the row's own, and is null if there is
-    none. With ``by_clock`` it holds the N hours before, and is 0 if they are empty.
+    none; its cost grows with N. With ``by_clock`` it holds the N hours before, and is 0 if they are empty.
 
     ``opening`` is a digest of earlier transactions that are not among the rows.
     """
@@ -177,15 +177,21 @@ def _with_last_active_steps(
         # Money is added step by step. A difference of running sums would carry the rounding of the whole past.
         step_sums = ["_step_sum_1", *(f"coalesce(_step_sum_{back}, 0)" for back in range(2, length + 1))]
         recent[f"{part}_txn_count_last_{length}"] = F.expr(f"_count_so_far_1 - coalesce(_count_so_far_{length + 1}, 0)")
-        recent[f"{part}_amount_sum_last_{length}"] = F.expr(" + ".join(step_sums))
+        recent[f"{part}_amount_sum_last_{length}"] = F.expr(_sum_of(step_sums))
     return closed.withColumns(lags).withColumns(recent).drop(*steps_back, *lags)
 
 
+def _sum_of(terms: Sequence[str]) -> str:
+    """A sum in nested halves. As one chain, the terms of a long window would overflow the JVM's stack."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
+
+
 def _combined(lookback: Lookback, parts: Sequence[str]) -> list[Column]:
     """The output columns, from the parts of a row's history, the most recent part first."""
 
     def added(measure: str) -> str:
-        return " + ".join(f"coalesce({part}_{measure}, 0)" for part in parts)
+        return _sum_of([f"coalesce({part}_{measure}, 0)" for part in parts])
 
     def latest(measure: str) -> str:
         return f"CASE {' '.join(f'WHEN {part}_prev_step IS NOT NULL THEN {part}_{measure}' for part in parts)} END"
