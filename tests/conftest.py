@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Some tests lose shuffle output more often in a row than Spark tolerates by default.
+        "spark.stage.maxConsecutiveAttempts": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -12,10 +12,11 @@ from tillwatch.models.logistic import LogisticModel
 from tillwatch.models.preparation import MedianImputer, Preparation
 from tillwatch.models.random_forest import RandomForest
 from tillwatch.models.training import MissingClassError, TrainingSet
+from tillwatch.operators.features import build_features
 from tillwatch.operators.splits import TimeSplit
-from tillwatch.plans.modeling import run_model_backtest, score_with
-from tillwatch.queries import learning
-from tillwatch.sources.scratch import local_table
+from tillwatch.plans.modeling import pre_authorization_backtest, run_model_backtest, score_with
+from tillwatch.queries import inputs, learning
+from tillwatch.sources.scratch import checkpoint, local_table
 
 INPUTS = ["signal", "long_tail", "constant"]
 SMALL_FOREST = partial(RandomForest.fit, trees=10, max_depth=4)
@@ -132,17 +133,38 @@ def test_both_models_hold_up_without_the_balances_after_a_transaction(spark, dat
     assert all(row.roc_auc >= 0.85 for row in rows)
 
 
+def test_later_balances_never_reach_the_pre_authorization_models(spark, awkward_dir):
+    ledger = inputs.transactions(spark, awkward_dir)
+    leaking = ledger.withColumns({name: F.col("isfraud") * 1e6 for name in ("newbalanceorig", "newbalancedest")})
+    plain, leaked = (
+        pre_authorization_backtest(checkpoint(build_features(rows)), {"forest": SMALL_FOREST})
+        for rows in (ledger, leaking)
+    )
+    in_time = "feature_set = 'pre_authorization'"
+    assert_same_rows(leaked.where(in_time), plain.where(in_time))
+    assert leaked.where("feature_set = 'all'").first().roc_auc == 1
+
+
+def test_the_leaderboard_places_both_models_and_counts_their_sets(spark, awkward_dir):
+    best, second = learning.supervised_modeling_job(spark, awkward_dir).orderBy("place").collect()
+    assert {best.model, second.model} == {"logistic_regression", "random_forest"}
+    assert best.average_precision >= second.average_precision
+    sets = dict(learning.split_summary(spark, awkward_dir).select("split", "row_count").collect())
+    sizes = [best.train_rows, best.sample_rows, best.validation_rows, best.test_rows]
+    assert sizes == [sets[name] for name in ("train_full", "train_sample", "validation", "test")]
+
+
 def test_the_reported_coefficients_are_the_optimum_of_the_whole_training_period(spark, awkward_dir):
     terms = learning.logistic_coefficients(spark, awkward_dir).toPandas().set_index("term")
-    features = learning.inputs.features(spark, awkward_dir)
+    features = inputs.features(spark, awkward_dir)
     train = features.where(TimeSplit.of(features).in_train).toPandas()
     coefficients = terms.coefficient.drop("intercept")
     filled = train[coefficients.index].fillna(train[coefficients.index].median())
-    inputs = (filled - filled.mean()) / filled.std(ddof=0).replace(0, 1)
+    scaled = (filled - filled.mean()) / filled.std(ddof=0).replace(0, 1)
     signs, weights = 2 * train.isfraud - 1, len(train) / (2 * train.groupby("isfraud").isfraud.transform("size"))
-    margins = signs * (inputs @ coefficients + terms.coefficient["intercept"])
+    margins = signs * (scaled @ coefficients + terms.coefficient["intercept"])
     assert terms.objective.iloc[0] == pytest.approx(
         weights @ np.logaddexp(0, -margins) + coefficients @ coefficients / 2
     )
-    assert np.abs(coefficients - inputs.T @ (weights * signs / (1 + np.exp(margins)))).max() < 1e-6
+    assert np.abs(coefficients - scaled.T @ (weights * signs / (1 + np.exp(margins)))).max() < 1e-6
     assert (len(terms), terms.train_rows.iloc[0]) == (33, len(train))

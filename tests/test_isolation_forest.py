@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, roc_auc
 from tillwatch.models.isolation_forest import ForestSettings, IsolationForest, draw_tree_samples
-from tillwatch.queries import learning
+from tillwatch.plans.anomaly import run_anomaly_backtest
+from tillwatch.queries import inputs, learning
+from tillwatch.schema import LABELS
 from tillwatch.sources.scratch import local_table
 
 FEATURES = ["x", "y", "constant"]
@@ -121,3 +123,14 @@ def test_the_backtest_ranks_held_out_fraud_high(spark, data_dir):
     assert [row.alert_decile for row in upwards] == [
         f"D{max(1, -(-10 * n // (len(rows) - 1)))}" for n in range(len(rows))
     ]
+
+
+def test_labels_change_no_score_and_saved_alerts_keep_their_raw_features(spark, awkward_dir, tmp_path):
+    features = inputs.features(spark, awkward_dir)
+    flipped = features.withColumns({label: 1 - F.col(label) for label in LABELS})
+    second, first = (run_anomaly_backtest(rows, str(tmp_path), None, SMALL, 20) for rows in (flipped, features))
+    assert_same_rows(second.ranking.drop("isfraud"), first.ranking.drop("isfraud"))
+    queue = first.ranking.where("is_top_alert").select("row_id", "anomaly_score", "anomaly_rank")
+    saved = first.reports["anomaly_top_alerts"]
+    assert saved.count() == 20
+    assert_same_rows(saved, features.join(queue, "row_id").select(*saved.columns))
