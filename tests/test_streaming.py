@@ -8,6 +8,7 @@ from tests.support import assert_matches_sql, assert_same_rows, roc_auc
 from tillwatch.queries import inputs, learning, loading_sql, quality_sql, streams, streams_sql
 from tillwatch.schema import FIELDS
 from tillwatch.sources.batches import BatchLog
+from tillwatch.streaming.accounts import ReceiverHistory
 from tillwatch.streaming.detection import AlertQueue
 from tillwatch.streaming.hours import ClosedHours
 from tillwatch.streaming.intake import ExportIngest
@@ -98,6 +99,11 @@ def test_a_short_queue_drops_what_later_alerts_outrank(spark, awkward_dir, tmp_p
     assert_matches_sql(queue, f"{streams_sql.ALERT_QUEUE_SQL} WHERE anomaly_rank <= 150", awkward_dir)
 
 
+def test_a_history_refuses_rows_from_before_its_end(spark, awkward_dir, tmp_path):
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError: increment 1 starts at"):
+        replay(ReceiverHistory(spark, str(tmp_path)), Recording.shuffled(inputs.transactions(spark, awkward_dir)))
+
+
 def test_a_running_ingest_picks_up_plain_files(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -6,10 +6,12 @@ with aggregates that combine before the shuffle, so a busy account never lands i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators import digests
 from tillwatch.operators.features import ACTIVITY_WINDOWS, RECEIVER, RECEIVER_HISTORY, SENDER, with_comparisons
@@ -21,6 +23,10 @@ from tillwatch.sources.scratch import cached
 from tillwatch.streaming.job import StreamJob
 
 
+class OutOfOrderError(RuntimeError):
+    """An increment holds rows from before the history that it was to continue."""
+
+
 class AccountMemory:
     """The stored digests of one side's accounts, each keeping its latest ``steps`` active steps apart."""
 
@@ -39,6 +45,19 @@ class AccountMemory:
         """The digests of the accounts in ``rows``, as they were before the increment."""
         return self.table.current(before=increment, among=rows)
 
+    @contextmanager
+    def opening_for(self, rows: DataFrame, increment: int) -> Iterator[DataFrame]:
+        """:meth:`recall`, cached, for continuing a history. Fails if a row is not later than all that is recalled.
+
+        A digest cannot say what was known before its own last row, so such a row would get a wrong past.
+        """
+        place = F.struct(*self.order)
+        with cached(self.recall(rows, increment)) as recalled:
+            first, last = rows.agg(F.min(place)).select("*", recalled.agg(F.max(place)).scalar()).first()
+            if last is not None and first <= last:
+                raise OutOfOrderError(f"increment {increment} starts at {first}, but the history has reached {last}")
+            yield recalled
+
     def extend(self, recalled: DataFrame, rows: DataFrame) -> DataFrame:
         """Those digests with the increment's rows added."""
         return self._digest(recalled.unionByName(digests.as_entries(rows, self.account)))
@@ -90,7 +109,7 @@ class ReceiverHistory(StreamJob):
         self._enriched = BatchLog(spark, f"{folder}/enriched", self._SCHEMA)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        with cached(self._memory.recall(rows, increment)) as recalled:
+        with self._memory.opening_for(rows, increment) as recalled:
             history = with_history(rows, [replace(RECEIVER, opening=recalled)], self._ARRIVAL_ORDER)
             enriched = with_comparisons(history, [RECEIVER]).select("row_id", "namedest", "step", *RECEIVER_HISTORY)
             run_together(

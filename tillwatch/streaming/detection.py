@@ -20,7 +20,6 @@ from tillwatch.plans.modeling import predict_later_rows, tune_threshold, with_ve
 from tillwatch.session import run_together
 from tillwatch.sources import files
 from tillwatch.sources.batches import BatchLog
-from tillwatch.sources.scratch import cached
 from tillwatch.streaming.accounts import AccountMemory
 from tillwatch.streaming.job import StreamJob
 
@@ -121,8 +120,8 @@ class RiskScoring(StreamJob):
 
     def process(self, rows: DataFrame, increment: int) -> None:
         with (
-            cached(self._senders.recall(rows, increment)) as senders,
-            cached(self._receivers.recall(rows, increment)) as receivers,
+            self._senders.opening_for(rows, increment) as senders,
+            self._receivers.opening_for(rows, increment) as receivers,
         ):
 
             def score() -> None:
