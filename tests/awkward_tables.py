@@ -93,6 +93,7 @@ def _export_lines(transactions: list[dict], draw: random.Random) -> list[dict]:
         "plain.csv": export(FIELDS, 400),
         "Zürich 50%+a=b.csv": export([f" {name.upper()} " for name in reversed(FIELDS)], 40),
         "_quoted/extra.csv": export(["channel", *FIELDS], 40, csv.QUOTE_ALL),
+        f"{'取引' * 20}.csv": export(FIELDS, 5),
         "lacking.csv": export(FIELDS[2:], 5),
         "repeating.csv": export([*FIELDS, "Amount"], 5),
         "header_only.csv": [line(FIELDS)],

@@ -1,3 +1,4 @@
+import os
 import threading
 
 import pytest
@@ -117,6 +118,19 @@ def test_a_running_ingest_picks_up_plain_files(spark, tmp_path):
     assert_same_rows(job.result(), [("monday.csv", 4, 1, 1, 1, 1, 2.5)])
 
 
+def test_a_file_written_long_before_it_lands_is_still_loaded(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = ExportIngest(spark, str(tmp_path / "job"), str(landing))
+    (landing / "new.csv").write_text(",".join(FIELDS))
+    job.start().awaitTermination()
+    (landing / "old.csv").write_text(",".join(FIELDS))
+    a_year_earlier = (landing / "new.csv").stat().st_mtime - 365 * 86_400
+    os.utime(landing / "old.csv", (a_year_earlier, a_year_earlier))
+    job.start().awaitTermination()
+    assert_same_rows(job.result().select("file_name"), [("new.csv",), ("old.csv",)])
+
+
 def test_stream_scores_equal_batch_scores_and_find_fraud(spark, data_dir, killed_job):
     streamed = streams.stream_risk_scoring(spark, data_dir)
     in_batch = (

@@ -32,6 +32,8 @@ MAX_SAMPLED_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The size of a forest, and the seed of its samples and splits."""
+
     trees: int = 300
     rows_per_tree: int = 256
     seed: int = 42

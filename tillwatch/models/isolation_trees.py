@@ -61,6 +61,7 @@ class Tree:
         self.sample_size = nodes[1][0]
 
     def path_lengths(self, columns: np.ndarray) -> np.ndarray:
+        """Each row's leaf depth, plus the splits that the leaf's sample would still have needed."""
         if self._root is None:
             return self._path_lengths.repeat(columns.shape[1])
         return self._path_lengths.take(self._leaves(self._root, columns))

@@ -30,6 +30,7 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> MedianImputer:
+        """Learn the medians of ``rows``, which should be the fitting period alone."""
         medians = dict(exact_quantiles(rows, features, MEDIAN).select("column_name", "median").collect())
         return cls({name: medians.get(name, 0.0) for name in features})
 

@@ -33,6 +33,7 @@ class RandomForest:
     def fit(
         cls, training: TrainingSet, trees: int = 250, max_depth: int = 14, min_leaf_rows: int = 20, seed: int = 42
     ) -> RandomForest:
+        """Grow the trees on bootstrap samples, trying the square root of the number of inputs at each split."""
         # MLlib seeds its bootstrap per partition, so the layout of the rows is made a function of their ids.
         partitions = max(_MIN_PARTITIONS, math.ceil(training.row_count / _ROWS_PER_PARTITION))
         examples = (

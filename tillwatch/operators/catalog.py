@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import safe_ratio
 from tillwatch.operators.features import POST_AUTHORIZATION, engineered_features, windows_of
-from tillwatch.operators.profiling import aggregate_each
+from tillwatch.operators.profiling import value_counts
 
 # Feature, what it measures, and why that might point to fraud.
 _DESCRIPTIONS = {
@@ -103,7 +103,7 @@ def feature_catalog(features: DataFrame) -> DataFrame:
     meanings, risks = map(list, zip(*descriptions.values()))
     name = F.col("column_name")
     number = F.array_position(F.lit(names), name).cast("int")
-    return aggregate_each(features, names, {"row_count": "count(*)", "value_count": "count({0})"}).select(
+    return value_counts(features, names).select(
         name.alias("feature_name"),
         F.element_at(F.lit(meanings), number).alias("what_it_measures"),
         F.element_at(F.lit(risks), number).alias("why_it_might_indicate_risk"),

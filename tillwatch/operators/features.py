@@ -47,6 +47,7 @@ _AMOUNT_VS_AVERAGE = {SENDER.prefix: "orig_amount_vs_prior_avg", RECEIVER.prefix
 
 
 def velocity_features(windows: Sequence[int] = ACTIVITY_WINDOWS) -> list[str]:
+    """The sender's count and amount for each activity window."""
     return [f"{SENDER.prefix}_{measure}" for measure in replace(SENDER, windows=windows).window_measures]
 
 

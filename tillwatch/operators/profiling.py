@@ -10,31 +10,25 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import safe_ratio
 from tillwatch.functions.clock import HOURS_PER_DAY
 from tillwatch.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles
-from tillwatch.operators.reshape import name_of, stack_numbers
+from tillwatch.operators.reshape import labeled_rows, name_of, stack_numbers
 from tillwatch.sources.scratch import local_table
 
 
-def aggregate_each(
-    rows: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
-    """The same aggregates of many columns in one scan, as rows of ``(*by, column_name, *statistics)``.
-
-    A statistic is a SQL aggregate in which ``{0}`` stands for the column.
-    """
-
-    def record(column: str) -> str:
-        cells = ", ".join(f"{template.format(f'`{column}`')} AS `{name}`" for name, template in statistics.items())
-        return f"struct('{column}' AS column_name, {cells})"
-
-    records = F.expr(f"array({', '.join(map(record, columns))})")
-    return rows.groupBy(*by).agg(records.alias("_records")).select(*by, F.inline("_records"))
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, row_count, value_count)`` for each column, from one scan."""
+    counts = {name: {"row_count": F.count("*"), "value_count": F.count(name)} for name in columns}
+    return rows.agg(labeled_rows("column_name", counts))
 
 
 def table_structure(rows: DataFrame) -> DataFrame:
     """Each column's place, type and counts of present and missing values."""
-    counts = {"row_count": "count(*)", "non_null_count": "count({0})", "missing_count": "count(*) - count({0})"}
-    return _with_declarations(aggregate_each(rows, rows.columns, counts), rows).select(
-        "column_name", "column_no", "data_type", *counts
+    return _with_declarations(value_counts(rows, rows.columns), rows).selectExpr(
+        "column_name",
+        "column_no",
+        "data_type",
+        "row_count",
+        "value_count AS non_null_count",
+        "row_count - value_count AS missing_count",
     )
 
 
@@ -48,7 +42,7 @@ def _for_every_column(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the columns that had nothing to aggregate a row too, with counts of 0."""
     names = local_table(profile.sparkSession, [{"column_name": name} for name in columns], "column_name string")
     counts = [name for name in profile.columns if name.endswith("_count")]
-    return names.join(F.broadcast(profile), "column_name", "left").fillna(0, counts)
+    return names.join(profile, "column_name", "left").fillna(0, counts)
 
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -64,7 +58,7 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     modes = frequencies.groupBy("column_name").agg(
         F.count("*").alias("unique_count"), top["category"].alias("top_value"), F.max("txn_count").alias("top_count")
     )
-    return aggregate_each(rows, columns, {"value_count": "count({0})"}).join(modes, "column_name", "left")
+    return value_counts(rows, columns).drop("row_count").join(modes, "column_name", "left")
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:

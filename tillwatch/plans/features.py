@@ -41,6 +41,7 @@ class FeatureStore:
         self._table.replace(features)
 
     def load(self) -> DataFrame:
+        """The stored features, with every refresh applied."""
         if not self.is_complete():
             raise FileNotFoundError(f"there is no complete feature table at {self.path}")
         return self._table.current()

@@ -86,4 +86,5 @@ class RunningTypeReport:
                 self._cells.upsert(batch, cells.where(F.col("turn") == turn).drop("turn"))
 
     def rows(self) -> DataFrame:
+        """The report as it stands."""
         return cells_as_report(self._cells.current())

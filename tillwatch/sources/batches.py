@@ -123,6 +123,7 @@ class KeyedTable:
         self._log.append(batch, rows)
 
     def base(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows with which the table started."""
         reader = self.spark.read.schema(self._log.schema) if self._log.schema else self.spark.read
         return self._restrict(reader.parquet(self.path), among)
 

@@ -4,8 +4,8 @@ Spark's CSV source binds all files to one column order and quietly repairs bad q
 in their headers, and every line has to be accounted for, so they are scanned as text and split with
 built-in functions. Large files are still read in parallel.
 
-An export is one file, or a folder ``export=<name>.pieces`` of consecutive parts of one file. A line's
-place in it is ``(block, line_no)``: the input split, and a number that rises within the split. These
+An export is one file, or a folder ``export=<encoded name>.pieces`` of consecutive parts of one file. A
+line's place in it is ``(block, line_no)``: the input split, and a number that rises within the split. These
 are comparable only within one scan, so lines are stored before places are used across steps.
 """
 
@@ -42,6 +42,15 @@ _PIECES_COLUMN, _PIECES_SUFFIX = "export", ".pieces"
 _INFERRED_TYPES = ("bigint", "double", "string")
 
 
+def _as_folder_name(name: Column) -> Column:
+    """URL-safe Base64, which no file system or URI escapes and which keeps non-ASCII names short."""
+    return F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
+
+
+def _from_folder_name(encoded: Column) -> Column:
+    return F.unbase64(F.translate(encoded, "-_", "+/")).cast("string")
+
+
 def restore_exports(archive: DataFrame, folder: str, subfolder_by: str | None = None) -> None:
     """Write an archive of ``(file_name, line_id, line_text)`` back to CSV exports in a new or empty folder.
 
@@ -49,7 +58,7 @@ def restore_exports(archive: DataFrame, folder: str, subfolder_by: str | None =
     """
     levels = [*([subfolder_by] if subfolder_by else []), _PIECES_COLUMN]
     (
-        archive.withColumn(_PIECES_COLUMN, F.concat(F.url_encode("file_name"), F.lit(_PIECES_SUFFIX)))
+        archive.withColumn(_PIECES_COLUMN, F.concat(_as_folder_name(F.col("file_name")), F.lit(_PIECES_SUFFIX)))
         .repartitionByRange(*levels, "line_id")
         .sortWithinPartitions(*levels, "line_id")
         .select(*levels, "line_text")
@@ -62,7 +71,8 @@ def restore_exports(archive: DataFrame, folder: str, subfolder_by: str | None =
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The raw lines of all files at or under ``path``, with the file and split that each came from."""
-    text = reader.options(lineSep="\n", recursiveFileLookup=True).text(path)
+    # By default a stream silently skips a file that was written over a week before the newest one.
+    text = reader.options(lineSep="\n", recursiveFileLookup=True, maxFileAge="36500d").text(path)
     return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
@@ -95,8 +105,7 @@ class ExportLines:
             return F.substring_index(F.substring_index(file_path, opening, -1), closing, 1)
 
         in_pieces = file_path.contains(f"{_PIECES_SUFFIX}/part-")
-        # A name in a folder of pieces is escaped three times: on restoring, as a partition value, and as a URI.
-        name_of_pieces = F.url_decode(F.url_decode(F.url_decode(between(f"/{_PIECES_COLUMN}=", f"{_PIECES_SUFFIX}/"))))
+        name_of_pieces = _from_folder_name(between(f"/{_PIECES_COLUMN}=", f"{_PIECES_SUFFIX}/"))
         relative_path = F.substr(file_path, F.instr(file_path, self._root) + len(self._root))
         plain_name = F.url_decode(F.replace(relative_path, F.lit("+"), F.lit("%2B")))
         return (
