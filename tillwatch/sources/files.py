@@ -85,10 +85,14 @@ def save_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataF
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
