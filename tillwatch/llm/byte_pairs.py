@@ -8,6 +8,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillwatch.llm.arrays import bounded_slices, list_array, offsets_of
@@ -17,13 +18,15 @@ from tillwatch.llm.texts import Texts
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_STRING = 64
 _BYTES_PER_CALL = 2**18
+_MAX_KNOWN_BYTES = 8 * 2**20
 
 
 class BytePairEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a visible character. Text can
-    therefore be cut there, and the parts encoded in any order and company.
+    A byte-level tokenizer always starts a new token at a space or line break that precedes a visible character,
+    and at punctuation that follows a letter. Text can therefore be cut there, and each part be encoded by itself.
+    The encoder remembers the first parts that it meets, which include the frequent ones.
     """
 
     def __init__(self, definition: bytes):
@@ -45,18 +48,33 @@ class BytePairEncoder:
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         self._starts_word = np.ones(256, bool)
         self._starts_word[_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
+        self._known = pa.array([], pa.binary())
+        self._spellings = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.min_scalar_type(len(self._token_bytes) - 1)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, and the offsets between texts."""
-        words, word_offsets = texts.split_before(self._word_starts(texts))
-        vocabulary, codes = words.distinct()
-        ids = self._encode_distinct(vocabulary)
-        spellings = list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), vocabulary.offsets))
-        encoded = spellings.take(codes)
+        cuts, data = self._word_starts(texts), texts.data
+        after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        cuts[1:] |= after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        words, word_offsets = texts.split_before(cuts)
+        known, spellings = self._known, self._spellings
+        coded = pa.concat_arrays([known, words.to_arrow()]).dictionary_encode()
+        new = Texts.of(coded.dictionary[len(known) :])
+        ids = self._encode_distinct(new)
+        new_spellings = list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), new.offsets))
+        spellings = pa.concat_arrays([spellings, new_spellings])
+        if coded.dictionary.nbytes <= _MAX_KNOWN_BYTES:
+            self._known, self._spellings = coded.dictionary, spellings
+        encoded = spellings.take(coded.indices[len(known) :])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets].astype(np.int64)
 
     def _word_starts(self, texts: Texts) -> np.ndarray:
-        starts = texts.data == 0x20
+        starts = (texts.data == ord(" ")) | (texts.data == ord("\n"))
         starts[texts.offsets[1:][texts.lengths > 0] - 1] = False
         spaces = np.flatnonzero(starts)
         starts[spaces] = self._starts_word[texts.data[spaces + 1]]
@@ -72,7 +90,7 @@ class BytePairEncoder:
             self._tokenizer.encode_batch_fast(strings[part].to_pylist(), add_special_tokens=False)
             for part in bounded_slices(joined.lengths, _BYTES_PER_CALL)
         )
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
 
 
 @lru_cache(maxsize=1)

@@ -105,15 +105,17 @@ class Packer:
         return self._pack(docs, self._assemble, SEQUENCES)
 
     def _pack(self, docs: DataFrame, finish: Callable[[pa.RecordBatch], pa.RecordBatch], ddl: str) -> DataFrame:
-        if self.window < 1:
-            raise ValueError("window must be positive")
+        if self.window < 1 or self.end_id < 0:
+            raise ValueError("window must be positive, and end_id must not be negative")
         ship_package(docs.sparkSession)
         definition = Path(self.tokenizer_path).read_bytes()
-        encoder_for(definition)
+        # Ids are shuffled in the narrowest type that holds them.
+        id_type = np.promote_types(encoder_for(definition).id_type, np.min_scalar_type(self.end_id))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rebatched(batches, "text", _TOKENIZER_BATCH_BYTES):
-                yield self._cut(batch["doc_id"], *encoder_for(definition).encode(Texts.of(batch["text"])))
+                ids, offsets = encoder_for(definition).encode(Texts.of(batch["text"]))
+                yield self._cut(batch["doc_id"], ids.astype(id_type, copy=False), offsets)
 
         def place(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             next_id = key[0].as_py() << 32
@@ -121,7 +123,9 @@ class Packer:
             for pieces in rebatched(batches, "ids", 4 * self.pool_bytes):
                 placed = self._place(pieces.drop_columns("pool"), next_id)
                 next_id = placed["sequence_id"][-1].as_py() + 1
-                yield finish(placed)
+                narrow = Texts.of(placed["ids"])
+                ids = _as_binary(narrow.data.view(id_type).astype("<u4"), placed["length"].to_numpy())
+                yield finish(placed.set_column(placed.column_names.index("ids"), "ids", ids))
 
         text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
@@ -130,14 +134,13 @@ class Packer:
         return texts.mapInArrow(cut, PIECES).withColumn("pool", pool).groupBy("pool").applyInArrow(place, ddl)
 
     def _cut(self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        ids, doc_tokens = np.insert(ids, offsets[1:], self.end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+        ids, doc_tokens = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
         piece_offsets = offsets_of(-(-doc_tokens // self.window))
         doc = owners(piece_offsets)
         starts = (np.arange(len(doc)) - piece_offsets[doc]) * self.window
         lengths = np.minimum(doc_tokens[doc] - starts, self.window)
-        content = Texts(ids.view(np.uint8), offsets_of(4 * lengths)).to_arrow()
         columns = {"doc_id": doc_ids.take(doc), "start": starts, "length": lengths, "doc_tokens": doc_tokens[doc]}
-        return pa.record_batch({**columns, "ids": content})
+        return pa.record_batch({**columns, "ids": _as_binary(ids, lengths)})
 
     def _place(self, pieces: pa.RecordBatch, first_id: int) -> pa.RecordBatch:
         """The pieces in sequence order, whatever order they came in."""
@@ -159,3 +162,7 @@ class Packer:
                 "input_ids": list_array(ids.ravel(), np.arange(len(filled) + 1) * self.window),
             }
         )
+
+
+def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return Texts(ids.view(np.uint8), offsets_of(ids.itemsize * lengths)).to_arrow()
