@@ -4,6 +4,7 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tillwatch.session import build_session
+from tillwatch.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -23,9 +24,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
     """The smallest data folder that has enough test-period fraud to judge a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +49,12 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def tiny_broadcasts(spark, monkeypatch):
+    """Treat every table of more than two rows as too large to broadcast."""
+    monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

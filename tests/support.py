@@ -113,3 +113,12 @@ def roc_auc(scored: Iterable[Sequence]) -> float:
     frauds, others = ([score for score, label in scored if label == wanted] for wanted in (1, 0))
     wins = sum((fraud > other) + (fraud == other) / 2 for fraud in frauds for other in others)
     return wins / (len(frauds) * len(others))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run the plan's file scans, and count the rows that they deliver before any filter of Spark's own."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    for scan in scans:
+        (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -12,9 +12,9 @@ from tillwatch.schema import ACCOUNT_OF_SIDE
 
 
 @pytest.fixture(params=["large", "awkward"])
-def folder(request, awkward_dir):
+def folder(request, data_root, awkward_dir):
     """Data with too many values for the sketches to hold, and data with odd values."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1") if request.param == "large" else awkward_dir
+    return os.path.join(data_root, "sf0.1") if request.param == "large" else awkward_dir
 
 
 @pytest.fixture

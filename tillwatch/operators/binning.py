@@ -1,4 +1,4 @@
-"""Placing rows between the sorted edges of their group, without a shuffle."""
+"""Placing rows between the sorted edges of their group, as a rule without a shuffle."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Edges are broadcast, so their number is bounded. Three joins search this many.
+from tillwatch.sources.scratch import checkpoint
+
+# Up to this many edges are broadcast; beyond it, the joins shuffle.
 MAX_EDGES = 2_000_000
 
 _BITS_PER_JOIN = 7
@@ -21,14 +23,13 @@ class Edges:
     table: DataFrame
     key: str
     most_per_key: int
+    is_small: bool
 
     @classmethod
     def measure(cls, table: DataFrame, key: str) -> Edges:
         """Check the size of an edge table, which should be stored."""
         count, most_per_key = table.coalesce(1).agg(F.count("*"), F.max("edge_no")).first()
-        if count > MAX_EDGES:
-            raise ValueError(f"{count} edges are more than the {MAX_EDGES} that can be broadcast")
-        return cls(table, key, most_per_key or 1)
+        return cls(table, key, most_per_key or 1, count <= MAX_EDGES)
 
 
 def with_edges_passed(rows: DataFrame, edges: Edges, value: Column, name: str, how: str = "left") -> DataFrame:
@@ -44,12 +45,14 @@ def with_edges_passed(rows: DataFrame, edges: Edges, value: Column, name: str, h
         span = stride * _EDGES_PER_JOIN
         divides_span = (number % stride == 0) & (number % span > 0)
         spans = (
-            edges.table.coalesce(1)
+            (edges.table.coalesce(1) if edges.is_small else edges.table)
             .groupBy(edges.key, (number - number % span).alias(name))
             .agg(F.sort_array(F.collect_list(F.when(divides_span, F.col("edge")))).alias("_edges"))
         )
         finer = F.when(F.isnotnull("_edges"), passed + stride * _count_at_most(F.col("_edges"), value))
-        rows = rows.join(F.broadcast(spans), [edges.key, name], how).withColumn(name, finer).drop("_edges")
+        # Storing a large side lets adaptive execution split the join's skewed keys.
+        spans = F.broadcast(spans) if edges.is_small else checkpoint(spans)
+        rows = rows.join(spans, [edges.key, name], how).withColumn(name, finer).drop("_edges")
         how = "left"
     return rows
 

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's writers leave this marker once every task has committed.
 SUCCESS_MARKER = "_SUCCESS"
+# What Spark's writers and Hadoop leave beside the data, and the column types of a report.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(common_)?metadata|_(committed|started)_.*|\.spark-staging.*|\..*\.crc"
+    r"|_schema\.json"
+)
 
 _PARQUET_OPTIONS = {
     # Some clusters turn the marker off by default.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     # Every writing task buffers one row group outside the memory that Spark can spill.
     "parquet.block.size": 32 * 2**20,
+    # A filter on a sorted column skips pages, so smaller ones let it read less.
+    "parquet.page.row.count.limit": 5_000,
     # On ids and money, dictionaries cost time and save no space.
     "parquet.enable.dictionary": False,
     "parquet.enable.dictionary#type": True,
@@ -67,11 +76,48 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def list_hidden(spark: SparkSession, path: str) -> list[str]:
+    """The relative paths at or under ``path`` that Spark skips for their names, other than its own bookkeeping."""
+    file_system, location = locate(spark, path)
+    if file_system.isFile(location):
+        return [name for name in [location.getName()] if _is_hidden(name)]
+    literal, found, depth = re.sub(r"[][*?{}\\]", r"\\\g<0>", path.rstrip("/")), [], 1
+
+    def at_depth(pattern: str) -> list:
+        return file_system.globStatus(locate(spark, f"{literal}/{'*/' * (depth - 1)}{pattern}")[1]) or []
+
+    while len(at_depth("*")):
+        for status in at_depth("[_.]*"):
+            *parents, name = status.getPath().toString().split("/")[-depth:]
+            if _is_hidden(name) and not _BOOKKEEPING.fullmatch(name) and not any(map(_is_hidden, parents)):
+                found.append("/".join([*parents, name]))
+        depth += 1
+    return sorted(found)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, location = locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    file_system, location = locate(spark, own_folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
     """Write a table, and mark its folder complete."""
     rows.write.mode(mode).options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)

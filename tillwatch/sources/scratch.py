@@ -20,7 +20,6 @@ from tillwatch.session import is_local
 from tillwatch.sources import files
 
 MAX_LOCAL_ROWS = 50_000
-MAX_BROADCAST_BYTES = 512 * 2**20
 
 # Computes rows once, keeps them, and returns them as kept.
 Store = Callable[[DataFrame], DataFrame]
@@ -72,9 +71,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda rows: files.save_table(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        file_system, location = files.locate(spark, folder)
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+        files.remove_own(spark, folder)
 
 
 @contextmanager
@@ -94,21 +91,28 @@ def local_table(spark: SparkSession, records: list[dict], schema: StructType | s
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Compute a table that is usually small. If it is, it lives on in the plan; a larger one is checkpointed whole."""
+    """Compute, once, a table that is usually small. If it is, it lives on in the plan; else in its checkpoint."""
     if rows.isLocal():
         return rows
-    head = rows.limit(MAX_LOCAL_ROWS + 1).collect()
+    stored = checkpoint(rows)
+    head = stored.coalesce(1).take(MAX_LOCAL_ROWS + 1)
     if len(head) > MAX_LOCAL_ROWS:
-        return checkpoint(rows)
+        return stored
     return local_table(rows.sparkSession, [row.asDict(recursive=True) for row in head], rows.schema)
 
 
+def fits_broadcast(settled: DataFrame) -> bool:
+    """Whether a stored table lives in the plan already, or measures no more than the session's broadcast threshold."""
+    threshold = settled.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return settled.isLocal() or _size_as_json(settled) <= threshold
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """One side of a join, marked for broadcast only if it proves to be small; else the join shuffles."""
     settled = settle(rows)
-    return F.broadcast(settled) if settled.isLocal() or _size_as_json(settled) <= MAX_BROADCAST_BYTES else settled
+    return F.broadcast(settled) if fits_broadcast(settled) else settled
 
 
 def _size_as_json(rows: DataFrame) -> int:
     """A measure that, unlike the planner's estimates, sees long texts and arrays."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
