@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from tillwatch.operators import binning, ordering
+from tillwatch.operators.alerts import with_rank_and_band
 from tillwatch.operators.binning import Edges, with_edges_passed
-from tillwatch.operators.ordering import with_position, with_running_totals
+from tillwatch.operators.ordering import top_rows, with_position, with_running_totals
 from tillwatch.sources.scratch import local_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -42,7 +44,38 @@ def test_running_totals_continue_across_slices_and_restart_with_each_group(spark
     assert_same_rows(found.select("t", "running_n", "all_n"), expected)
 
 
-def test_placing_between_edges_agrees_with_bisect_for_lists_of_any_length(spark):
+@pytest.mark.parametrize("ranked_at_once", [100_000, 50], ids=["few survivors", "too many for one task"])
+@pytest.mark.parametrize("count", [0, 1, 400, 5_000])
+def test_the_top_rows_are_exact_through_a_huge_tie(spark, monkeypatch, ranked_at_once, count):
+    monkeypatch.setattr(ordering, "MAX_ROWS_RANKED_AT_ONCE", ranked_at_once)
+    draw = random.Random(2)
+    records = [{"id": n, "score": draw.choice([0.8, draw.random()])} for n in draw.sample(range(2_000), 2_000)]
+    rows = local_table(spark, records, "id int, score double")
+    top = top_rows(rows, [F.desc("score"), "id"], -F.col("score"), count, "place")
+    in_order = sorted(records, key=lambda record: (-record["score"], record["id"]))[:count]
+    assert_same_rows(top.select("place", "id"), [(place, row["id"]) for place, row in enumerate(in_order, 1)])
+    assert "Coalesce" not in top._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 1_003])
+def test_one_sort_gives_the_ranks_and_deciles_of_heavily_tied_scores(spark, monkeypatch, count):
+    draw = random.Random(count)
+    rows = [(n, draw.randrange(9), draw.choice([0.3, 0.5, 0.5, round(draw.random(), 1)])) for n in range(count)]
+    queue = sorted(rows, key=lambda row: (-row[2], row[1], row[0]))
+    rising = sorted(rows, key=lambda row: (row[2], row[1], row[0]))
+    edges = [(count - 1) * decile for decile in range(1, 10)]
+    deciles = {row: f"D{bisect.bisect_left(edges, 10 * place) + 1}" for place, row in enumerate(rising)}
+    expected = [(row[0], rank, deciles[row]) for rank, row in enumerate(queue, 1)]
+    scored = spark.createDataFrame(rows, "row_id bigint, step int, anomaly_score double")
+    sorts, sort = [], type(scored).repartitionByRange
+    monkeypatch.setattr(type(scored), "repartitionByRange", lambda *args: sorts.append(args) or sort(*args))
+    assert_same_rows(with_rank_and_band(scored).select("row_id", "anomaly_rank", "alert_decile"), expected)
+    assert len(sorts) == 1
+
+
+@pytest.mark.parametrize("max_edges", [binning.MAX_EDGES, 100], ids=["broadcast", "shuffled"])
+def test_placing_between_edges_agrees_with_bisect_for_lists_of_any_length(spark, monkeypatch, max_edges):
+    monkeypatch.setattr(binning, "MAX_EDGES", max_edges)
     lists = {length: list(range(0, 2 * length, 2)) for length in (0, 1, 127, 128, 129, 16_384, 17_000)}
     records = [
         {"length": length, "edge_no": number, "edge": edge}

@@ -52,10 +52,17 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        settings: ForestSettings = ForestSettings(),
+        row_count: int | None = None,
     ) -> IsolationForest:
-        """Learn from ``rows``. The forest depends on the seed and the rows, not on how they are partitioned."""
-        row_count = rows.count()
+        """Learn from ``rows``. The forest depends on the seed and the rows, not on how they are partitioned.
+
+        A caller that knows ``row_count`` spares a scan.
+        """
+        row_count = rows.count() if row_count is None else row_count
         if not row_count:
             raise ValueError("an isolation forest cannot be fitted without rows")
         preparation = Preparation.fit(rows, features)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.activity import totals
-from tillwatch.operators.ordering import Order, ranked_top_rows
+from tillwatch.operators.ordering import top_rows
 from tillwatch.operators.reshape import union_all
 from tillwatch.schema import ACCOUNT_OF_SIDE
+from tillwatch.sources.scratch import materialize
 
 TOP_ACCOUNTS = 20
 
@@ -38,18 +39,20 @@ def account_summary(transactions: DataFrame, side: str) -> DataFrame:
 
 def top_fraud_accounts(transactions: DataFrame, count: int = TOP_ACCOUNTS) -> DataFrame:
     """The senders and the receivers with the most fraud; the busier account wins a tie."""
-    return _top_accounts(transactions, [F.desc("fraud_count"), F.desc("txn_count")], count)
+    return _top_accounts(transactions, F.col("fraud_count"), F.col("txn_count"), count)
 
 
 def top_active_accounts(transactions: DataFrame, count: int = TOP_ACCOUNTS) -> DataFrame:
     """The busiest senders and receivers; more money, to the cent, wins a tie."""
-    return _top_accounts(transactions, [F.desc("txn_count"), F.round("total_amount", 2).desc()], count)
+    return _top_accounts(transactions, F.col("txn_count"), F.round("total_amount", 2), count)
 
 
-def _top_accounts(transactions: DataFrame, order: Order, count: int) -> DataFrame:
+def _top_accounts(transactions: DataFrame, measure: Column, tiebreak: Column, count: int) -> DataFrame:
+    order = [measure.desc(), tiebreak.desc(), "account"]
+
     def top_list(side: str) -> DataFrame:
         accounts = _account_totals(transactions, side).withColumnRenamed(ACCOUNT_OF_SIDE[side], "account")
-        placed = ranked_top_rows(accounts.select("account", *_TOP_LIST_MEASURES), [*order, "account"], count, "place")
-        return placed.select(F.lit(side).alias("side"), "place", "account", *_TOP_LIST_MEASURES)
+        placed = top_rows(materialize(accounts.select("account", *_TOP_LIST_MEASURES)), order, -measure, count, "place")
+        return placed.select(F.lit(side).alias("side"), F.col("place").cast("int"), "account", *_TOP_LIST_MEASURES)
 
     return union_all(map(top_list, ACCOUNT_OF_SIDE))

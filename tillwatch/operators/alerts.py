@@ -7,15 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import safe_ratio
 from tillwatch.operators.features import RECEIVER, SENDER, with_comparisons
 from tillwatch.operators.history import with_history_of_few
-from tillwatch.operators.ordering import Order, ranked_top_rows, with_position
+from tillwatch.operators.ordering import Order, top_rows, with_position
 from tillwatch.schema import EVENT_ORDER
-from tillwatch.sources.scratch import checkpoint
+from tillwatch.sources.scratch import checkpoint, lookup_table
 
 QUEUE_LENGTH = 5_000
 REVIEW_DEPTHS = (100, 500, 1_000, 5_000)
@@ -42,8 +42,7 @@ def with_anomaly_rank(scored: DataFrame) -> DataFrame:
 
 def top_alerts(scored: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     """The head of the queue, with all columns and ``anomaly_rank``."""
-    head = ranked_top_rows(scored, _queue_order(), length, "anomaly_rank")
-    return head.withColumn("anomaly_rank", F.col("anomaly_rank").cast("bigint"))
+    return top_rows(scored, _queue_order(), -F.col("anomaly_score"), length, "anomaly_rank")
 
 
 def review_queue(scored: DataFrame, transactions: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
@@ -54,8 +53,12 @@ def review_queue(scored: DataFrame, transactions: DataFrame, length: int = QUEUE
 
 
 def precision_at_k(scored: DataFrame, depths: Sequence[int] = REVIEW_DEPTHS) -> DataFrame:
-    """The fraud found by reviewing the first k alerts. Precision divides by k even if the queue is shorter."""
-    found = top_alerts(scored.select(*EVENT_ORDER, "isfraud", "anomaly_score"), max(depths)).where("isfraud = 1")
+    """The fraud found by reviewing the first k alerts. Precision divides by k even if the queue is shorter.
+
+    Rows that have their ``anomaly_rank`` are not ranked again.
+    """
+    slim = scored.select(*EVENT_ORDER, "isfraud", "anomaly_score")
+    found = (scored if "anomaly_rank" in scored.columns else top_alerts(slim, max(depths))).where("isfraud = 1")
     hits = [
         F.struct(F.lit(depth).alias("top_k"), F.count_if(F.col("anomaly_rank") <= depth).alias("fraud_hits"))
         for depth in depths
@@ -76,8 +79,26 @@ def with_score_band(scored: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
     come last as they would with ``ntile``.
     """
     ranked = with_position(scored, ["anomaly_score", *EVENT_ORDER], "_lower", count_as="_rows")
-    band = F.expr(f"IF(_lower = 0, 1, (_lower * {bands:d} - 1) div (_rows - 1) + 1)")
-    return ranked.withColumn("alert_decile", F.concat(F.lit("D"), band)).drop("_lower", "_rows")
+    return ranked.withColumn("alert_decile", _band("_lower", bands)).drop("_lower", "_rows")
+
+
+def _band(rows_below: str, bands: int) -> Column:
+    return F.expr(f"'D' || IF({rows_below} <= 0, 1, (({rows_below}) * {bands:d} - 1) div (_rows - 1) + 1)")
+
+
+def with_rank_and_band(scored: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
+    """:func:`with_anomaly_rank` and :func:`with_score_band` from one sort.
+
+    Read backward, the queue is in ascending order, except that equal scores must keep their event order. That
+    matters only for the few scores at which a band begins, so only their runs are turned around.
+    """
+    ranked = with_position(scored, _queue_order(), "anomaly_rank", start=1, count_as="_rows")
+    begins_band = _band("_rows - anomaly_rank", bands) != _band("_rows - anomaly_rank - 1", bands)
+    edges = lookup_table(ranked.where(begins_band).select("anomaly_score"))
+    at_edges = ranked.join(edges, "anomaly_score", "left_semi")
+    runs = at_edges.groupBy("anomaly_score").agg((F.min("anomaly_rank") + F.max("anomaly_rank")).alias("_mirror"))
+    band = _band("_rows - coalesce(_mirror - anomaly_rank, anomaly_rank)", bands).alias("alert_decile")
+    return ranked.join(lookup_table(runs), "anomaly_score", "left").select(*scored.columns, "anomaly_rank", band)
 
 
 def band_summary(banded: DataFrame) -> DataFrame:

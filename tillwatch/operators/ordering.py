@@ -19,8 +19,8 @@ Order = Sequence[Column | str]
 
 PREVIEW_ROWS = 10_000
 
-_MAX_CANDIDATES = 40_000_000
-_MIN_TASK_CAP = 1_000
+# Up to this many rows are ranked in one task.
+MAX_ROWS_RANKED_AT_ONCE = 100_000
 
 
 def with_position(rows: DataFrame, order: Order, name: str, start: int = 0, count_as: str | None = None) -> DataFrame:
@@ -75,19 +75,23 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts
     return join_null_safe(spread, lookup_table(offsets), keys).withColumns(running).drop("_slice", *own)
 
 
-def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows. Each task keeps only its own best rows, so nothing is fully sorted.
+def top_rows(rows: DataFrame, order: Order, lead: Column, count: int, name: str) -> DataFrame:
+    """The first ``count`` rows, numbered from 1 in the column ``name``.
 
-    One task merges those candidates. The number of tasks is capped, so that its input stops growing with the table.
+    ``order`` must end with the name of a unique column, and ``lead`` is a number that never falls along it. The
+    rows are dealt into twice ``count`` lots. The ``count``-th best of the lots' best leads is a cutoff that at least
+    ``count`` rows meet, and but for ties not many more. Only those are ranked.
     """
-    return rows.coalesce(max(_MAX_CANDIDATES // max(count, 1), _MIN_TASK_CAP)).orderBy(*order).limit(count)
-
-
-def ranked_top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
-    """:func:`top_rows`, numbered from 1."""
-    return top_rows(rows, order, count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    lot = F.pmod(F.xxhash64(order[-1]), F.lit(2 * max(count, 1)))
+    best = rows.groupBy(lot).agg(F.min(lead).alias("lead")).orderBy(F.asc_nulls_last("lead")).limit(count)
+    lots, cutoff = best.agg(F.count("lead"), F.max("lead")).first()
+    survivors = checkpoint(rows.where((lead <= cutoff) | lead.isNull()) if lots == count else rows)
+    if survivors.count() > MAX_ROWS_RANKED_AT_ONCE:
+        return with_position(survivors, order, name, start=1).where(F.col(name) <= count)
+    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return survivors.orderBy(*order).limit(count).withColumn(name, place)
 
 
 def first_rows(transactions: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The ``count`` rows that arrived first. This is a prefix of the log, not a random sample."""
-    return top_rows(transactions, ["row_id"], count)
+    return top_rows(transactions, ["row_id"], F.col("row_id"), count, "_place").drop("_place")

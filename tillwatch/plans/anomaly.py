@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.features import model_inputs
 from tillwatch.operators.splits import TimeSplit, split_summary
 from tillwatch.sources.reports import write_reports
-from tillwatch.sources.scratch import checkpoint, materialize
+from tillwatch.sources.scratch import checkpoint, lookup_table, materialize
 
 TOPK_REPORT = "anomaly_topk_summary"
 
@@ -36,7 +35,8 @@ def fit_forest(
     settings: ForestSettings = ForestSettings(),
 ) -> IsolationForest:
     """Fit a forest on everything before the test period, by default on all known inputs."""
-    return IsolationForest.fit(features.where(split.in_fit), model_inputs(features, inputs), settings)
+    usual = features.where(split.in_fit)
+    return IsolationForest.fit(usual, model_inputs(features, inputs), settings, split.fit.row_count)
 
 
 def run_anomaly_backtest(
@@ -55,22 +55,22 @@ def run_anomaly_backtest(
     forest = fit_forest(features, split, inputs, settings)
     scored = materialize(null_non_finite(forest.transform(features.where(split.in_test))))
 
-    slim = scored.select("row_id", "step", "amount", "isfraud", "anomaly_score")
-    sets = split_summary(spark, split).where("split IN ('fit', 'test')")
+    ranking = alerts.with_rank_and_band(scored.select("row_id", "step", "amount", "isfraud", "anomaly_score"))
+    ranking = ranking.withColumn("is_top_alert", F.col("anomaly_rank") <= queue_length)
 
-    @cache
-    def ranking() -> DataFrame:
-        ranked = alerts.with_score_band(alerts.with_anomaly_rank(slim))
-        return ranked.withColumn("is_top_alert", F.col("anomaly_rank") <= queue_length)
+    def queue() -> DataFrame:
+        head = lookup_table(ranking.where("is_top_alert").select("row_id", "anomaly_rank"))
+        with_features = scored.join(head, "row_id").select(*scored.columns, "anomaly_rank")
+        return with_features.orderBy("anomaly_rank").limit(queue_length)
 
+    sets = split_summary(spark, split).where("split IN ('fit', 'test')")
     builders = {
-        "anomaly_decile_summary": lambda: alerts.band_summary(ranking()),
-        "anomaly_top_alerts": lambda: alerts.top_alerts(scored, queue_length),
-        TOPK_REPORT: lambda: alerts.precision_at_k(slim),
+        "anomaly_decile_summary": lambda: alerts.band_summary(ranking),
+        "anomaly_top_alerts": queue,
+        TOPK_REPORT: lambda: alerts.precision_at_k(ranking),
         "anomaly_split_summary": lambda: sets.drop("fraud_rate"),
     }
-    reports = write_reports(spark, builders, folder)
-    return AnomalyBacktest(forest, ranking(), reports)
+    return AnomalyBacktest(forest, ranking, write_reports(spark, builders, folder))
 
 
 def flag_anomalies(
