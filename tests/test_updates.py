@@ -1,16 +1,19 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, ledger, transaction
 from tillwatch.operators.audit import add_counts
-from tillwatch.operators.corrections import latest_deliveries
+from tillwatch.operators.busy_accounts import with_account_facts
+from tillwatch.operators.corrections import latest_deliveries, restate_features
 from tillwatch.operators.features import build_features
 from tillwatch.plans.audit import RunningAudit
 from tillwatch.plans.features import FeatureStore
 from tillwatch.plans.ledger import Ledger, RunningTypeReport
-from tillwatch.queries import inputs, updates_sql
+from tillwatch.queries import inputs, updates, updates_sql
 from tillwatch.queries.features_sql import FEATURE_TABLE_SQL
+from tillwatch.sources import files
 from tillwatch.sources.batches import BatchLog
-from tillwatch.sources.scratch import local_table
+from tillwatch.sources.scratch import local_table, materialize
 
 
 class Stopped(Exception):
@@ -91,21 +94,53 @@ def test_a_stopped_refresh_leaves_the_old_store_and_a_repeated_one_writes_nothin
 ):
     store, latest = FeatureStore(spark, str(tmp_path)), latest_deliveries(inputs.feed(spark, awkward_dir))
     store.save(build_features(inputs.transactions(spark, awkward_dir)))
-    stop_after(0, monkeypatch, lambda: store.refresh(latest))
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", stop)
+        store.refresh(latest)
     assert_matches_sql(store.load(), FEATURE_TABLE_SQL, awkward_dir)
     store.refresh(latest)
     written = all_files(tmp_path)
     store.refresh(latest)
     assert all_files(tmp_path) == written
-    assert_matches_sql(store.load(), updates_sql.CURRENT_FEATURES_SQL, awkward_dir)
+    assert_matches_sql(spark.read.parquet(store.path), updates_sql.CURRENT_FEATURES_SQL, awkward_dir)
 
 
-def test_a_refresh_writes_only_the_rows_that_a_correction_restates(spark, tmp_path):
+def test_a_refresh_computes_only_the_rows_that_a_correction_restates(spark, tmp_path):
     senders = {1: "A", 2: "A", 3: "A", 4: "B", 5: "C"}
     rows = {n: transaction(n, step=n, nameorig=sender, namedest=f"M{n}") for n, sender in senders.items()}
-    store = FeatureStore(spark, str(tmp_path))
+    store, kept = FeatureStore(spark, str(tmp_path)), []
     store.save(build_features(ledger(spark, rows.values())))
     rows[2]["nameorig"] = "B"
-    store.refresh(ledger(spark, [rows[2], rows[5]]))
+    latest = ledger(spark, [rows[2], rows[5]])
+    restated = restate_features(store.load(), latest, lambda table: kept.append(materialize(table)) or kept[-1])
+    assert_same_rows(restated.select("row_id"), [(2,), (3,), (4,)])
+    assert {row.nameorig for row in kept[-1].collect()} == {"A", "B"}
+    store.refresh(latest)
     assert_same_rows(store.load(), build_features(ledger(spark, rows.values())))
-    assert_same_rows(BatchLog(spark, f"{store.path}/_changes").read().select("row_id"), [(2,), (3,), (4,)])
+
+
+def test_a_busy_account_stays_spread_when_its_facts_are_too_many_to_broadcast(spark, tiny_broadcasts, many_partitions):
+    rows = spark.range(300_000).selectExpr("id AS row_id", "elt(int(id % 3) + 1, 'busy', NULL, string(id)) AS account")
+    facts = rows.where("account IS NOT NULL AND row_id < 3000").groupBy("account").agg(F.max("row_id").alias("fact"))
+    joined = with_account_facts(rows, facts, "account", typical=rows).withColumn("task", F.spark_partition_id())
+    expected = "CASE WHEN account = 'busy' THEN 2997 WHEN account IS NOT NULL AND row_id < 3000 THEN row_id END"
+    tasks = joined.groupBy("task").agg(F.count("*"), F.count_if(F.expr(f"fact <=> {expected}"))).collect()
+    assert sum(right for *_, right in tasks) == sum(size for _, size, _ in tasks) == 300_000
+    assert max(size for _, size, _ in tasks) < 60_000
+
+
+def test_huge_and_tiny_amounts_are_reported_as_a_rebuild_would(spark, tmp_path):
+    report = RunningTypeReport(spark, str(tmp_path))
+    amounts = [transaction(1, amount=2e18), transaction(2, amount=1e200), transaction(3, step=2, amount=4e-9)]
+    report.start(ledger(spark, amounts))
+    report.merge(ledger(spark, [transaction(2, amount=5.0)]).selectExpr("*", "1L AS delivery_id", "1 AS batch_no"))
+    assert sorted(report.rows().select("hour", "total_amount").collect()) == [(1, 2e18), (2, 4e-9)]
+
+
+def test_reading_the_ledger_does_not_shuffle_its_opening_rows(spark, awkward_dir):
+    plan = updates.ledger_upsert(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan and "SortMergeJoin" not in plan

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.binning import MAX_EDGES, Edges, with_edges_passed
-from tillwatch.sources.scratch import settle
+from tillwatch.sources.scratch import fits_broadcast, lookup_table, settle
 
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 250_000
@@ -77,3 +77,26 @@ def with_slice(rows: DataFrame, account: str, order: Sequence[str], cuts: Edges
     return with_edges_passed(rows, cuts, F.struct(*order), "_slice_no", how).withColumns(
         {"_slice_step": slice_step, "_slice_no": F.coalesce("_slice_no", unsliced)}
     )
+
+
+def with_account_facts(rows: DataFrame, facts: DataFrame, account: str, typical: DataFrame) -> DataFrame:
+    """Left-join a table with one row per account, without sending a busy account's rows to one task.
+
+    If the table is too large to broadcast, only the facts of the accounts that are busy in ``typical`` are. Their
+    rows, and those without an account, then pass through the shuffle join under their own ids.
+    """
+    facts = settle(facts)
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), account, "left")
+    names = [name for name in facts.columns if name != account]
+    packed = facts.select(account, F.struct(*names).alias("_facts"))
+    cuts = find_cuts(typical, [account], ["row_id"]).get(account)
+    busy = (cuts.table if cuts else facts.limit(0)).select(account, F.lit(True).alias("_is_busy")).distinct()
+    of_busy = lookup_table(busy.join(packed.withColumnRenamed("_facts", "_busy_facts"), account, "left"))
+    route = F.when(F.col("_is_busy") | F.isnull(account), F.col("row_id")).otherwise(F.xxhash64(account))
+    return (
+        rows.join(of_busy, account, "left")
+        .withColumn("_route", route)
+        .join(packed.withColumn("_route", F.xxhash64(account)), [account, "_route"], "left")
+        .select(*rows.columns, *(F.coalesce("_busy_facts", "_facts")[name].alias(name) for name in names))
+    )

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.arithmetic import safe_ratio, total
+from tillwatch.operators.busy_accounts import with_account_facts
 from tillwatch.operators.features import (
     RECEIVER,
     RECEIVER_HISTORY,
@@ -19,17 +17,6 @@ from tillwatch.operators.features import (
 from tillwatch.schema import FIELDS
 from tillwatch.sources.scratch import Store
 
-# At most four million buckets of twelve bytes are broadcast, however many accounts a refresh touches.
-_BUCKET_BITS = 22
-
-CELL_KEYS = ("hour", "type")
-_CELL_MEASURES = {
-    "txn_count": "bigint",
-    "fraud_count": "bigint",
-    "exact_amount": "decimal(38,8)",
-    "huge_amount": "double",
-}
-
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """Per ``row_id``, the whole delivery with the highest ``delivery_id``, which is kept as ``last_delivery_id``."""
@@ -37,62 +24,6 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("row_id").agg(F.max_by(delivery, "delivery_id").alias("latest")).select("row_id", "latest.*")
 
 
-def type_cells(transactions: DataFrame, sign: Column | int = 1, by: Sequence[str] = ()) -> DataFrame:
-    """What transactions add to each cell of the hourly report by type, or where ``sign`` is -1, take out of it.
-
-    Amounts are carried as decimals, so withdrawing one leaves no rounding trace, however wrong it was.
-    Only amounts of 10^18 and more, whose sums a decimal might not hold, are carried as doubles.
-    """
-    amount = F.coalesce("amount", F.lit(0.0)) * sign
-    exact = amount.try_cast("decimal(26,8)")
-    shares = {
-        "txn_count": F.lit(sign),
-        "fraud_count": F.col("isfraud") * sign,
-        "exact_amount": exact,
-        "huge_amount": F.when(exact.isNull(), amount),
-    }
-    return (
-        transactions.where("type IS NOT NULL")
-        .groupBy(F.col("step").alias("hour"), "type", *by)
-        .agg(*(total(shares[name]).cast(kind).alias(name) for name, kind in _CELL_MEASURES.items()))
-    )
-
-
-def cells_after_each_turn(cells: DataFrame, known: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The new totals of the cells that each ``turn`` of deliveries touches, applied in ascending order.
-
-    ``known`` holds the versions that ``cells`` count now. A delivery withdraws the newest version before
-    it and adds its own, unless it is older than that version. A turn has each ``row_id`` at most once.
-    """
-    version = F.struct("last_delivery_id", "step", "type", "amount", "isfraud")
-    earlier_turns = Window.partitionBy("row_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    moves = F.array(version.withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
-    signed = (
-        delivered.unionByName(known, allowMissingColumns=True)
-        .withColumn("old", F.max(version).over(earlier_turns))
-        .where("turn IS NOT NULL AND (old.last_delivery_id IS NULL OR old.last_delivery_id < last_delivery_id)")
-        .select("turn", F.inline(moves))
-    )
-    so_far = Window.partitionBy(*CELL_KEYS).orderBy("turn")
-    return (
-        type_cells(signed, F.col("sign"), ["turn"])
-        .unionByName(cells, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far).cast(kind) for name, kind in _CELL_MEASURES.items()})
-        .where("turn IS NOT NULL")
-    )
-
-
-def cells_as_report(cells: DataFrame) -> DataFrame:
-    """The hourly report by type. A cell whose transactions were all withdrawn has no row."""
-    return cells.where("txn_count > 0").select(
-        *CELL_KEYS,
-        "txn_count",
-        "fraud_count",
-        (F.col("exact_amount").cast("double") + F.col("huge_amount")).alias("total_amount"),
-        safe_ratio("fraud_count", "txn_count").alias("fraud_rate"),
-    )
-
-
 def restate_features(stored: DataFrame, latest: DataFrame, store: Store) -> DataFrame | None:
     """The feature rows to write once ``latest`` replaces its ids; None if no transaction changes.
 
@@ -115,10 +46,10 @@ def restate_features(stored: DataFrame, latest: DataFrame, store: Store) -> Data
     for account, names in sides.items():
         since = F.col("touched_since")
         rows = (
-            rows.join(_touched_buckets(changed, account), _bucket(account) == F.col("bucket"), "left")
+            with_account_facts(rows, _touched_accounts(changed, account), account, typical=stored)
             .withColumn("is_stale", F.col("is_stale") | (F.col("step") >= since))
             .withColumn(kept[account], F.when(since.isNull(), F.struct(*names)))
-            .drop("bucket", "touched_since")
+            .drop("touched_since")
         )
     carried = ["is_stale", *kept.values()]
     is_needed = " OR ".join(["is_stale", *(f"{name} IS NULL" for name in kept.values())])
@@ -132,15 +63,7 @@ def restate_features(stored: DataFrame, latest: DataFrame, store: Store) -> Data
     return build_features(scope, windows, keep=carried).where("is_stale").withColumns(merged).select(*stored.columns)
 
 
-def _bucket(account: str) -> Column:
-    return F.when(F.isnotnull(account), F.shiftrightunsigned(F.xxhash64(account), 64 - _BUCKET_BITS))
-
-
-def _touched_buckets(changed: DataFrame, account: str) -> DataFrame:
-    """The earliest touched step per hash bucket of accounts.
-
-    Joining on the account itself would send a busy one to a single task. The buckets are few enough to
-    broadcast, and an account that merely shares one is computed again to the same values.
-    """
+def _touched_accounts(changed: DataFrame, account: str) -> DataFrame:
+    """The earliest step at which each account gains, loses or changes a transaction."""
     touches = changed.select(F.inline(F.array("old", "new"))).where(F.isnotnull(account))
-    return F.broadcast(touches.groupBy(_bucket(account).alias("bucket")).agg(F.min("step").alias("touched_since")))
+    return touches.groupBy(account).agg(F.min("step").alias("touched_since"))

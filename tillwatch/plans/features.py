@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from tillwatch.operators.features import ACTIVITY_WINDOWS, build_features, engin
 from tillwatch.operators.profiling import feature_health
 from tillwatch.plans.ingest import clean_extract
 from tillwatch.session import run_together
-from tillwatch.sources.batches import KeyedTable
+from tillwatch.sources.published import PublishedTable
 from tillwatch.sources.reports import write_report, write_reports
-from tillwatch.sources.scratch import checkpoint, temporary_tables
+from tillwatch.sources.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -25,48 +24,58 @@ FEATURE_TABLE = "model_features"
 CATALOG_REPORT = "feature_inventory"
 
 
+def in_time_order(features: DataFrame) -> DataFrame:
+    """Lay rows out for storage, so that a filter on ``step`` skips most of every file. This takes no shuffle."""
+    return features.sortWithinPartitions("step")
+
+
 class FeatureStore:
-    """The feature table under ``folder``, as Parquet. A save that did not finish does not count as a store."""
+    """The feature table under ``folder``, as plain Parquet. A save that does not finish changes nothing."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.path = f"{folder}/{FEATURE_TABLE}"
-        self._table = KeyedTable(spark, self.path, ["row_id"])
+        self._table = PublishedTable(spark, folder, FEATURE_TABLE)
+        self.path = self._table.path
 
     def is_complete(self) -> bool:
-        return self._table.has_base()
+        return self._table.location() is not None
 
-    def save(self, features: DataFrame) -> None:
-        """Replace whatever is stored."""
-        self._table.replace(features)
+    def save(self, features: DataFrame, origin: dict | None = None) -> None:
+        """Replace whatever is stored. ``origin`` says which transactions the features are of."""
+        self._table.publish(in_time_order(features), origin)
 
     def load(self) -> DataFrame:
-        """The stored features, with every refresh applied."""
-        if not self.is_complete():
-            raise FileNotFoundError(f"there is no complete feature table at {self.path}")
-        return self._table.current()
+        return self._table.read()
 
-    def load_or_build(self, transactions: Callable[[], DataFrame], reused: bool = True) -> DataFrame:
+    def load_or_build(
+        self, transactions: Callable[[], DataFrame], reused: bool = True, origin: dict | None = None
+    ) -> DataFrame:
         """The stored features; failing that, features built from ``transactions()`` and not saved here.
 
-        Built features are checkpointed, unless the caller will not reuse them.
+        Features that were saved with another ``origin`` than the one asked for are passed over. Built features
+        are kept as a temporary Parquet table, unless the caller will not reuse them.
         """
-        if self.is_complete():
+        if not self.is_complete():
+            log.info("there is no complete feature table at %s; building the features", self.path)
+        elif origin and self._table.notes() not in ({}, origin):
+            log.warning("%s holds features of %s; building those of %s", self.path, self._table.notes(), origin)
+        else:
             return self.load()
-        log.info("there is no complete feature table at %s; building the features", self.path)
         features = build_features(transactions())
-        return checkpoint(features) if reused else features
+        return materialize(in_time_order(features)) if reused else features
 
     def refresh(self, latest: DataFrame) -> None:
         """Apply the latest versions of new, late and corrected transactions, one row per ``row_id``.
 
-        Only new and restated rows are written, in a single step, so a stopped refresh leaves the store
-        as it was. A repeated one finds nothing to change.
+        Only the touched accounts are computed again. They are published with a copy of the other rows, so a
+        stopped refresh leaves the store as it was. A repeated one finds nothing to change.
         """
+        stored = self.load()
         with temporary_tables(self.spark) as store:
-            restated = restate_features(self.load(), latest, store)
-            if restated is not None:
-                self._table.upsert(f"refresh-{uuid.uuid4().hex}", restated)
+            if (restated := restate_features(stored, latest, store)) is not None:
+                restated = store(restated)
+                others = stored.join(restated, "row_id", "left_anti").select(*stored.columns)
+                self.save(others.unionByName(restated), self._table.notes())
 
     def publish_catalog(self) -> DataFrame:
         """Save the data dictionary of the stored features beside them, and return it as saved."""
@@ -74,11 +83,11 @@ class FeatureStore:
 
 
 def run_feature_build(
-    transactions: DataFrame, folder: str, windows: Sequence[int] = ACTIVITY_WINDOWS
+    transactions: DataFrame, folder: str, windows: Sequence[int] = ACTIVITY_WINDOWS, origin: dict | None = None
 ) -> dict[str, DataFrame]:
     """Build and store the feature table and its catalog. Returns both as saved."""
     store = FeatureStore(transactions.sparkSession, folder)
-    store.save(build_features(transactions, windows))
+    store.save(build_features(transactions, windows), origin)
     return {FEATURE_TABLE: store.load(), CATALOG_REPORT: store.publish_catalog()}
 
 

@@ -9,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.corrections import (
-    CELL_KEYS,
-    cells_after_each_turn,
-    cells_as_report,
-    latest_deliveries,
-    type_cells,
-)
+from tillwatch.functions.pruning import is_among
+from tillwatch.operators.corrections import latest_deliveries
+from tillwatch.operators.periods import type_series
 from tillwatch.schema import FIELDS
-from tillwatch.sources.batches import KeyedTable, sequence_of_row
-from tillwatch.sources.scratch import temporary_tables
+from tillwatch.sources.batches import KeyedTable
+from tillwatch.sources.scratch import settle
 
 
 class Ledger:
@@ -31,7 +27,8 @@ class Ledger:
         """Store the opening transactions, unless the ledger has been started before."""
         if not self.table.has_base():
             no_delivery = F.lit(None).cast("bigint").alias("last_delivery_id")
-            self.table.replace(transactions.select("row_id", *FIELDS, no_delivery))
+            # In order of time, so that a filter on the step skips most of each file.
+            self.table.replace(transactions.select("row_id", *FIELDS, no_delivery).sortWithinPartitions("step"))
 
     def merge(self, feed: DataFrame) -> None:
         """Merge the batches that are not merged yet, lowest ``batch_no`` first."""
@@ -39,52 +36,56 @@ class Ledger:
             self.table.upsert(batch_no, latest_deliveries(feed.where(F.col("batch_no") == batch_no)))
 
     def rows(self) -> DataFrame:
-        """The current rows. ``status`` is ``inserted``, ``updated`` or ``unchanged`` against the opening rows."""
-        opening = self.table.base().select("row_id", F.struct(*FIELDS).alias("opening"))
-        delivered = self.table.changes().select("row_id", F.struct(*FIELDS).alias("delivered"), "last_delivery_id")
+        """The current rows. ``status`` is ``inserted``, ``updated`` or ``unchanged`` against the opening rows.
+
+        Only delivered ids are compared. While those are few enough to broadcast, the opening rows are not shuffled.
+        """
+        untouched = self.table.untouched().withColumn("status", F.lit("unchanged"))
+        if not (batches := self.table.batches()):
+            return untouched
+        opening = self.table.base(among=self.table.rows_of(batches))
         status = (
             F.when(F.isnull("opening"), "inserted")
-            .when(F.equal_null("current", "opening"), "unchanged")
+            .when(F.equal_null(F.struct(*FIELDS), "opening"), "unchanged")
             .otherwise("updated")
         )
-        return (
-            opening.join(delivered, "row_id", "full")
-            .withColumn("current", F.coalesce("delivered", "opening"))
-            .select("row_id", "current.*", "last_delivery_id", status.alias("status"))
-        )
+        versions = opening.select("row_id", F.struct(*FIELDS).alias("opening"))
+        delivered = self.table.changes().join(versions, "row_id", "left")
+        return untouched.unionByName(delivered.withColumn("status", status).drop("opening"))
 
 
 class RunningTypeReport:
-    """The hourly report by type. It follows a ledger's batches by their differences, not by reading all rows again."""
+    """The hourly report by type. It follows a ledger by computing again the hours that its batches touch."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.ledger = Ledger(spark, folder)
-        self._cells = KeyedTable(spark, f"{folder}/cells", CELL_KEYS)
+        self._hours = KeyedTable(spark, f"{folder}/hours", ["hour"])
 
     def start(self, transactions: DataFrame) -> None:
         """Store the opening ledger and its report, unless that has been done before."""
         self.ledger.start(transactions)
-        if not self._cells.has_base():
-            self._cells.replace(type_cells(self.ledger.table.base()))
+        if not self._hours.has_base():
+            self._hours.replace(type_series(self.ledger.table.base(), "hour"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Merge a feed into the ledger, then write the cells touched by each batch that the report has not seen.
+        """Merge a feed into the ledger, then restate the hours that the batches not yet seen deliver to or take from.
 
-        However many batches there are, one scan of the ledger finds the versions that they replace.
+        The restatement is written under the name of the last of those batches, which marks how far the report is.
         """
         self.ledger.merge(feed)
-        versions, applied = self.ledger.table, self._cells.batches()
-        pending = {batch: turn for batch, turn in versions.batches().items() if batch not in applied}
+        versions, applied = self.ledger.table, self._hours.batches()
+        batches = versions.batches()
+        pending = batches[batches.index(applied[-1]) + 1 :] if applied else batches
         if not pending:
             return
-        delivered = versions.rows_of(pending).withColumn("turn", sequence_of_row())
-        known = versions.current(before=next(iter(pending)), among=delivered)
-        with temporary_tables(self.spark) as store:
-            cells = store(cells_after_each_turn(self._cells.current(), known, delivered))
-            for batch, turn in pending.items():
-                self._cells.upsert(batch, cells.where(F.col("turn") == turn).drop("turn"))
+        delivered = versions.rows_of(pending)
+        replaced = versions.current(before=pending[0], among=delivered)
+        touched = settle(delivered.unionByName(replaced).select(F.col("step").alias("hour")).distinct())
+        in_touched = is_among("step", [hour for (hour,) in touched.collect()])
+        # An hour that has lost all its transactions is left with one row without a type.
+        restated = touched.join(type_series(versions.current().where(in_touched), "hour"), "hour", "left")
+        self._hours.upsert(pending[-1], restated)
 
     def rows(self) -> DataFrame:
         """The report as it stands."""
-        return cells_as_report(self._cells.current())
+        return self._hours.current().where("type IS NOT NULL")

@@ -2,13 +2,14 @@
 
 Every batch is an ordinary Spark write to a new folder, and counts from the moment Spark marks that
 folder complete. A write that was cut short is invisible, a replayed batch is recognized by its name,
-and nothing is rewritten or removed. A table has one writer at a time.
+and nothing is rewritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +31,15 @@ def _batch_of(folder: str) -> str:
     return folder.partition(".")[2].rpartition(".")[0]
 
 
-def sequence_of_row() -> Column:
+def _folds(folders: Sequence[str]) -> list[int]:
+    return [number for number, name in enumerate(folders) if _batch_of(name).startswith(_FOLDED)]
+
+
+def is_batch_log(spark: SparkSession, path: str) -> bool:
+    return any(re.fullmatch(r"\d{9}\..+\.\w{8}", name) for name in files.list_complete(spark, path))
+
+
+def _sequence_of_row() -> Column:
     """The place, among the batches of its log, of the batch from which a row is being read."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
 
@@ -40,6 +49,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path, self.schema = spark, path, schema
+        self._own_folders: set[str] = set()
 
     def folders(self, before: Batch | None = None) -> list[str]:
         """The complete folders in the order written; with ``before``, those written before that batch."""
@@ -54,16 +64,26 @@ class BatchLog:
 
     def pending(self, feed: DataFrame) -> list[int]:
         """The values of ``batch_no`` in a feed that have not been added yet, ascending."""
-        done = set(self.batches())
-        return sorted(number for (number,) in feed.select("batch_no").distinct().collect() if str(number) not in done)
+        done = local_table(self.spark, [{"done": name} for name in self.batches()], "done string")
+        new = feed.select("batch_no").distinct().join(done, F.expr("string(batch_no) = done"), "left_anti")
+        return sorted(number for (number,) in new.collect())
 
     def append(self, batch: Batch, rows: DataFrame) -> None:
         """Add a batch, unless one of that name is there."""
         folders = self.folders()
         if str(batch) not in map(_batch_of, folders):
-            files.write_parquet(rows, f"{self.path}/{len(folders):09d}.{batch}.{uuid.uuid4().hex[:8]}")
+            sequence = int(folders[-1].partition(".")[0]) + 1 if folders else 0
+            name = f"{sequence:09d}.{batch}.{uuid.uuid4().hex[:8]}"
+            files.write_parquet(rows, f"{self.path}/{name}")
+            self._own_folders.add(name)
         self.schema = self.schema or rows.schema
 
+    def remove_own(self, folders: Collection[str]) -> None:
+        """Remove those of the folders that this object wrote. Their batches are no longer recognized."""
+        for name in sorted(self._own_folders.intersection(folders)):
+            files.remove_own(self.spark, f"{self.path}/{name}")
+            self._own_folders.remove(name)
+
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given folders, by default of all."""
         folders = self.folders() if folders is None else folders
@@ -100,9 +120,9 @@ class KeyedTable:
     def has_base(self) -> bool:
         return files.is_complete(self.spark, self.path)
 
-    def batches(self) -> dict[str, int]:
-        """The applied batches in order, each with its :func:`sequence_of_row`."""
-        return {name: sequence for sequence, name in enumerate(self._log.batches()) if not name.startswith(_FOLDED)}
+    def batches(self) -> list[str]:
+        """The applied batches in order."""
+        return [name for name in self._log.batches() if not name.startswith(_FOLDED)]
 
     def rows_of(self, batches: Collection[str]) -> DataFrame:
         """The rows that these batches brought, superseded or not."""
@@ -116,24 +136,39 @@ class KeyedTable:
         files.write_parquet(rows, self.path, "overwrite")
         self._log.schema = rows.schema
 
-    def upsert(self, batch: Batch, rows: DataFrame) -> None:
-        """Add or replace the keys in ``rows``, unless a batch of that name was applied."""
+    def upsert(self, batch: Batch, rows: DataFrame, on_fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add or replace the keys in ``rows``, unless a batch of that name was applied.
+
+        When earlier changes are folded together first, ``on_fold`` may tidy them.
+        """
         if len(self._open_folders()) >= MAX_OPEN_CHANGES and not self._log.has(batch):
-            self._log.append(f"{_FOLDED}-{batch}", self.changes())
+            self._log.append(f"{_FOLDED}-{batch}", on_fold(self.changes()) if on_fold else self.changes())
         self._log.append(batch, rows)
 
+    def remove_own_superseded(self) -> None:
+        """Remove this object's folders from before the last fold but one; running plans may still read later ones."""
+        folders = self._log.folders()
+        if len(folds := _folds(folders)) > 1:
+            self._log.remove_own(folders[: folds[-2]])
+
     def base(self, among: DataFrame | None = None) -> DataFrame:
         """The rows with which the table started."""
         reader = self.spark.read.schema(self._log.schema) if self._log.schema else self.spark.read
         return self._restrict(reader.parquet(self.path), among)
 
-    def changes(self, before: Batch | None = None, among: DataFrame | None = None) -> DataFrame:
+    def untouched(self) -> DataFrame:
+        """The rows of the base that no change replaces."""
+        return self._without(self.base(), self._open_folders())
+
+    def changes(
+        self, before: Batch | None = None, among: DataFrame | None = None, key_filter: str | None = None
+    ) -> DataFrame:
         """The winning change of every key that has one."""
         folders = self._open_folders(before)
-        rows = self._log.read(folders)
+        rows = self._log.read(folders).where(key_filter or "true")
         if len(folders) <= 1:
             return self._restrict(rows, among)
-        version = F.col(self._version) if self._version else sequence_of_row()
+        version = F.col(self._version) if self._version else _sequence_of_row()
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return (
             self._restrict(rows.withColumn("_version", version), among)
@@ -142,20 +177,28 @@ class KeyedTable:
             .drop("_version", "_age")
         )
 
-    def current(self, before: Batch | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch; with ``among``, only the keys that occur there."""
+    def current(
+        self, before: Batch | None = None, among: DataFrame | None = None, key_filter: str | None = None
+    ) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch; with ``among``, only the keys that occur there.
+
+        ``key_filter`` is a condition for every scan, which must hold for all versions of a key or for none.
+        """
         if not self.has_base():
-            return self.changes(before, among)
-        base = self.base(among)
-        if not (folders := self._open_folders(before)):
+            return self.changes(before, among, key_filter)
+        folders = self._open_folders(before)
+        kept = self._without(self.base(among).where(key_filter or "true"), folders, key_filter)
+        return kept.unionByName(self.changes(before, among, key_filter)) if folders else kept
+
+    def _without(self, base: DataFrame, folders: Sequence[str], key_filter: str | None = None) -> DataFrame:
+        if not folders:
             return base
-        kept = base.join(self._log.read(folders), self.keys, "left_anti").select(*base.columns)
-        return kept.unionByName(self.changes(before, among))
+        replaced = self._log.read(folders).where(key_filter or "true")
+        return base.join(replaced, self.keys, "left_anti").select(*base.columns)
 
     def _open_folders(self, before: Batch | None = None) -> list[str]:
         folders = self._log.folders(before)
-        folds = [number for number, name in enumerate(folders) if _batch_of(name).startswith(_FOLDED)]
-        return folders[max(folds, default=0) :]
+        return folders[max(_folds(folders), default=0) :]
 
     def _restrict(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
         if among is None:
