@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows
 from tillwatch.operators.features import build_features
 from tillwatch.operators.splits import TimeSplit
+from tillwatch.plans.monitoring import run_monitoring
 from tillwatch.queries import inputs, loading, monitoring, quality, scoring
 
 
@@ -66,3 +68,23 @@ def test_top_lists_never_sort_the_whole_table(spark, data_dir):
     for query in (monitoring.top_fraud_accounts, loading.first_rows_preview, scoring.precision_at_k):
         plan = plan_of(query(spark, data_dir))
         assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_built_features_are_read_by_column_and_by_period(spark, data_dir):
+    features = inputs.features(spark, data_dir)
+    plan = plan_of(features.where(TimeSplit.of(features).in_test).groupBy("step").sum("isfraud"))
+    assert "ReadSchema: struct<step:int,isfraud:int>" in plan and "GreaterThan(step," in plan
+
+
+def test_the_monitoring_reports_share_five_scans_and_equal_those_built_alone(spark, awkward_dir, tmp_path):
+    ledger, rows_read = inputs.transactions(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    reports = run_monitoring(ledger.mapInArrow(counting, ledger.schema), str(tmp_path))
+    assert rows_read.value == 5 * ledger.count()
+    for name in ("fraud_profile", "type_summary", "overall_summary", "amount_distribution_summary", "amount_by_fraud"):
+        assert_same_rows(reports[name], getattr(monitoring, name)(spark, awkward_dir))

@@ -47,7 +47,11 @@ def _for_every_column(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Per column, over its finite values: counts, mean, sample deviation, extremes and exact quantiles."""
-    profile = exact_quantiles(rows, columns, levels, moments=True)
+    return complete_profile(exact_quantiles(rows, columns, levels, moments=True), columns)
+
+
+def complete_profile(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to quantiles with moments the sample deviation, and a row for each column without finite values."""
     return _for_every_column(profile, columns).withColumn("std", F.expr("sqrt(try_divide(squares, value_count - 1))"))
 
 

@@ -1,12 +1,12 @@
 """Reports on a whole ledger: its size, its amounts, its types and its two labels.
 
-Reports that take ``activity`` accept transactions or their rollup. Those with exact quantiles need
-the transactions, and take a ``rollup`` only to spare a scan.
+Reports that take ``activity`` accept transactions or their rollup. Those with exact quantiles need the
+transactions; a job that builds several gives them its ``rollup`` and :func:`shared_quantiles`, to spare scans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from tillwatch.functions.arithmetic import indicator, safe_ratio, total
 from tillwatch.functions.clock import day_of
 from tillwatch.functions.formatting import as_count, as_money, as_percent, fraud_label
 from tillwatch.operators.activity import totals
-from tillwatch.operators.profiling import describe_numbers
-from tillwatch.operators.quantiles import MEDIAN, exact_quantiles
+from tillwatch.operators.profiling import complete_profile
+from tillwatch.operators.quantiles import MEDIAN, MOMENTS, exact_quantiles
 from tillwatch.operators.reshape import as_metrics
 from tillwatch.schema import BALANCES
 from tillwatch.sources.scratch import lookup_table, settle
@@ -27,11 +27,46 @@ PROFILED_FIELDS = ("amount", *BALANCES, "step")
 HISTOGRAM_BINS = 50
 
 _TYPICAL_AND_EXTREME = {"median_amount": 0.5, "q95_amount": 0.95, "q99_amount": 0.99}
+# The groupings (None for the whole ledger) and fields of which some report shows quantiles.
+_QUANTILE_VIEWS = ((None, "amount"), ("type", "amount"), *(("fraud_label", name) for name in PROFILED_FIELDS))
 
 
-def overall_summary(transactions: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+def shared_quantiles(transactions: DataFrame) -> DataFrame:
+    """The quantiles and moments of all reports here, from one histogram and one pass to fetch the values."""
+    cells = (
+        F.struct(
+            F.lit(view).alias("view"),
+            (F.col(key) if key else F.lit("")).alias("segment"),
+            F.col(name).cast("double").alias("number"),
+        )
+        for view, (key, name) in enumerate(_QUANTILE_VIEWS)
+    )
+    stacked = _labeled(transactions).select(F.inline(F.array(*cells))).where("segment IS NOT NULL")
+    return settle(exact_quantiles(stacked, ["number"], AMOUNT_PERCENTILES, ["view", "segment"], moments=True))
+
+
+def _quantiles(
+    rows: DataFrame, shared: DataFrame | None, key: str | None, names: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
+    """:func:`exact_quantiles` with moments per non-null ``key``, looked up in ``shared`` if that is given."""
+    if shared is None:
+        known = rows.where(F.isnotnull(key)) if key else rows
+        return exact_quantiles(known, names, levels, [key] if key else [], moments=True)
+    stored_as = {level: name for name, level in AMOUNT_PERCENTILES.items()}
+    return shared.where(F.col("view").isin([_QUANTILE_VIEWS.index((key, name)) for name in names])).select(
+        *([F.col("segment").alias(key)] if key else []),
+        F.get(F.lit([name for _, name in _QUANTILE_VIEWS]), "view").alias("column_name"),
+        *(F.col(stored_as[level]).alias(name) for name, level in levels.items()),
+        "value_count",
+        *MOMENTS,
+    )
+
+
+def overall_summary(
+    transactions: DataFrame, rollup: DataFrame | None = None, shared: DataFrame | None = None
+) -> DataFrame:
     """Ten headline figures as ``(metric, value)``. Hours and days count from step 1, not from the first row."""
-    median = exact_quantiles(transactions, ["amount"], MEDIAN).select("median")
+    median = _quantiles(transactions, shared, None, ["amount"], MEDIAN).select("median")
     figures = totals(transactions if rollup is None else rollup).select(
         F.col("txn_count").alias("total_transactions"),
         F.col("fraud_count").alias("total_fraud_transactions"),
@@ -47,21 +82,22 @@ def overall_summary(transactions: DataFrame, rollup: DataFrame | None = None) ->
     return as_metrics(figures)
 
 
-def amount_distribution(transactions: DataFrame) -> DataFrame:
+def amount_distribution(transactions: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Extremes, exact percentiles, mean and sample deviation of the amounts, as ``(statistic, value)``."""
-    profile = describe_numbers(transactions, ["amount"], AMOUNT_PERCENTILES)
+    profile = complete_profile(_quantiles(transactions, shared, None, ["amount"], AMOUNT_PERCENTILES), ["amount"])
     return as_metrics(profile, ["min", *AMOUNT_PERCENTILES, "max", "mean", "std"], name="statistic")
 
 
 def _totals_with_quantiles(
-    transactions: DataFrame, activity: DataFrame, key: str, levels: Mapping[str, float]
+    transactions: DataFrame, activity: DataFrame, key: str, levels: Mapping[str, float], shared: DataFrame | None = None
 ) -> DataFrame:
-    known = F.isnotnull(key)
-    quantiles = exact_quantiles(transactions.where(known), ["amount"], levels, [key])
-    return totals(activity.where(known), key).join(quantiles, key, "left")
+    quantiles = _quantiles(transactions, shared, key, ["amount"], levels)
+    return totals(activity.where(F.isnotnull(key)), key).join(quantiles, key, "left")
 
 
-def type_summary(transactions: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+def type_summary(
+    transactions: DataFrame, rollup: DataFrame | None = None, shared: DataFrame | None = None
+) -> DataFrame:
     """Each type's volume, money and fraud, and its share of all typed rows; the riskiest type first."""
     activity = transactions if rollup is None else rollup
     shares = {
@@ -99,32 +135,30 @@ def _labeled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fraud_label", fraud_label())
 
 
-def amount_by_fraud(transactions: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+def amount_by_fraud(
+    transactions: DataFrame, rollup: DataFrame | None = None, shared: DataFrame | None = None
+) -> DataFrame:
     """Typical and extreme amounts of fraud and of other transactions."""
-    activity = transactions if rollup is None else rollup
-    report = _totals_with_quantiles(_labeled(transactions), _labeled(activity), "fraud_label", _TYPICAL_AND_EXTREME)
+    activity = _labeled(transactions if rollup is None else rollup)
+    report = _totals_with_quantiles(_labeled(transactions), activity, "fraud_label", _TYPICAL_AND_EXTREME, shared)
     return report.select("fraud_label", "txn_count", "avg_amount", *_TYPICAL_AND_EXTREME, "total_amount")
 
 
-def fraud_profile(transactions: DataFrame) -> DataFrame:
+def fraud_profile(transactions: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Mean and exact median of amount, balances and time, for fraud and for other transactions."""
-    rows = transactions.withColumn("isfraud", indicator(F.col("isfraud") == 1))
-    means = rows.groupBy("isfraud").agg(
-        F.count("*").alias("txn_count"), *(F.avg(name).alias(f"avg_{name}") for name in PROFILED_FIELDS)
-    )
-    column_name, median = F.col("column_name"), F.col("median")
-    medians = (
-        exact_quantiles(rows, PROFILED_FIELDS, MEDIAN, ["isfraud"])
-        .groupBy("isfraud")
-        .agg(*(F.max(F.when(column_name == name, median)).alias(f"median_{name}") for name in PROFILED_FIELDS))
-    )
-    layout = [
-        f"{statistic}_{name}"
+    figures = {
+        f"{prefix}_{name}": F.max(F.when(F.col("column_name") == name, F.col(statistic)))
         for names in (["amount"], BALANCES, ["step"])
-        for statistic in ("avg", "median")
+        for prefix, statistic in (("avg", "mean"), ("median", "median"))
         for name in names
-    ]
-    return _labeled(means.join(medians, "isfraud", "left")).select("txn_count", *layout, "fraud_label")
+    }
+    figures = {"txn_count": F.max(F.col("value_count") + F.col("missing_count")), **figures}
+    return (
+        _quantiles(_labeled(transactions), shared, "fraud_label", PROFILED_FIELDS, MEDIAN)
+        .groupBy("fraud_label")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(*figures, "fraud_label")
+    )
 
 
 def _label_counts(activity: DataFrame, key: str) -> DataFrame:

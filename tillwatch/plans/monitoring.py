@@ -11,19 +11,28 @@ from tillwatch.functions.arithmetic import total
 from tillwatch.operators import accounts, periods, summaries
 from tillwatch.operators.activity import rollup
 from tillwatch.operators.reshape import union_all
+from tillwatch.session import run_together
 from tillwatch.sources.reports import read_optional_report, write_reports
 from tillwatch.sources.scratch import checkpoint
 
 
-def report_builders(transactions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How each report is built. All additive figures outside the account reports share one scan."""
-    activity = checkpoint(rollup(transactions))
+def report_builders(transactions: DataFrame, share_quantiles: bool = True) -> dict[str, Callable[[], DataFrame]]:
+    """How each report is built.
+
+    Outside the two account reports, all additive figures share one scan of the ledger, and all quantiles two, or
+    three where the values are dense.
+    """
+
+    def quantiles() -> DataFrame | None:
+        return summaries.shared_quantiles(transactions) if share_quantiles else None
+
+    activity, shared = run_together(transactions.sparkSession, [lambda: checkpoint(rollup(transactions)), quantiles])
     return {
-        "fraud_profile": lambda: summaries.fraud_profile(transactions),
-        "type_summary": lambda: summaries.type_summary(transactions, activity),
-        "overall_summary": lambda: summaries.overall_summary(transactions, activity),
-        "amount_distribution_summary": lambda: summaries.amount_distribution(transactions),
-        "amount_by_fraud": lambda: summaries.amount_by_fraud(transactions, activity),
+        "fraud_profile": lambda: summaries.fraud_profile(transactions, shared),
+        "type_summary": lambda: summaries.type_summary(transactions, activity, shared),
+        "overall_summary": lambda: summaries.overall_summary(transactions, activity, shared),
+        "amount_distribution_summary": lambda: summaries.amount_distribution(transactions, shared),
+        "amount_by_fraud": lambda: summaries.amount_by_fraud(transactions, activity, shared),
         "origin_account_summary": lambda: accounts.account_summary(transactions, "sender"),
         "destination_account_summary": lambda: accounts.account_summary(transactions, "receiver"),
         "flag_vs_actual_counts": lambda: summaries.flag_vs_actual_counts(activity).orderBy("isflaggedfraud"),
@@ -38,7 +47,7 @@ def report_builders(transactions: DataFrame) -> dict[str, Callable[[], DataFrame
 
 def run_monitoring(transactions: DataFrame, folder: str, *only: str) -> dict[str, DataFrame]:
     """Save all monitoring reports, or ``only`` the named ones. Returns them as saved."""
-    builders = report_builders(transactions)
+    builders = report_builders(transactions, share_quantiles=not only)
     return write_reports(transactions.sparkSession, {name: builders[name] for name in only or builders}, folder)
 
 
