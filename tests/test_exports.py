@@ -4,9 +4,11 @@ import gzip
 
 import pytest
 
-from tests.support import assert_same_rows, ledger, messy_transactions
+from tests.support import assert_same_rows, ledger, messy_transactions, transaction
+from tillwatch.operators.features import build_features
 from tillwatch.plans import ingest
-from tillwatch.plans.ingest import ReconciliationError, ingest_exports
+from tillwatch.plans.first_look import first_look
+from tillwatch.plans.ingest import ReconciliationError, clean_exports, ingest_exports
 from tillwatch.schema import FIELDS, MissingColumnsError
 from tillwatch.sources import exports
 from tillwatch.sources.reports import write_report
@@ -100,3 +102,72 @@ def test_a_missing_path_or_column_is_named(spark, tmp_path):
     ledger(spark, []).drop("amount").write.parquet(str(tmp_path / "table"))
     with pytest.raises(MissingColumnsError, match="amount"):
         read_transactions(spark, str(tmp_path / "table"))
+
+
+def test_inference_takes_closed_quotes_inside_a_field(spark, landing):
+    (landing / "a.csv").write_text('a,b\n1,x\n2.5,the "big" shop\nx,unclosed " quote\n')
+    found = exports.infer_column_types(exports.read_lines(spark, str(landing)))
+    assert_same_rows(found.select("column_name", "record_count", "full_type"), [("a", 2, "double"), ("b", 2, "string")])
+
+
+def test_every_refused_and_every_hidden_file_is_named(spark, landing, tmp_path, caplog):
+    names = [f"{number:03}.csv" for number in range(105)]
+    for name in names:
+        (landing / name).write_text(HEADER.replace("amount,", ""))
+    (landing / "sub" / "_old").mkdir(parents=True)
+    for name in ("_late.csv", "sub/.late.csv", "sub/_old/_a.csv", "_SUCCESS"):
+        (landing / name).write_text(f"{HEADER}\n{record(1)}")
+    refused = dict(ingest_exports(spark, str(landing), str(tmp_path / "out")).refused_files.collect())
+    assert sorted(refused) == [*names, "_late.csv", "sub/.late.csv", "sub/_old"]
+    assert refused["104.csv"] == "header lacks amount" and all(f"{name} is refused" in caplog.text for name in refused)
+
+
+def test_an_empty_folder_loads_nothing(spark, landing, tmp_path):
+    assert ingest_exports(spark, str(landing), str(tmp_path / "out")).line_counts == {}
+
+
+def test_lines_keep_their_order_when_the_files_are_too_many_to_broadcast(
+    spark, landing, tmp_path, tiny_splits, tiny_broadcasts, many_partitions
+):
+    for file in range(5):
+        (landing / f"{file}.csv").write_text("\n".join([HEADER, *(record(300 * file + n) for n in range(300))]))
+    loaded = ingest_exports(spark, str(landing), str(tmp_path / "out")).transactions
+    assert_same_rows(loaded.select("row_id", "step"), [(n, n) for n in range(1_500)])
+
+
+def test_a_first_look_under_a_limit_reads_only_the_beginning(spark, landing):
+    (landing / "a+1 %.csv").write_text("\n".join([HEADER, record(0), *["cut " * 50] * 60, record(1)]))
+    (landing / "b.csv").write_text("\n".join([HEADER, *(record(n) for n in range(2, 20_000))]))
+    (landing / "c.csv.gz").write_bytes(b"reading this would fail, since it is not gzip")
+    look = first_look(spark, str(landing), row_limit=30)
+    figures = {row.metric: row.value for row in look.figures.where("subject = 'all'").collect()}
+    assert (figures["row_count"], figures["min_step"], figures["max_step"]) == (30, 0, 29)
+    assert ("type", "string", "PAYMENT") in look.columns.collect()
+    assert read_transactions(spark, str(landing / "a+1 %.csv"), row_limit=30).count() == 2
+
+
+def test_seven_columns_are_enough_to_clean_and_build_features(spark, landing, tmp_path):
+    header, line = "nameDest,step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig", "M1,{},PAYMENT,{},C1,9,7.5"
+    lines = [line.format("7.0", 1.5), line.format(8, "$1"), line.format('"7.0"', 1.5), line.format(7, 1.5), "cut"]
+    (landing / "a.csv").write_text("\n".join([header, *lines]))
+    (landing / "b.csv").write_text("\n".join([header, lines[0], line.format(9, 2)]))
+    (landing / "c.csv").write_text("step,type\n1,PAYMENT")
+    cleaning = clean_exports(spark, str(landing), str(tmp_path / "out"))
+    survivors = [(0, "a.csv", 7, None), (1, "a.csv", 7, None), (2, "b.csv", 9, None)]
+    assert_same_rows(cleaning.transactions.select("row_id", "file_name", "step", "isfraud"), survivors)
+    assert_same_rows(cleaning.summary, [(6, 3)])
+    assert "lacks amount, nameorig" in spark.read.parquet(f"{tmp_path}/out/refused_files").first().reason
+    features = build_features(read_transactions(spark, f"{tmp_path}/out/transactions"))
+    assert_same_rows(features.select("row_id", "orig_amount_prior_sum"), [(0, 0.0), (1, 1.5), (2, 3.0)])
+
+
+def test_a_table_without_ids_is_numbered_in_file_order(spark, tmp_path):
+    rows = ledger(spark, [transaction(0, step=n) for n in range(500)]).drop("row_id")
+    rows.repartitionByRange(4, "step").sortWithinPartitions("step").write.parquet(str(tmp_path / "table"))
+    numbered = read_transactions(spark, str(tmp_path / "table"))
+    assert_same_rows(numbered.select("row_id", "step"), [(n, n) for n in range(500)])
+
+
+def test_nan_is_loaded_as_missing(spark, tmp_path):
+    ledger(spark, [transaction(1, amount=float("nan"))]).write.parquet(str(tmp_path / "table"))
+    assert read_transactions(spark, str(tmp_path / "table")).first().amount is None

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from tillwatch.operators.sampling import Undersampling
 from tillwatch.plans.business import business_summary
-from tillwatch.plans.ingest import ingest_exports
+from tillwatch.plans.first_look import first_look
+from tillwatch.plans.ingest import clean_exports, ingest_exports
 from tillwatch.plans.phases import ALL, PHASES, Workflow
 from tillwatch.session import build_session
 
@@ -19,6 +20,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description="Fraud analytics for mobile-money ledgers.")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    look = commands.add_parser("look", help="describe CSV exports or a table before loading anything")
+    look.add_argument("source", help="a Parquet table of transactions, or CSV exports")
+    look.add_argument("--row-limit", type=int, help="read only the first rows")
+
+    clean = commands.add_parser("clean", help="load CSV exports leniently, without copies and incomplete rows")
+    clean.add_argument("source", help="a headed CSV file, or a folder of them")
+    clean.add_argument("output", help="the folder for the transactions table and the cleaning reports")
+
     ingest = commands.add_parser("ingest", help="load CSV exports into a typed table and quarantine bad lines")
     ingest.add_argument("source", help="a headed CSV file, or a folder of them")
     ingest.add_argument("output", help="the folder for the transactions and quarantine tables")
@@ -46,7 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     spark = build_session()
-    if options.command == "ingest":
+    if options.command == "look":
+        look = first_look(spark, options.source, options.row_limit)
+        look.columns.show(truncate=False)
+        look.figures.show(_ROWS_SHOWN, truncate=False)
+    elif options.command == "clean":
+        clean_exports(spark, options.source, options.output)
+    elif options.command == "ingest":
         ingest_exports(spark, options.source, options.output)
     elif options.command == "run":
         sampling = Undersampling(max_rows=options.max_sample_rows)

@@ -23,6 +23,8 @@ _INFINITY = r"\A *+[+-]?(?i:inf|infinity) *+\z"
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_LOOSE_FIELD = r'(?:"((?:[^"]++|"")*+)")?+([^,]*+)'
+_LINE_WITH_CLOSED_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'
 
 
 def is_number(text: Column) -> Column:
@@ -61,8 +63,16 @@ def null_if_marked_missing(text: Column) -> Column:
 
 def split_csv_line(line: Column | str) -> Column:
     """The unquoted fields of one CSV line (RFC 4180), or null if its quoting is malformed."""
-    line = as_column(line)
+    return _split(as_column(line), _FIELD, _WELL_QUOTED_LINE)
+
+
+def split_loose_csv_line(line: Column | str) -> Column:
+    """Like :func:`split_csv_line`, but quotes need only be closed. One in mid-field is ordinary text."""
+    return _split(as_column(line), _LOOSE_FIELD, _LINE_WITH_CLOSED_QUOTES)
+
+
+def _split(line: Column, field: str, readable: str) -> Column:
     # No line holds a line break, so that can stand for the commas between fields once their quotes are gone.
-    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{field}", "\n$1$2")
     unquoted = F.split(F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(readable), unquoted)

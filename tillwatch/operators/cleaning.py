@@ -19,15 +19,16 @@ from tillwatch.schema import (
 )
 
 
-def deduplicate(transactions: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
+def deduplicate(transactions: DataFrame, columns: Sequence[str] = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct transaction, under its lowest ``row_id``, with the number of its ``copies``.
 
-    Copies are merged within each task before the shuffle, so a flood of equal rows does not skew it.
+    The columns in ``keep`` are those of that first copy. Copies are merged within each task before the shuffle,
+    so a flood of equal rows does not skew it.
     """
     return (
         transactions.groupBy(*columns)
-        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
-        .select("row_id", *columns, "copies")
+        .agg(*(F.min_by(name, "row_id").alias(name) for name in ("row_id", *keep)), F.count("*").alias("copies"))
+        .select("row_id", *keep, *columns, "copies")
     )
 
 
@@ -49,21 +50,22 @@ def missing_cells(columns: Sequence[str]) -> Column:
     return sum(F.isnull(name).cast("int") for name in columns)
 
 
-def clean_transactions(extract: DataFrame) -> DataFrame:
+def clean_transactions(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop exact copies, convert numbers, then drop the rows that lack a value the features need.
 
     Copies are judged on the text, so ``7`` and ``7.0`` both stay. Absent optional fields become null.
+    ``keep`` names further columns to carry along.
     """
     require_columns(extract, ("row_id", *REQUIRED_FIELDS), "the extract")
     present = {name.lower() for name in extract.columns}
     texts = extract.selectExpr(
-        "row_id", *(f"CAST({name if name in present else 'NULL'} AS STRING) AS {name}" for name in FIELDS)
+        "row_id", *keep, *(f"CAST({name if name in present else 'NULL'} AS STRING) AS {name}" for name in FIELDS)
     )
     return (
-        coerce_numeric(deduplicate(texts))
+        coerce_numeric(deduplicate(texts, keep=keep))
         .withColumns({name: F.nullif(name, F.lit("")) for name in TEXT_FIELDS})
         .dropna(subset=list(REQUIRED_FIELDS))
-        .select("row_id", *FIELDS)
+        .select("row_id", *keep, *FIELDS)
     )
 
 

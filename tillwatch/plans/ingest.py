@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.cleaning import clean_transactions
+from tillwatch.operators.ordering import with_position
 from tillwatch.operators.reshape import union_all
 from tillwatch.session import run_together
 from tillwatch.sources import exports, files
+from tillwatch.sources.reports import write_report
 from tillwatch.sources.scratch import Store, local_table, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -23,32 +26,41 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """The two saved tables of a load, and its line counts by status."""
+    """The three saved tables of a load, and its line counts by status."""
 
     transactions: DataFrame
     quarantine: DataFrame
+    refused_files: DataFrame
     line_counts: dict[str, int]
 
 
+def _save_refusals(refused: DataFrame, source: str, output: str) -> DataFrame:
+    every = refused.unionByName(exports.hidden_files(refused.sparkSession, source))
+    saved = files.save_table(every, f"{output}/refused_files", "overwrite")
+    exports.log_refusals(saved)
+    return saved
+
+
 def ingest_exports(spark: SparkSession, source: str, output: str) -> Load:
     """Write the readable lines under ``source`` to ``output/transactions`` and the rest to ``output/quarantine``.
 
-    A rerun replaces both tables. The load fails unless every line of the input is accounted for.
+    ``output/refused_files`` names every file that could not be used at all, and why. A rerun replaces the three
+    tables. The load fails unless every line that was read is accounted for.
     """
-    lines = exports.read_lines(spark, source)
+    lines, scanned = exports.read_lines(spark, source), Observation()
 
     def save(rows: DataFrame, name: str) -> DataFrame:
         return files.save_table(rows, f"{output}/{name}", "overwrite")
 
     with temporary_tables(spark) as store:
-        parsed = exports.parse_lines(lines, store)
-        transactions, quarantine, line_count, _ = run_together(
+        parsed = exports.parse_lines(lines, store, scanned)
+        transactions, quarantine, refused, line_count = run_together(
             spark,
             [
                 lambda: save(exports.accepted_rows(parsed), "transactions"),
                 lambda: save(exports.rejected_lines(parsed), "quarantine"),
-                lines.count,
-                lambda: exports.log_refused_files(parsed),
+                lambda: _save_refusals(exports.refused_files(parsed), source, output),
+                lambda: 0 if parsed.isEmpty() else scanned.get["lines"],
             ],
         )
         statuses = [
@@ -61,7 +73,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> Load:
     if sum(line_counts.values()) != line_count:
         raise ReconciliationError(f"{source} has {line_count} lines, but the load accounts for {line_counts}")
     log.info("loaded %d lines from %s: %s", line_count, source, line_counts)
-    return Load(transactions, quarantine, line_counts)
+    return Load(transactions, quarantine, refused, line_counts)
 
 
 @dataclass(frozen=True)
@@ -72,10 +84,28 @@ class Cleaning:
     summary: DataFrame
 
 
-def clean_extract(extract: DataFrame, store: Store = materialize) -> Cleaning:
+def clean_extract(extract: DataFrame, store: Store = materialize, keep: Sequence[str] = ()) -> Cleaning:
     """Clean an untyped extract once, and report how many of its rows are left."""
     spark = extract.sparkSession
-    clean, before = run_together(spark, [lambda: store(clean_transactions(extract)), extract.count])
+    clean, before = run_together(spark, [lambda: store(clean_transactions(extract, keep)), extract.count])
     counts = {"rows_before": before, "rows_after": clean.count()}
     log.info("cleaning kept %(rows_after)d of %(rows_before)d rows", counts)
     return Cleaning(clean, local_table(spark, [counts], "rows_before bigint, rows_after bigint"))
+
+
+def clean_exports(spark: SparkSession, source: str, output: str) -> Cleaning:
+    """Clean CSV exports that need only the required columns into ``output/transactions``, numbered without gaps.
+
+    Where the ingest job rejects a line with an unreadable number, this one makes the number missing. It also saves
+    ``refused_files`` and the report ``cleaning_summary``; a rerun replaces all three.
+    """
+    lines = exports.read_lines(spark, source)
+    with temporary_tables(spark) as store:
+        extract, refused = exports.read_extract(lines, store)
+        cleaning, _ = run_together(
+            spark,
+            [lambda: clean_extract(extract, store, ["file_name"]), lambda: _save_refusals(refused, source, output)],
+        )
+        numbered = with_position(cleaning.transactions, ["row_id"], "row_id")
+        transactions = files.save_table(numbered, f"{output}/transactions", "overwrite")
+    return Cleaning(transactions, write_report(cleaning.summary, output, "cleaning_summary"))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillwatch.operators import cleaning
 from tillwatch.operators.features import BALANCE_RATIOS, with_balance_ratios
 from tillwatch.operators.ordering import first_rows, with_position
-from tillwatch.plans.ingest import clean_extract, ingest_exports
+from tillwatch.plans.first_look import first_look
+from tillwatch.plans.ingest import clean_exports, clean_extract, ingest_exports
 from tillwatch.plans.repairs import remove_infinities
 from tillwatch.queries import inputs
 from tillwatch.schema import EVENT_ORDER, MONEY_FIELDS, NUMERIC_FIELDS, REQUIRED_FIELDS
 from tillwatch.sources import exports
+from tillwatch.sources.reports import write_report
 from tillwatch.sources.scratch import new_folder
 
 _MONEY_FEATURES = (*MONEY_FIELDS, *BALANCE_RATIOS)
@@ -23,6 +25,18 @@ def csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_exports(spark, inputs.export_folder(spark, data_dir), new_folder(spark, "ingest")).transactions
 
 
+def csv_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports without copies, with junk as missing values, and without the rows that lack a required value."""
+    return clean_exports(spark, inputs.export_folder(spark, data_dir), new_folder(spark, "cleaning")).transactions
+
+
+def csv_first_look_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, column statistics, category counts and time span of the exports. Saves the columns' types and modes."""
+    look = first_look(spark, inputs.export_folder(spark, data_dir))
+    write_report(look.columns, new_folder(spark, "first-look"), "columns")
+    return look.figures
+
+
 def csv_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each export lost for each reason, to take up with whoever sent it."""
     parsed = exports.parse_lines(exports.read_lines(spark, inputs.export_folder(spark, data_dir)))

@@ -41,12 +41,24 @@ FROM (
 WINDOW in_file AS (PARTITION BY file_name ORDER BY line_id)
 """
 
+# A field may be quoted, or begin with a quoted part; any other quote in it is text.
+_LOOSE_FIELD = '(?:"((?:[^"]|"")*)")?([^,]*)'
+_LOOSE_EXPORT_LINES = f"""
+SELECT *, first_value(fields) OVER in_file AS header, row_number() OVER in_file = 1 AS is_header
+FROM (
+    SELECT *, CASE WHEN len(regexp_extract_all(line_text, '"')) % 2 = 0 THEN
+        [replace(regexp_replace(field, '^{_LOOSE_FIELD},$', '\\1\\2'), '""', '"')
+         FOR field IN regexp_extract_all(line_text || ',', '{_LOOSE_FIELD},')] END AS fields
+    FROM export_lines)
+WINDOW in_file AS (PARTITION BY file_name ORDER BY line_id)
+"""
+
 _BAD_MONEY = " ".join(
     f"WHEN text_{name} IS NOT NULL AND {name} IS NULL THEN '{name} is not a finite number'" for name in MONEY_FIELDS
 )
 
-PARSED_LINES_SQL = f"""
-WITH raw AS (
+_FIELD_TEXTS = f"""
+raw AS (
     SELECT *, [lower(trim(name, ' ')) FOR name IN header] AS names,
            {", ".join(f"fields[list_position(names, '{name}')] AS raw_{name}" for name in FIELDS)}
     FROM ({_EXPORT_LINES})),
@@ -54,7 +66,11 @@ texts AS (
     SELECT *, {", ".join(f"if(raw_{name} IN {_MARKERS}, NULL, raw_{name}) AS text_{name}" for name in FIELDS)},
            [field FOR field IN {list(FIELDS)} IF NOT coalesce(list_contains(names, field), false)] AS absent,
            [field FOR field IN {list(FIELDS)} IF len([name FOR name IN names IF name = field]) > 1] AS repeated
-    FROM raw),
+    FROM raw)
+"""
+
+PARSED_LINES_SQL = f"""
+WITH {_FIELD_TEXTS},
 typed AS (SELECT *, {", ".join(f"{_typed(name)} AS {name}" for name in FIELDS)} FROM texts)
 SELECT file_name, line_id, {_FIELDS},
        CASE WHEN len(absent) > 0 THEN 'header lacks ' || array_to_string(absent, ', ')
@@ -88,7 +104,7 @@ def _column_type(records: str) -> str:
 
 
 INFERRED_TYPES_SQL = f"""
-WITH lines AS ({_EXPORT_LINES}),
+WITH lines AS ({_LOOSE_EXPORT_LINES}),
 columns AS (
     SELECT file_name, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name
     FROM lines WHERE is_header),
@@ -157,3 +173,50 @@ SELECT feature,
 FROM ({_MONEY_FEATURES}) UNPIVOT INCLUDE NULLS (number FOR feature IN (COLUMNS(* EXCLUDE row_id)))
 GROUP BY feature
 """
+
+CLEAN_EXPORTS_SQL = f"""
+WITH {_FIELD_TEXTS},
+firsts AS (
+    SELECT file_name, line_id, {", ".join(f"text_{name} AS {name}" for name in FIELDS)}
+    FROM texts
+    WHERE NOT is_header AND NOT list_has_any(absent, {list(REQUIRED_FIELDS)}) AND len(repeated) = 0
+      AND len(fields) = len(header)
+    QUALIFY row_number() OVER (PARTITION BY {_FIELDS} ORDER BY file_name, line_id) = 1)
+SELECT row_number() OVER (ORDER BY file_name, line_id) - 1 AS row_id, file_name, {_FIELDS}
+FROM (SELECT file_name, line_id, {", ".join(f"{_coerced(name)} AS {name}" for name in FIELDS)} FROM firsts)
+WHERE {" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)}
+"""
+
+
+def _figures(section: str, subject: str, figures: dict[str, str], source: str = "accepted") -> str:
+    values = ", ".join(f"({figure})::DOUBLE" for figure in figures.values())
+    metrics = f"unnest({list(figures)}) AS metric, unnest([{values}]) AS value"
+    return f"SELECT '{section}' AS section, {subject} AS subject, {metrics} FROM {source}"
+
+
+def _column_figures(name: str) -> str:
+    figures = {"value_count": f"count({name})", "missing_count": f"count(*) - count({name})"}
+    if name in TEXT_FIELDS:
+        top = f"SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM accepted GROUP BY {name})"
+        return _figures("column", f"'{name}'", figures | {"unique_count": f"count(DISTINCT {name})", "top_count": top})
+    figures |= {"mean": f"avg({name})", "std": f"stddev_samp({name})", "min": f"min({name})", "max": f"max({name})"}
+    levels = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+    figures |= {metric: f"quantile_cont({name}, {level})" for metric, level in levels.items()}
+    return _figures("column", f"'{name}'", figures)
+
+
+_SPAN = "max(step)::BIGINT - min(step) + 1"
+_BY_VALUE = "accepted WHERE {0} IS NOT NULL GROUP BY {0}"
+_TIME = {"min_step": "min(step)", "max_step": "max(step)", "hours_covered": _SPAN, "days_covered": f"({_SPAN}) / 24"}
+
+FIRST_LOOK_SQL = f"WITH accepted AS MATERIALIZED ({ACCEPTED_ROWS_SQL})\n" + "\nUNION ALL\n".join(
+    [
+        _figures("shape", "'all'", {"row_count": "count(*)", "column_count": str(len(FIELDS))}),
+        *map(_column_figures, FIELDS),
+        *(
+            _figures(name, f"{name}::VARCHAR", {"txn_count": "count(*)"}, _BY_VALUE.format(name))
+            for name in ("type", *LABELS)
+        ),
+        _figures("time", "'all'", _TIME),
+    ]
+)

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import logging
 import string
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,16 +27,17 @@ from tillwatch.functions.parsing import (
     parse_integer,
     parse_label,
     split_csv_line,
+    split_loose_csv_line,
 )
-from tillwatch.schema import FIELDS, LABELS, MONEY_FIELDS, TEXT_FIELDS
+from tillwatch.schema import FIELDS, LABELS, MONEY_FIELDS, REQUIRED_FIELDS, TEXT_FIELDS
 from tillwatch.sources import files
-from tillwatch.sources.scratch import Store, lookup_table, materialize, settle
+from tillwatch.sources.scratch import Store, fits_broadcast, local_table, lookup_table, materialize, settle
 
 log = logging.getLogger(__name__)
 
 PROBE_RECORDS = 1_000
 
-_REFUSALS_LOGGED = 100
+_HIDDEN = "name starts with _ or ., which hides it from Spark"
 _PLACE = ("file_name", "block", "line_no")
 _PIECES_COLUMN, _PIECES_SUFFIX = "export", ".pieces"
 # From narrowest to widest; a column takes the widest type that any of its values needs.
@@ -76,13 +78,35 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
+def scanned_root(spark: SparkSession, path: str) -> str:
+    """The part of each scanned file's path that comes before its own name, URL-encoded and without the scheme."""
+    file_system, location = files.locate(spark, path)
+    folder = location.getParent() if file_system.isFile(location) else location
+    return file_system.makeQualified(folder).toUri().getRawPath().rstrip("/") + "/"
+
+
+def export_of_file(root: str) -> list[Column]:
+    """The ``file_name`` and ``piece`` behind a ``file_path``. A plain file is named by its path below ``root``."""
+    file_path = F.col("file_path")
+
+    def between(opening: str, closing: str) -> Column:
+        return F.substring_index(F.substring_index(file_path, opening, -1), closing, 1)
+
+    in_pieces = file_path.contains(f"{_PIECES_SUFFIX}/part-")
+    name_of_pieces = _from_folder_name(between(f"/{_PIECES_COLUMN}=", f"{_PIECES_SUFFIX}/"))
+    relative_path = F.substr(file_path, F.instr(file_path, root) + len(root))
+    plain_name = F.url_decode(F.replace(relative_path, F.lit("+"), F.lit("%2B")))
+    return [
+        F.when(in_pieces, name_of_pieces).otherwise(plain_name).alias("file_name"),
+        F.when(in_pieces, between("/part-", "-").try_cast("int")).otherwise(0).alias("piece"),
+    ]
+
+
 class ExportLines:
     """A batch of :func:`scan_text` over ``path``."""
 
     def __init__(self, scanned: DataFrame, path: str):
-        file_system, location = files.locate(scanned.sparkSession, path)
-        folder = location.getParent() if file_system.isFile(location) else location
-        self._root = file_system.makeQualified(folder).toUri().getRawPath().rstrip("/") + "/"
+        self._root = scanned_root(scanned.sparkSession, path)
         value = F.col("value")
         self._rows = scanned.select(
             "file_path",
@@ -91,42 +115,32 @@ class ExportLines:
             F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
         )
 
-    def count(self) -> int:
-        return self._rows.count()
-
-    def headers(self) -> DataFrame:
-        """One row per physical file: its export, its piece number, and that export's header as text and as fields.
-
-        A plain file is named by its path below the scanned folder.
-        """
-        file_path = F.col("file_path")
-
-        def between(opening: str, closing: str) -> Column:
-            return F.substring_index(F.substring_index(file_path, opening, -1), closing, 1)
-
-        in_pieces = file_path.contains(f"{_PIECES_SUFFIX}/part-")
-        name_of_pieces = _from_folder_name(between(f"/{_PIECES_COLUMN}=", f"{_PIECES_SUFFIX}/"))
-        relative_path = F.substr(file_path, F.instr(file_path, self._root) + len(self._root))
-        plain_name = F.url_decode(F.replace(relative_path, F.lit("+"), F.lit("%2B")))
+    def headers(self, split: Callable[[str], Column] = split_csv_line) -> DataFrame:
+        """One row per physical file: its export, its piece number, and that export's header as text and as fields."""
         return (
             self._rows.where("file_block_start = 0")
             .groupBy("file_path")
-            .agg(
-                F.when(in_pieces, name_of_pieces).otherwise(plain_name).alias("file_name"),
-                F.when(in_pieces, between("/part-", "-").try_cast("int")).otherwise(0).alias("piece"),
-                F.min_by("line_text", "line_no").alias("header_text"),
-            )
+            .agg(*export_of_file(self._root), F.min_by("line_text", "line_no").alias("header_text"))
             .withColumn("header_text", F.first("header_text").over(Window.partitionBy("file_name").orderBy("piece")))
-            .withColumn("header", split_csv_line("header_text"))
+            .withColumn("header", split("header_text"))
             .withColumn("header_width", F.array_size("header"))
         )
 
-    def split(self, headers: DataFrame) -> DataFrame:
-        """Every line with its place, its ``fields`` and the columns of its file in ``headers``."""
-        return self._rows.join(lookup_table(headers), "file_path").withColumns(
+    def split(self, headers: DataFrame, split: Callable[[str], Column] = split_csv_line) -> DataFrame:
+        """Every line with its place, its ``fields`` and the columns of its file in ``headers``.
+
+        The lines of an input split stay together and in order, also where too many files make the join shuffle.
+        """
+        headers, input_split = settle(headers), ["file_path", "file_block_start"]
+        if fits_broadcast(headers):
+            lines = self._rows.join(F.broadcast(headers), "file_path")
+        else:
+            shuffled = self._rows.join(headers, "file_path").repartition(*input_split)
+            lines = shuffled.sortWithinPartitions(*input_split, "line_no")
+        return lines.withColumns(
             {
                 "block": F.struct("piece", "file_block_start"),
-                "fields": split_csv_line("line_text"),
+                "fields": split("line_text"),
                 "equals_header": F.col("line_text") == F.col("header_text"),
             }
         )
@@ -151,11 +165,11 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _bind_columns(headers: DataFrame) -> DataFrame:
-    """Add where each field stands in a header, and the ``refusal`` of a header that lacks or repeats one."""
+def _bind_columns(headers: DataFrame, required: Sequence[str] = FIELDS) -> DataFrame:
+    """Add where each field stands in a header, and its ``refusal`` if it lacks a required field or repeats any."""
     names = F.coalesce(F.transform("header", lambda name: _ascii_lower(F.trim(name))), F.array())
     wanted = F.lit(list(FIELDS))
-    absent = F.array_except(wanted, names)
+    absent = F.array_except(F.lit(list(required)), names)
     repeated = F.filter(wanted, lambda field: F.size(names) - F.size(F.array_remove(names, field)) > 1)
 
     def complaint(verb: str, fields: Column) -> Column:
@@ -169,12 +183,14 @@ def _bind_columns(headers: DataFrame) -> DataFrame:
     )
 
 
+def _field_texts() -> dict[str, Column]:
+    """Each field's text; null if it is marked as missing, or absent from the header."""
+    return {name: null_if_marked_missing(F.get("fields", F.get("indexes", place))) for place, name in enumerate(FIELDS)}
+
+
 def _with_typed_fields(split: DataFrame) -> DataFrame:
     """Add each field's text as ``text_<field>``, and its value, which is null if the text cannot be read."""
-    texts = {
-        f"text_{name}": null_if_marked_missing(F.get("fields", F.get("indexes", number)))
-        for number, name in enumerate(FIELDS)
-    }
+    texts = {f"text_{name}": text for name, text in _field_texts().items()}
     values = {
         "step": parse_integer("text_step"),
         **{name: F.col(f"text_{name}") for name in TEXT_FIELDS},
@@ -201,12 +217,15 @@ def _first_fault() -> Column:
     )
 
 
-def parse_lines(lines: ExportLines, store: Store = materialize) -> DataFrame:
+def parse_lines(lines: ExportLines, store: Store = materialize, scanned: Observation | None = None) -> DataFrame:
     """Give every line a ``status``: ``header``, ``empty``, ``accepted`` or ``rejected``.
 
     Accepted lines have the eleven typed fields; rejected ones have ``line_text`` and a ``reason``.
+    ``scanned`` is told the number of ``lines`` that went in, at no further scan.
     """
-    judged = _with_typed_fields(lines.split(_bind_columns(lines.headers()))).withColumn("reason", _first_fault())
+    split = lines.split(_bind_columns(lines.headers()))
+    split = split.observe(scanned, F.count("*").alias("lines")) if scanned else split
+    judged = _with_typed_fields(split).withColumn("reason", _first_fault())
     text, has_fault = F.col("line_text"), F.isnotnull("reason")
     outcome = {
         "status": F.when(text == "", "empty").when(has_fault, "rejected").otherwise("accepted"),
@@ -238,15 +257,45 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
     return numbered.select(F.col("number").alias("row_id"), "file_name", *FIELDS)
 
 
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    """The typed rows, with ``record_no`` counting from 0 within each export. That lets a later job number them all."""
+    numbered = _number_lines(parsed.where("status = 'accepted'"), per_file=True)
+    return numbered.select("file_name", F.col("number").alias("record_no"), *FIELDS)
+
+
+def read_extract(lines: ExportLines, store: Store = materialize) -> tuple[DataFrame, DataFrame]:
+    """The exports as an untyped extract, and the :func:`refused_files`. A header needs only the required fields.
+
+    Every well-formed line gives ``file_name`` and the eleven texts, under a ``row_id`` that counts them in order.
+    """
+    split = lines.split(_bind_columns(lines.headers(), REQUIRED_FIELDS))
+    is_record = F.isnull("refusal") & (F.array_size("fields") == F.col("header_width"))
+    columns = {**_field_texts(), "reason": F.col("refusal"), "serial": _serial_among(is_record)}
+    marked = _mark_headers(store(split.withColumns(columns).select(*_PLACE, "equals_header", *columns)))
+    records = _number_lines(marked.where("serial IS NOT NULL AND NOT is_header"), per_file=False)
+    refused = marked.where("is_header AND reason IS NOT NULL").select("file_name", "reason")
+    return records.select(F.col("number").alias("row_id"), "file_name", *FIELDS), refused
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, with file, text and reason."""
     return parsed.where("status = 'rejected'").select("file_name", "line_text", "reason")
 
 
-def log_refused_files(parsed: DataFrame) -> None:
-    """Name the first files with an unusable header, and its fault. The rejected lines name them all."""
-    refused = parsed.where("status = 'header' AND reason LIKE 'header %'").select("file_name", "reason")
-    for file_name, reason in refused.orderBy("file_name").take(_REFUSALS_LOGGED):
+def refused_files(parsed: DataFrame) -> DataFrame:
+    """Every export with an unusable header, and the ``reason``."""
+    return parsed.where("status = 'header' AND reason LIKE 'header %'").select("file_name", "reason")
+
+
+def hidden_files(spark: SparkSession, path: str) -> DataFrame:
+    """In the form of :func:`refused_files`, the files and folders under ``path`` that no scan can see."""
+    records = [{"file_name": name, "reason": _HIDDEN} for name in files.list_hidden(spark, path)]
+    return local_table(spark, records, "file_name string, reason string")
+
+
+def log_refusals(refused: DataFrame) -> None:
+    """Warn of each refused file. They are fetched a partition at a time."""
+    for file_name, reason in refused.toLocalIterator():
         log.warning("%s is refused: its %s", file_name, reason)
 
 
@@ -275,11 +324,11 @@ def _column_types(records: DataFrame, name: str) -> DataFrame:
 
 def infer_column_types(lines: ExportLines, probe_records: int = PROBE_RECORDS) -> DataFrame:
     """Per export and header field, the type that all records need, and the type that the first few suggest."""
-    headers = settle(lines.headers())
+    headers = settle(lines.headers(split_loose_csv_line))
     is_record = (F.col("line_text") != "") & (F.array_size("fields") == F.col("header_width"))
     types = F.when(is_record, F.transform("fields", _narrowest_type)).alias("types")
     serial = _serial_among(is_record).alias("serial")
-    stored = materialize(lines.split(headers).select(*_PLACE, "equals_header", types, serial))
+    stored = materialize(lines.split(headers, split_loose_csv_line).select(*_PLACE, "equals_header", types, serial))
     records = _mark_headers(stored).where("types IS NOT NULL AND NOT is_header")
     probed = _number_lines(records, per_file=True).where(F.col("number") < probe_records)
 

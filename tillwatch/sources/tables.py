@@ -1,19 +1,25 @@
-"""Loading transactions from a Parquet table or from headed CSV."""
+"""Loading transactions from a Parquet table, from a stream's output or from headed CSV."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillwatch.schema import LEDGER_TYPES, require_columns
+from tillwatch.operators.ordering import first_rows
+from tillwatch.schema import LEDGER_TYPES, MONEY_FIELDS, require_columns
 from tillwatch.sources import exports, files
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.batches import BatchLog, is_batch_log
+from tillwatch.sources.heads import growing_heads
+from tillwatch.sources.scratch import lookup_table, materialize
 
 log = logging.getLogger(__name__)
 
 _PARQUET_MAGIC = b"PAR1"
+# A first guess; a head that proves too short is extended.
+_BYTES_PER_LINE = 160
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -24,17 +30,40 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
     return table.select(*columns) if columns else table
 
 
-def read_transactions(spark: SparkSession, path: str, columns: Sequence[str] = tuple(LEDGER_TYPES)) -> DataFrame:
-    """Transactions in the fixed schema, from a table with ``row_id`` or from CSV exports.
+def read_transactions(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(LEDGER_TYPES), row_limit: int | None = None
+) -> DataFrame:
+    """Transactions in the fixed schema, with NaN as null; with ``row_limit``, only those that arrived first.
 
-    CSV is parsed and numbered once. Lines that cannot be read are left out with a warning; the ingest
-    job keeps them, with the reasons.
+    A table without ``row_id`` is numbered from 0 in file order. CSV is parsed and numbered once, and under a limit
+    only as far as is needed. Lines that cannot be read are left out with a warning; the ingest job keeps them.
     """
     files.require_input(spark, path)
-    table = spark.read.parquet(path) if _is_parquet(spark, path) else _read_exports(spark, path)
-    require_columns(table, columns, path)
-    typed = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in LEDGER_TYPES.items()}
-    return table.selectExpr(*(typed.get(name, f"`{name}`") for name in columns))
+    if is_batch_log(spark, path):
+        table = BatchLog(spark, path).read()
+    else:
+        table = spark.read.parquet(path) if _is_parquet(spark, path) else _read_exports(spark, path, row_limit)
+    require_columns(table, [name for name in columns if name != "row_id"], path)
+    if "row_id" not in map(str.lower, table.columns):
+        table = _numbered(table)
+    if row_limit is not None:
+        table = materialize(first_rows(table, row_limit))
+    typed = {name: f"CAST({name} AS {kind})" for name, kind in LEDGER_TYPES.items()}
+    typed |= {name: f"nanvl({typed[name]}, NULL)" for name in MONEY_FIELDS}
+    return table.selectExpr(*(f"{typed[name]} AS {name}" if name in typed else f"`{name}`" for name in columns))
+
+
+def _numbered(table: DataFrame) -> DataFrame:
+    """Add ``row_id`` in the order of the exports if the rows name those, else in that of the table's own files.
+
+    Only the sizes of the files are shuffled.
+    """
+    from_exports = {"file_name", "record_no"} <= set(table.columns)
+    file, place = ("file_name", "record_no") if from_exports else ("_metadata.file_path", "_metadata.row_index")
+    placed = table.withColumns({"_file": F.col(file), "row_id": F.col(place)})
+    size = F.count("*")
+    starts = placed.groupBy("_file").agg((F.sum(size).over(Window.orderBy("_file")) - size).alias("_start"))
+    return placed.join(lookup_table(starts), "_file").withColumn("row_id", F.col("row_id") + F.col("_start"))
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
@@ -44,9 +73,13 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return data_file is not None and files.read_bytes(spark, data_file, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
 
 
-def _read_exports(spark: SparkSession, path: str) -> DataFrame:
-    parsed = exports.parse_lines(exports.read_lines(spark, path))
-    if rejected := exports.rejected_lines(parsed).count():
-        log.warning("%d lines of %s cannot be read and are left out", rejected, path)
-        exports.log_refused_files(parsed)
+def _read_exports(spark: SparkSession, path: str, row_limit: int | None) -> DataFrame:
+    for source in [path] if row_limit is None else growing_heads(spark, path, _BYTES_PER_LINE * (row_limit + 1)):
+        parsed = exports.parse_lines(exports.read_lines(spark, source))
+        lines = dict(parsed.groupBy("status").count().collect())
+        if lines.get("accepted", 0) >= (row_limit or 0):
+            break
+    if "rejected" in lines:
+        log.warning("%d lines of %s cannot be read and are left out", lines["rejected"], path)
+    exports.log_refusals(exports.refused_files(parsed).unionByName(exports.hidden_files(spark, path)).hint("rebalance"))
     return materialize(exports.accepted_rows(parsed))

@@ -23,13 +23,17 @@ _LOAD_SCHEMA = (
 
 
 class ExportIngest(StreamJob):
-    """Loads each CSV export that lands in a folder, once. An export must appear whole, as by a rename."""
+    """Loads each CSV export that lands in a folder, once. An export must appear whole, as by a rename.
+
+    ``read_transactions`` numbers the rows in ``folder/transactions`` just as a batch load of the same exports does.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, landing: str):
         super().__init__(spark, folder)
         self.landing = landing
         self.transactions = BatchLog(spark, f"{folder}/transactions")
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
+        self._refused = BatchLog(spark, f"{folder}/refused_files", "file_name string, reason string")
         self._loads = BatchLog(spark, f"{folder}/loads", _LOAD_SCHEMA)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -39,16 +43,20 @@ class ExportIngest(StreamJob):
     def process(self, rows: DataFrame, increment: int) -> None:
         with temporary_tables(self.spark) as store:
             parsed = exports.parse_lines(exports.ExportLines(rows, self.landing), store)
-            accepted = parsed.where("status = 'accepted'").select("file_name", *FIELDS)
             run_together(
                 self.spark,
                 [
-                    lambda: self.transactions.append(increment, accepted),
+                    lambda: self.transactions.append(increment, exports.accepted_records(parsed)),
                     lambda: self.quarantine.append(increment, exports.rejected_lines(parsed)),
                     lambda: self._loads.append(increment, exports.load_records(parsed)),
-                    lambda: exports.log_refused_files(parsed),
+                    lambda: self._refused.append(increment, exports.refused_files(parsed)),
                 ],
             )
+        exports.log_refusals(self._refused.latest())
+
+    def refused_files(self) -> DataFrame:
+        """Every export with an unusable header, and what lies in the landing folder under a hidden name."""
+        return self._refused.read().unionByName(exports.hidden_files(self.spark, self.landing))
 
     def result(self) -> DataFrame:
         """The load record of every export."""
