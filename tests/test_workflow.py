@@ -1,12 +1,15 @@
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import assert_matches_sql
 from tillwatch.__main__ import main
+from tillwatch.operators.sampling import Undersampling
 from tillwatch.plans import phases
 from tillwatch.plans.business import business_summary
 from tillwatch.plans.phases import Workflow
 from tillwatch.queries import inputs, loading_sql, monitoring_sql
-from tillwatch.sources.reports import read_report
+from tillwatch.sources.reports import read_report, write_report
 
 
 def fail(*_):
@@ -70,3 +73,25 @@ def test_the_command_line_does_not_resume_a_run_on_other_rows(spark, awkward_dir
     assert "|57 " in capsys.readouterr().out
     main(command)
     assert "|633 " in capsys.readouterr().out
+
+
+def test_a_full_run_does_not_use_the_features_of_a_limited_one(spark, awkward_dir, tmp_path):
+    source = f"{awkward_dir}/transactions.parquet"
+    Workflow(spark, source, str(tmp_path), row_limit=100).run("features")
+    Workflow(spark, source, str(tmp_path)).run("anomaly")
+    sets = read_report(spark, f"{tmp_path}/anomaly", "anomaly_split_summary")
+    assert sum(row.row_count for row in sets.collect()) == 633
+
+
+def test_resuming_redoes_modeling_when_the_sampling_changed(spark, awkward_dir, tmp_path, monkeypatch):
+    limits = []
+
+    def backtest(features, folder, sampling):
+        limits.append(sampling.max_rows)
+        return SimpleNamespace(reports={"model_metrics": write_report(spark.range(1), folder, "model_metrics")})
+
+    monkeypatch.setattr(phases, "run_model_backtest", backtest)
+    for limit in (500, 500, 900):
+        source, sampling = f"{awkward_dir}/transactions.parquet", Undersampling(limit)
+        Workflow(spark, source, str(tmp_path), sampling=sampling).run("modeling", resume=True)
+    assert limits == [500, 900]

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ordering import first_rows
 from tillwatch.operators.reshape import union_all
 from tillwatch.operators.sampling import Undersampling
 from tillwatch.plans.anomaly import run_anomaly_backtest
@@ -19,7 +19,6 @@ from tillwatch.plans.modeling import run_model_backtest
 from tillwatch.plans.monitoring import run_monitoring
 from tillwatch.sources import files
 from tillwatch.sources.reports import read_report
-from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import read_transactions
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,8 @@ ALL = "all"
 class Workflow:
     """Runs phases over ``source``, a Parquet table or CSV exports, each into its own folder under ``output``.
 
-    ``row_limit`` confines all phases but the audit to the first rows, for development runs.
+    ``row_limit`` confines all phases but the audit to the first rows, for development runs. Stored features serve
+    only runs with the same source and limit.
     """
 
     def __init__(
@@ -49,7 +49,7 @@ class Workflow:
     def run(self, phase: str = ALL, resume: bool = False) -> DataFrame:
         """Run one phase or all, replacing their artifacts, and return ``(phase, artifact, row_count)``.
 
-        With ``resume``, phases that the last run on the same input finished are not done again.
+        With ``resume``, phases that the last run finished on the same input and settings are not done again.
         """
         if phase not in (*PHASES, ALL):
             raise ValueError(f"unknown phase {phase!r}; choose one of {', '.join((*PHASES, ALL))}")
@@ -71,7 +71,7 @@ class Workflow:
             case "monitoring":
                 return run_monitoring(self._transactions, folder)
             case "features":
-                return run_feature_build(self._transactions, folder)
+                return run_feature_build(self._transactions, folder, origin=self._settings("features"))
             case "anomaly":
                 return run_anomaly_backtest(self._features(), folder).reports
             case _:
@@ -85,24 +85,30 @@ class Workflow:
     def _transactions(self) -> DataFrame:
         if self.row_limit is None:
             return self._all_transactions
-        return materialize(first_rows(self._all_transactions, self.row_limit))
+        return read_transactions(self.spark, self.source, row_limit=self.row_limit)
 
     def _features(self) -> DataFrame:
-        return self._store.load_or_build(lambda: self._transactions)
+        return self._store.load_or_build(lambda: self._transactions, origin=self._settings("features"))
+
+    def _settings(self, phase: str) -> dict:
+        """Everything that a phase's artifacts depend on."""
+        settings = {"source": self.source, "row_limit": None if phase == "audit" else self.row_limit}
+        return settings | ({"sampling": asdict(self.sampling)} if phase == "modeling" else {})
 
     def _record(self, phase: str, artifacts: list[str]) -> None:
-        record = {"source": self.source, "row_limit": self.row_limit, "artifacts": artifacts}
+        record = {**self._settings(phase), "artifacts": artifacts}
         files.write_text(self.spark, self._record_path(phase), json.dumps(record, indent=2))
 
     def _artifacts(self, phase: str) -> list[str]:
-        """What a finished phase saved; nothing if it has not finished on this input."""
+        """What a finished phase saved; nothing if it has not finished on this input with these settings."""
         if not files.exists(self.spark, self._record_path(phase)):
             return []
         try:
             record = json.loads(files.read_bytes(self.spark, self._record_path(phase)))
         except json.JSONDecodeError:
             return []
-        return record["artifacts"] if (record["source"], record["row_limit"]) == (self.source, self.row_limit) else []
+        artifacts = record.pop("artifacts")
+        return artifacts if record == self._settings(phase) else []
 
     def _record_path(self, phase: str) -> str:
         return f"{self.output}/{phase}/_finished.json"
