@@ -5,11 +5,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_rows
-from tillwatch.sources import batches, scratch
+from tests.support import assert_same_rows, rows_scanned
+from tillwatch.sources import batches, files, scratch
 from tillwatch.sources.batches import BatchLog, KeyedTable
+from tillwatch.sources.published import PublishedTable
 from tillwatch.sources.reports import read_optional_report, read_report, write_report
 from tillwatch.sources.scratch import local_table
+from tillwatch.streaming.state import StateTable
 
 SCHEMA = "key int, value string"
 
@@ -106,10 +108,61 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_root(cluster)
 
 
-def test_only_a_table_that_proves_small_is_marked_for_broadcast(spark, monkeypatch):
+def test_only_a_table_that_proves_small_is_marked_for_broadcast(spark, monkeypatch, tiny_broadcasts):
     monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 10)
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 500)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 500)
     for size, marked in ((10, True), (20, True), (100, False)):
         table = scratch.lookup_table(spark.range(size))
         assert table.count() == size
         assert ("broadcast" in table._jdf.queryExecution().analyzed().toString()) == marked
+
+
+def test_a_failed_save_leaves_the_published_table_as_it_was(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), "table")
+    table.publish(pairs(spark, (1, "good")), {"from": "first"})
+    failing = spark.range(9).selectExpr("int(id) AS key", "IF(id < 8, '', raise_error('failed for the test')) AS value")
+    with pytest.raises(Exception, match="failed for the test"):
+        table.publish(failing)
+    assert_same_rows(spark.read.parquet(table.path), [(1, "good")])
+    assert PublishedTable(spark, str(tmp_path), "table").notes() == {"from": "first"}
+
+
+def test_a_stop_in_the_middle_of_the_switch_leaves_the_old_version_readable(spark, tmp_path, monkeypatch):
+    table, move = PublishedTable(spark, str(tmp_path), "table"), files.move
+    table.publish(pairs(spark, (1, "old")))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "move", lambda *paths: 1 / 0 if paths[-1] == table.path else move(*paths))
+        table.publish(pairs(spark, (1, "lost")))
+    restarted = PublishedTable(spark, str(tmp_path), "table")
+    restarted.publish(restarted.read().union(pairs(spark, (2, "new"))))
+    assert_same_rows(spark.read.parquet(table.path), [(1, "old"), (2, "new")])
+
+
+def test_only_versions_of_the_same_writer_are_removed(spark, tmp_path):
+    pairs(spark, (1, "of an earlier run")).write.parquet(str(tmp_path / "table"))
+    table = PublishedTable(spark, str(tmp_path), "table")
+    for number in range(3):
+        table.publish(pairs(spark, (number, "own")))
+    (kept,) = (tmp_path / "_table.versions").iterdir()
+    assert_same_rows(spark.read.parquet(str(kept)), [(1, "of an earlier run")])
+
+
+def test_a_small_increment_reads_a_small_part_of_the_state(spark, tmp_path):
+    state = StateTable(spark, str(tmp_path / "state"), "key", SCHEMA)
+    state.start(spark.range(600_000).selectExpr("int(id) AS key", "'opening' AS value"))
+    state.update(0, spark.range(0, 600_000, 2).selectExpr("int(id) AS key", "'changed' AS value"))
+    recalled = state.recall(pairs(spark, (7, ""), (400_000, ""), (-1, "")), 1)
+    assert_same_rows(recalled, [(7, "opening"), (400_000, "changed")])
+    assert 0 < rows_scanned(recalled) <= 50_000
+
+
+def test_state_forgets_keys_and_gives_back_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_OPEN_CHANGES", 3)
+    state = StateTable(spark, str(tmp_path), "key", SCHEMA)
+    for increment in range(10):
+        outdated = pairs(spark, (increment - 2, "")).where("key >= 0")
+        state.update(increment, pairs(spark, (increment, "new"), (-1, str(increment))), forget=outdated)
+    assert_same_rows(state.rows(), [(-1, "9"), (8, "new"), (9, "new")])
+    assert_same_rows(state.recall(pairs(spark, (-1, ""), (6, ""), (7, "")), 9), [(-1, "8"), (7, "new")])
+    log = BatchLog(spark, f"{tmp_path}/_changes")
+    assert len(log.folders()) <= 6 and log.read().where("key BETWEEN 0 AND 2").count() == 0

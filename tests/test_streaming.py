@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, roc_auc
 from tillwatch.queries import inputs, learning, loading_sql, quality_sql, streams, streams_sql
 from tillwatch.schema import FIELDS
+from tillwatch.schema import FIELDS
 from tillwatch.sources.batches import BatchLog
+from tillwatch.sources.tables import read_transactions
 from tillwatch.streaming.accounts import ReceiverHistory
 from tillwatch.streaming.detection import AlertQueue
 from tillwatch.streaming.hours import ClosedHours
@@ -68,8 +70,8 @@ def test_a_killed_job_loses_and_repeats_nothing(spark, awkward_dir, killed_job,
 
 def test_a_killed_ingest_keeps_each_line_once(spark, awkward_dir, killed_job):
     assert_matches_sql(streams.stream_csv_ingest(spark, awkward_dir), streams_sql.LOAD_RECORDS_SQL, awkward_dir)
-    accepted = f"SELECT * EXCLUDE row_id FROM ({loading_sql.ACCEPTED_ROWS_SQL})"
-    assert_matches_sql(killed_job().transactions.read(), accepted, awkward_dir)
+    loaded = read_transactions(spark, killed_job().transactions.path, ("row_id", "file_name", *FIELDS))
+    assert_matches_sql(loaded, loading_sql.ACCEPTED_ROWS_SQL, awkward_dir)
     quarantined = killed_job().quarantine.read().groupBy("file_name", "reason").agg(F.count("*").alias("line_count"))
     assert_matches_sql(quarantined, loading_sql.QUARANTINE_SUMMARY_SQL, awkward_dir)
 
@@ -100,6 +102,15 @@ def test_a_short_queue_drops_what_later_alerts_outrank(spark, awkward_dir, tmp_p
     assert_matches_sql(queue, f"{streams_sql.ALERT_QUEUE_SQL} WHERE anomaly_rank <= 150", awkward_dir)
 
 
+def test_matched_pairs_leave_the_state(spark, awkward_dir, killed_job):
+    streams.stream_alert_queue(spark, awkward_dir)
+    unmatched = """
+    SELECT row_id FROM (SELECT row_id FROM transactions UNION ALL SELECT row_id FROM outlier_scores WHERE score NOTNULL)
+    GROUP BY row_id HAVING count(*) = 1
+    """
+    assert_matches_sql(killed_job().waiting.rows().select("row_id"), unmatched, awkward_dir)
+
+
 def test_a_history_refuses_rows_from_before_its_end(spark, awkward_dir, tmp_path):
     with pytest.raises(StreamingQueryException, match="OutOfOrderError: increment 1 starts at"):
         replay(ReceiverHistory(spark, str(tmp_path)), Recording.shuffled(inputs.transactions(spark, awkward_dir)))

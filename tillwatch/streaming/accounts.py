@@ -18,9 +18,10 @@ from tillwatch.operators.features import ACTIVITY_WINDOWS, RECEIVER, RECEIVER_HI
 from tillwatch.operators.history import with_history
 from tillwatch.schema import EVENT_ORDER
 from tillwatch.session import run_together
-from tillwatch.sources.batches import BatchLog, KeyedTable
+from tillwatch.sources.batches import BatchLog
 from tillwatch.sources.scratch import cached
 from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.state import StateTable
 
 
 class OutOfOrderError(RuntimeError):
@@ -34,16 +35,15 @@ class AccountMemory:
         self, spark: SparkSession, path: str, account: str, steps: int = 0, order: Sequence[str] = EVENT_ORDER
     ):
         self.account, self.steps, self.order = account, steps, order
-        self.table = KeyedTable(spark, path, [account], digests.entry_schema(account))
+        self.table = StateTable(spark, path, account, digests.entry_schema(account))
 
     def start(self, transactions: DataFrame) -> None:
         """Remember the transactions before the stream, unless that has been done."""
-        if not self.table.has_base():
-            self.table.replace(self._digest(digests.as_entries(transactions, self.account)))
+        self.table.start(self._digest(digests.as_entries(transactions, self.account)))
 
     def recall(self, rows: DataFrame, increment: int) -> DataFrame:
         """The digests of the accounts in ``rows``, as they were before the increment."""
-        return self.table.current(before=increment, among=rows)
+        return self.table.recall(rows, increment)
 
     @contextmanager
     def opening_for(self, rows: DataFrame, increment: int) -> Iterator[DataFrame]:
@@ -73,21 +73,20 @@ class SenderProfiles(StreamJob):
         super().__init__(spark, folder)
         self.windows = windows
         self._memory = AccountMemory(spark, f"{folder}/digests", SENDER.account, max(windows))
-        self._profiles = KeyedTable(
-            spark, f"{folder}/profiles", [SENDER.account], self._profile(self._memory.table.current()).schema
-        )
+        schema = self._profile(self._memory.table.rows()).schema
+        self._profiles = StateTable(spark, f"{folder}/profiles", SENDER.account, schema)
 
     def _profile(self, sender_digests: DataFrame) -> DataFrame:
         return digests.profiles(sender_digests, SENDER.account, self.windows)
 
     def process(self, rows: DataFrame, increment: int) -> None:
         with cached(self._memory.extend(self._memory.recall(rows, increment), rows)) as updated:
-            self._memory.table.upsert(increment, updated)
-            self._profiles.upsert(increment, self._profile(updated))
+            self._memory.table.update(increment, updated)
+            self._profiles.update(increment, self._profile(updated))
 
     def result(self) -> DataFrame:
         """One row per sender. Profiles never expire."""
-        return self._profiles.current()
+        return self._profiles.rows()
 
 
 class ReceiverHistory(StreamJob):
@@ -116,7 +115,7 @@ class ReceiverHistory(StreamJob):
                 self.spark,
                 [
                     lambda: self._enriched.append(increment, enriched),
-                    lambda: self._memory.table.upsert(increment, self._memory.extend(recalled, rows)),
+                    lambda: self._memory.table.update(increment, self._memory.extend(recalled, rows)),
                 ],
             )
 

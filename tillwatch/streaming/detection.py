@@ -14,19 +14,21 @@ from tillwatch.models.logistic import LogisticModel
 from tillwatch.models.training import TrainingSet
 from tillwatch.operators import alerts
 from tillwatch.operators.features import RECEIVER, SENDER, build_features, model_inputs, windows_of
+from tillwatch.operators.sampling import Undersampling
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.plans.anomaly import fit_forest
 from tillwatch.plans.modeling import predict_later_rows, tune_threshold, with_verdict
 from tillwatch.session import run_together
 from tillwatch.sources import files
 from tillwatch.sources.batches import BatchLog
+from tillwatch.sources.scratch import cached
 from tillwatch.streaming.accounts import AccountMemory
 from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.state import StateTable
 
-_QUEUE_SCHEMA = (
-    "anomaly_rank bigint, row_id bigint, step int, type string, amount double, nameorig string, namedest string, "
-    "isfraud int, anomaly_score double"
-)
+_DETAILS = "step int, type string, amount double, nameorig string, namedest string, isfraud int"
+_QUEUE_SCHEMA = f"anomaly_rank bigint, row_id bigint, {_DETAILS}, anomaly_score double"
+_WAITING_SCHEMA = f"row_id bigint, details struct<{_DETAILS}>, anomaly_score double"
 _SCORED_SCHEMA = (
     "row_id bigint, step int, isfraud int, orig_txn_count_prior bigint, dest_txn_count_prior bigint, "
     "anomaly_score double, predicted_probability double, threshold double, predicted_label int"
@@ -36,24 +38,36 @@ _SCORED_SCHEMA = (
 class AlertQueue(StreamJob):
     """Joins a stream of transactions with a stream of their scores, and keeps the most unusual in a queue.
 
-    Either side may come first and the other may take any time, so the join has no watermark.
+    Either side may come first and the other may take any time, so there is no watermark. Ids are unique on both
+    sides; a row therefore waits only until it is matched, where a stream-stream join would keep it forever.
     """
 
     def __init__(self, spark: SparkSession, folder: str, length: int = alerts.QUEUE_LENGTH):
         super().__init__(spark, folder)
         self.length = length
+        self.waiting = StateTable(spark, f"{folder}/waiting", "row_id", _WAITING_SCHEMA)
         self._queue = BatchLog(spark, f"{folder}/queue", _QUEUE_SCHEMA)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         transactions, scores = streams
-        return alerts.attach_scores(transactions, scores).select(*alerts.QUEUE_COLUMNS[1:])
+        details = F.struct(*alerts.QUEUE_COLUMNS[2:-1]).alias("details")
+        known = scores.where("score IS NOT NULL").select("row_id", F.col("score").alias("anomaly_score"))
+        return transactions.select("row_id", details).unionByName(known, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        if self._queue.has(increment):
-            # Spark commits an increment's state only when all its rows are consumed.
-            rows.count()
-        candidates = self._queue.latest(before=increment).drop("anomaly_rank").unionByName(rows)
-        self._queue.append(increment, alerts.top_alerts(candidates, self.length))
+        recalled = self.waiting.recall(rows, increment).withColumn("has_waited", F.lit(True))
+        halves = rows.unionByName(recalled, allowMissingColumns=True)
+        known = (F.first(name, ignorenulls=True).alias(name) for name in halves.columns[1:])
+        is_matched = F.isnotnull("details") & F.isnotnull("anomaly_score")
+        with cached(halves.groupBy("row_id").agg(*known)) as pairs:
+
+            def advance_queue() -> None:
+                matched = pairs.where(is_matched).select("row_id", "details.*", "anomaly_score")
+                candidates = self._queue.latest(before=increment).drop("anomaly_rank").unionByName(matched)
+                self._queue.append(increment, alerts.top_alerts(candidates, self.length))
+
+            unmatched, served = pairs.where(~is_matched).drop("has_waited"), pairs.where(is_matched).where("has_waited")
+            run_together(self.spark, [advance_queue, lambda: self.waiting.update(increment, unmatched, forget=served)])
 
     def result(self) -> DataFrame:
         """The queue as it stands."""
@@ -70,11 +84,17 @@ class RiskModels:
     windows: list[int]
 
     @classmethod
-    def learn(cls, features: DataFrame, split: TimeSplit, settings: ForestSettings = ForestSettings()) -> RiskModels:
+    def learn(
+        cls,
+        features: DataFrame,
+        split: TimeSplit,
+        settings: ForestSettings = ForestSettings(),
+        sampling: Undersampling = Undersampling(),
+    ) -> RiskModels:
         """Learn as the two backtests do. Test rows are not used, and need not be among the features."""
 
         def learn_classifier() -> tuple[LogisticModel, float]:
-            model = LogisticModel.fit(TrainingSet.sampled(features, model_inputs(features), split))
+            model = LogisticModel.fit(TrainingSet.sampled(features, model_inputs(features), split, sampling))
             return model, tune_threshold(predict_later_rows(model, features.where(split.in_fit), split), split)
 
         forest, (classifier, threshold) = run_together(
@@ -132,8 +152,8 @@ class RiskScoring(StreamJob):
                 self.spark,
                 [
                     score,
-                    lambda: self._senders.table.upsert(increment, self._senders.extend(senders, rows)),
-                    lambda: self._receivers.table.upsert(increment, self._receivers.extend(receivers, rows)),
+                    lambda: self._senders.table.update(increment, self._senders.extend(senders, rows)),
+                    lambda: self._receivers.table.update(increment, self._receivers.extend(receivers, rows)),
                 ],
             )
 
