@@ -7,16 +7,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, roc_auc
+from tests.support import assert_matches_sql, assert_same_rows, roc_auc
+from tillwatch.models.isolation_forest import ForestSettings
 from tillwatch.models.logistic import LogisticModel
 from tillwatch.models.preparation import MedianImputer, Preparation
 from tillwatch.models.random_forest import RandomForest
 from tillwatch.models.training import MissingClassError, TrainingSet
 from tillwatch.operators.features import build_features
+from tillwatch.operators.sampling import MAX_ROWS_SETTING, Undersampling
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.plans.modeling import pre_authorization_backtest, run_model_backtest, score_with
-from tillwatch.queries import inputs, learning
+from tillwatch.plans.promotion import PromotedModel
+from tillwatch.queries import inputs, learning, updates_sql
 from tillwatch.sources.scratch import checkpoint, local_table
+from tillwatch.streaming.detection import RiskModels
 
 INPUTS = ["signal", "long_tail", "constant"]
 SMALL_FOREST = partial(RandomForest.fit, trees=10, max_depth=4)
@@ -168,3 +172,47 @@ def test_the_reported_coefficients_are_the_optimum_of_the_whole_training_period(
     )
     assert np.abs(coefficients - scaled.T @ (weights * signs / (1 + np.exp(margins)))).max() < 1e-6
     assert (len(terms), terms.train_rows.iloc[0]) == (33, len(train))
+
+
+@pytest.mark.parametrize(
+    "train",
+    [
+        lambda rows, sampling: score_with(LogisticModel.fit, rows, sampling=sampling),
+        lambda rows, sampling: score_with(SMALL_FOREST, rows, sampling=sampling),
+        lambda rows, sampling: pre_authorization_backtest(rows, {"forest": SMALL_FOREST}, sampling),
+        lambda rows, sampling: RiskModels.learn(rows, TimeSplit.of(rows), ForestSettings(trees=5), sampling),
+    ],
+    ids=["logistic", "forest", "pre-authorization", "stream scoring"],
+)
+def test_a_raised_sample_limit_trains_where_frauds_filled_the_lower_one(examples, train):
+    rows = examples.withColumnRenamed("signal", "amount")
+    with pytest.raises(MissingClassError, match="raise Undersampling.max_rows"):
+        train(rows, Undersampling(max_rows=30))
+    assert train(rows, Undersampling(max_rows=300))
+
+
+def test_named_queries_take_the_sample_limit_from_the_session(spark, awkward_dir):
+    spark.conf.set(MAX_ROWS_SETTING, 3)
+    try:
+        with pytest.raises(MissingClassError, match="fill its 3 rows"):
+            learning.logistic_scores(spark, awkward_dir)
+    finally:
+        spark.conf.unset(MAX_ROWS_SETTING)
+
+
+def test_the_promoted_model_scores_deliveries_on_their_current_history(spark, data_dir, tmp_path):
+    learners = {"logistic_regression": LogisticModel.fit, "random_forest": SMALL_FOREST}
+    backtest = run_model_backtest(inputs.features(spark, data_dir), f"{tmp_path}/backtest", learners=learners)
+    PromotedModel.winner_of(backtest).save(spark, f"{tmp_path}/model")
+    promoted, best = PromotedModel.load(spark, f"{tmp_path}/model"), backtest.leaderboard.where("place = 1").first()
+    ledger, feed = inputs.transactions(spark, data_dir), inputs.feed(spark, data_dir)
+    scored = promoted.score_deliveries(ledger, feed, f"{tmp_path}/scored")
+
+    assert scored.select("model", "threshold").distinct().collect() == [(best.model, best.threshold)]
+    shown = ["row_id", "step", "isfraud", "orig_txn_count_prior", "dest_txn_count_prior"]
+    delivered = f"({updates_sql.CURRENT_FEATURES_SQL}) SEMI JOIN transaction_feed USING (row_id)"
+    assert_matches_sql(scored.select(*shown), f"SELECT {', '.join(shown)} FROM {delivered}", data_dir)
+    new = scored.join(ledger, "row_id", "left_anti")
+    assert roc_auc(new.select("predicted_probability", "isfraud").collect()) >= 0.85
+    relabeled = promoted.score_deliveries(ledger, feed.withColumn("isfraud", F.lit(1)), f"{tmp_path}/relabeled")
+    assert_same_rows(relabeled.drop("isfraud"), scored.drop("isfraud"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.preparation import Preparation
-from tillwatch.operators.sampling import Undersampling, balanced_weights
+from tillwatch.operators.sampling import MAX_ROWS_SETTING, Undersampling, balanced_weights
 from tillwatch.operators.splits import TimeSplit, mark_training_sample
 from tillwatch.sources.scratch import checkpoint
 
@@ -32,7 +32,12 @@ class TrainingSet:
     ) -> TrainingSet:
         """The training period, rebalanced by undersampling."""
         counts = split.sample(sampling).class_counts
-        _require_both_classes(counts, f"the training sample (of at most {sampling.max_rows} rows)")
+        if split.train.other_count and counts[1] >= sampling.max_rows:
+            raise MissingClassError(
+                f"the training sample needs both classes, but {counts[1]} frauds fill its {sampling.max_rows} rows; "
+                f"raise Undersampling.max_rows (--max-sample-rows, or {MAX_ROWS_SETTING} for the named queries)"
+            )
+        _require_both_classes(counts, "the training sample")
         sample = mark_training_sample(features, split, sampling).where("in_sample")
         rows = checkpoint(sample.select("row_id", "isfraud", *inputs))
         return cls(rows, counts, Preparation.fit(rows, inputs))

@@ -6,9 +6,11 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_ROWS_SETTING = "spark.tillwatch.maxSampleRows"
+
 _HASH_MIN, _HASH_MAX = -(2**63), 2**63 - 1
 _MARGIN_DEVIATIONS = 8
 
@@ -21,6 +23,11 @@ class Undersampling:
     ratio: int = 20
     seed: int = 42
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Undersampling:
+        """The defaults, with ``max_rows`` from :data:`MAX_ROWS_SETTING` if the session has that setting."""
+        return cls(int(spark.conf.get(MAX_ROWS_SETTING, str(cls.max_rows))))
+
     def quota(self, frauds: int, others: int) -> int:
         """How many of the other rows are drawn."""
         room = max(self.max_rows - frauds, 0)

@@ -18,7 +18,7 @@ from tillwatch.models.logistic import LogisticModel
 from tillwatch.models.random_forest import RandomForest
 from tillwatch.models.training import TrainingSet
 from tillwatch.operators import evaluation
-from tillwatch.operators.features import POST_AUTHORIZATION, model_inputs
+from tillwatch.operators.features import POST_AUTHORIZATION, model_inputs, windows_of
 from tillwatch.operators.reshape import union_all
 from tillwatch.operators.sampling import Undersampling
 from tillwatch.operators.splits import TimeSplit, split_summary
@@ -35,10 +35,15 @@ METRICS_REPORT = "model_metrics"
 
 @dataclass(frozen=True)
 class ModelBacktest:
-    """The models' places and test metrics beside the sizes of the sets, and the three reports as saved."""
+    """The models' places and test metrics beside the sizes of the sets, and the three reports as saved.
+
+    ``models`` are the classifiers as they were tested, on features with these activity ``windows``.
+    """
 
     leaderboard: DataFrame
     reports: dict[str, DataFrame]
+    models: dict[str, Classifier]
+    windows: list[int]
 
 
 def predict_later_rows(model: Classifier, features: DataFrame, split: TimeSplit) -> DataFrame:
@@ -59,10 +64,15 @@ def with_verdict(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("predicted_label", indicator(F.col("predicted_probability") >= F.col("threshold")))
 
 
-def score_with(learner: Learner, features: DataFrame, inputs: Sequence[str] | None = None) -> DataFrame:
+def score_with(
+    learner: Learner,
+    features: DataFrame,
+    inputs: Sequence[str] | None = None,
+    sampling: Undersampling = Undersampling(),
+) -> DataFrame:
     """Train one model on the rebalanced training period, and give each later row a probability and a verdict."""
     split = TimeSplit.of(features)
-    model = learner(TrainingSet.sampled(features, model_inputs(features, inputs), split))
+    model = learner(TrainingSet.sampled(features, model_inputs(features, inputs), split, sampling))
     predictions = predict_later_rows(model, features, split)
     return with_verdict(
         predictions.select(
@@ -78,11 +88,13 @@ def score_with(learner: Learner, features: DataFrame, inputs: Sequence[str] | No
 
 def _train_and_predict(
     training: TrainingSet, features: DataFrame, split: TimeSplit, learners: Mapping[str, Learner]
-) -> DataFrame:
-    def predictions(name: str) -> DataFrame:
-        return predict_later_rows(learners[name](training), features, split).withColumn("model", F.lit(name))
+) -> tuple[dict[str, Classifier], DataFrame]:
+    def backtest(name: str) -> tuple[Classifier, DataFrame]:
+        model = learners[name](training)
+        return model, predict_later_rows(model, features, split).withColumn("model", F.lit(name))
 
-    return union_all(run_together(features.sparkSession, [partial(predictions, name) for name in learners]))
+    models, predictions = zip(*run_together(features.sparkSession, [partial(backtest, name) for name in learners]))
+    return dict(zip(learners, models)), union_all(predictions)
 
 
 def _with_set_sizes(leaderboard: DataFrame, split: TimeSplit, training: TrainingSet) -> DataFrame:
@@ -113,7 +125,7 @@ def run_model_backtest(
     features = features.withColumn("isfraud", F.col(label))
     split = TimeSplit.of(features)
     training = TrainingSet.sampled(features, model_inputs(features, inputs), split, sampling)
-    predictions = _train_and_predict(training, features, split, learners)
+    models, predictions = _train_and_predict(training, features, split, learners)
     leaderboard = settle(evaluation.leaderboard(predictions, split))
 
     def scored_test_rows() -> DataFrame:
@@ -127,7 +139,8 @@ def run_model_backtest(
         METRICS_REPORT: lambda: leaderboard.orderBy("place").select("model", *evaluation.MODEL_METRICS),
         "model_test_scored_rows": scored_test_rows,
     }
-    return ModelBacktest(_with_set_sizes(leaderboard, split, training), write_reports(spark, builders, folder))
+    reports = write_reports(spark, builders, folder)
+    return ModelBacktest(_with_set_sizes(leaderboard, split, training), reports, models, windows_of(features))
 
 
 def compare_input_sets(
@@ -142,18 +155,20 @@ def compare_input_sets(
     training = TrainingSet.sampled(features, model_inputs(features, every_input), split, sampling)
 
     def backtest(name: str) -> DataFrame:
-        predictions = _train_and_predict(training.only(input_sets[name]), features, split, learners)
+        _, predictions = _train_and_predict(training.only(input_sets[name]), features, split, learners)
         board = _with_set_sizes(evaluation.leaderboard(predictions, split), split, training)
         return board.select(F.lit(name).alias("feature_set"), F.lit(len(input_sets[name])).alias("feature_count"), "*")
 
     return union_all(run_together(features.sparkSession, [partial(backtest, name) for name in input_sets]))
 
 
-def pre_authorization_backtest(features: DataFrame, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
+def pre_authorization_backtest(
+    features: DataFrame, learners: Mapping[str, Learner] = LEARNERS, sampling: Undersampling = Undersampling()
+) -> DataFrame:
     """Backtest with all inputs, and with only those known while a transaction can still be stopped."""
     inputs = model_inputs(features)
     known_in_time = [name for name in inputs if name not in POST_AUTHORIZATION]
-    boards = compare_input_sets(features, {"all": inputs, "pre_authorization": known_in_time}, learners=learners)
+    boards = compare_input_sets(features, {"all": inputs, "pre_authorization": known_in_time}, sampling, learners)
     return boards.select(
         "feature_set",
         "model",

@@ -11,8 +11,10 @@ from tillwatch.models.random_forest import RandomForest
 from tillwatch.models.training import TrainingSet
 from tillwatch.operators import splits
 from tillwatch.operators.features import model_inputs
+from tillwatch.operators.sampling import Undersampling
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.plans import anomaly, modeling
+from tillwatch.plans.promotion import PromotedModel
 from tillwatch.plans.repairs import fill_with_medians
 from tillwatch.queries import inputs
 from tillwatch.sources.scratch import new_folder
@@ -26,18 +28,20 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, fraud rate and time range of each set that the backtests use."""
-    return splits.split_summary(spark, TimeSplit.of(inputs.transactions(spark, data_dir)))
+    split = TimeSplit.of(inputs.transactions(spark, data_dir))
+    return splits.split_summary(spark, split, Undersampling.of_session(spark))
 
 
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training period, with every fraud and an exact random quota of other rows marked as drawn."""
     ledger = inputs.transactions(spark, data_dir).select("row_id", "step", "isfraud")
-    return splits.mark_training_sample(ledger, TimeSplit.of(ledger))
+    return splits.mark_training_sample(ledger, TimeSplit.of(ledger), Undersampling.of_session(spark))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that give both labels equal influence, in the training period and in its sample."""
-    return splits.class_weights(spark, TimeSplit.of(inputs.transactions(spark, data_dir)))
+    split = TimeSplit.of(inputs.transactions(spark, data_dir))
+    return splits.class_weights(spark, split, Undersampling.of_session(spark))
 
 
 def _features_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TimeSplit]:
@@ -87,20 +91,32 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic baseline's probability and verdict for every validation and test transaction."""
-    return modeling.score_with(LogisticModel.fit, inputs.features(spark, data_dir))
+    features = inputs.features(spark, data_dir)
+    return modeling.score_with(LogisticModel.fit, features, sampling=Undersampling.of_session(spark))
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's probability and verdict for every validation and test transaction."""
-    return modeling.score_with(RandomForest.fit, inputs.features(spark, data_dir))
+    features = inputs.features(spark, data_dir)
+    return modeling.score_with(RandomForest.fit, features, sampling=Undersampling.of_session(spark))
 
 
 def supervised_modeling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest both classifiers, save their three reports, and return the leaderboard."""
-    features = inputs.features(spark, data_dir)
-    return modeling.run_model_backtest(features, new_folder(spark, "modeling")).leaderboard
+    features, folder = inputs.features(spark, data_dir), new_folder(spark, "modeling")
+    return modeling.run_model_backtest(features, folder, sampling=Undersampling.of_session(spark)).leaderboard
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the classifier that wins the backtest, load it back, and score every delivered transaction with it."""
+    features, folder = inputs.features(spark, data_dir), new_folder(spark, "promotion")
+    backtest = modeling.run_model_backtest(features, f"{folder}/backtest", sampling=Undersampling.of_session(spark))
+    PromotedModel.winner_of(backtest).save(spark, f"{folder}/model")
+    ledger, feed = inputs.transactions(spark, data_dir), inputs.feed(spark, data_dir)
+    return PromotedModel.load(spark, f"{folder}/model").score_deliveries(ledger, feed, f"{folder}/scored")
 
 
 def pre_authorization_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers with and without the balances that are known only after a transaction."""
-    return modeling.pre_authorization_backtest(inputs.features(spark, data_dir))
+    features = inputs.features(spark, data_dir)
+    return modeling.pre_authorization_backtest(features, sampling=Undersampling.of_session(spark))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.features import build_features
+from tillwatch.operators.sampling import Undersampling
 from tillwatch.operators.splits import TimeSplit
+from tillwatch.plans.features import FEATURE_TABLE, in_time_order, run_feature_build
 from tillwatch.queries import inputs
 from tillwatch.schema import BALANCES, EVENT_ORDER, LABELS
-from tillwatch.sources.scratch import checkpoint, new_folder
+from tillwatch.sources.scratch import materialize, new_folder
+from tillwatch.sources.tables import read_transactions
 from tillwatch.streaming.accounts import ReceiverHistory, SenderProfiles
 from tillwatch.streaming.detection import AlertQueue, RiskModels, RiskScoring
 from tillwatch.streaming.hours import ClosedHours, HourlyMonitoring
@@ -23,6 +26,14 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(ExportIngest(spark, new_folder(spark, "ingest"), arrivals.landing), arrivals)
 
 
+def landing_to_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports as they land, then build and store features from the loaded table alone."""
+    arrivals, folder = Recording.of_exports(inputs.export_archive(spark, data_dir)), new_folder(spark, "landing")
+    ingest = ExportIngest(spark, f"{folder}/ingest", arrivals.landing)
+    replay(ingest, arrivals)
+    return run_feature_build(read_transactions(spark, ingest.transactions.path), f"{folder}/features")[FEATURE_TABLE]
+
+
 def stream_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate transactions as they arrive, and return the final count of every check."""
     arrivals = Recording.shuffled(inputs.transactions(spark, data_dir))
@@ -71,7 +82,8 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, folder = inputs.transactions(spark, data_dir), new_folder(spark, "scoring")
     split = TimeSplit.of(ledger)
     past = ledger.where(split.in_fit)
-    RiskModels.learn(checkpoint(build_features(past)), split).save(spark, f"{folder}/models")
+    features = materialize(in_time_order(build_features(past)))
+    RiskModels.learn(features, split, sampling=Undersampling.of_session(spark)).save(spark, f"{folder}/models")
 
     job = RiskScoring(spark, folder, RiskModels.load(spark, f"{folder}/models"))
     job.start_history(past)

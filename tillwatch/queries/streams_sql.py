@@ -1,6 +1,7 @@
 """The final results of :mod:`tillwatch.queries.streams` in DuckDB SQL, each computed in one batch."""
 
-from tillwatch.queries.loading_sql import PARSED_LINES_SQL
+from tillwatch.queries.features_sql import FEATURE_TABLE_SQL
+from tillwatch.queries.loading_sql import ACCEPTED_ROWS_SQL, PARSED_LINES_SQL
 from tillwatch.queries.monitoring_sql import HOURLY_MONITORING_SQL
 from tillwatch.queries.scoring_sql import TOP_ALERTS_SQL
 from tillwatch.schema import FIELDS
@@ -58,3 +59,5 @@ WINDOW earlier AS (PARTITION BY namedest ORDER BY row_id ROWS BETWEEN UNBOUNDED
 ALERT_QUEUE_SQL = f"""
 SELECT anomaly_rank, row_id, step, type, amount, nameorig, namedest, isfraud, anomaly_score FROM ({TOP_ALERTS_SQL})
 """
+
+EXPORT_FEATURES_SQL = f"WITH transactions AS ({ACCEPTED_ROWS_SQL}) FROM ({FEATURE_TABLE_SQL})"
