@@ -27,6 +27,8 @@ from tillwatch.session import run_together
 
 CASES = [
     (loading.csv_ingest_job, loading_sql.ACCEPTED_ROWS_SQL),
+    (loading.csv_clean_job, loading_sql.CLEAN_EXPORTS_SQL),
+    (loading.csv_first_look_job, loading_sql.FIRST_LOOK_SQL),
     (loading.csv_quarantine_summary, loading_sql.QUARANTINE_SUMMARY_SQL),
     (loading.csv_schema_inference, loading_sql.INFERRED_TYPES_SQL),
     (loading.first_rows_preview, loading_sql.FIRST_ROWS_SQL),
@@ -85,6 +87,7 @@ CASES = [
     (features.sender_velocity, features_sql.SENDER_VELOCITY_SQL),
     (features.sender_velocity_clock, features_sql.CLOCK_VELOCITY_SQL),
     (features.repeat_activity, features_sql.REPEAT_ACTIVITY_SQL),
+    (features.transfer_cash_out_links, features_sql.CASH_OUT_LINKS_SQL),
     (features.feature_profile, features_sql.FEATURE_PROFILE_SQL),
     (features.feature_health, features_sql.FEATURE_HEALTH_SQL),
     (learning.chronological_split, learning_sql.CHRONOLOGICAL_SPLIT_SQL),
@@ -101,6 +104,7 @@ CASES = [
     (scoring.ranking_metrics, scoring_sql.RANKING_METRICS_SQL),
     (scoring.model_leaderboard, scoring_sql.LEADERBOARD_SQL),
     (scoring.daily_model_monitoring, scoring_sql.DAILY_MODEL_METRICS_SQL),
+    (scoring.alert_cost_backtest, scoring_sql.ALERT_COSTS_SQL),
     (scoring.detector_overlap, scoring_sql.DETECTOR_OVERLAP_SQL),
     (workflows.business_summary_job, workflows_sql.BUSINESS_SUMMARY_SQL),
     (updates.merge_batch_audits, updates_sql.RUNNING_AUDIT_SQL),
@@ -109,6 +113,7 @@ CASES = [
     (updates.monitoring_refresh, updates_sql.CURRENT_HOURLY_BY_TYPE_SQL),
     (streams.stream_csv_ingest, streams_sql.LOAD_RECORDS_SQL),
     (streams.stream_quality_audit, quality_sql.FLAG_COUNTS_SQL),
+    (streams.landing_to_features_job, streams_sql.EXPORT_FEATURES_SQL),
     (streams.stream_deduplicate, streams_sql.DISTINCT_TRANSACTIONS_SQL),
     (streams.stream_hourly_monitoring, streams_sql.HOURLY_ALARMS_SQL),
     (streams.stream_closed_hours, streams_sql.CLOSED_HOURS_SQL),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import catalog, features, profiling
 from tillwatch.operators.features import ACTIVITY_WINDOWS, RECEIVER, SENDER
 from tillwatch.operators.history import Lookback, with_history
+from tillwatch.operators.money_trail import link_cash_outs
 from tillwatch.plans.features import CATALOG_REPORT, FEATURE_TABLE, run_clean_feature_build, run_feature_build
 from tillwatch.queries import inputs
 from tillwatch.sources.reports import write_report
@@ -84,3 +85,8 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the data dictionary of the features, with how often each has a value."""
     table = features.build_features(inputs.transactions(spark, data_dir))
     return write_report(catalog.feature_catalog(table), new_folder(spark, "catalog"), CATALOG_REPORT)
+
+
+def transfer_cash_out_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cash-out with the latest earlier transfer into its account, for investigators who trace money."""
+    return link_cash_outs(inputs.transactions(spark, data_dir))

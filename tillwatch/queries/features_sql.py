@@ -99,3 +99,13 @@ FEATURE_HEALTH_SQL = f"""
 SELECT feature, avg((number IS NULL)::INT) AS null_rate, count(*) FILTER (isinf(number)) AS inf_count
 FROM ({_FEATURE_VALUES}) GROUP BY feature
 """
+
+CASH_OUT_LINKS_SQL = """
+SELECT c.row_id, c.step, c.nameorig, c.amount, c.isfraud, t.row_id AS transfer_row_id, t.nameorig AS transfer_sender,
+       t.amount AS transfer_amount, t.isfraud AS transfer_isfraud, c.step - t.step AS hours_since_transfer,
+       c.amount / nullif(t.amount, 0) AS cash_out_ratio
+FROM (FROM transactions WHERE type = 'CASH_OUT') c
+LEFT JOIN (FROM transactions WHERE type = 'TRANSFER') t
+    ON t.namedest = c.nameorig AND (t.step, t.row_id) < (c.step, c.row_id)
+QUALIFY row_number() OVER (PARTITION BY c.row_id ORDER BY t.step DESC, t.row_id DESC) = 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import alerts, evaluation, overlap
+from tillwatch.operators import alerts, costs, evaluation, overlap
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.queries import inputs
 from tillwatch.sources.reports import write_report
@@ -73,3 +73,9 @@ def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = inputs.transactions(spark, data_dir)
     outliers, classified = inputs.outlier_scores(spark, data_dir), _classified(spark, data_dir)
     return overlap.detector_overlap(ledger, outliers, classified, TimeSplit.of(ledger))
+
+
+def alert_cost_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's cheapest threshold for three costs of a review, tested out of time against the rule flag."""
+    ledger = inputs.transactions(spark, data_dir)
+    return costs.cost_backtest(ledger, inputs.classifier_scores(spark, data_dir), TimeSplit.of(ledger))

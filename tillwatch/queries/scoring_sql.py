@@ -109,3 +109,32 @@ JOIN ({_TUNED}) USING (model)
 LEFT JOIN (SELECT DISTINCT model, row_id, score FROM classifier_scores) USING (model, row_id)
 GROUP BY 1, 2, 3, 4
 """
+
+ALERT_COSTS_SQL = f"""
+WITH scored AS (
+    SELECT model, score, isfraud, isflaggedfraud, step > {VALIDATION_CUT} AS is_test,
+           if(isfraud = 1 AND amount > 0, amount, 0) AS loss
+    FROM (SELECT DISTINCT row_id, model, score FROM classifier_scores WHERE score IS NOT NULL)
+    JOIN transactions USING (row_id)
+    WHERE step > {TRAIN_CUT}),
+candidates AS (
+    SELECT model, score AS threshold FROM scored WHERE NOT is_test UNION SELECT model, NULL FROM classifier_scores),
+affordable AS (
+    SELECT model, threshold, count(*) FILTER (score >= threshold) AS alerts,
+           coalesce(sum(loss) FILTER ((score >= threshold) IS NOT TRUE), 0) AS missed
+    FROM candidates LEFT JOIN (FROM scored WHERE NOT is_test) USING (model)
+    GROUP BY model, threshold HAVING 20 * alerts <= count(score)),
+tuned AS (
+    SELECT model, review_cost, threshold, review_cost * alerts + missed AS validation_cost
+    FROM (SELECT *, unnest([1000, 10000, 100000]) AS review_cost FROM affordable)
+    QUALIFY row_number() OVER (PARTITION BY model, review_cost ORDER BY round(validation_cost, 3), alerts) = 1)
+SELECT model, review_cost, threshold, validation_cost, count(score) AS test_rows,
+       count(*) FILTER (score >= threshold) AS alert_count,
+       count(*) FILTER (isfraud = 1 AND (score >= threshold) IS NOT TRUE) AS missed_fraud_count,
+       coalesce(sum(loss) FILTER ((score >= threshold) IS NOT TRUE), 0) AS missed_amount,
+       review_cost * alert_count + missed_amount AS test_cost,
+       review_cost * count(*) FILTER (isflaggedfraud = 1)
+           + coalesce(sum(loss) FILTER (isflaggedfraud = 0), 0) AS rule_cost
+FROM tuned LEFT JOIN (FROM scored WHERE is_test) USING (model)
+GROUP BY model, review_cost, threshold, validation_cost
+"""
