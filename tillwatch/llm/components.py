@@ -27,8 +27,7 @@ def summarize_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, rig
         left, right = root[left[apart]], root[right[apart]]
     least = nodes.copy()
     np.minimum.at(least, root, nodes)
-    linked = links > 0
-    return pa.record_batch({"node": nodes[linked], "links": links[linked].astype(np.int64), "root": least[root[linked]]})
+    return pa.record_batch({"node": nodes, "links": links.astype(np.int64), "root": least[root]}).filter(links > 0)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

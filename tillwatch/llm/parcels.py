@@ -63,7 +63,7 @@ class Channel:
                 stop = start + len(content) // record_size * kind.itemsize
                 parts[name].append(content[start:stop].reshape(_plane_count(kind), -1))
                 start = stop
-        return SimpleNamespace({name: _from_planes(parts[name], kind) for name, kind in types})
+        return SimpleNamespace(**{name: _from_planes(parts[name], kind) for name, kind in types})
 
     @property
     def _types(self) -> dict[str, np.dtype]:

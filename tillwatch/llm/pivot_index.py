@@ -50,7 +50,8 @@ class PivotIndex:
         other. A null id links like any other, and is its component's id only if there is no other.
         """
         ship_package(vectors.sparkSession)
-        rows = vectors.select(whole_row(), F.col("vec_id").cast("long").alias("own_id"), F.col("embedding").alias("key"))
+        own_id = F.col("vec_id").cast("long").alias("own_id")
+        rows = vectors.select(whole_row(), own_id, F.col("embedding").alias("key"))
         usable = _has_direction(F.col("key"))
         distinct = rows.where(usable).groupBy("key").agg(F.count("*").alias("copies"), F.min("own_id").alias("leader"))
         nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -91,7 +92,8 @@ class PivotIndex:
             return pa.Table.from_batches(self._search(entries.sort_by("node"), pivot, low_tile != high_tile))
 
         permutation = F.arrow_udf(permutations, "array<int>")("key").alias("permutation")
-        entries = stored(nodes.select("node", "copies", "key", permutation)).withColumn("pivot", F.explode("permutation"))
+        described = stored(nodes.select("node", "copies", "key", permutation))
+        entries = described.withColumn("pivot", F.explode("permutation"))
         # At most one row per pivot.
         lists = entries.groupBy("pivot").agg(F.ceil(F.count("*") / self.tile_rows).alias("tiles"))
         tiled = (

@@ -181,11 +181,12 @@ _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
 _ADDRESS = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _ASSIGNMENT = r"""(?P<label>(?:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?)"""
+_SECRET = r"(?=[\w+/-]{0,255}\d)(?P<value>[\w+/-]{8,1024})"
 
 # Where matches overlap, the earlier format wins. A date with slashes is read month first if it can be.
 FORMATS = (
     Format("email", re.compile(_ADDRESS, re.ASCII), _email),
-    Format("credential", re.compile(rf"(?ai){_ASSIGNMENT}(?=[\w+/-]{{0,255}}\d)(?P<value>[\w+/-]{{8,1024}})"), _credential),
+    Format("credential", re.compile(_ASSIGNMENT + _SECRET, re.ASCII | re.IGNORECASE), _credential),
     Format("credential", _number("(?P<label>AKIA)(?P<value>[A-Z0-9]{16})"), _credential),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
     Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
