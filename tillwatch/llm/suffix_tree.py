@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from tillwatch.llm.contexts import FREQUENT_CONTEXTS, ROUTE_BITS, ContextTree, T
 from tillwatch.llm.parcels import PARCELS, Channel, bins_for
 from tillwatch.llm.tasks import BATCH_BYTES, Columns, rebatched, ship_package, stored, text_bytes
 from tillwatch.llm.texts import Texts
+from tillwatch.sources.scratch import materialize
 
 COUNTS = "node int, symbol long, route long, count long"
 SCORES = "n_tokens long, n_known long, base_score double, score double, mean_context double"
 # For sizing bins only: a block asks for about one count per this many bytes of prose.
 _BYTES_PER_QUESTION = 6
+_BATCHES_PER_OFFER = 64
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class SuffixTreeModel:
         ship_package(docs.sparkSession)
         texts = docs.select(text_bytes().alias("text"))
         tree, visits = _candidate_tree(texts, max_depth, min_share, min_count)
-        counts = stored(_count_transitions(texts, tree, visits))
+        counts = materialize(_count_transitions(texts, tree, visits))
         sums = [F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)]
         totals, followers, singles = _per_node(counts.groupBy("node").agg(*sums), tree)
         divergences = _divergences(counts, tree, totals, followers, singles, discount)
@@ -112,24 +115,29 @@ class SuffixTreeModel:
         tree, spark = self.tree, self.counts.sparkSession
         bins = bins_for(spark, blocks.size / _BYTES_PER_QUESTION + self.followers[tree.retained].sum())
         questions = Channel(bins, {"node": np.int32, "symbol": np.uint64, "block": np.int32, "slot": np.int32})
+        facts = Channel(bins, {"key": np.uint64, "count": np.int64})
 
         def ask(block: Block) -> pa.RecordBatch:
             node, symbol, route, _ = tree.transitions(Tokens.of(block.texts))
             sender = {"block": np.full(len(node), block.number), "slot": np.arange(len(node))}
             return questions.send(route * bins >> ROUTE_BITS, node=node, symbol=symbol, **sender)
 
-        def answer(parcels: pa.Table, known: pa.Table) -> pa.Table:
-            asked = questions.open(parcels)
-            row = places(_key(asked.node, asked.symbol), _key(known["node"].to_numpy(), known["symbol"].to_numpy()))
+        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in batched(batches, _BATCHES_PER_OFFER):
+                table = pa.Table.from_batches(some)
+                of_states = table.filter(tree.retained[table["node"].to_numpy()])
+                node, symbol, route, count = (column.to_numpy() for column in of_states.columns)
+                yield facts.send(route * bins >> ROUTE_BITS, key=_key(node, symbol), count=count)
+
+        def answer(from_blocks: pa.Table, from_model: pa.Table) -> pa.Table:
+            asked, known = questions.open(from_blocks), facts.open(from_model)
+            row = places(_key(asked.node, asked.symbol), known.key)
             seen = row >= 0
-            counts = known["count"].to_numpy()[row[seen]]
-            return pa.table(answers.send(asked.block[seen], slot=asked.slot[seen], count=counts))
+            return pa.table(answers.send(asked.block[seen], slot=asked.slot[seen], count=known.count[row[seen]]))
 
-        states = spark.createDataFrame(pa.table({"node": np.flatnonzero(tree.retained).astype(np.int32)}))
-        counts = self.counts.join(F.broadcast(states), "node", "left_semi")
-        counts = counts.withColumn("bin", F.shiftright(F.col("route") * bins, ROUTE_BITS)).drop("route")
-        asked = questions.deliver(blocks.scan(ask, PARCELS))
-        return answers.deliver(asked.groupBy("bin").cogroup(counts.groupBy("bin")).applyInArrow(answer, PARCELS))
+        asked = questions.deliver(blocks.scan(ask, PARCELS)).groupBy("bin")
+        offered = facts.deliver(self.counts.mapInArrow(offer, PARCELS)).groupBy("bin")
+        return answers.deliver(asked.cogroup(offered).applyInArrow(answer, PARCELS))
 
 
 def _key(nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -174,7 +182,8 @@ def _count_transitions(texts: DataFrame, tree: ContextTree, visits: int) -> Data
         example = np.zeros(len(keys), np.int64)
         example[codes] = np.arange(len(codes))
         node, symbol = reports.node[example], reports.symbol[example]
-        columns = [node, symbol.view(np.int64), tree.routes(node, symbol), np.bincount(codes, reports.count).astype(int)]
+        counts = np.bincount(codes, reports.count).astype(np.int64)
+        columns = [node, symbol.view(np.int64), tree.routes(node, symbol), counts]
         return pa.table(columns, ["node", "symbol", "route", "count"])
 
     return channel.deliver(_map_tokens(texts, report, PARCELS)).groupBy("bin").applyInArrow(add_up, COUNTS)
@@ -187,7 +196,12 @@ def _per_node(rows: DataFrame, tree: ContextTree) -> list[np.ndarray]:
 
 
 def _divergences(
-    counts: DataFrame, tree: ContextTree, totals: np.ndarray, followers: np.ndarray, singles: np.ndarray, discount: float
+    counts: DataFrame,
+    tree: ContextTree,
+    totals: np.ndarray,
+    followers: np.ndarray,
+    singles: np.ndarray,
+    discount: float,
 ) -> np.ndarray:
     """The Kullback-Leibler divergence of each node's next-symbol distribution from its parent's.
 
