@@ -60,7 +60,8 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_REMOVE_SHUFFLE_FILES)
     settings.set(_REMOVE_SHUFFLE_FILES, True)
     try:
-        return checkpoint(rows)
+        # The setting is read when a DataFrame is made.
+        return checkpoint(rows.select("*"))
     finally:
         settings.set(_REMOVE_SHUFFLE_FILES, before)
 
