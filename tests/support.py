@@ -16,7 +16,14 @@ from tillwatch.sources.scratch import local_table
 LEDGER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LEDGER_TYPES.items())
 FEED_SCHEMA = f"delivery_id bigint, batch_no int, {LEDGER_SCHEMA}"
 
-_SPARK_TYPES = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
+_SPARK_TYPES = {
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "BOOLEAN": "boolean",
+}
 _ORDINARY = {
     "step": 1,
     "type": "TRANSFER",
