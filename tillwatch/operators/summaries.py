@@ -107,7 +107,7 @@ def type_summary(
     }
     all_types = Window.partitionBy()
     return (
-        _totals_with_quantiles(transactions, activity, "type", _TYPICAL_AND_EXTREME)
+        _totals_with_quantiles(transactions, activity, "type", _TYPICAL_AND_EXTREME, shared)
         .select(
             "type",
             "txn_count",

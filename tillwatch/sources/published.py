@@ -28,8 +28,9 @@ class PublishedTable:
         """Where the current version lies. After a stop between the two moves, that is among the retired."""
         if files.is_complete(self.spark, self.path):
             return self.path
-        retired = [name for name in files.list_complete(self.spark, self._versions) if name.startswith(_RETIRED)]
-        switching = any(name.startswith(_STAGED) for name in files.list_names(self.spark, self._versions))
+        versions = files.list_complete(self.spark, self._versions)
+        retired = [name for name in versions if name.startswith(_RETIRED)]
+        switching = any(name.startswith(_STAGED) for name in versions)
         return f"{self._versions}/{retired[-1]}" if retired and switching else None
 
     def read(self) -> DataFrame:
