@@ -60,12 +60,12 @@ def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(spark,
 def test_every_sample_decodes_to_its_text(spark, segmenter, processor):
     draw = random.Random(0)
     texts = [prose(draw, draw.randint(1, 80)) for _ in range(40)] + ["  lead", "trail  ", "<s> <0x41>", " " * 40]
-    rows = [*enumerate(texts), *odd_rows()]
+    rows = [*enumerate([*texts, "ré" * 100_000]), *odd_rows()]
     docs = with_clashes(corpus(spark, rows), "ids").selectExpr("*", "coalesce(text, '') AS original")
     samples = defaultdict(set)
-    for row in segmenter.encode(docs).withColumn("decoded", segmenter.decode(spark, "ids")).collect():
+    for row in segmenter.encode(docs, verify=True).withColumn("decoded", segmenter.decode(spark, "ids")).collect():
         assert row.decoded == processor.decode(row.ids) == row.original and row.seed == "mine"
-        assert row.log_prob <= 0 and row.log_inclusion <= 0
+        assert row.decodes_to_text and row.log_prob <= 0 and row.log_inclusion <= 0
         samples[row.doc_id, row.original].add(tuple(row.ids))
     assert set(samples) == {(doc_id, text or "") for doc_id, text in rows}
     assert all(len(found) == 3 for (_, text), found in samples.items() if len(text) > 8)

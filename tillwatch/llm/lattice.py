@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tillwatch.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_offsets
+from tillwatch.llm.arrays import GOLDEN, mix, offsets_of, run_offsets
 from tillwatch.llm.texts import Texts
 
 # The chances of a node's edges are whole shares of this.
 CERTAIN = 2**32
+MAX_WORD_BYTES = 4096
 _SPACE_MARK = "▁"
+# The multiplier of Knuth's 64-bit linear congruential generator.
+_NEXT_STATE = np.uint64(6364136223846793005)
 # The length of a UTF-8 character by its first byte; 0 inside a character.
 _CHARACTER_BYTES = np.repeat(np.uint8([1, 0, 2, 3, 4]), [128, 64, 32, 16, 16])
 
@@ -36,9 +39,8 @@ class Vocabulary:
 
         probe = "A  \tﬁ "
         self.prefix = processor.normalize(probe).replace(_SPACE_MARK, " ").removesuffix(probe).encode()
-        spans_words = any(re.search(b"[^ ] ", piece) for piece in pieces.values())
-        if self.prefix not in (b"", b" ") or len(bytes_by_id) != 256 or spans_words:
-            raise ValueError("the model must have byte fallback, no normalization, and no piece across words")
+        if self.prefix not in (b"", b" ") or len(bytes_by_id) != 256:
+            raise ValueError("the model must have byte fallback and no normalization")
 
         spellings = pieces | bytes_by_id
         self.spellings = pa.array([spellings.get(number, b"") for number in numbers], pa.large_binary())
@@ -48,11 +50,21 @@ class Vocabulary:
         prefixes = sorted({piece[:length] for piece in pieces.values() for length in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         self.next_state = np.zeros((len(states), 256), np.min_scalar_type(len(states)))
+        self.holds_pair = np.zeros(2**16, bool)
+        self.holds_pair[[int.from_bytes(prefix[-2:]) for prefix in prefixes if len(prefix) > 1]] = True
         for prefix in prefixes[1:]:
             self.next_state[states[prefix[:-1]], prefix[-1]] = states[prefix]
         self.piece_of_state = np.full(len(states), -1, np.int32)
         self.piece_of_state[[states[piece] for piece in pieces.values()]] = ordinary
 
+    def spell(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        numbers = lists.flatten().fill_null(-1).to_numpy()
+        pieces = Texts.of(self.spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self.spellings)))))
+        texts = Texts(pieces.data, pieces.offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]).to_arrow()
+        bare = pc.binary_replace_slice(texts, 0, len(self.prefix), b"")
+        return pc.if_else(lists.is_valid(), pc.if_else(pc.starts_with(texts, self.prefix), bare, texts), None)
+
     def matches(self, data: np.ndarray, at: np.ndarray, room: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, shortest first: which of the positions have a piece of it within their room, and its id.
 
@@ -62,13 +74,14 @@ class Vocabulary:
         start, state = np.arange(len(at), dtype=np.int32), np.zeros(len(at), np.int32)
         while len(start):
             length = len(found) + 1
-            state = self.next_state.ravel()[state * 256 + data[at[start] + length - 1]].astype(np.int32)
-            piece = self.piece_of_state[state]
-            hits = start[piece >= 0]
-            found.append((length, hits, piece[piece >= 0]))
-            spelled[hits[character[hits] == length]] = True
-            alive = np.flatnonzero((state > 0) & (room[start] > length))
-            start, state = start[alive], state[alive]
+            state = self.next_state.take(state * 256 + data[length - 1 :].take(at.take(start))).astype(np.int32)
+            piece = self.piece_of_state.take(state)
+            whole = np.flatnonzero(piece >= 0)
+            hits = start.take(whole)
+            found.append((length, hits, piece.take(whole)))
+            spelled[hits] |= character.take(hits) == length
+            alive = np.flatnonzero((state > 0) & (room.take(start) > length))
+            start, state = start.take(alive), state.take(alive)
         return [(1, np.flatnonzero(~spelled), self.byte_ids[data[at[~spelled]]]), *found]
 
 
@@ -88,32 +101,42 @@ def vocabulary_for(model: bytes) -> Vocabulary:
 
 
 class Lattice:
-    """Byte ``p`` of the texts is at node ``node_at[p]``, whose edges are ``first_edge[node]`` up to the next node's.
+    """Every byte of the texts is at a node, whose edges are the pieces that can start there.
 
     An edge has a ``piece``, a ``length``, the exact ``log_chance`` that a path through its node takes it, and the
     ``limit`` below which a uniform number picks it or an earlier edge. A path's chance is proportional to the
-    product of its pieces' probabilities, raised to ``alpha``. Equal words share their nodes.
+    product of its pieces' probabilities, raised to ``alpha``.
+
+    Texts are cut into *words* between any two bytes that no piece holds side by side. Equal words share their nodes.
+    Each byte of the longest word costs a pass, so an unbroken run is also cut every :data:`MAX_WORD_BYTES`.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: Texts, alpha: float):
-        is_space = texts.data == 0x20
-        words, self._word_offsets = texts.split_before(is_space & np.diff(is_space, prepend=False))
+        cuts = np.ones(len(texts.data), bool)
+        cuts[1:] = ~vocabulary.holds_pair[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
+        words, self._word_offsets = texts.split_before(cuts)
+        if len(overlong := np.flatnonzero(words.lengths > MAX_WORD_BYTES)):
+            for word in overlong:
+                forced = np.arange(words.offsets[word], words.offsets[word + 1], MAX_WORD_BYTES)[1:]
+                for _ in range(3):
+                    forced -= _CHARACTER_BYTES[texts.data[forced]] == 0
+                cuts[forced] = True
+            words, self._word_offsets = texts.split_before(cuts)
         distinct, codes = words.distinct()
-        self.offsets, self._word_bounds = texts.offsets, words.offsets
+        self.offsets, self._word_bounds, self._spelled_at = texts.offsets, words.offsets, distinct.offsets[codes]
 
         # Nodes are numbered by their distance from their word's end, so that edges lead to earlier nodes.
         distance = np.repeat(distinct.offsets[1:], distinct.lengths) - np.arange(len(distinct.data))
         distance = distance.astype(np.min_scalar_type(distinct.lengths.max(initial=0)))
         at = np.argsort(distance, kind="stable").astype(np.int32)
-        node_of, room = np.zeros(len(at) + 1, np.int32), distance[at]
-        node_of[at] = np.arange(len(at))
-        self.node_at = node_of[ranges(distinct.offsets[codes], words.lengths)]
+        self._node_of, self._word_end, room = np.zeros(len(at) + 1, np.int32), len(at), distance[at]
+        self._node_of[at] = np.arange(len(at))
 
         self._lay_out_edges(vocabulary.matches(distinct.data, at, room), len(at))
         degrees = np.diff(self.first_edge)
-        targets = node_of[np.repeat(at, degrees) + self.length]
-        targets[self.length == np.repeat(room, degrees)] = len(at)
-        self._weigh_edges(alpha * vocabulary.log_probs[self.piece], targets, run_offsets(room))
+        self._target = self._node_of[np.repeat(at, degrees) + self.length]
+        self._target[self.length == np.repeat(room, degrees)] = self._word_end
+        self._weigh_edges((alpha * vocabulary.log_probs)[self.piece], run_offsets(room))
 
     def _lay_out_edges(self, matches: list[tuple[int, np.ndarray, np.ndarray]], nodes: int) -> None:
         """A node's longest piece comes first, as the likeliest to be picked."""
@@ -124,7 +147,7 @@ class Lattice:
             free[node] = edge = free[node] - 1
             self.piece[edge], self.length[edge] = piece, length
 
-    def _weigh_edges(self, weights: np.ndarray, targets: np.ndarray, levels: np.ndarray) -> None:
+    def _weigh_edges(self, weights: np.ndarray, levels: np.ndarray) -> None:
         """Sum over all completions, from the words' ends backward. This is the search's exact heuristic."""
         completions = np.zeros(len(self.first_edge))
         self.log_chance, self.limit = weights, np.zeros(len(weights), np.int64)
@@ -132,7 +155,7 @@ class Lattice:
             edges = slice(self.first_edge[low], self.first_edge[high])
             bounds = self.first_edge[low : high + 1] - edges.start
             firsts, degrees = bounds[:-1], np.diff(bounds)
-            through = weights[edges] + completions[targets[edges]]
+            through = weights[edges] + completions[self._target[edges]]
             best = np.maximum.reduceat(through, firsts)
             completions[low:high] = best + np.log(np.add.reduceat(np.exp(through - np.repeat(best, degrees)), firsts))
             self.log_chance[edges] = through - np.repeat(completions[low:high], degrees)
@@ -141,26 +164,26 @@ class Lattice:
         self.limit[self.first_edge[1:] - 1] = CERTAIN
 
     def edges_at(self, position: int) -> range:
-        node = self.node_at.item(position)
+        word = self._word_bounds.searchsorted(position, side="right") - 1
+        node = self._node_of.item(self._spelled_at.item(word) + position - self._word_bounds.item(word))
         return range(self.first_edge.item(node), self.first_edge.item(node + 1))
 
     def walk(self, seeds: np.ndarray) -> np.ndarray:
         """One random path through each text: the edge taken at each byte, or -1 where no piece starts.
 
-        A choice depends only on the text's seed and on the position within the text.
+        The choices in a word depend only on its text's seed and on its position within that text.
         """
-        taken = np.full(len(self.node_at), -1, np.int32)
-        position, stop = self._word_bounds[:-1], self._word_bounds[1:]
+        taken, position = np.full(self.offsets[-1], -1, np.int32), self._word_bounds[:-1]
         seeds = np.repeat(seeds - self.offsets[:-1].astype(np.uint64) * GOLDEN, np.diff(self._word_offsets))
+        node, state = self._node_of.take(self._spelled_at), mix(seeds + position.view(np.uint64) * GOLDEN)
         while len(position):
-            edge = self.first_edge[self.node_at[position]]
-            uniform = (mix(seeds + position.view(np.uint64) * GOLDEN) >> 32).view(np.int64)
-            passed = np.flatnonzero(uniform >= self.limit[edge])
+            edge, uniform = self.first_edge.take(node), (state >> 32).view(np.int64)
+            passed = np.flatnonzero(uniform >= self.limit.take(edge))
             while len(passed):
                 edge[passed] += 1
                 passed = passed[uniform[passed] >= self.limit[edge[passed]]]
-            taken[position] = edge
-            position = position + self.length[edge]
-            going = np.flatnonzero(position < stop)
-            position, stop, seeds = position[going], stop[going], seeds[going]
+            taken[position], node = edge, self._target.take(edge)
+            going = np.flatnonzero(node != self._word_end)
+            position = position.take(going) + self.length.take(edge.take(going))
+            node, state = node.take(going), state.take(going) * _NEXT_STATE + GOLDEN
         return taken

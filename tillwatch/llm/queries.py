@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.jaccard_join import JaccardJoin
@@ -42,10 +42,6 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents(spark, data_dir).select("doc_id", "text")
 
 
-def _text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
-
-
 def tokenizer_file(name: str) -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
@@ -105,15 +101,13 @@ def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sampled encodings of each document, with their scores and whether they decode to its text."""
-    segmenter = Segmenter(tokenizer_file("piece_bpe_32k.model"))
-    samples = segmenter.encode(_texts(spark, data_dir).withColumn("text_digest", F.xxhash64(_text_or_empty())))
-    intact = F.xxhash64(segmenter.decode(spark, "ids")) == F.col("text_digest")
-    return samples.withColumns({"n_tokens": F.size("ids"), "decodes_to_text": intact}).drop("text_digest")
+    samples = Segmenter(tokenizer_file("piece_bpe_32k.model")).encode(_texts(spark, data_dir), verify=True)
+    return samples.withColumn("n_tokens", F.size("ids"))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, and a digest of what is left."""
-    n_bytes = F.octet_length(_text_or_empty()).cast("long")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     found = RepeatFinder(window=200).find(_texts(spark, data_dir))
     return found.select(
         "doc_id",

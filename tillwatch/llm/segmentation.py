@@ -8,6 +8,7 @@ a set of paths has the noisy score of its best member, which can be drawn from t
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import random
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import list_array, mix, offsets_of
+from tillwatch.llm.arrays import bounded_slices, list_array, mix, offsets_of
 from tillwatch.llm.lattice import CERTAIN, Lattice, Vocabulary, vocabulary_for
 from tillwatch.llm.tasks import arrow_schema, rebatched, ship_package, text_bytes, widen
 from tillwatch.llm.texts import Texts
@@ -30,87 +31,108 @@ SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double"
 
 
 class _Path(NamedTuple):
+    """``surprisals[i]`` is the negated log probability of the first ``i`` edges."""
+
     edges: np.ndarray
-    log_prob: float
+    surprisals: np.ndarray
 
+    @property
+    def log_prob(self) -> float:
+        return -self.surprisals.item(-1)
 
-class _Paths(NamedTuple):
-    """All paths that begin with the edges ``prefix``, other than the one already ``emitted`` from among them.
 
-    ``cost`` is the negated noisy score of the best.
-    """
+class _Subtree(NamedTuple):
+    """All paths that begin with the edges ``prefix``, which lead to ``position``."""
 
-    cost: float
-    prefix: tuple[int, ...]
+    log_mass: float
+    prefix: list[int]
     position: int
-    log_prob: float
-    emitted: _Path | None
+
+
+class _Detours(NamedTuple):
+    """All paths that first leave an emitted ``path`` at one of its edges from ``low`` up to ``high``."""
+
+    path: _Path
+    low: int
+    high: int
+
+    @property
+    def share(self) -> float:
+        """Their share of the paths that follow ``path`` as far as ``low``."""
+        return -math.expm1(self.path.surprisals.item(self.low) - self.path.surprisals.item(self.high))
 
     @property
     def log_mass(self) -> float:
-        if self.emitted is None:
-            return self.log_prob
-        rest = -math.expm1(self.emitted.log_prob - self.log_prob)
-        return self.log_prob + math.log(rest) if rest > 0 else -math.inf
+        return math.log(share) - self.path.surprisals.item(self.low) if (share := self.share) > 0 else -math.inf
 
 
 class _Search:
-    """The perturbed A* search for one text.
+    """The perturbed A* search for one text. Its agenda holds disjoint sets of paths, each under the negated noisy
+    score of its best member.
 
-    The best path of an untouched set is a plain random completion of its prefix. Those are drawn for the whole
-    batch in advance, as ``walks``, so the search itself only visits the first few pieces.
+    The best path of a subtree is a plain random completion of its prefix. Those are drawn for the whole batch in
+    advance, as ``walks``, so the search itself takes only a few steps per sample.
     """
 
     def __init__(self, lattice: Lattice, text: int, walks: list[np.ndarray], seed: int):
         self._lattice, self._walks, self._random = lattice, walks, random.Random(seed)
         self._start, self._stop = lattice.offsets[text : text + 2].tolist()
+        self._agenda, self._serial = [], itertools.count()
 
     def run(self) -> tuple[list[_Path], float]:
         """One path per walk, best first, and the noisy score of the best path left over."""
-        agenda, found = [_Paths(-self._gumbel(0.0), (), self._start, 0.0, None)], []
-        while agenda:
-            paths = heapq.heappop(agenda)
-            if paths.emitted is not None:
-                parts = self._split(paths)
-            elif len(found) == len(self._walks):
-                return found, -paths.cost
-            else:
-                found.append(self._complete(paths, self._walks[len(found)]))
-                parts = [self._redrawn(paths._replace(emitted=found[-1]))]
-            for part in parts:
-                if part.cost < math.inf:
-                    heapq.heappush(agenda, part)
+        found = []
+        self._add_worse(_Subtree(0.0, [], self._start), than=-math.inf)
+        while self._agenda:
+            cost, _, paths = heapq.heappop(self._agenda)
+            if isinstance(paths, _Detours) and not (paths := self._narrow(paths, cost)):
+                continue
+            if len(found) == len(self._walks):
+                return found, -cost
+            found.append(path := self._complete(paths, self._walks[len(found)]))
+            self._add_worse(_Detours(path, len(paths.prefix), len(path.edges)), than=cost)
         return found, -math.inf
 
-    def _split(self, paths: _Paths) -> list[_Paths]:
-        """Divide a set by the next edge. One part, chosen by its mass, holds the best path and keeps its score."""
-        lattice, parts = self._lattice, []
-        for edge in lattice.edges_at(paths.position) if paths.position < self._stop else ():
-            emitted = paths.emitted if edge == paths.emitted.edges.item(len(paths.prefix)) else None
-            position, log_prob = paths.position + lattice.length.item(edge), paths.log_prob + lattice.log_chance.item(edge)
-            parts.append(_Paths(paths.cost, (*paths.prefix, edge), position, log_prob, emitted))
-        best = max(parts, key=lambda part: self._gumbel(part.log_mass), default=None)
-        return [part if part is best else self._redrawn(part) for part in parts]
-
-    def _complete(self, paths: _Paths, walk: np.ndarray) -> _Path:
+    def _add_worse(self, paths: _Subtree | _Detours, than: float) -> None:
+        """Draw the cost of a set's best path from a Gumbel distribution that is truncated at a known better one."""
+        if (log_mass := paths.log_mass) > -math.inf:
+            low, high = sorted([than, -self._gumbel(log_mass)])
+            heapq.heappush(self._agenda, (high + math.log1p(math.exp(low - high)), next(self._serial), paths))
+
+    def _narrow(self, detours: _Detours, cost: float) -> _Subtree | None:
+        """Choose, by mass, the subtree that holds the best of the detours, and put all others back."""
+        lattice, (path, low, high) = self._lattice, detours
+        surprisal = path.surprisals.item(low) - math.log1p(-self._random.random() * detours.share)
+        depth = min(int(path.surprisals.searchsorted(surprisal, side="right")), high) - 1
+        *prefix, taken = path.edges[: depth + 1].tolist()
+        position, before = self._start + sum(map(lattice.length.item, prefix)), -path.surprisals.item(depth)
+        subtrees = [
+            _Subtree(before + lattice.log_chance.item(edge), [*prefix, edge], position + lattice.length.item(edge))
+            for edge in lattice.edges_at(position)
+            if edge != taken
+        ]
+        best = max(subtrees, key=lambda subtree: self._gumbel(subtree.log_mass), default=None)
+        for others in (_Detours(path, low, depth), _Detours(path, depth + 1, high), *subtrees):
+            if others is not best:
+                self._add_worse(others, than=cost)
+        return best
+
+    def _complete(self, subtree: _Subtree, walk: np.ndarray) -> _Path:
         """Go on at random until the walk is met, which is at the next word at the latest, and then follow it."""
-        lattice, edges, position = self._lattice, list(paths.prefix), paths.position
+        lattice, edges, position = self._lattice, list(subtree.prefix), subtree.position
         while position < self._stop and walk.item(position) < 0:
             uniform = self._random.randrange(CERTAIN)
             edges.append(next(edge for edge in lattice.edges_at(position) if uniform < lattice.limit.item(edge)))
             position += lattice.length.item(edges[-1])
         rest = walk[position : self._stop]
         path = np.concatenate([np.array(edges, np.int32), rest.compress(rest >= 0)])
-        return _Path(path, float(lattice.log_chance.take(path).sum()))
+        surprisals = np.zeros(len(path) + 1)
+        np.negative(lattice.log_chance.take(path).cumsum(), out=surprisals[1:])
+        return _Path(path, surprisals)
 
     def _gumbel(self, location: float) -> float:
         return location - math.log(self._random.expovariate() or math.ulp(0))
 
-    def _redrawn(self, paths: _Paths) -> _Paths:
-        """The set with a new score, given that it is below the present one."""
-        low, high = sorted([paths.cost, -self._gumbel(paths.log_mass)])
-        return _Paths(high + math.log1p(math.exp(low - high)), *paths[1:])
-
 
 def _log_inclusion(log_prob: float, threshold: float) -> float:
     """The log chance that a path's noisy score exceeds the threshold."""
@@ -123,6 +145,7 @@ class Segmenter:
     """``model_path`` is a local SentencePiece model with byte fallback; it travels with the tasks.
 
     A segmentation's probability is proportional to the product of its pieces' probabilities raised to ``alpha``.
+    In an unbroken run of more than 4,096 bytes, a piece is made to end at about every 4,096th.
     """
 
     model_path: str
@@ -130,26 +153,30 @@ class Segmenter:
     alpha: float = 0.5
     seed: int = 0
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
         """One row per sampled segmentation of each whole text, with :data:`SAMPLES` in place of ``text``.
 
         A text's samples are distinct and numbered from 1; it has fewer only if no more exist. Weighting a sample by
         ``exp(log_prob - log_inclusion)`` gives unbiased estimates over all segmentations. Samples depend on ``seed``,
         ``doc_id`` and the text alone, so retries and repeated rows get the same. A null or empty text has one
-        sample without ids.
+        sample without ids. With ``verify``, ``decodes_to_text`` says whether decoding gives the text back.
         """
         if self.samples < 1:
             raise ValueError("samples must be positive")
-        model, added = self._model(docs.sparkSession), arrow_schema(SAMPLES)
+        ddl = f"{SAMPLES}, decodes_to_text boolean" if verify else SAMPLES
+        model, added = self._model(docs.sparkSession), arrow_schema(ddl)
 
         def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rebatched(batches, "text"):
-                text, *columns = self._sample(vocabulary_for(model), Texts.of(batch["text"]), batch["seed"].to_numpy())
+                vocabulary, texts = vocabulary_for(model), Texts.of(batch["text"])
+                text, *columns = self._sample(vocabulary, texts, batch["seed"].to_numpy())
+                if verify:
+                    columns.append(pc.equal(vocabulary.spell(columns[1]), texts.to_arrow().take(text)))
                 yield pa.record_batch(columns, schema=added).add_column(0, "row", batch["row"].take(text))
 
         others = F.struct("*").dropFields("text").alias("row")
         rows = docs.select(others, text_bytes().alias("text"), F.xxhash64(F.lit(self.seed), "doc_id").alias("seed"))
-        return widen(rows.mapInArrow(on_batches, f"{rows.select('row').schema.toDDL()}, {SAMPLES}"))
+        return widen(rows.mapInArrow(on_batches, f"{rows.select('row').schema.toDDL()}, {ddl}"))
 
     def decode(self, spark: SparkSession, ids: Column | str) -> Column:
         """The text that an array of ids spells; null for null. Control, unknown and null ids spell nothing.
@@ -159,13 +186,8 @@ class Segmenter:
         model = self._model(spark)
 
         def spell(lists: pa.Array) -> pa.Array:
-            vocabulary, numbers = vocabulary_for(model), lists.flatten().fill_null(-1).to_numpy()
-            foreign = (numbers < 0) | (numbers >= len(vocabulary.spellings))
-            pieces = Texts.of(vocabulary.spellings.take(pa.array(numbers, mask=foreign)))
-            bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            texts = Texts(pieces.data, pieces.offsets[bounds]).to_arrow()
-            bare = pc.binary_replace_slice(texts, 0, len(vocabulary.prefix), b"")
-            return pc.if_else(lists.is_valid(), pc.if_else(pc.starts_with(texts, vocabulary.prefix), bare, texts), None)
+            sizes = lists.value_lengths().fill_null(0).to_numpy()
+            return pa.concat_arrays([vocabulary_for(model).spell(lists[part]) for part in bounded_slices(sizes, 2**20)])
 
         return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
 
@@ -185,7 +207,8 @@ class Segmenter:
         walks = [lattice.walk(mix(seeds + number)) for number in range(self.samples)]
         for text, seed in enumerate(seeds.view(np.uint64).tolist()):
             paths, threshold = _Search(lattice, text, walks, seed).run()
-            rows += [(text, rank, *path, _log_inclusion(path.log_prob, threshold)) for rank, path in enumerate(paths, 1)]
-        places, ranks, edges, log_probs, log_inclusions = map(list, zip(*rows, strict=True))
-        ids = list_array(lattice.piece.take(np.concatenate(edges)), offsets_of([len(path) for path in edges]))
-        return [places, ranks, ids, log_probs, log_inclusions]
+            for rank, path in enumerate(paths, 1):
+                ids = lattice.piece.take(path.edges)
+                rows.append((text, rank, ids, path.log_prob, _log_inclusion(path.log_prob, threshold)))
+        places, ranks, ids, log_probs, log_inclusions = map(list, zip(*rows, strict=True))
+        return [places, ranks, list_array(np.concatenate(ids), offsets_of([*map(len, ids)])), log_probs, log_inclusions]
