@@ -9,7 +9,7 @@ from tests.support import assert_same_rows
 from tillwatch.llm.suffix_tree import SuffixTreeModel
 
 END = None
-SETTINGS = {"max_depth": 3, "min_share": 0.002, "min_count": 10, "min_divergence": 0.02, "discount": 0.8}
+SETTINGS = dict(max_depth=3, min_share=0.002, min_count=10, min_divergence=0.02, min_evidence=7, discount=0.8)
 
 
 def chain_text(draw):
@@ -42,7 +42,8 @@ class PlainTree:
         self.totals = {context: counts.total() for context, counts in self.after.items()}
         needed = max(SETTINGS["min_count"], SETTINGS["min_share"] * self.totals[()])
         frequent = [context for context, total in self.totals.items() if context and total >= needed]
-        passed = [context for context in frequent if self.divergence(context) >= SETTINGS["min_divergence"]]
+        bar, evidence = SETTINGS["min_divergence"], SETTINGS["min_evidence"]
+        passed = [each for each in frequent if self.divergence(each) >= max(bar, evidence / self.totals[each])]
         self.states = {context[start:] for context in passed for start in range(len(context))}
 
     def divergence(self, context):
@@ -87,11 +88,12 @@ def test_scores_equal_brute_force(spark, chain_rows, many_partitions):
 
 
 def test_only_informative_contexts_become_states(spark, model):
-    """No third word tells anything in the chain, and a second only before "b"."""
+    """In the chain a second word tells something only before "b", and a third only by accident."""
     scored = model.score(corpus(spark, enumerate(["e e e", "a b e"]))).orderBy("doc_id").collect()
     assert [row.mean_context for row in scored] == [4 / 4, 5 / 4]
-    assert model.tree.depths[model.tree.retained].max() == 2 < model.tree.depths.max()
-    assert model.tree.retained.mean() < 0.2
+    of_two, of_three = (model.tree.retained[model.tree.depths == depth] for depth in (2, 3))
+    assert of_two.sum() == 7 and len(of_two) > 40
+    assert of_three.mean() < 0.01 and len(of_three) > 100
 
 
 def test_held_out_text_is_likelier_than_under_the_root(spark, model, chain_rows):

@@ -55,13 +55,15 @@ class SuffixTreeModel:
         min_share: float = 1e-4,
         min_count: int = 20,
         min_divergence: float = 0.02,
+        min_evidence: float = 7.0,
         discount: float = 0.9,
     ) -> SuffixTreeModel:
         """Learn from all tokens of ``text``: its words, with A to Z lower-cased, and its end.
 
         A context of up to ``max_depth`` tokens is retained, with all its suffixes, if it precedes ``min_share`` of
-        the tokens and ``min_count`` at least, and if it diverges from its suffix by ``min_divergence``. Words are
-        told apart by 64-bit hashes. Without documents the model has only a root, to which all tokens are unknown.
+        the tokens and ``min_count`` at least, and if it diverges from its suffix by ``min_divergence`` nats per
+        token and by ``min_evidence`` in all, which chance seldom reaches. Words are told apart by 64-bit hashes.
+        Without documents the model has only a root, to which all tokens are unknown.
         """
         if not (0 < min_share <= 1 and 0 < discount < 1 and min_count >= 2):
             raise ValueError("min_share must lie in (0, 1], discount in (0, 1), and min_count must be at least 2")
@@ -72,7 +74,8 @@ class SuffixTreeModel:
         sums = [F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)]
         totals, followers, singles = _per_node(counts.groupBy("node").agg(*sums), tree)
         divergences = _divergences(counts, tree, totals, followers, singles, discount)
-        retained = (totals >= max(min_count, min_share * totals[0])) & (divergences >= min_divergence)
+        frequent = totals >= max(min_count, min_share * totals[0])
+        retained = frequent & (divergences >= min_divergence) & (divergences * totals >= min_evidence)
         for _ in range(max_depth):
             retained[tree.parents[retained]] = True
         retained[0] = True
