@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import GOLDEN, factorize, places, row_sums
+from tillwatch.llm.arrays import GOLDEN, factorize, places, row_sums, sort_order
 from tillwatch.llm.blocks import Block, Blocks
 from tillwatch.llm.contexts import FREQUENT_CONTEXTS, ROUTE_BITS, ContextTree, Tokens, frequent_contexts
 from tillwatch.llm.parcels import PARCELS, Channel, bins_for
@@ -24,7 +24,7 @@ from tillwatch.llm.tasks import BATCH_BYTES, Columns, rebatched, ship_package, s
 from tillwatch.llm.texts import Texts
 from tillwatch.sources.scratch import materialize
 
-COUNTS = "node int, symbol long, route long, count long"
+COUNTS = "node int, symbol long, count long"
 SCORES = "n_tokens long, n_known long, base_score double, score double, mean_context double"
 # For sizing bins only: a block asks for about one count per this many bytes of prose.
 _BYTES_PER_QUESTION = 6
@@ -129,7 +129,8 @@ class SuffixTreeModel:
             for some in batched(batches, _BATCHES_PER_OFFER):
                 table = pa.Table.from_batches(some)
                 of_states = table.filter(tree.retained[table["node"].to_numpy()])
-                node, symbol, route, count = (column.to_numpy() for column in of_states.columns)
+                node, symbol, count = (column.to_numpy() for column in of_states.columns)
+                route = tree.routes(node, symbol.view(np.uint64))
                 yield facts.send(route * bins >> ROUTE_BITS, key=_key(node, symbol), count=count)
 
         def answer(from_blocks: pa.Table, from_model: pa.Table) -> pa.Table:
@@ -184,10 +185,9 @@ def _count_transitions(texts: DataFrame, tree: ContextTree, visits: int) -> Data
         keys, codes = factorize(_key(reports.node, reports.symbol))
         example = np.zeros(len(keys), np.int64)
         example[codes] = np.arange(len(codes))
-        node, symbol = reports.node[example], reports.symbol[example]
         counts = np.bincount(codes, reports.count).astype(np.int64)
-        columns = [node, symbol.view(np.int64), tree.routes(node, symbol), counts]
-        return pa.table(columns, ["node", "symbol", "route", "count"])
+        sums = {"node": reports.node[example], "symbol": reports.symbol[example].view(np.int64), "count": counts}
+        return pa.table(sums).take(sort_order(reports.symbol[example]))
 
     return channel.deliver(_map_tokens(texts, report, PARCELS)).groupBy("bin").applyInArrow(add_up, COUNTS)
 
