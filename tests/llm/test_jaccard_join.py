@@ -48,6 +48,18 @@ def test_classes_and_links_equal_brute_force(spark, rows, join, many_partitions)
     assert bag(found) == classes_by_brute_force(rows, join.width, join.percent)
 
 
+def test_filled_in_templates_link_with_each_other_through_the_bare_one_or_not_at_all(spark):
+    def filled(template, fields, number):
+        return " ".join([*(f"{template}{at}" for at in range(90)), *(f"{number}.{at}" for at in range(fields))])
+
+    shapes = [("close", 2)] * 50 + [("loose", 10)] * 50 + [("bridged", 10)] * 50 + [("bridged", 0)]
+    rows = [(number, filled(*shape, number)) for number, shape in enumerate(shapes)]
+    expected = [(n, 0, 49) for n in range(50)] + [(n, n, 0) for n in range(50, 100)]
+    expected += [(n, 100, 1) for n in range(100, 150)] + [(150, 100, 50)]
+    found = JaccardJoin(1, 85).classes(corpus(spark, rows))
+    assert bag(found.select("doc_id", "component_id", "n_links")) == Counter(expected)
+
+
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(60)]
     texts = [words[:20], words[:17], words[30:50], words[30:46]]

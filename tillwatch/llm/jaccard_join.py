@@ -1,7 +1,9 @@
 """An exact Jaccard self-join of word shingle sets, through a token-group matrix (Li, Yu and Koudas, 2021).
 
 1. Shingles are counted over the corpus. A document with too many of its own can link with nothing.
-2. Identical sets are collapsed, and similar ones are put in groups of bounded size, each stored with its union.
+2. Sets of one size that agree in all their shared shingles compare alike with every other, and are collapsed. That
+   takes care of copies, and of templates that differ only in a name or a date, however many there are. Similar
+   sets are then put in groups of bounded size, each stored with its union.
 3. Two linked sets must share one of their rarest few shingles. The matrix of those tokens by groups names the
    groups that can hold a partner at all, so shared boilerplate brings no groups together.
 4. A set's overlap with such a group's union bounds its similarity to every member. Only groups that pass are
@@ -79,13 +81,18 @@ class JaccardJoin:
                 F.min(precedence).alias("leader"),
                 F.min("family").alias("family"),
                 F.min("n_shingles").alias("size"),
+                F.min(F.size("shared")).alias("overlap"),
             )
         )
         groups = stored(self._groups(linkable, nodes))
-        labels = stored(label_components(nodes.drop("family", "size"), self._links(groups)).drop("node"))
+        # Collapsed sets overlap in just their shared shingles, which may be too few to link them with each other.
+        apart = F.expr(f"100L * overlap < {self.percent:d} * (2 * size - overlap)")
+        n_links = F.col("n_links") - F.when(apart, F.col("copies") - 1).otherwise(0)
+        labels = label_components(nodes, self._links(groups)).select("digest", "leader", n_links.alias("n_links"))
         rows = ["node", "doc_id", "n_shingles"]
         alone = sets.where("digest IS NULL").select(*rows, precedence.alias("leader"), F.lit(0).alias("n_links"))
-        labelled = linkable.join(labels, "digest").select(*alone.columns).union(alone)
+        leader = F.when(F.col("n_links") > 0, F.col("leader")).otherwise(precedence).alias("leader")
+        labelled = linkable.join(stored(labels), "digest").select(*rows, leader, "n_links").union(alone)
         kept = F.col("node") == F.col("leader.node")
         return labelled.select(*rows, F.col("leader.doc_id").alias("component_id"), "n_links", kept.alias("kept"))
 
@@ -125,8 +132,8 @@ class JaccardJoin:
         by_rarity = np.argsort(holders, kind="stable")
         spare = len(tokens) * (100 - self.percent) // 100
         rarest = by_rarity[: spare + 1]
-        probes = tokens[rarest[holders[rarest] > 1]]
-        return xxhash.xxh3_128_digest(tokens), tokens[by_rarity[spare:]].max(), tokens[holders > 1], probes
+        shared, probes = tokens[holders > 1], tokens[rarest[holders[rarest] > 1]]
+        return xxhash.xxh3_128_digest(shared, seed=len(tokens)), tokens[by_rarity[spare:]].max(), shared, probes
 
     def _groups(self, sets: DataFrame, nodes: DataFrame) -> DataFrame:
         """One row per group, a large family being dealt into several."""
