@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, roc_auc
@@ -191,6 +192,11 @@ def test_a_raised_sample_limit_trains_where_frauds_filled_the_lower_one(examples
     assert train(rows, Undersampling(max_rows=300))
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, examples, training):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(SMALL_FOREST(training).transform(examples).collect()) == 2_000
+
+
 def test_named_queries_take_the_sample_limit_from_the_session(spark, awkward_dir):
     spark.conf.set(MAX_ROWS_SETTING, 3)
     try:

@@ -56,7 +56,10 @@ class RandomForest:
             seed=seed,
         )
         with cached(examples):
-            return cls(training.preparation, classifier.fit(examples))
+            model = classifier.fit(examples)
+        # The training summary holds the session, which cannot be sent to tasks once it has observed any metrics.
+        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return cls(training.preparation, model)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_probability``."""
