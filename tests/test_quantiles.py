@@ -6,7 +6,6 @@ import pytest
 from tests.support import assert_same_rows
 from tillwatch.operators.profiling import describe_numbers
 from tillwatch.operators.quantiles import MEDIAN, exact_quantiles
-from tillwatch.sources import scratch
 from tillwatch.sources.scratch import local_table
 
 LEVELS = {"lowest": 0, "p01": 0.01, "median": 0.5, "p95": 0.95, "highest": 1}
@@ -43,9 +42,7 @@ def test_quantiles_equal_those_of_a_full_sort(spark, max_bracket_values):
     assert {group: quantiles for group, *quantiles in found.select("g", *LEVELS).collect()} == expected
 
 
-def test_too_many_brackets_to_broadcast_give_the_same_quantiles(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 2)
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+def test_too_many_brackets_to_broadcast_give_the_same_quantiles(spark, tiny_broadcasts):
     groups = hard_groups()
     found = exact_quantiles(as_rows(spark, groups), ["x"], MEDIAN, ["g"], max_bracket_values=100)
     assert_same_rows(
