@@ -85,6 +85,18 @@ def test_a_window_may_span_a_month_of_hours(spark):
     assert_same_rows(found, [brute_force_history(row, lookback, EVENT_ORDER) for row in RECORDS])
 
 
+@pytest.mark.parametrize("slice_rows", [None, 400])
+def test_long_windows_add_up_every_step_once(spark, slice_rows):
+    lengths, amounts = (31, 32, 33, 720, 1024, 1090), [float(number**2) for number in range(2400)]
+    rows = ledger(spark, (transaction(n, step=1 + n // 2 * 3, amount=amount) for n, amount in enumerate(amounts)))
+    found = with_history(rows, [replace(SENDER, windows=lengths)], slice_rows=slice_rows)
+    expected = [
+        (n, *(sum(amounts[: n - n % 2][-2 * length :]) if n > 1 else None for length in lengths))
+        for n in range(len(amounts))
+    ]
+    assert_same_rows(found.select("row_id", *(f"orig_amount_sum_last_{length}" for length in lengths)), expected)
+
+
 def test_later_rows_never_change_earlier_features(spark):
     rows = ledger(spark, RECORDS)
     assert_same_rows(build_features(rows).where("step <= 50"), build_features(rows.where("step <= 50")))

@@ -7,7 +7,7 @@ from the same windows, run over one summary entry per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +19,8 @@ from tillwatch.operators.busy_accounts import MAX_CUTS, SLICE_KEYS, cuts_at, fin
 from tillwatch.schema import EVENT_ORDER
 
 _OWN, _INHERITED = "_own", "_inherited"
+# A long window is added up from runs of this many steps, runs of this many such runs, and so on.
+_STEPS_PER_RUN = 32
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Lookback:
     ``windows``. All are null where the account is null.
 
     A window holds the account's N latest active steps before the row's own, and is null if there is
-    none; its cost grows with N. With ``by_clock`` it holds the N hours before, and is 0 if they are empty.
+    none; its cost grows with log N. With ``by_clock`` it holds the N hours before, and is 0 if they are empty.
 
     ``opening`` is a digest of earlier transactions that are not among the rows.
     """
@@ -162,27 +164,46 @@ def _with_last_active_steps(
     closed = entries.withColumns(
         {
             "_count_so_far": F.when(closes_step, count_so_far),
-            "_step_sum": F.when(closes_step, F.sum("entry_sum").over(same_step)),
+            "_sum_of_1": F.when(closes_step, F.sum("entry_sum").over(same_step)),
         }
     )
 
-    steps_back = {"_count_so_far": [1, *(length + 1 for length in windows)], "_step_sum": range(1, max(windows) + 1)}
-    lags = {
-        f"{name}_{back}": F.expr(f"lag({name}, {back}) IGNORE NULLS").over(in_order)
-        for name, distances in steps_back.items()
-        for back in distances
-    }
-    recent = {}
+    def lagged(wanted: Iterable[tuple[str, int]]) -> dict[str, Column]:
+        return {f"{name}_{back}": F.expr(f"lag({name}, {back}) IGNORE NULLS").over(in_order) for name, back in wanted}
+
+    size = 1
+    while size * _STEPS_PER_RUN <= max(windows):
+        before = lagged((f"_sum_of_{size}", back) for back in range(size, size * _STEPS_PER_RUN, size))
+        run_sum = _added_to(f"_sum_of_{size}", *before)
+        size *= _STEPS_PER_RUN
+        closed = closed.withColumns(before).withColumn(f"_sum_of_{size}", run_sum).drop(*before)
+
+    lags, recent = lagged(("_count_so_far", length + 1) for length in (0, *windows)), {}
     for length in windows:
-        # Money is added step by step. A difference of running sums would carry the rounding of the whole past.
-        step_sums = ["_step_sum_1", *(f"coalesce(_step_sum_{back}, 0)" for back in range(2, length + 1))]
+        # Money is only ever added. A difference of running sums would carry the rounding of the whole past.
+        run_sums = lagged((f"_sum_of_{size}", back) for size, back in _runs_in(length))
+        lags |= run_sums
         recent[f"{part}_txn_count_last_{length}"] = F.expr(f"_count_so_far_1 - coalesce(_count_so_far_{length + 1}, 0)")
-        recent[f"{part}_amount_sum_last_{length}"] = F.expr(_sum_of(step_sums))
-    return closed.withColumns(lags).withColumns(recent).drop(*steps_back, *lags)
+        recent[f"{part}_amount_sum_last_{length}"] = _added_to(*run_sums)
+    return closed.withColumns(lags).withColumns(recent).select(*entries.columns, *recent)
+
+
+def _runs_in(length: int) -> Iterator[tuple[int, int]]:
+    """The runs that make up a window, latest first: the size of each, and how many steps back it ends."""
+    size, back = 1, 1
+    while length:
+        length, count = divmod(length, _STEPS_PER_RUN)
+        yield from ((size, back + size * number) for number in range(count))
+        size, back = size * _STEPS_PER_RUN, back + size * count
+
+
+def _added_to(first: str, *others: str) -> Column:
+    """A sum that is null only where its first term is."""
+    return F.expr(_sum_of([first, *(f"coalesce({name}, 0)" for name in others)]))
 
 
 def _sum_of(terms: Sequence[str]) -> str:
-    """A sum in nested halves. As one chain, the terms of a long window would overflow the JVM's stack."""
+    """A sum in nested halves, which keeps the expression shallow."""
     half = len(terms) // 2
     return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
 
