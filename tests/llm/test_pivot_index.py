@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpora import bag, component_ids, with_clashes
 from tillwatch.llm.pivot_index import PivotIndex
+from tillwatch.llm.vector_sketches import restore, sketch
 from tillwatch.sources.scratch import local_table
 
 
@@ -50,6 +51,23 @@ def test_a_third_of_the_rows_are_near_copies_and_many_are_equal(spark, tile_rows
     assert bag(found.drop("embedding")) == Counter(expected)
 
 
+@pytest.mark.parametrize("width", [1, 2, 63, 768])
+def test_a_sketch_lies_within_its_stated_error(width):
+    draw = np.random.default_rng(width)
+    vectors = unit(np.vstack([draw.normal(size=(200, width)), draw.standard_cauchy((200, width)), np.eye(width)]))
+    sketches, errors = sketch(vectors)
+    assert len(sketches[0].as_py()) == (width + 1) // 2
+    assert (np.linalg.norm(restore(sketches)[:, :width] - vectors, axis=1) < errors.to_numpy()).all()
+
+
+def test_full_vectors_go_only_to_the_list_that_holds_their_link(spark):
+    draw = np.random.default_rng(2)
+    originals = unit(draw.normal(size=(1000, 64)))
+    vectors = table(spark, enumerate(np.vstack([originals, turned(draw, originals[:50], 0.99)]).tolist()))
+    shortlist = PivotIndex()._shortlist(vectors.toDF("node", "key")).selectExpr("node", "size(pivots)")
+    assert bag(shortlist) == Counter((node, 1) for node in [*range(50), *range(1000, 1050)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
@@ -60,6 +78,11 @@ def test_odd_rows(spark):
     assert bag(found.where("leader = key").select("vec_id", "n_links", "component_id", "kept")) == Counter(expected)
 
 
+def test_vectors_that_differ_in_the_sign_of_a_zero_are_copies(spark):
+    found = PivotIndex().near_duplicates(table(spark, [(1, [-0.0, 1.0]), (2, [0.0, 1.0])])).drop("embedding")
+    assert bag(found) == Counter([(1, 1, 1, True), (2, 1, 1, False)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [3.0])]], ids=["no rows", "no direction", "one vector"])
 def test_nothing_to_link(spark, rows):
     assert [row.kept for row in PivotIndex().near_duplicates(table(spark, rows)).collect()] == [True] * len(rows)

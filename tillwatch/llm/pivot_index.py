@@ -2,12 +2,15 @@
 
 A vector is described by its nearest pivots, in order, and entered in the inverted list of each. Close vectors
 share most of their pivots. Within a list, pairs with enough shared pivots are verified by their exact cosine.
+
+The lists hold sketches of four bits per component. A full vector follows only into those lists in which its sketch
+leaves a link possible, so a vector without a close neighbor goes to none.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +21,13 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import list_array
 from tillwatch.llm.components import LINK_SUMMARY, label_components, summarize_links
 from tillwatch.llm.tasks import ship_package, stored, whole_row, widen
+from tillwatch.llm.vector_sketches import restore, sketch
 
 _CELLS_AT_ONCE = 2**19
+_DESCRIPTION = "permutation array<int>, sketch binary, error float"
+
+# Batches of pairs, each as two arrays of places in a list.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -55,9 +63,13 @@ class PivotIndex:
         usable = _has_direction(F.col("key"))
         distinct = rows.where(usable).groupBy("key").agg(F.count("*").alias("copies"), F.min("own_id").alias("leader"))
         nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-        labels = stored(label_components(nodes, self._links(nodes)).select("key", "n_links", "leader"))
+        # From here on, 128 bits stand for a vector.
+        digest = F.struct(F.xxhash64("key").alias("low"), F.xxhash64(F.lit(1), "key").alias("high"))
+        named = nodes.withColumn("digest", digest).drop("key")
+        labels = stored(label_components(named, self._links(nodes)).select("digest", "n_links", "leader"))
         alone = rows.where(~usable).withColumns({"n_links": F.lit(0), "leader": F.col("own_id")})
-        labelled = rows.where(usable).join(labels, "key").unionByName(alone)
+        linked = rows.where(usable).withColumn("digest", digest).join(labels, "digest").drop("digest")
+        labelled = linked.unionByName(alone)
         kept = F.col("own_id").eqNullSafe(F.col("leader"))
         return widen(labelled.select("row", "n_links", F.col("leader").alias("component_id"), kept.alias("kept")))
 
@@ -81,19 +93,34 @@ class PivotIndex:
         return candidates[apart]
 
     def _links(self, nodes: DataFrame) -> DataFrame:
+        vectors = stored(self._shortlist(nodes).join(nodes.select("node", "copies", "key"), "node"))
+        entries = vectors.withColumn("pivot", F.explode("pivots")).drop("pivots")
+        return self._search_lists(entries, self._verify, LINK_SUMMARY)
+
+    def _shortlist(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that may have a link, with their permutation and the ``pivots`` in whose lists to look for it."""
         pivots = self._pivots(nodes)
 
-        def permutations(keys: pa.Array) -> pa.Array:
-            nearest = _nearest_pivots(_unit_rows(keys, pivots.shape[1]), pivots, min(self.nearest, len(pivots)))
-            return list_array(nearest.ravel(), np.arange(len(keys) + 1) * nearest.shape[1])
+        def describe(keys: pa.Array) -> pa.Array:
+            vectors = _unit_rows(keys, pivots.shape[1])
+            nearest = _nearest_pivots(vectors, pivots, min(self.nearest, len(pivots)))
+            permutations = list_array(nearest.ravel(), np.arange(len(keys) + 1) * nearest.shape[1])
+            return pa.StructArray.from_arrays([permutations, *sketch(vectors)], ["permutation", "sketch", "error"])
+
+        description = F.arrow_udf(describe, _DESCRIPTION)("key").alias("description")
+        described = stored(nodes.select("node", description).select("node", "description.*"))
+        entries = described.withColumn("pivot", F.explode("permutation"))
+        found = self._search_lists(entries, self._screen, "node long, permutation array<int>, pivot int")
+        return stored(found.groupBy("node", "permutation").agg(F.collect_set("pivot").alias("pivots")))
 
-        def search(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
+    def _search_lists(self, entries: DataFrame, judge: Callable[[pa.Table, Pairs], pa.Table], ddl: str) -> DataFrame:
+        """The rows that ``judge`` makes of the entries and candidates of each pair of tiles."""
+
+        def search(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
             pivot, low_tile, high_tile = (part.as_py() for part in key)
-            return pa.Table.from_batches(self._search(entries.sort_by("node"), pivot, low_tile != high_tile))
+            members = members.sort_by("node")
+            return judge(members, self._candidates(members, pivot, low_tile != high_tile))
 
-        permutation = F.arrow_udf(permutations, "array<int>")("key").alias("permutation")
-        described = stored(nodes.select("node", "copies", "key", permutation))
-        entries = described.withColumn("pivot", F.explode("permutation"))
         # At most one row per pivot.
         lists = entries.groupBy("pivot").agg(F.ceil(F.count("*") / self.tile_rows).alias("tiles"))
         tiled = (
@@ -102,28 +129,42 @@ class PivotIndex:
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         )
-        return tiled.drop("tiles", "partner").groupBy("pivot", "low", "high").applyInArrow(search, LINK_SUMMARY)
+        return tiled.drop("tiles", "partner").groupBy("pivot", "low", "high").applyInArrow(search, ddl)
 
-    def _search(self, entries: pa.Table, pivot: int, across_tiles: bool) -> Iterator[pa.RecordBatch]:
+    def _candidates(self, entries: pa.Table, pivot: int, across_tiles: bool) -> Pairs:
         """A pair is in the list of every pivot it shares. It counts in the first in its earlier entry's order."""
-        nodes, copies, tiles = (entries[name].to_numpy() for name in ("node", "copies", "tile"))
-        keys = entries["key"].combine_chunks()
-        lengths = keys.value_lengths().to_numpy()
-        vectors = _unit_rows(keys, lengths.max())
-        permutations = entries["permutation"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        count, tiles = len(entries), entries["tile"].to_numpy()
+        permutations = entries["permutation"].combine_chunks().flatten().to_numpy().reshape(count, -1)
         pivots, local = np.unique(permutations, return_inverse=True)
-        listed = np.zeros((len(pivots), len(nodes)), np.uint8)
-        listed[local, np.arange(len(nodes))[:, None]] = 1
-        for part in _row_slices(len(nodes), len(nodes)):
+        listed = np.zeros((len(pivots), count), np.uint8)
+        listed[local, np.arange(count)[:, None]] = 1
+        for part in _row_slices(count, count):
             shared = listed[local[part]].sum(axis=1, dtype=np.uint8)
             left, right = np.nonzero(np.triu(shared >= min(self.min_shared, local.shape[1]), part.start + 1))
             left += part.start
             first_shared = permutations[left, listed[local[left], right[:, None]].argmax(axis=1)]
             ours = (first_shared == pivot) & ((tiles[left] != tiles[right]) == across_tiles)
-            ours &= lengths[left] == lengths[right]
-            left, right = left[ours], right[ours]
-            close = _cosines(vectors, left, right) >= self.threshold
-            yield summarize_links(nodes, copies, left[close], right[close])
+            yield left[ours], right[ours]
+
+    def _screen(self, entries: pa.Table, candidates: Pairs) -> pa.Table:
+        """Two linked vectors' sketches are no further apart than the vectors may be, plus both sketches' errors."""
+        directions, errors = restore(entries["sketch"].combine_chunks()), entries["error"].to_numpy().astype(float)
+        reach, wanted = math.sqrt(2 - 2 * self.threshold), np.zeros(len(entries), bool)
+        for left, right in candidates:
+            undecided = ~(wanted[left] & wanted[right])
+            left, right = left[undecided], right[undecided]
+            possible = 2 - 2 * _cosines(directions, left, right) <= (reach + errors[left] + errors[right]) ** 2
+            wanted[left[possible]] = wanted[right[possible]] = True
+        return entries.select(["node", "permutation", "pivot"]).filter(wanted)
+
+    def _verify(self, entries: pa.Table, candidates: Pairs) -> pa.Table:
+        nodes, copies, keys = entries["node"].to_numpy(), entries["copies"].to_numpy(), entries["key"].combine_chunks()
+        lengths = keys.value_lengths().to_numpy()
+        vectors, summaries = _unit_rows(keys, lengths.max()), []
+        for left, right in candidates:
+            close = (lengths[left] == lengths[right]) & (_cosines(vectors, left, right) >= self.threshold)
+            summaries.append(summarize_links(nodes, copies, left[close], right[close]))
+        return pa.Table.from_batches(summaries)
 
 
 def _has_direction(vector: Column) -> Column:
