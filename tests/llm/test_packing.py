@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import bag, corpus, odd_rows, prose, with_clashes
-from tillwatch.llm.byte_pairs import encoder_for
+from tillwatch.llm.byte_pairs import BytePairEncoder, encoder_for
 from tillwatch.llm.packing import Packer, best_fit_decreasing
 from tillwatch.llm.queries import tokenizer_file
 from tillwatch.llm.texts import Texts
@@ -43,6 +43,14 @@ def test_wordwise_encoding_equals_the_tokenizer(packer, tokenizer, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_batch_that_is_cut_in_several_parts_equals_the_tokenizer(packer, tokenizer):
+    draw, encoder = random.Random(1), BytePairEncoder(Path(packer.tokenizer_path).read_bytes())
+    for texts in (["", ""], ["", prose(draw, 70_000), "", *(prose(draw, 900) for _ in range(150)), ""], ["a b"]):
+        ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
+        found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @settings(deadline=None, database=None)
 @given(st.sampled_from([1, 7, 15, 16, 17]).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top)))))
 def test_the_tree_finds_the_tightest_window(case):

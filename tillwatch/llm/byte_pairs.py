@@ -58,21 +58,37 @@ class BytePairEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, and the offsets between texts."""
-        cuts, data = self._word_starts(texts), texts.data
-        after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
-        cuts[1:] |= after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
-        words, word_offsets = texts.split_before(cuts)
         known, spellings = self._known, self._spellings
-        coded = pa.concat_arrays([known, words.to_arrow()]).dictionary_encode()
-        new = Texts.of(coded.dictionary[len(known) :])
+        words, codes, word_offsets = self._code_words(texts, known)
+        new = Texts.of(words[len(known) :])
         ids = self._encode_distinct(new)
         new_spellings = list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), new.offsets))
         spellings = pa.concat_arrays([spellings, new_spellings])
-        if coded.dictionary.nbytes <= _MAX_KNOWN_BYTES:
-            self._known, self._spellings = coded.dictionary, spellings
-        encoded = spellings.take(coded.indices[len(known) :])
+        if words.nbytes <= _MAX_KNOWN_BYTES:
+            self._known, self._spellings = words, spellings
+        encoded = spellings.take(codes)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets].astype(np.int64)
 
+    def _code_words(self, texts: Texts, known: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """The distinct words, ``known`` first, each word's place among them, and the offsets between texts.
+
+        Cutting takes several bytes of memory per byte of text, so it is done a few texts at a time.
+        """
+        chunks, counts = [known], np.zeros(len(texts), np.int64)
+        for part in bounded_slices(texts.lengths, _BYTES_PER_CALL):
+            bounds = texts.offsets[part.start : part.stop + 1]
+            few = Texts(texts.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            cuts, data = self._word_starts(few), few.data
+            after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+            cuts[1:] |= after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+            words, word_offsets = few.split_before(cuts)
+            chunks.append(words.to_arrow())
+            counts[part] = np.diff(word_offsets)
+        # All chunks come back with the same dictionary, and empty ones are left out.
+        coded = pa.chunked_array(chunks).dictionary_encode().chunks or [known.dictionary_encode()]
+        codes = pa.concat_arrays([chunk.indices for chunk in coded])
+        return coded[-1].dictionary, codes[len(known) :], offsets_of(counts)
+
     def _word_starts(self, texts: Texts) -> np.ndarray:
         starts = (texts.data == ord(" ")) | (texts.data == ord("\n"))
         starts[texts.offsets[1:][texts.lengths > 0] - 1] = False

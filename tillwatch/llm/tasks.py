@@ -104,6 +104,8 @@ def rebatched(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH
             size += part_size
     if waiting:
         yield pa.concat_batches(waiting)
+    # The worker outlives its task, and would otherwise sit idle on all the memory that it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], ddl: str) -> DataFrame:
