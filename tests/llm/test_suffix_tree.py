@@ -9,7 +9,7 @@ from tests.support import assert_same_rows
 from tillwatch.llm.suffix_tree import SuffixTreeModel
 
 END = None
-SETTINGS = dict(max_depth=3, min_share=0.002, min_count=10, min_divergence=0.02, min_evidence=7, discount=0.8)
+SETTINGS = dict(max_depth=3, min_count=10, min_divergence=0.02, min_evidence=7, discount=0.8)
 
 
 def chain_text(draw):
@@ -40,7 +40,7 @@ class PlainTree:
             for context in contexts:
                 self.after[context][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        needed = max(SETTINGS["min_count"], SETTINGS["min_share"] * self.totals[()])
+        needed = SETTINGS["min_count"]
         frequent = [context for context, total in self.totals.items() if context and total >= needed]
         bar, evidence = SETTINGS["min_divergence"], SETTINGS["min_evidence"]
         passed = [each for each in frequent if self.divergence(each) >= max(bar, evidence / self.totals[each])]
@@ -81,7 +81,8 @@ def test_scores_equal_brute_force(spark, chain_rows, many_partitions):
     training, scored = chain_rows[:500] + odd_rows()[::2], chain_rows[400:] + odd_rows()
     plain = PlainTree(text for _, text in training)
     fitted = SuffixTreeModel.fit(corpus(spark, training).repartition(5), **SETTINGS)
-    assert fitted.training_tokens == plain.totals[()] and fitted.tree.retained.sum() == len(plain.states) + 1
+    assert fitted.training_tokens == plain.totals[()]
+    assert fitted.contexts.where("retained").count() == len(plain.states) + 1
     found = fitted.score(with_clashes(corpus(spark, scored), "score"), block_bytes=3000)
     found = found.select("doc_id", "row", "n_tokens", "n_known", "base_score", "score")
     assert_same_rows(found, [(doc_id, "mine", *plain.score(text)) for doc_id, text in scored])
@@ -91,11 +92,22 @@ def test_only_informative_contexts_become_states(spark, model):
     """In the chain a second word tells something only before "b", and a third only by accident."""
     scored = model.score(corpus(spark, enumerate(["e e e", "a b e"]))).orderBy("doc_id").collect()
     assert [row.mean_context for row in scored] == [4 / 4, 5 / 4]
-    of_two, of_three = (model.tree.retained[model.tree.depths == depth] for depth in (2, 3))
+    nodes = model.contexts.toPandas()
+    of_two, of_three = (nodes.retained[nodes.depth == depth] for depth in (2, 3))
     assert of_two.sum() == 7 and len(of_two) > 40
     assert of_three.mean() < 0.01 and len(of_three) > 100
 
 
+def test_a_rare_context_stays_a_state_however_large_the_corpus(spark):
+    """Among 600,000 tokens, "rare" occurs just often enough and "rarer" once too seldom."""
+    texts = ["rare bird"] * 20 + ["rarer fish"] * 19 + ["x y z " * 1000] * 200
+    fitted = SuffixTreeModel.fit(corpus(spark, enumerate(texts)))
+    scored = fitted.score(corpus(spark, enumerate(["new rare new", "new rarer new", "x y z " * 50])))
+    rare, rarer, common = scored.orderBy("doc_id").collect()
+    assert (rare.mean_context, rarer.mean_context) == (2 / 4, 1 / 4)
+    assert common.score == pytest.approx(math.log10(200 / 239 * 0.999**49 * 0.001), abs=0.01)
+
+
 def test_held_out_text_is_likelier_than_under_the_root(spark, model, chain_rows):
     scored = model.score(corpus(spark, chain_rows[500:])).collect()
     assert sum(row.score for row in scored) > 0.92 * sum(row.base_score for row in scored)

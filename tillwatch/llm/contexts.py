@@ -1,19 +1,25 @@
-"""Finding the contexts of a suffix tree in a batch of texts. A context is the few tokens before a position."""
+"""Finding the contexts of a suffix tree in a batch of texts. A context is the few tokens before a position.
+
+A context and the symbol after it make a *transition*, which is also the context, one token longer, of the next
+position. So a batch finds its contexts level by level, by asking which node each of its transitions leads to.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from tillwatch.llm.arrays import GOLDEN, factorize, mix, places, sort_order
+from tillwatch.llm.arrays import factorize, mix
 from tillwatch.llm.texts import Texts, Words
 
-FREQUENT_CONTEXTS = "context long, parent long, depth long, count long"
-ROUTE_BITS = 31
-_END = np.uint64(1)
+END = np.uint64(1)
+# What a batch is told of a transition that leads to a node. ``followers`` is 0 unless that node is a state.
+LINK_FIELDS = {"depth": np.int16, "slot": np.int32, "target": np.int64, "total": np.int64, "followers": np.int64}
+_TOKENS_PER_LANE = 100_000
 
 
 @dataclass(frozen=True)
@@ -28,80 +34,51 @@ class Tokens:
     def of(cls, texts: Texts) -> Tokens:
         words = Words.of(texts.lower())
         codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
-        return cls(np.append(words.vocabulary.hashes(), _END), codes, words.offsets + np.arange(len(texts) + 1))
-
-    def lengthen(self, positions: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts grown to ``depth`` tokens, and which can grow further. An end also marks a text's start."""
-        earlier = self.symbols[self.codes[positions - depth]]
-        return _prepend(contexts, earlier), earlier != _END
-
-
-def _prepend(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return mix(contexts * GOLDEN + symbols)
-
+        return cls(np.append(words.vocabulary.hashes(), END), codes, words.offsets + np.arange(len(texts) + 1))
 
-def frequent_contexts(tokens: Tokens, max_depth: int, min_share: float) -> pa.RecordBatch:
-    """Rows of :data:`FREQUENT_CONTEXTS` for the root and the contexts of at least ``min_share`` of these tokens."""
-    size = len(tokens.codes)
-    positions, parents = np.arange(size), np.zeros(size, np.uint64)
-    levels = [np.array([[0], [0], [0], [size]])]
-    for depth in range(1, max_depth + 1):
-        contexts, can_grow = tokens.lengthen(positions, parents, depth)
-        distinct, codes = factorize(contexts)
-        counts, parent_of = np.bincount(codes, minlength=len(distinct)), np.zeros(len(distinct), np.uint64)
-        parent_of[codes] = parents
-        frequent = counts >= min_share * size
-        level = np.stack([distinct.view(np.int64), parent_of.view(np.int64), np.full(len(counts), depth), counts])
-        levels.append(level[:, frequent])
-        growing = frequent[codes] & can_grow
-        positions, parents = positions[growing], contexts[growing]
-    return pa.record_batch(list(np.concatenate(levels, axis=1)), ["context", "parent", "depth", "count"])
 
+class Level(NamedTuple):
+    """The ``positions`` that have a node of one depth before them, and the slot of each one's transition.
 
-class Transitions(NamedTuple):
-    """The distinct pairs of a ``node`` and the ``symbol`` after it, in order of their ``route``, a short hash.
-
-    ``levels`` has, from the root down, the positions that reach that depth and the pair of each.
+    The other arrays describe the distinct transitions, by slot. ``link`` is the one that led to the node.
     """
 
+    positions: np.ndarray
+    slots: np.ndarray
+    link: np.ndarray
     node: np.ndarray
+    parent: np.ndarray
     symbol: np.ndarray
-    route: np.ndarray
-    levels: list[tuple[np.ndarray, np.ndarray]]
-
-    def counts(self) -> np.ndarray:
-        return sum(np.bincount(pairs, minlength=len(self.node)) for _, pairs in self.levels)
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """Nodes in order of depth, the root first. Only ``retained`` nodes are states; so are all their parents."""
-
-    contexts: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    retained: np.ndarray
-
-    def routes(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """A rare symbol's pairs travel together, which compresses well; a frequent one's are spread."""
-        frequent = places(_prepend(np.zeros_like(symbols), symbols), self.contexts) >= 0
-        return (mix(symbols + self.contexts[nodes * frequent]) >> 64 - ROUTE_BITS).astype(np.int64)
-
-    def transitions(self, tokens: Tokens) -> Transitions:
-        states = np.flatnonzero(self.retained)
-        positions, contexts = np.arange(len(tokens.codes)), np.zeros(len(tokens.codes), np.uint64)
-        pairs, levels = [np.arange(len(tokens.symbols))], [(positions, tokens.codes)]
-        for depth in range(1, self.depths[states].max() + 1):
-            contexts, can_grow = tokens.lengthen(positions, contexts, depth)
-            state = places(contexts, self.contexts[states])
-            known = state >= 0
-            distinct, codes = factorize(states[state[known]] << 32 | tokens.codes[positions[known]])
-            levels.append((positions[known], codes + sum(map(len, pairs))))
-            pairs.append(distinct)
-            positions, contexts = positions[known & can_grow], contexts[known & can_grow]
-        packed = np.concatenate(pairs)
-        nodes, symbols = packed >> 32, tokens.symbols[packed & 0xFFFFFFFF]
-        routes = self.routes(nodes, symbols)
-        order, rank = sort_order(routes), np.zeros(len(packed), np.int32)
-        rank[order] = np.arange(len(packed))
-        return Transitions(nodes[order], symbols[order], routes[order], [(at, rank[pair]) for at, pair in levels])
+    lanes: np.ndarray
+
+    def lane(self) -> np.ndarray:
+        """A rare symbol's transitions travel together, which compresses well; a frequent one's are spread."""
+        return (mix(self.node) % self.lanes).astype(np.int32)
+
+
+def route(symbols: np.ndarray, lanes: np.ndarray, bins: int) -> np.ndarray:
+    return (mix(symbols + lanes.astype(np.uint64)) >> 32) * np.uint64(bins) >> 32
+
+
+def descend(tokens: Tokens, links: SimpleNamespace | None, depth: int) -> Iterator[Level]:
+    """The levels from the root, node 0, down to ``depth``, given the :data:`LINK_FIELDS` of all above that."""
+    size, distinct = len(tokens.codes), len(tokens.symbols)
+    root, lanes = np.zeros(distinct, np.int64), np.ones(distinct, np.uint32)
+    level = Level(np.arange(size), tokens.codes, root, root, root, tokens.symbols, lanes.copy())
+    yield level
+    for above in range(depth):
+        told = np.flatnonzero(links.depth == above)
+        told_slots, place = links.slot[told], np.full(len(level.node), -1, np.int32)
+        place[told_slots] = np.arange(len(told))
+        if above == 0:
+            lanes[told_slots] = 1 + links.total[told] // _TOKENS_PER_LANE
+        going = np.flatnonzero(place[level.slots] >= 0)
+        # An end also marks a text's start, so the last one serves the first text.
+        positions = (level.positions[going] + 1) % size
+        pairs, slots = factorize(tokens.codes[positions].astype(np.int64) * len(place) + level.slots[going])
+        code, earlier = np.divmod(pairs, max(len(place), 1))
+        node_at, parent, link = np.zeros(size, np.int64), np.zeros(len(pairs), np.int64), told[place[earlier]]
+        node_at[level.positions] = level.node[level.slots]
+        parent[slots] = node_at[positions]
+        level = Level(positions, slots, link, links.target[link], parent, tokens.symbols[code], lanes[code])
+        yield level

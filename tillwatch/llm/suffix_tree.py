@@ -1,58 +1,63 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 The tree's states are word contexts of varying length. A context is kept only if it is frequent and predicts the
-next token differently from its own suffix. The states are few by construction and go to every task. Their
-next-token counts grow with the corpus and stay in a table, from which each block fetches those it needs.
+next token differently from its own suffix. Contexts and their next-token counts both grow with the corpus, so both
+stay in tables. These are grown level by level, and each block fetches from them just what it needs.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import GOLDEN, factorize, places, row_sums, sort_order
 from tillwatch.llm.blocks import Block, Blocks
-from tillwatch.llm.contexts import FREQUENT_CONTEXTS, ROUTE_BITS, ContextTree, Tokens, frequent_contexts
+from tillwatch.llm.contexts import END, LINK_FIELDS, Level, Tokens, descend, route
 from tillwatch.llm.parcels import PARCELS, Channel, bins_for
-from tillwatch.llm.tasks import BATCH_BYTES, Columns, rebatched, ship_package, stored, text_bytes
-from tillwatch.llm.texts import Texts
+from tillwatch.llm.tasks import BATCH_BYTES, Columns, arrow_schema, stored
 from tillwatch.sources.scratch import materialize
 
-COUNTS = "node int, symbol long, count long"
+COUNTS = "depth int, node long, parent long, symbol long, lane int, count long, target long"
 SCORES = "n_tokens long, n_known long, base_score double, score double, mean_context double"
-# For sizing bins only: a block asks for about one count per this many bytes of prose.
-_BYTES_PER_QUESTION = 6
+# For sizing bins only: on one level, a block asks at most about one question per this many bytes of prose.
+_BYTES_PER_QUESTION = 8
+_RECORDS_PER_BIN = 1_000_000
 _BATCHES_PER_OFFER = 64
+_QUESTION_FIELDS = {"node": np.int64, "symbol": np.uint64, "block": np.int32, "slot": np.int32}
+_FACT_FIELDS = {"node": np.int64, "symbol": np.uint64, "count": np.int64, "target": np.int64, "followers": np.int64}
+_ANSWER_FIELDS = {"depth": np.int16, "slot": np.int32, "count": np.int64}
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``counts`` says how often each symbol follows each node. The arrays hold, per node, its training tokens,
-    its distinct next symbols, and its divergence from its parent in nats per token."""
+    """``counts`` says how often each symbol follows each node, and which ``target`` node the two make, if any.
 
-    tree: ContextTree
+    ``contexts`` has a row for each node, with its ``depth``, its training tokens (``total``), its distinct next
+    symbols (``followers``) and its ``divergence`` from its ``parent`` in nats per token. Only ``retained`` nodes are
+    states; so are all their parents. The model's ``depth`` is that of its longest state.
+    """
+
+    contexts: DataFrame
     counts: DataFrame
-    totals: np.ndarray
-    followers: np.ndarray
-    divergences: np.ndarray
+    training_tokens: int
+    distinct_tokens: int
+    depth: int
     discount: float
 
-    @property
-    def training_tokens(self) -> int:
-        return int(self.totals[0])
-
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         max_depth: int = 4,
-        min_share: float = 1e-4,
         min_count: int = 20,
         min_divergence: float = 0.02,
         min_evidence: float = 7.0,
@@ -60,26 +65,21 @@ class SuffixTreeModel:
     ) -> SuffixTreeModel:
         """Learn from all tokens of ``text``: its words, with A to Z lower-cased, and its end.
 
-        A context of up to ``max_depth`` tokens is retained, with all its suffixes, if it precedes ``min_share`` of
-        the tokens and ``min_count`` at least, and if it diverges from its suffix by ``min_divergence`` nats per
-        token and by ``min_evidence`` in all, which chance seldom reaches. Words are told apart by 64-bit hashes.
-        Without documents the model has only a root, to which all tokens are unknown.
+        A context of up to ``max_depth`` tokens is retained, with all its suffixes, if it precedes ``min_count``
+        tokens at least, and if it diverges from its suffix by ``min_divergence`` nats per token and by
+        ``min_evidence`` in all, which chance seldom reaches. Words are told apart by 64-bit hashes.
+        Without documents all tokens are unknown to the model.
         """
-        if not (0 < min_share <= 1 and 0 < discount < 1 and min_count >= 2):
-            raise ValueError("min_share must lie in (0, 1], discount in (0, 1), and min_count must be at least 2")
-        ship_package(docs.sparkSession)
-        texts = docs.select(text_bytes().alias("text"))
-        tree, visits = _candidate_tree(texts, max_depth, min_share, min_count)
-        counts = materialize(_count_transitions(texts, tree, visits))
-        sums = [F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)]
-        totals, followers, singles = _per_node(counts.groupBy("node").agg(*sums), tree)
-        divergences = _divergences(counts, tree, totals, followers, singles, discount)
-        frequent = totals >= max(min_count, min_share * totals[0])
-        retained = frequent & (divergences >= min_divergence) & (divergences * totals >= min_evidence)
-        for _ in range(max_depth):
-            retained[tree.parents[retained]] = True
-        retained[0] = True
-        return cls(replace(tree, retained=retained), counts, totals, followers, divergences, discount)
+        if not (max_depth >= 0 and 0 < discount < 1 and min_count >= 2):
+            raise ValueError("discount must lie in (0, 1), max_depth must be at least 0 and min_count at least 2")
+        levels = _count_levels(Blocks.of(docs.select("text")), max_depth, min_count)
+        counts = _union(levels)
+        nodes = _divergences(counts, discount)
+        informative = (F.col("divergence") >= min_divergence) & (F.col("divergence") * F.col("total") >= min_evidence)
+        contexts = _with_ancestors(nodes.withColumn("retained", informative | (F.col("node") == 0)), len(levels))
+        # No node has more tokens or followers than the root.
+        sizes = contexts.where("retained").agg(F.max("total"), F.max("followers"), F.max("depth")).first()
+        return cls(contexts, counts, *(size or 0 for size in sizes), discount)
 
     def score(self, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> DataFrame:
         """Add :data:`SCORES` to every document. A null or empty text is one token, its end.
@@ -88,136 +88,198 @@ class SuffixTreeModel:
         predicts each token from the longest state that ends before it, smoothed by absolute discounting toward that
         state's parent. ``mean_context`` is the mean length of those states.
         """
-        tree, totals, followers, discount = self.tree, self.totals, self.followers, self.discount
-        blocks = Blocks.of(docs, block_bytes)
-        answers = Channel(blocks.limit, {"slot": np.int32, "count": np.int64})
+        deepest, discount, smoothed = self.depth, self.discount, self.training_tokens + self.distinct_tokens + 1
+        blocks, mail = Blocks.of(docs, block_bytes), []
+        links, answers = Channel(blocks.limit, LINK_FIELDS), Channel(blocks.limit, _ANSWER_FIELDS)
+        sizes = dict(self.contexts.groupBy("depth").agg(F.sum("followers")).collect())
+        for depth in range(deepest + 1):
+            above = [parcels.where("is_link") for parcels in mail]
+            mail.append(stored(_look_up(blocks, above, self._facts(depth), sizes.get(depth, 0))))
 
         def score_block(block: Block, received: pa.Table) -> Columns:
-            tokens, told = Tokens.of(block.texts), answers.open(received)
-            transitions = tree.transitions(tokens)
-            counts = np.bincount(told.slot, told.count, len(transitions.node))
-            (_, at_root), *deeper = transitions.levels
-            base = (counts[at_root] + 1) / (totals[0] + followers[0] + 1)
-            chance, depth = base.copy(), np.zeros(len(base), np.int32)
-            for positions, pairs in deeper:
-                node, own = transitions.node[pairs], np.maximum(counts[pairs] - discount, 0)
-                chance[positions] = (own + discount * followers[node] * chance[positions]) / totals[node]
-                depth[positions] += 1
+            tokens, linked = Tokens.of(block.texts), links.open(received.filter(received["is_link"]))
+            told = answers.open(received.filter(pc.invert(received["is_link"])))
+
+            def counts_at(depth: int, level: Level) -> np.ndarray:
+                here = told.depth == depth
+                return np.bincount(told.slot[here], told.count[here], len(level.node))[level.slots]
+
+            levels = enumerate(descend(tokens, linked, deepest))
+            at_root = counts_at(*next(levels))
+            base = (at_root + 1) / smoothed
+            chance, length = base.copy(), np.zeros(len(base), np.int32)
+            for depth, level in levels:
+                link = level.link[level.slots]
+                in_state = linked.followers[link] > 0
+                positions, link = level.positions[in_state], link[in_state]
+                own = np.maximum(counts_at(depth, level)[in_state] - discount, 0)
+                chance[positions] = (own + discount * linked.followers[link] * chance[positions]) / linked.total[link]
+                length[positions] += 1
             return {
                 "n_tokens": np.diff(tokens.offsets),
-                "n_known": row_sums(counts[at_root] > 0, tokens.offsets),
+                "n_known": row_sums(at_root > 0, tokens.offsets),
                 "base_score": row_sums(np.log10(base), tokens.offsets),
                 "score": row_sums(np.log10(chance), tokens.offsets),
-                "mean_context": row_sums(depth, tokens.offsets) / np.diff(tokens.offsets),
+                "mean_context": row_sums(length, tokens.offsets) / np.diff(tokens.offsets),
             }
 
-        return blocks.annotate(self._fetch_counts(blocks, answers), score_block, SCORES)
-
-    def _fetch_counts(self, blocks: Blocks, answers: Channel) -> DataFrame:
-        """A block asks once for each distinct transition, so a frequent word costs no more than a rare one."""
-        tree, spark = self.tree, self.counts.sparkSession
-        bins = bins_for(spark, blocks.size / _BYTES_PER_QUESTION + self.followers[tree.retained].sum())
-        questions = Channel(bins, {"node": np.int32, "symbol": np.uint64, "block": np.int32, "slot": np.int32})
-        facts = Channel(bins, {"key": np.uint64, "count": np.int64})
+        delivered = [
+            channel.deliver(_union(mail).where(F.col("is_link") == is_link)).withColumn("is_link", F.lit(is_link))
+            for channel, is_link in ((links, True), (answers, False))
+        ]
+        return blocks.annotate(_union(delivered), score_block, SCORES)
 
-        def ask(block: Block) -> pa.RecordBatch:
-            node, symbol, route, _ = tree.transitions(Tokens.of(block.texts))
-            sender = {"block": np.full(len(node), block.number), "slot": np.arange(len(node))}
-            return questions.send(route * bins >> ROUTE_BITS, node=node, symbol=symbol, **sender)
+    def _facts(self, depth: int) -> DataFrame:
+        """One level's counts, and once more, with a ``target``, those that lead toward a state.
 
-        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in batched(batches, _BATCHES_PER_OFFER):
-                table = pa.Table.from_batches(some)
-                of_states = table.filter(tree.retained[table["node"].to_numpy()])
-                node, symbol, count = (column.to_numpy() for column in of_states.columns)
-                route = tree.routes(node, symbol.view(np.uint64))
-                yield facts.send(route * bins >> ROUTE_BITS, key=_key(node, symbol), count=count)
-
-        def answer(from_blocks: pa.Table, from_model: pa.Table) -> pa.Table:
-            asked, known = questions.open(from_blocks), facts.open(from_model)
-            row = places(_key(asked.node, asked.symbol), known.key)
-            seen = row >= 0
-            return pa.table(answers.send(asked.block[seen], slot=asked.slot[seen], count=known.count[row[seen]]))
-
-        asked = questions.deliver(blocks.scan(ask, PARCELS)).groupBy("bin")
-        offered = facts.deliver(self.counts.mapInArrow(offer, PARCELS)).groupBy("bin")
-        return answers.deliver(asked.cogroup(offered).applyInArrow(answer, PARCELS))
+        All of the root's targets are given, since a symbol's total also says how many lanes it has.
+        """
+        nothing = [F.lit(0).cast("long").alias(name) for name in ("target", "followers")]
+        counts = self.counts.where(F.col("depth") == depth).select("node", "symbol", "lane", "count", *nothing)
+        targets = self.contexts.where((F.col("depth") == depth + 1) & (F.col("needed") | F.lit(depth == 0)))
+        followers = F.when(F.col("retained"), F.col("followers")).otherwise(0)
+        return counts.union(targets.select("prefix", "symbol", "lane", "total", "node", followers))
 
 
 def _key(nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return nodes.astype(np.uint64) * GOLDEN + symbols.view(np.uint64)
 
 
-def _map_tokens(texts: DataFrame, visit: Callable[[Tokens], pa.RecordBatch], ddl: str) -> DataFrame:
-    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (visit(Tokens.of(Texts.of(batch["text"]))) for batch in rebatched(batches, "text"))
-
-    return texts.mapInArrow(on_batches, ddl)
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> tuple[ContextTree, int]:
-    """A tree that holds every frequent context, and about how often its nodes are visited.
+def _ask(blocks: Blocks, above: list[DataFrame], channel: Channel, more: Callable[[Level], Columns]) -> DataFrame:
+    """Parcels with the transitions of the level below the links ``above``, and ``more`` about each.
 
-    A batch reports the contexts that have half the share in it, so less than half a share goes unreported
-    overall. That misses no frequent context, and leaves at most ``2 / min_share`` of each length to collect.
+    A block names each distinct transition once, so a frequent word costs no more than a rare one.
     """
-    reported = _map_tokens(texts, lambda tokens: frequent_contexts(tokens, max_depth, min_share / 2), FREQUENT_CONTEXTS)
-    sums = stored(reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
-    tokens = sums.agg(F.max("count")).first()[0] or 0
-    needed = max(min_count, min_share * tokens) - min_share / 2 * tokens
-    found = sums.where((F.col("depth") > 0) & (F.col("count") >= needed)).toArrow()
-    found = found.sort_by([("depth", "ascending"), ("context", "ascending")])
-    contexts, parents, depths, counts = (np.append(0, column.to_numpy()) for column in found.columns)
-    tree = ContextTree(contexts.view(np.uint64), places(parents, contexts), depths, np.ones(len(depths), bool))
-    return tree, tokens + int(counts.sum())
+    depth, links = len(above), Channel(blocks.limit, LINK_FIELDS)
 
+    def ask(block: Block, received: pa.Table | None = None) -> pa.RecordBatch:
+        [level] = deque(descend(Tokens.of(block.texts), links.open(received) if depth else None, depth), maxlen=1)
+        lane, slot = level.lane(), np.arange(len(level.node))
+        columns = {"node": level.node, "symbol": level.symbol, "lane": lane, "slot": slot, **more(level)}
+        return channel.send(route(level.symbol, lane, channel.bins), block=np.full(len(slot), block.number), **columns)
 
-def _count_transitions(texts: DataFrame, tree: ContextTree, visits: int) -> DataFrame:
-    channel = Channel(bins_for(texts.sparkSession, visits), {"node": np.int32, "symbol": np.uint64, "count": np.int32})
+    if not depth:
+        return channel.deliver(blocks.scan(ask, PARCELS))
+    mail = links.deliver(_union(above))
+    return channel.deliver(blocks.revisit(mail, lambda block, received: pa.table(ask(block, received)), PARCELS))
 
-    def report(tokens: Tokens) -> pa.RecordBatch:
-        found = tree.transitions(tokens)
-        to = found.route * channel.bins >> ROUTE_BITS
-        return channel.send(to, node=found.node, symbol=found.symbol, count=found.counts())
+
+def _count_levels(blocks: Blocks, max_depth: int, min_count: int) -> list[DataFrame]:
+    """For each depth, the :data:`COUNTS` of all contexts that occur ``min_count`` times.
+
+    None is missed, because a context without its last token occurs at least as often as with it.
+    """
+    levels, links, records = [], [], blocks.size / _BYTES_PER_QUESTION
+    while records:
+        rows = stored(_count_level(blocks, links, records, max_depth, min_count), materialize)
+        levels.append(rows.where("count > 0").drop("bin", "parcel"))
+        links.append(rows.where("bin IS NOT NULL").select("bin", "parcel"))
+        records = rows.where("target > 0").agg(F.sum("count")).first()[0]
+    return levels
+
+
+def _count_level(blocks: Blocks, above: list[DataFrame], records: float, max_depth: int, min_count: int) -> DataFrame:
+    """Rows of :data:`COUNTS` for the next level, and rows of parcels that tell the blocks about its targets."""
+    depth, bins = len(above), bins_for(blocks.table.sparkSession, records, _RECORDS_PER_BIN)
+    channel = Channel(bins, _QUESTION_FIELDS | {"parent": np.int64, "lane": np.int32, "count": np.int32})
+    links, ddl = Channel(blocks.limit, LINK_FIELDS), f"{COUNTS}, {PARCELS}"
+    schema = arrow_schema(COUNTS)
 
     def add_up(parcels: pa.Table) -> pa.Table:
         reports = channel.open(parcels)
         keys, codes = factorize(_key(reports.node, reports.symbol))
         example = np.zeros(len(keys), np.int64)
         example[codes] = np.arange(len(codes))
-        counts = np.bincount(codes, reports.count).astype(np.int64)
-        sums = {"node": reports.node[example], "symbol": reports.symbol[example].view(np.int64), "count": counts}
-        return pa.table(sums).take(sort_order(reports.symbol[example]))
-
-    return channel.deliver(_map_tokens(texts, report, PARCELS)).groupBy("bin").applyInArrow(add_up, COUNTS)
-
-
-def _per_node(rows: DataFrame, tree: ContextTree) -> list[np.ndarray]:
-    """Each column after ``node`` as an array over the tree's nodes."""
-    node, *columns = (column.to_numpy() for column in rows.toArrow().columns)
-    return [np.bincount(node, column, len(tree.parents)).astype(float) for column in columns]
-
-
-def _divergences(
-    counts: DataFrame,
-    tree: ContextTree,
-    totals: np.ndarray,
-    followers: np.ndarray,
-    singles: np.ndarray,
-    discount: float,
-) -> np.ndarray:
-    """The Kullback-Leibler divergence of each node's next-symbol distribution from its parent's.
+        counts, symbol = np.bincount(codes, reports.count).astype(np.int64), reports.symbol[example]
+        grows = (counts >= min_count) & ((symbol != END) | (depth == 0)) & (depth < max_depth)
+        # Node numbers that are small, and that differ between bins and between levels.
+        target = ((np.cumsum(grows) * bins + reports.to[0]) * max_depth + depth) * grows
+        sums = {name: getattr(reports, name)[example] for name in ("node", "parent", "lane")}
+        sums |= {"depth": np.full(len(keys), depth), "symbol": symbol.view(np.int64), "count": counts, "target": target}
+        askers = np.flatnonzero(grows[codes])
+        told = {"slot": reports.slot[askers], "target": target[codes[askers]], "total": counts[codes[askers]]}
+        told |= {"depth": np.full(len(askers), depth), "followers": np.zeros_like(askers)}
+        parts = [pa.table(sums, schema).take(sort_order(symbol)), pa.table(links.send(reports.block[askers], **told))]
+        return pa.concat_tables(parts, promote_options="default")
+
+    def own_counts(level: Level) -> Columns:
+        return {"parent": level.parent, "count": np.bincount(level.slots, minlength=len(level.node))}
+
+    return _ask(blocks, above, channel, own_counts).groupBy("bin").applyInArrow(add_up, ddl)
+
+
+def _look_up(blocks: Blocks, above: list[DataFrame], facts: DataFrame, fact_count: int) -> DataFrame:
+    """Parcels for the blocks, with the counts of their transitions on the next level and, apart, the links."""
+    depth, records = len(above), blocks.size / _BYTES_PER_QUESTION + fact_count
+    bins = bins_for(facts.sparkSession, records, _RECORDS_PER_BIN)
+    questions, offers = Channel(bins, _QUESTION_FIELDS), Channel(bins, _FACT_FIELDS)
+    links, answers = Channel(blocks.limit, LINK_FIELDS), Channel(blocks.limit, _ANSWER_FIELDS)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_PER_OFFER):
+            table = pa.Table.from_batches(some)
+            columns = {name: table[name].to_numpy() for name in table.column_names}
+            symbol = columns.pop("symbol").view(np.uint64)
+            yield offers.send(route(symbol, columns["lane"], bins), symbol=symbol, **columns)
+
+    def answer(from_blocks: pa.Table, from_model: pa.Table) -> pa.Table:
+        asked, known, parts = questions.open(from_blocks), offers.open(from_model), []
+        wanted = _key(asked.node, asked.symbol)
+        for channel, is_link in ((links, True), (answers, False)):
+            rows = np.flatnonzero((known.target > 0) == is_link)
+            place = places(wanted, _key(known.node[rows], known.symbol[rows]))
+            seen = np.flatnonzero(place >= 0)
+            row = rows[place[seen]]
+            told = {"depth": np.full(len(row), depth), "slot": asked.slot[seen], "count": known.count[row]}
+            if is_link:
+                told |= {"total": told["count"], "target": known.target[row], "followers": known.followers[row]}
+            parcels = pa.table(channel.send(asked.block[seen], **told))
+            parts.append(parcels.append_column("is_link", pa.repeat(is_link, len(parcels))))
+        return pa.concat_tables(parts)
+
+    asked = _ask(blocks, above, questions, lambda level: {}).groupBy("bin")
+    offered = offers.deliver(facts.mapInArrow(offer, PARCELS)).groupBy("bin")
+    return asked.cogroup(offered).applyInArrow(answer, f"{PARCELS}, is_link boolean")
+
+
+def _divergences(counts: DataFrame, discount: float) -> DataFrame:
+    """Each node with the Kullback-Leibler divergence of its next-symbol distribution from its parent's.
 
     Every token is judged by counts that leave it out. Plain counts would make any context look informative, since
     most words follow it only once.
     """
-    others = np.maximum(totals - 1, 1)
-    nodes = {"node": np.arange(len(totals), dtype=np.int32), "parent": tree.parents, "spare": discount * followers}
-    nodes = counts.sparkSession.createDataFrame(pa.table({**nodes, "others": others, "above": others[tree.parents]}))
-    repeated = counts.where("count > 1")
-    in_parent = repeated.select(F.col("node").alias("parent"), "symbol", F.col("count").alias("parent_count"))
+    count, followers, total = F.col("count"), F.col("followers"), F.col("total")
+    sums = [F.sum(count).alias("total"), F.count("*").alias("followers"), F.count_if(count == 1).alias("singles")]
+    nodes = stored(counts.groupBy("node", "parent", "depth").agg(*sums), materialize)
+    others = F.greatest(total - 1, F.lit(1))
+    sizes = nodes.join(nodes.select(F.col("node").alias("parent"), others.alias("above")), "parent")
+    repeated = counts.where("count > 1").select("node", "parent", "symbol", "count")
+    in_parent = repeated.select(F.col("node").alias("parent"), "symbol", count.alias("parent_count"))
+    joined = repeated.where("node > 0").join(in_parent, ["parent", "symbol"]).join(sizes.drop("parent"), "node")
     parent_chance = (F.col("parent_count") - 1) / F.col("above")
-    gain = F.log(((F.col("count") - 1 - discount) / parent_chance + F.col("spare")) / F.col("others"))
-    joined = repeated.where("node > 0").join(F.broadcast(nodes), "node").join(in_parent, ["parent", "symbol"])
-    [gains] = _per_node(joined.groupBy("node").agg(F.sum(F.col("count") * gain)), tree)
-    return (gains + singles * np.log(discount * np.maximum(followers - 1, 1) / others)) / np.maximum(totals, 1)
+    gain = F.log(((count - 1 - discount) / parent_chance + discount * followers) / others)
+    gains = joined.groupBy("node").agg(F.sum(count * gain).alias("gain"))
+    of_singles = F.col("singles") * F.log(discount * F.greatest(followers - 1, F.lit(1)) / others)
+    divergence = (F.coalesce("gain", F.lit(0.0)) + of_singles) / total
+    sources = counts.where("target > 0").selectExpr("target AS node", "node AS prefix", "symbol", "lane")
+    described = nodes.join(gains, "node", "left").join(sources, "node", "left")
+    return stored(described.withColumn("divergence", divergence).drop("gain", "singles"), materialize)
+
+
+def _with_ancestors(nodes: DataFrame, levels: int) -> DataFrame:
+    """Retain the suffixes of all retained nodes, and mark as ``needed`` the nodes by which a text reaches them."""
+    finished = []
+    for depth in reversed(range(levels)):
+        level = nodes.where(F.col("depth") == depth).withColumn("needed", F.col("retained"))
+        if finished:
+            below = finished[-1].where("needed")
+            upward = below.selectExpr("stack(2, parent, retained, prefix, false) AS (node, kept)")
+            level = level.join(upward.groupBy("node").agg(F.max("kept").alias("kept")), "node", "left")
+            marks = {"retained": F.expr("retained OR kept IS TRUE"), "needed": F.expr("needed OR kept IS NOT NULL")}
+            level = level.withColumns(marks).drop("kept")
+        finished.append(level)
+    return stored(_union(finished), materialize)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import tillwatch
 from tillwatch.llm.arrays import bounded_slices
 from tillwatch.sources import files
-from tillwatch.sources.scratch import checkpoint, new_folder
+from tillwatch.sources.scratch import Store, checkpoint, new_folder
 
 BATCH_BYTES = 4 * 2**20
 # Counted for every row, so that a batch of empty texts is bounded too.
@@ -54,14 +54,14 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows in the shared folder, and let Spark drop the shuffle files that led to them."""
+def stored(rows: DataFrame, store: Store = checkpoint) -> DataFrame:
+    """Keep the rows in the shared folder, and let Spark drop the shuffle files that led to them."""
     settings = rows.sparkSession.conf
     before = settings.get(_REMOVE_SHUFFLE_FILES)
     settings.set(_REMOVE_SHUFFLE_FILES, True)
     try:
         # The setting is read when a DataFrame is made.
-        return checkpoint(rows.select("*"))
+        return store(rows.select("*"))
     finally:
         settings.set(_REMOVE_SHUFFLE_FILES, before)
 
