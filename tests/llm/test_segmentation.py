@@ -72,6 +72,20 @@ def test_every_sample_decodes_to_its_text(spark, segmenter, processor):
     assert all(found == {()} for (_, text), found in samples.items() if not text)
 
 
+def test_a_long_unbroken_run_keeps_all_its_segmentations(spark, segmenter, processor):
+    text = "there" * 3000
+    spelled, log_probs = processor.normalize(text), vocabulary_for(Path(segmenter.model_path).read_bytes()).log_probs
+    sums = [0.0]
+    for stop in range(1, len(spelled) + 1):
+        pieces = [(start, processor.piece_to_id(spelled[start:stop])) for start in range(max(stop - 20, 0), stop)]
+        ways = [sums[start] + segmenter.alpha * log_probs[piece] for start, piece in pieces if piece]
+        sums.append(ways[0] + math.log(sum(math.exp(way - ways[0]) for way in ways)))
+    found = segmenter.encode(corpus(spark, [(1, text)]), verify=True).collect()
+    assert len(found) == 3 and all(row.decodes_to_text for row in found)
+    for row in found:
+        assert row.log_prob == pytest.approx(segmenter.alpha * log_probs[row.ids].sum() - sums[-1], abs=1e-6)
+
+
 def test_samples_follow_the_row_key_and_not_the_batch(spark, segmenter):
     text = prose(random.Random(1), 40)
     docs = corpus(spark, [(number, text[: 100 + number % 2]) for number in range(30)])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,9 @@ from tillwatch.llm.texts import Texts
 
 # The chances of a node's edges are whole shares of this.
 CERTAIN = 2**32
-MAX_WORD_BYTES = 4096
+# Few words are longer than this, and an array operation on so few costs more than a plain loop.
+_ARRAY_PASSES = 4096
+_NODES_PER_CHUNK = 4096
 _SPACE_MARK = "▁"
 # The multiplier of Knuth's 64-bit linear congruential generator.
 _NEXT_STATE = np.uint64(6364136223846793005)
@@ -108,20 +112,13 @@ class Lattice:
     product of its pieces' probabilities, raised to ``alpha``.
 
     Texts are cut into *words* between any two bytes that no piece holds side by side. Equal words share their nodes.
-    Each byte of the longest word costs a pass, so an unbroken run is also cut every :data:`MAX_WORD_BYTES`.
+    A word is never cut, however long: its sums are carried from one chunk of nodes to the next.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: Texts, alpha: float):
         cuts = np.ones(len(texts.data), bool)
         cuts[1:] = ~vocabulary.holds_pair[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
         words, self._word_offsets = texts.split_before(cuts)
-        if len(overlong := np.flatnonzero(words.lengths > MAX_WORD_BYTES)):
-            for word in overlong:
-                forced = np.arange(words.offsets[word], words.offsets[word + 1], MAX_WORD_BYTES)[1:]
-                for _ in range(3):
-                    forced -= _CHARACTER_BYTES[texts.data[forced]] == 0
-                cuts[forced] = True
-            words, self._word_offsets = texts.split_before(cuts)
         distinct, codes = words.distinct()
         self.offsets, self._word_bounds, self._spelled_at = texts.offsets, words.offsets, distinct.offsets[codes]
 
@@ -151,13 +148,18 @@ class Lattice:
         """Sum over all completions, from the words' ends backward. This is the search's exact heuristic."""
         completions = np.zeros(len(self.first_edge))
         self.log_chance, self.limit = weights, np.zeros(len(weights), np.int64)
-        for low, high in zip(levels[:-1], levels[1:], strict=True):
+        *near, far = levels[: _ARRAY_PASSES + 1].tolist()
+        for low, high in pairwise([*near, *range(far, levels[-1], _NODES_PER_CHUNK), levels[-1]]):
             edges = slice(self.first_edge[low], self.first_edge[high])
             bounds = self.first_edge[low : high + 1] - edges.start
             firsts, degrees = bounds[:-1], np.diff(bounds)
+            if low >= far:
+                _carry_sums(completions, low, bounds, weights[edges], self._target[edges])
             through = weights[edges] + completions[self._target[edges]]
-            best = np.maximum.reduceat(through, firsts)
-            completions[low:high] = best + np.log(np.add.reduceat(np.exp(through - np.repeat(best, degrees)), firsts))
+            if low < far:
+                best = np.maximum.reduceat(through, firsts)
+                scaled = np.exp(through - np.repeat(best, degrees))
+                completions[low:high] = best + np.log(np.add.reduceat(scaled, firsts))
             self.log_chance[edges] = through - np.repeat(completions[low:high], degrees)
             shares = offsets_of((np.exp(self.log_chance[edges]) * CERTAIN).astype(np.int64))
             self.limit[edges] = shares[1:] - np.repeat(shares[firsts], degrees)
@@ -176,7 +178,9 @@ class Lattice:
         taken, position = np.full(self.offsets[-1], -1, np.int32), self._word_bounds[:-1]
         seeds = np.repeat(seeds - self.offsets[:-1].astype(np.uint64) * GOLDEN, np.diff(self._word_offsets))
         node, state = self._node_of.take(self._spelled_at), mix(seeds + position.view(np.uint64) * GOLDEN)
-        while len(position):
+        for _ in range(_ARRAY_PASSES):
+            if not len(position):
+                break
             edge, uniform = self.first_edge.take(node), (state >> 32).view(np.int64)
             passed = np.flatnonzero(uniform >= self.limit.take(edge))
             while len(passed):
@@ -186,4 +190,25 @@ class Lattice:
             going = np.flatnonzero(node != self._word_end)
             position = position.take(going) + self.length.take(edge.take(going))
             node, state = node.take(going), state.take(going) * _NEXT_STATE + GOLDEN
+        for unfinished in zip(position.tolist(), node.tolist(), state.tolist(), strict=True):
+            self._finish_word(taken, *unfinished)
         return taken
+
+    def _finish_word(self, taken: np.ndarray, position: int, node: int, state: int) -> None:
+        """Go on with :meth:`walk` in one long word, making the same choices."""
+        multiplier, increment = int(_NEXT_STATE), int(GOLDEN)
+        while node != self._word_end:
+            edge = self.first_edge.item(node)
+            while state >> 32 >= self.limit.item(edge):
+                edge += 1
+            taken[position], node = edge, self._target.item(edge)
+            position, state = position + self.length.item(edge), (state * multiplier + increment) % 2**64
+
+
+def _carry_sums(sums: np.ndarray, first: int, bounds: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> None:
+    """Fill in the log ``sums`` from node ``first`` on, one by one, since each may build on those just before it."""
+    edges = list(zip(weights.tolist(), targets.tolist(), strict=True))
+    for node, (low, high) in enumerate(pairwise(bounds.tolist()), first):
+        through = [weight + sums.item(target) for weight, target in edges[low:high]]
+        best = max(through)
+        sums[node] = best + math.log(sum([math.exp(each - best) for each in through]))

@@ -145,7 +145,6 @@ class Segmenter:
     """``model_path`` is a local SentencePiece model with byte fallback; it travels with the tasks.
 
     A segmentation's probability is proportional to the product of its pieces' probabilities raised to ``alpha``.
-    In an unbroken run of more than 4,096 bytes, a piece is made to end at about every 4,096th.
     """
 
     model_path: str
