@@ -59,6 +59,18 @@ def test_many_rules_in_several_files_equal_brute_force(spark):
     assert len(index.files) > 2 and bag(judged.select("host", "path", "rule", "verdict")) == expected
 
 
+def test_tasks_write_the_index_without_collecting_the_rules(spark, monkeypatch):
+    hosts = [f"host{number}.test" for number in range(30)]
+    rules = rule_table(spark, [("block", host) for host in hosts])
+    with monkeypatch.context() as patch:
+        for name in ("toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(rules), name, lambda *_: pytest.fail("the rules were collected"))
+        index = UrlFilter.build(rules, file_bytes=40)
+    judged = index.judge(pages(spark, [f"http://{host}/" for host in hosts]))
+    assert 1 < len(index.files) <= index.shards
+    assert bag(judged.select("rule", "verdict")) == Counter((host, "block") for host in hosts)
+
+
 def test_colliding_digests_are_settled_by_the_stored_strings(tmp_path):
     entries = pa.table({"digest": [-3, 7, 7, 9], "rule": ["a/", "b/", "c/", "d/"], "allows": [True, False] * 2})
     with pa.ipc.new_file(str(tmp_path / "index"), entries.schema) as writer:

@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import ranges, run_offsets
-from tillwatch.llm.tasks import share_file, ship_package, stored, whole_row, widen
-from tillwatch.sources.scratch import local_table
+from tillwatch.llm.tasks import ship_package, stored, whole_row, widen
+from tillwatch.sources.files import locate
+from tillwatch.sources.scratch import local_table, new_folder
 
 ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 # A digest, a string offset and a verdict.
 _BYTES_PER_RULE = 13
+_ARROW_FILE_END = "ARROW1"
 
 
 class DigestArray:
@@ -54,14 +56,13 @@ class UrlFilter:
     path_lengths: list[int]
 
     @classmethod
-    def build(cls, rules: DataFrame, file_bytes: int = 64 * 2**20, max_index_bytes: int = 16 * 2**30) -> UrlFilter:
+    def build(cls, rules: DataFrame, file_bytes: int = 64 * 2**20, max_index_bytes: int | None = None) -> UrlFilter:
         """Index a table of ``verdict`` (allow or block) and ``rule`` (a host, and optionally the start of a path).
 
-        Spark hashes and sorts the rules. They are measured, and published as files of about ``file_bytes``, one
-        at a time, so that no process holds more. Every executor keeps all files on disk, up to ``max_index_bytes``.
+        Tasks hash and sort the rules, and write them to the shared folder as files of about ``file_bytes``.
+        Spark copies all files to every machine's disk; ``max_index_bytes``, if given, refuses a larger index.
         Rows without a host are ignored, and a rule that is listed with both verdicts blocks.
         """
-        spark = rules.sparkSession
         host, path = F.substring_index("rule", "/", 1), F.regexp_extract("rule", "(?s)/.*", 0)
         allows = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == ALLOW).otherwise(
             F.raise_error(F.concat(F.lit("the verdict must be allow or block in the rule "), "rule"))
@@ -73,15 +74,10 @@ class UrlFilter:
             F.collect_set(_depth(host)),
             F.collect_set(F.length(path)),
         ).first()
-        if size > max_index_bytes:
+        if max_index_bytes is not None and size > max_index_bytes:
             raise ValueError(f"the rules need {size} bytes of disk on every executor; raise max_index_bytes")
-        shards, files = size // file_bytes + 1, {}
-        entries = entries.withColumn("digest", F.xxhash64("rule"))
-        for shard in range(shards):
-            table = entries.where(F.pmod("digest", F.lit(shards)) == shard).orderBy("digest").toArrow()
-            if len(table):
-                files[shard] = _publish(spark, table)
-        return cls(files, shards, sorted(depths), sorted(lengths))
+        shards = size // file_bytes + 1
+        return cls(_publish(entries, shards), shards, sorted(depths), sorted(lengths))
 
     def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
         """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` (or null) and the ``verdict``.
@@ -147,11 +143,28 @@ def _depth(host: Column) -> Column:
     return F.regexp_count(host, F.lit(r"\.")) + 1
 
 
-def _publish(spark: SparkSession, entries: pa.Table) -> str:
-    """Send the entries to every executor, present and future, as one uncompressed Arrow file. Returns its name."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, entries.schema) as writer:
-        writer.write_table(entries.combine_chunks())
-    path = share_file(spark, ".arrow", sink.getvalue().to_pybytes())
-    spark.sparkContext.addFile(path)
-    return path.rpartition("/")[2]
+def _publish(entries: DataFrame, shards: int) -> dict[int, str]:
+    """Give every executor, present and future, one uncompressed Arrow file per shard. Returns their names.
+
+    Spark's text writer stores the files, since it reaches any file system and commits only one attempt of a task.
+    A file is its single line, and the line separator supplies the file's closing mark.
+    """
+    spark, names = entries.sparkSession, {}
+
+    def as_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_file(sink, batches[0].schema) as writer:
+                writer.write_batch(pa.concat_batches(batches))
+            yield pa.record_batch({"line": [sink.getvalue()[: -len(_ARROW_FILE_END)].to_pybytes()]})
+
+    hashed, folder = entries.withColumn("digest", F.xxhash64("rule")), f"{new_folder(spark, 'index')}/shards"
+    dealt = hashed.repartitionById(shards, F.pmod("digest", F.lit(shards)).cast("int")).sortWithinPartitions("digest")
+    lines = dealt.mapInArrow(as_line, "line binary").select(F.col("line").cast("string"))
+    lines.write.text(folder, compression="none", lineSep=_ARROW_FILE_END)
+    file_system, location = locate(spark, folder)
+    for status in file_system.listStatus(location):
+        if (name := status.getPath().getName()).startswith("part-") and status.getLen():
+            spark.sparkContext.addFile(status.getPath().toString())
+            names[int(name.split("-")[1])] = name
+    return names
