@@ -1,11 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import corpus, odd_rows, with_clashes, words_of
 from tests.support import assert_same_rows
+from tillwatch.llm.parcels import Channel
 from tillwatch.llm.suffix_tree import SuffixTreeModel
 
 END = None
@@ -117,3 +122,32 @@ def test_empty_tables(spark, model):
     assert model.score(corpus(spark, [])).count() == 0
     row = SuffixTreeModel.fit(corpus(spark, [])).score(corpus(spark, [(1, "never seen")])).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0.0, 0.0)
+
+
+def test_fitting_leaves_neither_texts_nor_links_on_disk(spark, chain_rows):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    fitted = SuffixTreeModel.fit(corpus(spark, chain_rows[:50]), max_depth=1)
+    left = set(shared.rglob("part-*")) - before
+    assert {path.suffix for path in left} == {".parquet"}
+    blobs = [column for path in left for column in pq.ParquetFile(path).read().columns if column.type == pa.binary()]
+    assert all(column.null_count == len(column) for column in blobs)
+    assert fitted.counts.where("depth = 0").groupBy().sum("count").first()[0] == fitted.training_tokens
+
+
+def test_scoring_shuffles_only_the_mail_and_keeps_the_texts_on_request(spark, model, chain_rows):
+    docs = corpus(spark, chain_rows[500:520]).repartition(4)
+    whole, bare = model.score(docs), model.score(docs, keep_text=False)
+    assert bare._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert_same_rows(whole.select("doc_id", "text"), chain_rows[500:520])
+    assert_same_rows(bare, whole.drop("text"))
+
+
+def test_rising_slots_arrive_whole_and_take_less_room():
+    slots = np.arange(20_000)
+    to = np.random.default_rng(0).integers(4, size=len(slots))
+    plain, stepped = Channel(4, {"slot": np.int32}), Channel(4, {"slot": np.int32}, rising=["slot"])
+    parcels = pa.table(stepped.send(to, slot=slots))
+    opened = stepped.open(parcels)
+    assert sorted(zip(opened.slot, opened.to)) == list(zip(slots, to))
+    assert parcels.nbytes < 0.7 * plain.send(to, slot=slots).nbytes

@@ -6,8 +6,9 @@ block means the same in every pass and after every retry, whatever the documents
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,21 @@ from tillwatch.llm.arrays import run_offsets, sort_order
 from tillwatch.llm.parcels import PARCELS, Channel, bins_for
 from tillwatch.llm.tasks import BATCH_BYTES, Columns, arrow_schema, rebatched, ship_package, stored, text_bytes, widen
 from tillwatch.llm.texts import Texts
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources import files
+from tillwatch.sources.scratch import Store, checkpoint, new_folder
+
+# Parquet would otherwise buffer a hundred blocks at least, and try to compress them again.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": BATCH_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
+# Changes a block's rows before they are stored.
+Recode = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -48,21 +64,48 @@ class Blocks:
     size: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> Blocks:
+    def of(
+        cls, docs: DataFrame, block_bytes: int = BATCH_BYTES, recode: Recode | None = None, store: Store = checkpoint
+    ) -> Blocks:
         ship_package(docs.sparkSession)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ordinal, batch in enumerate(rebatched(batches, "text", block_bytes)):
                 place = {"part": [TaskContext.get().partitionId()], "ordinal": [ordinal]}
-                yield pa.record_batch({**place, "size": [batch["text"].nbytes], "payload": [_compress(batch)]})
+                payload = _compress(recode(batch) if recode else batch)
+                yield pa.record_batch({**place, "size": [batch["text"].nbytes], "payload": [payload]})
 
         others = F.struct("*").withField("text", F.lit("")).alias("row")
         rows = docs.select(others, text_bytes().alias("text"))
-        table = stored(rows.mapInArrow(pack, "part long, ordinal long, size long, payload binary"))
+        table = stored(rows.mapInArrow(pack, "part long, ordinal long, size long, payload binary"), store)
         parts, depth, size = table.agg(F.max("part") + 1, F.max("ordinal") + 1, F.sum("size")).fillna(1).first()
         numbered = table.select((F.col("ordinal") * parts + F.col("part")).alias("bin"), "payload")
         return cls(numbered, rows.schema, parts * depth, size)
 
+    @classmethod
+    def bucketed(cls, docs: DataFrame, path: str, block_bytes: int, recode: Recode | None = None) -> Blocks:
+        """Blocks stored at ``path`` in buckets by number, so that a revisit shuffles only their mail."""
+        spark, name = docs.sparkSession, f"blocks_{uuid.uuid4().hex}"
+        staging = new_folder(spark, "blocks")
+
+        def stage(rows: DataFrame) -> DataFrame:
+            rows.write.options(**_LARGE_ROWS).parquet(f"{staging}/rows")
+            return spark.read.schema(rows.schema).parquet(f"{staging}/rows")
+
+        def into_buckets(rows: DataFrame) -> DataFrame:
+            rows.write.bucketBy(buckets, "bin").saveAsTable(name, "parquet", path=path, **_LARGE_ROWS)
+            table = spark.table(name)
+            # The table is external, so only its name goes.
+            spark.sql(f"DROP TABLE {name}")
+            return table
+
+        try:
+            blocks = cls.of(docs, block_bytes, recode, stage)
+            buckets = min(shuffle_partitions(spark), blocks.limit)
+            return replace(blocks, table=stored(blocks.table.repartition(buckets, "bin"), into_buckets))
+        finally:
+            files.remove_own(spark, staging)
+
     def scan(self, visit: Callable[[Block], pa.RecordBatch], ddl: str) -> DataFrame:
         """The rows that ``visit`` makes of each block."""
 

@@ -6,20 +6,21 @@ position. So a batch finds its contexts level by level, by asking which node eac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
-from tillwatch.llm.arrays import factorize, mix
+from tillwatch.llm.arrays import factorize, mix, sort_order
 from tillwatch.llm.texts import Texts, Words
 
 END = np.uint64(1)
 # What a batch is told of a transition that leads to a node. ``followers`` is 0 unless that node is a state.
 LINK_FIELDS = {"depth": np.int16, "slot": np.int32, "target": np.int64, "total": np.int64, "followers": np.int64}
-_TOKENS_PER_LANE = 100_000
+TOKENS_PER_LANE = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,26 @@ class Tokens:
         codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
         return cls(np.append(words.vocabulary.hashes(), END), codes, words.offsets + np.arange(len(texts) + 1))
 
+    def pack(self) -> dict[bytes, bytes]:
+        """The tokens as bytes. Frequent symbols get the small codes, whose like bytes compress well together."""
+        counts = np.bincount(self.codes, minlength=len(self.symbols))
+        tokens = self._reordered(sort_order(counts.max() - counts))
+        codes = zstandard.compress(tokens.codes.view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+        return {b"symbols": tokens.symbols.tobytes(), b"codes": codes, b"offsets": tokens.offsets.tobytes()}
+
+    @classmethod
+    def unpack(cls, packed: Mapping[bytes, bytes]) -> Tokens:
+        """Symbols come back in the order of their :func:`route`, so the slots that travel together are neighbours."""
+        planes = np.frombuffer(zstandard.decompress(packed[b"codes"]), np.uint8).reshape(4, -1)
+        symbols, offsets = np.frombuffer(packed[b"symbols"], np.uint64), np.frombuffer(packed[b"offsets"], np.int64)
+        tokens = cls(symbols, np.stack(list(planes), axis=1).reshape(-1).view(np.int32), offsets)
+        return tokens._reordered(sort_order(mix(symbols)))
+
+    def _reordered(self, order: np.ndarray) -> Tokens:
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        return Tokens(self.symbols[order], place.take(self.codes), self.offsets)
+
 
 class Level(NamedTuple):
     """The ``positions`` that have a node of one depth before them, and the slot of each one's transition.
@@ -71,7 +92,7 @@ def descend(tokens: Tokens, links: SimpleNamespace | None, depth: int) -> Iterat
         told_slots, place = links.slot[told], np.full(len(level.node), -1, np.int32)
         place[told_slots] = np.arange(len(told))
         if above == 0:
-            lanes[told_slots] = 1 + links.total[told] // _TOKENS_PER_LANE
+            lanes[told_slots] = 1 + links.total[told] // TOKENS_PER_LANE
         going = np.flatnonzero(place[level.slots] >= 0)
         # An end also marks a text's start, so the last one serves the first text.
         positions = (level.positions[going] + 1) % size

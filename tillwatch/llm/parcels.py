@@ -7,7 +7,7 @@ rows ``(bin, parcel)``. A record then costs a few bytes instead of a few dozen.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from types import SimpleNamespace
@@ -18,7 +18,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm.arrays import run_offsets
+from tillwatch.llm.arrays import offsets_of, run_offsets
 from tillwatch.session import shuffle_partitions
 
 PARCELS = "bin long, parcel binary"
@@ -36,11 +36,14 @@ class Channel:
 
     With very many bins, a sender would have only a record or two for each. Parcels are then regrouped on the way,
     so that no task writes more than ``max_fan_out`` of them: one more shuffle for each such factor.
+
+    The ``rising`` fields travel as steps from record to record, which take little room where they are small.
     """
 
     bins: int
     fields: Mapping[str, type]
     max_fan_out: int = 2048
+    rising: Collection[str] = ()
 
     def send(self, to: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         """Pack records into rows of :data:`PARCELS`."""
@@ -63,7 +66,11 @@ class Channel:
                 stop = start + len(content) // record_size * kind.itemsize
                 parts[name].append(content[start:stop].reshape(_plane_count(kind), -1))
                 start = stop
-        return SimpleNamespace(**{name: _from_planes(parts[name], kind) for name, kind in types})
+        columns = {name: _from_planes(parts[name], kind) for name, kind in types}
+        for name in self.rising:
+            for start, stop in pairwise(offsets_of([part.shape[1] for part in parts["to"]])):
+                columns[name][start:stop] = columns[name][start:stop].cumsum()
+        return SimpleNamespace(**columns)
 
     @property
     def _types(self) -> dict[str, np.dtype]:
@@ -87,13 +94,21 @@ class Channel:
         digit = (to // span % base).astype(np.uint16)
         order = np.argsort(digit, kind="stable")
         runs = run_offsets(digit[order])
-        planes = [_to_planes(columns[name].astype(kind, copy=False)[order]) for name, kind in self._types.items()]
+        fields = ((name, columns[name].astype(kind, copy=False)[order]) for name, kind in self._types.items())
+        planes = [_to_planes(_steps(values, runs) if name in self.rising else values) for name, values in fields]
         compress = zstandard.ZstdCompressor(level=1).compress
         parcels = [compress(b"".join(field[:, a:b].tobytes() for field in planes)) for a, b in pairwise(runs)]
         bins = to[order[runs[:-1]]].astype(np.int64) // span * span + xxhash.xxh3_64_intdigest(to) % span
         return pa.record_batch({"bin": bins, "parcel": pa.array(parcels, pa.binary())})
 
 
+def _steps(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Each value less the one before it in its run."""
+    steps = values - np.roll(values, 1)
+    steps[runs[:-1]] = values[runs[:-1]]
+    return steps
+
+
 def _plane_count(kind: np.dtype) -> int:
     """Signed fields hold small numbers, which compress best with like bytes together. Unsigned ones hold hashes."""
     return kind.itemsize if kind.kind == "i" else 1

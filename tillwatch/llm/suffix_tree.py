@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import GOLDEN, factorize, places, row_sums, sort_order
 from tillwatch.llm.blocks import Block, Blocks
-from tillwatch.llm.contexts import END, LINK_FIELDS, Level, Tokens, descend, route
+from tillwatch.llm.contexts import END, LINK_FIELDS, TOKENS_PER_LANE, Level, Tokens, descend, route
 from tillwatch.llm.parcels import PARCELS, Channel, bins_for
-from tillwatch.llm.tasks import BATCH_BYTES, Columns, arrow_schema, stored
-from tillwatch.sources.scratch import materialize
+from tillwatch.llm.tasks import BATCH_BYTES, Columns, arrow_schema, setting, stored
+from tillwatch.llm.texts import Texts
+from tillwatch.sources import files
+from tillwatch.sources.scratch import materialize, new_folder
 
 COUNTS = "depth int, node long, parent long, symbol long, lane int, count long, target long"
 SCORES = "n_tokens long, n_known long, base_score double, score double, mean_context double"
@@ -35,6 +37,8 @@ _BATCHES_PER_OFFER = 64
 _QUESTION_FIELDS = {"node": np.int64, "symbol": np.uint64, "block": np.int32, "slot": np.int32}
 _FACT_FIELDS = {"node": np.int64, "symbol": np.uint64, "count": np.int64, "target": np.int64, "followers": np.int64}
 _ANSWER_FIELDS = {"depth": np.int16, "slot": np.int32, "count": np.int64}
+# Parquet's second version stores sorted numbers as differences.
+_SORTED_NUMBERS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#node": False}
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ class SuffixTreeModel:
         """
         if not (max_depth >= 0 and 0 < discount < 1 and min_count >= 2):
             raise ValueError("discount must lie in (0, 1), max_depth must be at least 0 and min_count at least 2")
-        levels = _count_levels(Blocks.of(docs.select("text")), max_depth, min_count)
+        levels = _count_levels(docs.select("text"), max_depth, min_count)
         counts = _union(levels)
         nodes = _divergences(counts, discount)
         informative = (F.col("divergence") >= min_divergence) & (F.col("divergence") * F.col("total") >= min_evidence)
@@ -81,23 +85,25 @@ class SuffixTreeModel:
         sizes = contexts.where("retained").agg(F.max("total"), F.max("followers"), F.max("depth")).first()
         return cls(contexts, counts, *(size or 0 for size in sizes), discount)
 
-    def score(self, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, block_bytes: int = BATCH_BYTES, keep_text: bool = True) -> DataFrame:
         """Add :data:`SCORES` to every document. A null or empty text is one token, its end.
 
         ``base_score`` is the log10 probability under the root alone, which is smoothed by adding one. ``score``
         predicts each token from the longest state that ends before it, smoothed by absolute discounting toward that
         state's parent. ``mean_context`` is the mean length of those states.
+
+        Without ``keep_text`` the result lacks ``text``, and no copy of the texts is stored.
         """
         deepest, discount, smoothed = self.depth, self.discount, self.training_tokens + self.distinct_tokens + 1
-        blocks, mail = Blocks.of(docs, block_bytes), []
-        links, answers = Channel(blocks.limit, LINK_FIELDS), Channel(blocks.limit, _ANSWER_FIELDS)
+        blocks, mail = _tokenized(docs, new_folder(docs.sparkSession, "tokens"), block_bytes, keep_text), []
+        links, answers = _by_slot(blocks.limit, LINK_FIELDS), _by_slot(blocks.limit, _ANSWER_FIELDS)
         sizes = dict(self.contexts.groupBy("depth").agg(F.sum("followers")).collect())
         for depth in range(deepest + 1):
             above = [parcels.where("is_link") for parcels in mail]
             mail.append(stored(_look_up(blocks, above, self._facts(depth), sizes.get(depth, 0))))
 
         def score_block(block: Block, received: pa.Table) -> Columns:
-            tokens, linked = Tokens.of(block.texts), links.open(received.filter(received["is_link"]))
+            tokens, linked = _tokens(block), links.open(received.filter(received["is_link"]))
             told = answers.open(received.filter(pc.invert(received["is_link"])))
 
             def counts_at(depth: int, level: Level) -> np.ndarray:
@@ -127,16 +133,18 @@ class SuffixTreeModel:
             channel.deliver(_union(mail).where(F.col("is_link") == is_link)).withColumn("is_link", F.lit(is_link))
             for channel, is_link in ((links, True), (answers, False))
         ]
-        return blocks.annotate(_union(delivered), score_block, SCORES)
+        scored = blocks.annotate(_union(delivered), score_block, SCORES)
+        return scored if keep_text else scored.drop("text")
 
     def _facts(self, depth: int) -> DataFrame:
         """One level's counts, and once more, with a ``target``, those that lead toward a state.
 
-        All of the root's targets are given, since a symbol's total also says how many lanes it has.
+        The root's most frequent targets are always given, since a symbol's total also says how many lanes it has.
         """
         nothing = [F.lit(0).cast("long").alias(name) for name in ("target", "followers")]
         counts = self.counts.where(F.col("depth") == depth).select("node", "symbol", "lane", "count", *nothing)
-        targets = self.contexts.where((F.col("depth") == depth + 1) & (F.col("needed") | F.lit(depth == 0)))
+        has_lanes = F.lit(depth == 0) & (F.col("total") >= TOKENS_PER_LANE)
+        targets = self.contexts.where((F.col("depth") == depth + 1) & (F.col("needed") | has_lanes))
         followers = F.when(F.col("retained"), F.col("followers")).otherwise(0)
         return counts.union(targets.select("prefix", "symbol", "lane", "total", "node", followers))
 
@@ -149,15 +157,33 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
+def _by_slot(bins: int, fields: dict[str, type]) -> Channel:
+    return Channel(bins, fields, rising=["slot"])
+
+
+def _tokenized(docs: DataFrame, folder: str, block_bytes: int = BATCH_BYTES, keep_text: bool = False) -> Blocks:
+    """Blocks that carry their tokens, so that a text is split into words once and not on every level."""
+
+    def with_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = rows["text"] if keep_text else pa.nulls(len(rows), rows["text"].type)
+        return pa.record_batch({"row": rows["row"], "text": texts}, metadata=Tokens.of(Texts.of(rows["text"])).pack())
+
+    return Blocks.bucketed(docs, f"{folder}/rows", block_bytes, with_tokens)
+
+
+def _tokens(block: Block) -> Tokens:
+    return Tokens.unpack(block.rows.schema.metadata)
+
+
 def _ask(blocks: Blocks, above: list[DataFrame], channel: Channel, more: Callable[[Level], Columns]) -> DataFrame:
     """Parcels with the transitions of the level below the links ``above``, and ``more`` about each.
 
     A block names each distinct transition once, so a frequent word costs no more than a rare one.
     """
-    depth, links = len(above), Channel(blocks.limit, LINK_FIELDS)
+    depth, links = len(above), _by_slot(blocks.limit, LINK_FIELDS)
 
     def ask(block: Block, received: pa.Table | None = None) -> pa.RecordBatch:
-        [level] = deque(descend(Tokens.of(block.texts), links.open(received) if depth else None, depth), maxlen=1)
+        [level] = deque(descend(_tokens(block), links.open(received) if depth else None, depth), maxlen=1)
         lane, slot = level.lane(), np.arange(len(level.node))
         columns = {"node": level.node, "symbol": level.symbol, "lane": lane, "slot": slot, **more(level)}
         return channel.send(route(level.symbol, lane, channel.bins), block=np.full(len(slot), block.number), **columns)
@@ -168,25 +194,44 @@ def _ask(blocks: Blocks, above: list[DataFrame], channel: Channel, more: Callabl
     return channel.deliver(blocks.revisit(mail, lambda block, received: pa.table(ask(block, received)), PARCELS))
 
 
-def _count_levels(blocks: Blocks, max_depth: int, min_count: int) -> list[DataFrame]:
+def _count_levels(docs: DataFrame, max_depth: int, min_count: int) -> list[DataFrame]:
     """For each depth, the :data:`COUNTS` of all contexts that occur ``min_count`` times.
 
     None is missed, because a context without its last token occurs at least as often as with it.
     """
-    levels, links, records = [], [], blocks.size / _BYTES_PER_QUESTION
-    while records:
-        rows = stored(_count_level(blocks, links, records, max_depth, min_count), materialize)
-        levels.append(rows.where("count > 0").drop("bin", "parcel"))
-        links.append(rows.where("bin IS NOT NULL").select("bin", "parcel"))
-        records = rows.where("target > 0").agg(F.sum("count")).first()[0]
-    return levels
+    spark = docs.sparkSession
+    working_folders = [new_folder(spark, "tokens")]
+    try:
+        blocks = _tokenized(docs, working_folders[0])
+        levels, links, records = [], [], blocks.size / _BYTES_PER_QUESTION
+        while records:
+            path = f"{new_folder(spark, 'level')}/rows"
+            rows = stored(_count_level(blocks, links, records, max_depth, min_count), partial(_save_level, path))
+            working_folders.append(f"{path}/kind=links")
+            levels.append(rows.where("kind = 'counts'").drop("kind", "bin", "parcel"))
+            links.append(rows.where("kind = 'links'").select("bin", "parcel"))
+            records = levels[-1].where("target > 0").agg(F.sum("count")).first()[0]
+        return levels
+    finally:
+        for folder in working_folders:
+            files.remove_own(spark, folder)
+
+
+def _save_level(path: str, rows: DataFrame) -> DataFrame:
+    """Write the counts apart from the links, which are needed only while the tree grows."""
+    spark = rows.sparkSession
+    # With enough open files, Spark does not sort the rows by kind.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+        rows = rows.withColumn("kind", F.when(F.isnull("bin"), "counts").otherwise("links"))
+        rows.write.options(**_SORTED_NUMBERS).parquet(path, partitionBy="kind")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _count_level(blocks: Blocks, above: list[DataFrame], records: float, max_depth: int, min_count: int) -> DataFrame:
     """Rows of :data:`COUNTS` for the next level, and rows of parcels that tell the blocks about its targets."""
     depth, bins = len(above), bins_for(blocks.table.sparkSession, records, _RECORDS_PER_BIN)
-    channel = Channel(bins, _QUESTION_FIELDS | {"parent": np.int64, "lane": np.int32, "count": np.int32})
-    links, ddl = Channel(blocks.limit, LINK_FIELDS), f"{COUNTS}, {PARCELS}"
+    channel = _by_slot(bins, _QUESTION_FIELDS | {"parent": np.int64, "lane": np.int32, "count": np.int32})
+    links, ddl = _by_slot(blocks.limit, LINK_FIELDS), f"{COUNTS}, {PARCELS}"
     schema = arrow_schema(COUNTS)
 
     def add_up(parcels: pa.Table) -> pa.Table:
@@ -196,14 +241,18 @@ def _count_level(blocks: Blocks, above: list[DataFrame], records: float, max_dep
         example[codes] = np.arange(len(codes))
         counts, symbol = np.bincount(codes, reports.count).astype(np.int64), reports.symbol[example]
         grows = (counts >= min_count) & ((symbol != END) | (depth == 0)) & (depth < max_depth)
-        # Node numbers that are small, and that differ between bins and between levels.
-        target = ((np.cumsum(grows) * bins + reports.to[0]) * max_depth + depth) * grows
+        # Node numbers that are smallest for frequent nodes, and that differ between bins and between levels.
+        rank, growing = np.zeros(len(keys), np.int64), np.flatnonzero(grows)
+        rank[growing[sort_order(counts[growing])]] = np.arange(len(growing), 0, -1)
+        target = ((rank * bins + reports.to[0]) * max_depth + depth) * grows
         sums = {name: getattr(reports, name)[example] for name in ("node", "parent", "lane")}
         sums |= {"depth": np.full(len(keys), depth), "symbol": symbol.view(np.int64), "count": counts, "target": target}
         askers = np.flatnonzero(grows[codes])
         told = {"slot": reports.slot[askers], "target": target[codes[askers]], "total": counts[codes[askers]]}
         told |= {"depth": np.full(len(askers), depth), "followers": np.zeros_like(askers)}
-        parts = [pa.table(sums, schema).take(sort_order(symbol)), pa.table(links.send(reports.block[askers], **told))]
+        by_node = sort_order(sums["node"])
+        in_order = pa.table(sums, schema).take(by_node[sort_order(symbol[by_node])])
+        parts = [in_order, pa.table(links.send(reports.block[askers], **told))]
         return pa.concat_tables(parts, promote_options="default")
 
     def own_counts(level: Level) -> Columns:
@@ -216,8 +265,8 @@ def _look_up(blocks: Blocks, above: list[DataFrame], facts: DataFrame, fact_coun
     """Parcels for the blocks, with the counts of their transitions on the next level and, apart, the links."""
     depth, records = len(above), blocks.size / _BYTES_PER_QUESTION + fact_count
     bins = bins_for(facts.sparkSession, records, _RECORDS_PER_BIN)
-    questions, offers = Channel(bins, _QUESTION_FIELDS), Channel(bins, _FACT_FIELDS)
-    links, answers = Channel(blocks.limit, LINK_FIELDS), Channel(blocks.limit, _ANSWER_FIELDS)
+    questions, offers = _by_slot(bins, _QUESTION_FIELDS), Channel(bins, _FACT_FIELDS)
+    links, answers = _by_slot(blocks.limit, LINK_FIELDS), _by_slot(blocks.limit, _ANSWER_FIELDS)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_PER_OFFER):
