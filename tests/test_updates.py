@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, ledger, transaction
+from tillwatch.operators import corrections
 from tillwatch.operators.audit import add_counts
 from tillwatch.operators.busy_accounts import with_account_facts
 from tillwatch.operators.corrections import latest_deliveries, restate_features
@@ -144,3 +145,26 @@ def test_huge_and_tiny_amounts_are_reported_as_a_rebuild_would(spark, tmp_path):
 def test_reading_the_ledger_does_not_shuffle_its_opening_rows(spark, awkward_dir):
     plan = updates.ledger_upsert(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
     assert "FullOuter" not in plan and "SortMergeJoin" not in plan
+
+
+def test_many_deliveries_are_merged_without_moving_the_stored_features(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "MAX_FEW_DELIVERIES", 2)
+    store, latest = FeatureStore(spark, str(tmp_path)), latest_deliveries(inputs.feed(spark, awkward_dir))
+    store.save(build_features(inputs.transactions(spark, awkward_dir)))
+    refreshed = corrections.refreshed_features(store.load(), latest, materialize)
+    assert refreshed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    store.refresh(latest)
+    assert_matches_sql(store.load(), updates_sql.CURRENT_FEATURES_SQL, awkward_dir)
+    written = all_files(tmp_path)
+    store.refresh(latest)
+    assert all_files(tmp_path) == written
+
+
+def test_few_and_many_deliveries_treat_repeated_and_missing_ids_alike(spark, monkeypatch):
+    rows = [transaction(n, step=n, nameorig=f"C{n}", namedest=f"M{n}") for n in (1, 1, 2, 2, 3, 4)]
+    rows[-1]["row_id"] = None
+    stored = materialize(build_features(ledger(spark, rows)))
+    latest = ledger(spark, [rows[0] | {"amount": 7.0}, rows[2], transaction(9, step=9, nameorig="C3", namedest=None)])
+    few = corrections.refreshed_features(stored, latest, materialize)
+    monkeypatch.setattr(corrections, "MAX_FEW_DELIVERIES", 2)
+    assert_same_rows(corrections.refreshed_features(stored, latest, materialize), few)
