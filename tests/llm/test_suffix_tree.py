@@ -151,3 +151,23 @@ def test_rising_slots_arrive_whole_and_take_less_room():
     opened = stepped.open(parcels)
     assert sorted(zip(opened.slot, opened.to)) == list(zip(slots, to))
     assert parcels.nbytes < 0.7 * plain.send(to, slot=slots).nbytes
+
+
+def test_frequent_contexts_are_spread_over_few_rows_and_still_equal_brute_force(spark, chain_rows):
+    """Among 700,000 tokens, the root and the commonest words each take more than one lane."""
+    draw, shared = random.Random(1), Path(spark.conf.get("spark.checkpoint.dir"))
+    texts = [f"{chain_text(draw)} a word{number}" for number in range(22_000)]
+    before = set(shared.rglob("part-*"))
+    fitted, plain = SuffixTreeModel.fit(corpus(spark, enumerate(texts)), **SETTINGS), PlainTree(texts)
+    stored_rows = sum(pq.read_metadata(path).num_rows for path in set(shared.rglob("part-*")) - before)
+    assert stored_rows < fitted.counts.count() / 20
+    assert fitted.lanes.where("depth = 1").count() > fitted.contexts.where("depth = 1").count()
+    scored = [*chain_rows[:50], (-1, "b a word7"), (-2, "b a unseen")]
+    found = fitted.score(corpus(spark, scored)).select("doc_id", "n_tokens", "n_known", "base_score", "score")
+    assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in scored])
+
+
+def test_parcels_of_narrow_and_of_wide_numbers_open_together():
+    channel, sent = Channel(1, {"value": np.int64}), [[0], [255, 256], [2**40], [-1, 2**63 - 1]]
+    parcels = [channel.send(np.zeros(len(values), np.int32), value=np.array(values)) for values in sent]
+    assert channel.open(pa.Table.from_batches(parcels)).value.tolist() == sum(sent, [])

@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import zstandard
 
-from tillwatch.llm.arrays import factorize, mix, sort_order
+from tillwatch.llm.arrays import GOLDEN, factorize, mix, sort_order
 from tillwatch.llm.texts import Texts, Words
 
 END = np.uint64(1)
-# What a batch is told of a transition that leads to a node. ``followers`` is 0 unless that node is a state.
-LINK_FIELDS = {"depth": np.int16, "slot": np.int32, "target": np.int64, "total": np.int64, "followers": np.int64}
+# What a batch is told of a transition that leads to a node: that ``target``, and how many ``lanes`` it has.
+# At the root every known symbol has a target, which is its number, but no lanes if it leads no further.
+LINK_FIELDS = {"depth": np.int16, "slot": np.int32, "target": np.int64, "lanes": np.int32}
 TOKENS_PER_LANE = 100_000
 
 
@@ -46,7 +47,7 @@ class Tokens:
 
     @classmethod
     def unpack(cls, packed: Mapping[bytes, bytes]) -> Tokens:
-        """Symbols come back in the order of their :func:`route`, so the slots that travel together are neighbours."""
+        """Symbols come back in the order of their lanes, so the slots that travel together are neighbours."""
         planes = np.frombuffer(zstandard.decompress(packed[b"codes"]), np.uint8).reshape(4, -1)
         symbols, offsets = np.frombuffer(packed[b"symbols"], np.uint64), np.frombuffer(packed[b"offsets"], np.int64)
         tokens = cls(symbols, np.stack(list(planes), axis=1).reshape(-1).view(np.int32), offsets)
@@ -59,47 +60,67 @@ class Tokens:
 
 
 class Level(NamedTuple):
-    """The ``positions`` that have a node of one depth before them, and the slot of each one's transition.
+    """The ``positions`` that have a node of this ``depth`` before them, and the slot of each one's transition.
 
-    The other arrays describe the distinct transitions, by slot. ``link`` is the one that led to the node.
+    By slot, ``code`` is the transition's symbol and ``link`` is the link that led to its node.
     """
 
+    depth: int
     positions: np.ndarray
     slots: np.ndarray
     link: np.ndarray
-    node: np.ndarray
-    parent: np.ndarray
-    symbol: np.ndarray
-    lanes: np.ndarray
+    code: np.ndarray
 
-    def lane(self) -> np.ndarray:
-        """A rare symbol's transitions travel together, which compresses well; a frequent one's are spread."""
-        return (mix(self.node) % self.lanes).astype(np.int32)
+    def nodes(self, links: SimpleNamespace | None) -> np.ndarray:
+        return links.target[self.link] if self.depth else np.zeros(len(self.code), np.int64)
 
+    def transitions(self, tokens: Tokens, links: SimpleNamespace | None, root_lanes: int) -> dict[str, np.ndarray]:
+        """Each slot's ``node``, ``symbol`` and ``lane``. A symbol goes by its hash at the root, and below by number.
 
-def route(symbols: np.ndarray, lanes: np.ndarray, bins: int) -> np.ndarray:
-    return (mix(symbols + lanes.astype(np.uint64)) >> 32) * np.uint64(bins) >> 32
+        A rare node's transitions travel together. A frequent one's are spread over lanes, by their symbols.
+        """
+        symbols, lanes = tokens.symbols.view(np.int64), root_lanes
+        if self.depth:
+            symbols, named = np.zeros(len(symbols), np.int64), np.flatnonzero(links.depth == 0)
+            symbols[links.slot[named]] = links.target[named]
+            lanes = links.lanes[self.link]
+        lane = (mix(tokens.symbols) >> 32).view(np.int64)[self.code] * lanes >> 32
+        return {"node": self.nodes(links), "symbol": symbols[self.code], "lane": lane}
+
+    def slots_in(self, above: Level, size: int) -> np.ndarray:
+        """For each slot, that of the same symbol after the node's parent. The batch has ``size`` tokens."""
+        at_position, slots = np.zeros(size, np.int32), np.zeros(len(self.code), np.int64)
+        at_position[above.positions] = above.slots
+        slots[self.slots] = at_position[self.positions]
+        return slots
+
+
+def lanes_for(tokens: np.ndarray | int) -> np.ndarray | int:
+    """How many lanes a node has that precedes so many tokens."""
+    return -(-tokens // TOKENS_PER_LANE)
+
+
+def address(nodes: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """A 32-bit number for each lane of a node. Every bin serves one range of addresses."""
+    return ((mix(nodes) + lanes.astype(np.uint64) * GOLDEN) >> 32).view(np.int64)
 
 
 def descend(tokens: Tokens, links: SimpleNamespace | None, depth: int) -> Iterator[Level]:
     """The levels from the root, node 0, down to ``depth``, given the :data:`LINK_FIELDS` of all above that."""
     size, distinct = len(tokens.codes), len(tokens.symbols)
-    root, lanes = np.zeros(distinct, np.int64), np.ones(distinct, np.uint32)
-    level = Level(np.arange(size), tokens.codes, root, root, root, tokens.symbols, lanes.copy())
+    code_bits = distinct.bit_length()
+    level = Level(0, np.arange(size), tokens.codes, np.zeros(distinct, np.int64), np.arange(distinct))
     yield level
     for above in range(depth):
-        told = np.flatnonzero(links.depth == above)
-        told_slots, place = links.slot[told], np.full(len(level.node), -1, np.int32)
-        place[told_slots] = np.arange(len(told))
-        if above == 0:
-            lanes[told_slots] = 1 + links.total[told] // TOKENS_PER_LANE
-        going = np.flatnonzero(place[level.slots] >= 0)
+        told = np.flatnonzero((links.depth == above) & (links.lanes > 0))
+        # Links arrive in any order, but a slot must mean the same in every pass.
+        told, place = told[sort_order(mix(links.target[told]))], np.full(len(level.code), -1, np.int32)
+        place[links.slot[told]] = np.arange(len(told))
+        reached = place.take(level.slots)
+        going = np.flatnonzero(reached >= 0)
+        positions = level.positions[going] + 1
         # An end also marks a text's start, so the last one serves the first text.
-        positions = (level.positions[going] + 1) % size
-        pairs, slots = factorize(tokens.codes[positions].astype(np.int64) * len(place) + level.slots[going])
-        code, earlier = np.divmod(pairs, max(len(place), 1))
-        node_at, parent, link = np.zeros(size, np.int64), np.zeros(len(pairs), np.int64), told[place[earlier]]
-        node_at[level.positions] = level.node[level.slots]
-        parent[slots] = node_at[positions]
-        level = Level(positions, slots, link, links.target[link], parent, tokens.symbols[code], lanes[code])
+        positions[positions == size] = 0
+        pairs, slots = factorize(reached[going].astype(np.int64) << code_bits | tokens.codes[positions])
+        level = Level(above + 1, positions, slots, told[pairs >> code_bits], pairs & (1 << code_bits) - 1)
         yield level

@@ -59,13 +59,13 @@ class Channel:
         """The records of some parcels, in no particular order, as one array per field."""
         decompress, parts = zstandard.ZstdDecompressor().decompress, {name: [] for name in self._types}
         types = self._types.items()
-        record_size = sum(kind.itemsize for _, kind in types)
         for parcel in parcels["parcel"].drop_null().to_pylist():
-            content, start = np.frombuffer(decompress(parcel), np.uint8), 0
-            for name, kind in types:
-                stop = start + len(content) // record_size * kind.itemsize
-                parts[name].append(content[start:stop].reshape(_plane_count(kind), -1))
-                start = stop
+            packed = decompress(parcel)
+            widths, content, start = packed[: len(types)], np.frombuffer(packed, np.uint8, offset=len(types)), 0
+            records = len(content) // sum(widths)
+            for (name, kind), width in zip(types, widths):
+                field = content[start : (start := start + records * width)]
+                parts[name].append(field.reshape(width, records) if kind.kind == "i" else field.view(kind)[None])
         columns = {name: _from_planes(parts[name], kind) for name, kind in types}
         for name in self.rising:
             for start, stop in pairwise(offsets_of([part.shape[1] for part in parts["to"]])):
@@ -91,13 +91,15 @@ class Channel:
         to = np.ascontiguousarray(columns["to"], np.int32)
         base = math.floor(self.bins ** (1 / self._hops)) + 1
         span = base**hops_left
-        digit = (to // span % base).astype(np.uint16)
+        digit = (to if self._hops == 1 else to // span % base).astype(np.min_scalar_type(base))
         order = np.argsort(digit, kind="stable")
         runs = run_offsets(digit[order])
         fields = ((name, columns[name].astype(kind, copy=False)[order]) for name, kind in self._types.items())
         planes = [_to_planes(_steps(values, runs) if name in self.rising else values) for name, values in fields]
         compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [compress(b"".join(field[:, a:b].tobytes() for field in planes)) for a, b in pairwise(runs)]
+        widths = bytes(len(field) * field.itemsize for field in planes)
+        contents = ([widths, *(field[:, a:b].tobytes() for field in planes)] for a, b in pairwise(runs))
+        parcels = [compress(b"".join(content)) for content in contents]
         bins = to[order[runs[:-1]]].astype(np.int64) // span * span + xxhash.xxh3_64_intdigest(to) % span
         return pa.record_batch({"bin": bins, "parcel": pa.array(parcels, pa.binary())})
 
@@ -109,17 +111,26 @@ def _steps(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return steps
 
 
-def _plane_count(kind: np.dtype) -> int:
-    """Signed fields hold small numbers, which compress best with like bytes together. Unsigned ones hold hashes."""
-    return kind.itemsize if kind.kind == "i" else 1
-
-
 def _to_planes(values: np.ndarray) -> np.ndarray:
-    count = _plane_count(values.dtype)
-    return values[None] if count == 1 else values.view(np.uint8).reshape(-1, count).T
+    """Signed fields hold small numbers, which compress best with like bytes together. Unsigned ones hold hashes.
+
+    The high bytes that are zero in all numbers are left out.
+    """
+    if values.dtype.kind != "i":
+        return values[None]
+    bits = int(values.view(f"u{values.itemsize}").max(initial=1)).bit_length()
+    return np.stack([values.view(np.uint8)[byte :: values.itemsize] for byte in range(math.ceil(bits / 8))])
 
 
 def _from_planes(parts: list[np.ndarray], kind: np.dtype) -> np.ndarray:
     if not parts:
         return np.zeros(0, kind)
-    return np.stack(list(np.concatenate(parts, axis=1)), axis=1).reshape(-1).view(kind)
+    if kind.kind != "i":
+        return np.concatenate(parts, axis=1)[0]
+    offsets = offsets_of([part.shape[1] for part in parts]).tolist()
+    planes, values = np.zeros((max(map(len, parts)), offsets[-1]), np.uint8), np.zeros(offsets[-1], kind)
+    for part, (start, stop) in zip(parts, pairwise(offsets)):
+        planes[: len(part), start:stop] = part
+    for byte, plane in enumerate(planes):
+        values.view(np.uint8)[byte :: kind.itemsize] = plane
+    return values

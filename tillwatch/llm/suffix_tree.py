@@ -3,15 +3,19 @@
 The tree's states are word contexts of varying length. A context is kept only if it is frequent and predicts the
 next token differently from its own suffix. Contexts and their next-token counts both grow with the corpus, so both
 stay in tables. These are grown level by level, and each block fetches from them just what it needs.
+
+The counts after one context are added up together and stay together, as arrays in a row. Spark therefore stores, joins
+and shuffles rows by the context, not by the count.
 """
 
 from __future__ import annotations
 
+import math
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,31 +23,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import GOLDEN, factorize, places, row_sums, sort_order
+from tillwatch.llm.arrays import GOLDEN, factorize, list_array, mix, places, row_sums, run_offsets, sort_order
 from tillwatch.llm.blocks import Block, Blocks
-from tillwatch.llm.contexts import END, LINK_FIELDS, TOKENS_PER_LANE, Level, Tokens, descend, route
+from tillwatch.llm.contexts import END, LINK_FIELDS, Level, Tokens, address, descend, lanes_for
 from tillwatch.llm.parcels import PARCELS, Channel, bins_for
 from tillwatch.llm.tasks import BATCH_BYTES, Columns, arrow_schema, setting, stored
 from tillwatch.llm.texts import Texts
 from tillwatch.sources import files
 from tillwatch.sources.scratch import materialize, new_folder
 
-COUNTS = "depth int, node long, parent long, symbol long, lane int, count long, target long"
+# One lane of a node. ``repeats`` are its counts above 1, and ``in_parent`` those of the same symbols after its parent.
+# The ``leading`` symbols make the nodes ``targets`` with it. The root gives ``numbers`` to all its symbols.
+LANES = (
+    "depth int, node long, parent long, address long, total long, followers long, singles long, "
+    "symbols array<long>, counts array<long>, repeats array<long>, in_parent array<long>, "
+    "leading array<long>, targets array<long>, numbers array<long>"
+)
 SCORES = "n_tokens long, n_known long, base_score double, score double, mean_context double"
 # For sizing bins only: on one level, a block asks at most about one question per this many bytes of prose.
 _BYTES_PER_QUESTION = 8
 _RECORDS_PER_BIN = 1_000_000
-_BATCHES_PER_OFFER = 64
-_QUESTION_FIELDS = {"node": np.int64, "symbol": np.uint64, "block": np.int32, "slot": np.int32}
-_FACT_FIELDS = {"node": np.int64, "symbol": np.uint64, "count": np.int64, "target": np.int64, "followers": np.int64}
-_ANSWER_FIELDS = {"depth": np.int16, "slot": np.int32, "count": np.int64}
-# Parquet's second version stores sorted numbers as differences.
-_SORTED_NUMBERS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#node": False}
+_MAIL = f"{PARCELS}, is_link boolean"
+_QUESTION_FIELDS = {"node": np.int64, "symbol": np.int64, "block": np.int32, "slot": np.int32}
+_REPORT_FIELDS = _QUESTION_FIELDS | {"parent": np.int64, "lane": np.int32, "count": np.int32, "in_parent": np.int64}
+# ``followers`` is that of the state to which a transition leads, or 0.
+_ANSWER_FIELDS = {"depth": np.int16, "slot": np.int32, "count": np.int64, "followers": np.int64}
+# A reader takes thousands of rows at once, so only small row groups bound its memory.
+_LONG_ROWS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": BATCH_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``counts`` says how often each symbol follows each node, and which ``target`` node the two make, if any.
+    """``lanes`` says how often each symbol follows each node, in rows of :data:`LANES`. The root has ``root_lanes``.
 
     ``contexts`` has a row for each node, with its ``depth``, its training tokens (``total``), its distinct next
     symbols (``followers``) and its ``divergence`` from its ``parent`` in nats per token. Only ``retained`` nodes are
@@ -51,7 +69,8 @@ class SuffixTreeModel:
     """
 
     contexts: DataFrame
-    counts: DataFrame
+    lanes: DataFrame
+    root_lanes: int
     training_tokens: int
     distinct_tokens: int
     depth: int
@@ -76,14 +95,20 @@ class SuffixTreeModel:
         """
         if not (max_depth >= 0 and 0 < discount < 1 and min_count >= 2):
             raise ValueError("discount must lie in (0, 1), max_depth must be at least 0 and min_count at least 2")
-        levels = _count_levels(docs.select("text"), max_depth, min_count)
-        counts = _union(levels)
-        nodes = _divergences(counts, discount)
+        levels, root_lanes = _count_levels(docs.select("text"), max_depth, min_count)
+        lanes = _union(levels)
+        nodes = _divergences(lanes, discount)
         informative = (F.col("divergence") >= min_divergence) & (F.col("divergence") * F.col("total") >= min_evidence)
         contexts = _with_ancestors(nodes.withColumn("retained", informative | (F.col("node") == 0)), len(levels))
         # No node has more tokens or followers than the root.
         sizes = contexts.where("retained").agg(F.max("total"), F.max("followers"), F.max("depth")).first()
-        return cls(contexts, counts, *(size or 0 for size in sizes), discount)
+        return cls(contexts, lanes, root_lanes, *(size or 0 for size in sizes), discount)
+
+    @property
+    def counts(self) -> DataFrame:
+        """One row per node and symbol. Below the root, a symbol goes by its number instead of its hash."""
+        each = "inline(arrays_zip(symbols, counts)) AS (symbol, count)"
+        return self.lanes.selectExpr("depth", "node", "parent", each)
 
     def score(self, docs: DataFrame, block_bytes: int = BATCH_BYTES, keep_text: bool = True) -> DataFrame:
         """Add :data:`SCORES` to every document. A null or empty text is one token, its end.
@@ -100,26 +125,26 @@ class SuffixTreeModel:
         sizes = dict(self.contexts.groupBy("depth").agg(F.sum("followers")).collect())
         for depth in range(deepest + 1):
             above = [parcels.where("is_link") for parcels in mail]
-            mail.append(stored(_look_up(blocks, above, self._facts(depth), sizes.get(depth, 0))))
+            mail.append(stored(_look_up(blocks, above, self.root_lanes, self._facts(depth), sizes.get(depth, 0))))
 
         def score_block(block: Block, received: pa.Table) -> Columns:
             tokens, linked = _tokens(block), links.open(received.filter(received["is_link"]))
             told = answers.open(received.filter(pc.invert(received["is_link"])))
 
-            def counts_at(depth: int, level: Level) -> np.ndarray:
-                here = told.depth == depth
-                return np.bincount(told.slot[here], told.count[here], len(level.node))[level.slots]
-
-            levels = enumerate(descend(tokens, linked, deepest))
-            at_root = counts_at(*next(levels))
+            levels = descend(tokens, linked, deepest)
+            counts, followers = _answers_to(next(levels), told)
+            at_root = counts.take(tokens.codes)
             base = (at_root + 1) / smoothed
             chance, length = base.copy(), np.zeros(len(base), np.int32)
-            for depth, level in levels:
-                link = level.link[level.slots]
-                in_state = linked.followers[link] > 0
-                positions, link = level.positions[in_state], link[in_state]
-                own = np.maximum(counts_at(depth, level)[in_state] - discount, 0)
-                chance[positions] = (own + discount * linked.followers[link] * chance[positions]) / linked.total[link]
+            for level in levels:
+                # A node's total is the count of the transition that leads to it.
+                source = linked.slot[level.link].take(level.slots)
+                in_state = np.flatnonzero(followers.take(source))
+                positions, source = level.positions[in_state], source[in_state]
+                total, distinct = counts.take(source), followers.take(source)
+                counts, followers = _answers_to(level, told)
+                own = np.maximum(counts.take(level.slots[in_state]) - discount, 0)
+                chance[positions] = (own + discount * distinct * chance[positions]) / total
                 length[positions] += 1
             return {
                 "n_tokens": np.diff(tokens.offsets),
@@ -129,24 +154,16 @@ class SuffixTreeModel:
                 "mean_context": row_sums(length, tokens.offsets) / np.diff(tokens.offsets),
             }
 
-        delivered = [
-            channel.deliver(_union(mail).where(F.col("is_link") == is_link)).withColumn("is_link", F.lit(is_link))
-            for channel, is_link in ((links, True), (answers, False))
-        ]
-        scored = blocks.annotate(_union(delivered), score_block, SCORES)
+        scored = blocks.annotate(_delivered(_union(mail), blocks.limit), score_block, SCORES)
         return scored if keep_text else scored.drop("text")
 
     def _facts(self, depth: int) -> DataFrame:
-        """One level's counts, and once more, with a ``target``, those that lead toward a state.
-
-        The root's most frequent targets are always given, since a symbol's total also says how many lanes it has.
-        """
-        nothing = [F.lit(0).cast("long").alias(name) for name in ("target", "followers")]
-        counts = self.counts.where(F.col("depth") == depth).select("node", "symbol", "lane", "count", *nothing)
-        has_lanes = F.lit(depth == 0) & (F.col("total") >= TOKENS_PER_LANE)
-        targets = self.contexts.where((F.col("depth") == depth + 1) & (F.col("needed") | has_lanes))
-        followers = F.when(F.col("retained"), F.col("followers")).otherwise(0)
-        return counts.union(targets.select("prefix", "symbol", "lane", "total", "node", followers))
+        """One level's counts and, in rows with a ``target``, the transitions that lead toward a state."""
+        counts = self.lanes.where(F.col("depth") == depth).select("address", "node", "symbols", "counts", "numbers")
+        needed = self.contexts.where((F.col("depth") == depth + 1) & F.col("needed"))
+        followers = "IF(retained, followers, 0) AS followers"
+        targets = needed.selectExpr("address", "prefix AS node", "symbol", "node AS target", "total", followers)
+        return counts.unionByName(targets, allowMissingColumns=True)
 
 
 def _key(nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -175,27 +192,54 @@ def _tokens(block: Block) -> Tokens:
     return Tokens.unpack(block.rows.schema.metadata)
 
 
-def _ask(blocks: Blocks, above: list[DataFrame], channel: Channel, more: Callable[[Level], Columns]) -> DataFrame:
-    """Parcels with the transitions of the level below the links ``above``, and ``more`` about each.
+def _answers_to(level: Level, answers: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
+    """By slot, the count and the followers that a block was told, or 0."""
+    (counts, followers), here = np.zeros((2, len(level.code)), np.int64), answers.depth == level.depth
+    slots = answers.slot[here]
+    counts[slots], followers[slots] = answers.count[here], answers.followers[here]
+    return counts, followers
+
+
+def _ask(
+    blocks: Blocks, above: list[DataFrame], root_lanes: int, channel: Channel, more: Callable[..., Columns]
+) -> DataFrame:
+    """Parcels with the transitions of the level below the mail ``above``, and ``more`` about each.
 
     A block names each distinct transition once, so a frequent word costs no more than a rare one.
     """
     depth, links = len(above), _by_slot(blocks.limit, LINK_FIELDS)
 
     def ask(block: Block, received: pa.Table | None = None) -> pa.RecordBatch:
-        [level] = deque(descend(_tokens(block), links.open(received) if depth else None, depth), maxlen=1)
-        lane, slot = level.lane(), np.arange(len(level.node))
-        columns = {"node": level.node, "symbol": level.symbol, "lane": lane, "slot": slot, **more(level)}
-        return channel.send(route(level.symbol, lane, channel.bins), block=np.full(len(slot), block.number), **columns)
+        tokens, linked = _tokens(block), links.open(received.filter(received["is_link"])) if depth else None
+        levels = deque(descend(tokens, linked, depth), maxlen=2)
+        columns = levels[-1].transitions(tokens, linked, root_lanes) | more(tokens, levels, linked, received)
+        to = address(columns["node"], columns["lane"]) * channel.bins >> 32
+        return channel.send(to, block=np.full(len(to), block.number), slot=np.arange(len(to)), **columns)
 
     if not depth:
         return channel.deliver(blocks.scan(ask, PARCELS))
-    mail = links.deliver(_union(above))
+    mail = _delivered(_union(above), blocks.limit)
     return channel.deliver(blocks.revisit(mail, lambda block, received: pa.table(ask(block, received)), PARCELS))
 
 
-def _count_levels(docs: DataFrame, max_depth: int, min_count: int) -> list[DataFrame]:
-    """For each depth, the :data:`COUNTS` of all contexts that occur ``min_count`` times.
+def _delivered(mail: DataFrame, limit: int) -> DataFrame:
+    """Parcels of links and of answers, each under the number of its block."""
+    return _union(
+        [
+            _by_slot(limit, fields).deliver(mail.where(F.col("is_link") == kind)).withColumn("is_link", F.lit(kind))
+            for fields, kind in ((LINK_FIELDS, True), (_ANSWER_FIELDS, False))
+        ]
+    )
+
+
+def _tell(channel: Channel, depth: int, asked: SimpleNamespace, whom: np.ndarray, **told: np.ndarray) -> pa.Table:
+    """Parcels for the blocks that asked the questions ``whom``."""
+    sent = channel.send(asked.block[whom], depth=np.full(len(whom), depth, np.int16), slot=asked.slot[whom], **told)
+    return pa.table(sent).append_column("is_link", pa.repeat("target" in told, len(sent)))
+
+
+def _count_levels(docs: DataFrame, max_depth: int, min_count: int) -> tuple[list[DataFrame], int]:
+    """For each depth, the :data:`LANES` of all contexts that occur ``min_count`` times; and how many the root has.
 
     None is missed, because a context without its last token occurs at least as often as with it.
     """
@@ -203,118 +247,173 @@ def _count_levels(docs: DataFrame, max_depth: int, min_count: int) -> list[DataF
     working_folders = [new_folder(spark, "tokens")]
     try:
         blocks = _tokenized(docs, working_folders[0])
-        levels, links, records = [], [], blocks.size / _BYTES_PER_QUESTION
+        levels, mail, records = [], [], blocks.size / _BYTES_PER_QUESTION
+        root_lanes = lanes_for(1 + int(records))
         while records:
             path = f"{new_folder(spark, 'level')}/rows"
-            rows = stored(_count_level(blocks, links, records, max_depth, min_count), partial(_save_level, path))
-            working_folders.append(f"{path}/kind=links")
-            levels.append(rows.where("kind = 'counts'").drop("kind", "bin", "parcel"))
-            links.append(rows.where("kind = 'links'").select("bin", "parcel"))
-            records = levels[-1].where("target > 0").agg(F.sum("count")).first()[0]
-        return levels
+            rows = _count_level(blocks, mail, root_lanes, records, max_depth, min_count)
+            rows = stored(rows, partial(_save_level, path))
+            working_folders += [f"{path}/kind=links", f"{path}/kind=answers"]
+            lanes = rows.where("kind = 'lanes'")
+            levels.append(lanes.select(arrow_schema(LANES).names))
+            mail = [parcels.where("is_link") for parcels in mail]
+            mail.append(rows.where("kind <> 'lanes'").selectExpr("bin", "parcel", "kind = 'links' AS is_link"))
+            records = lanes.agg(F.sum("going_on")).first()[0]
+        return levels, root_lanes
     finally:
         for folder in working_folders:
             files.remove_own(spark, folder)
 
 
 def _save_level(path: str, rows: DataFrame) -> DataFrame:
-    """Write the counts apart from the links, which are needed only while the tree grows."""
+    """Write the lanes apart from the links and the answers, which are needed only while the tree grows."""
     spark = rows.sparkSession
+    kind = F.when(F.isnull("bin"), "lanes").when(F.col("is_link"), "links").otherwise("answers")
     # With enough open files, Spark does not sort the rows by kind.
-    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
-        rows = rows.withColumn("kind", F.when(F.isnull("bin"), "counts").otherwise("links"))
-        rows.write.options(**_SORTED_NUMBERS).parquet(path, partitionBy="kind")
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 4):
+        rows = rows.withColumn("kind", kind).drop("is_link")
+        rows.write.options(**_LONG_ROWS).parquet(path, partitionBy="kind")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _count_level(blocks: Blocks, above: list[DataFrame], records: float, max_depth: int, min_count: int) -> DataFrame:
-    """Rows of :data:`COUNTS` for the next level, and rows of parcels that tell the blocks about its targets."""
+def _count_level(
+    blocks: Blocks, above: list[DataFrame], root_lanes: int, records: float, max_depth: int, min_count: int
+) -> DataFrame:
+    """Rows of :data:`LANES` for the next level, and parcels that tell the blocks its targets and its repeats.
+
+    ``going_on`` is the number of a lane's tokens that reach the level below.
+    """
     depth, bins = len(above), bins_for(blocks.table.sparkSession, records, _RECORDS_PER_BIN)
-    channel = _by_slot(bins, _QUESTION_FIELDS | {"parent": np.int64, "lane": np.int32, "count": np.int32})
-    links, ddl = _by_slot(blocks.limit, LINK_FIELDS), f"{COUNTS}, {PARCELS}"
-    schema = arrow_schema(COUNTS)
+    channel, schema = _by_slot(bins, _REPORT_FIELDS), arrow_schema(f"{LANES}, going_on long")
+    links, answers = _by_slot(blocks.limit, LINK_FIELDS), _by_slot(blocks.limit, _ANSWER_FIELDS)
+    depth_bits = (max_depth - 1).bit_length()
+    # Whole bytes, which are then the same throughout a parcel of links and take no room.
+    origin_bits = 8 * math.ceil((bins.bit_length() + depth_bits) / 8)
 
     def add_up(parcels: pa.Table) -> pa.Table:
         reports = channel.open(parcels)
-        keys, codes = factorize(_key(reports.node, reports.symbol))
+        keys, codes = factorize(mix(_key(reports.node, reports.symbol)))
         example = np.zeros(len(keys), np.int64)
         example[codes] = np.arange(len(codes))
-        counts, symbol = np.bincount(codes, reports.count).astype(np.int64), reports.symbol[example]
-        grows = (counts >= min_count) & ((symbol != END) | (depth == 0)) & (depth < max_depth)
-        # Node numbers that are smallest for frequent nodes, and that differ between bins and between levels.
-        rank, growing = np.zeros(len(keys), np.int64), np.flatnonzero(grows)
-        rank[growing[sort_order(counts[growing])]] = np.arange(len(growing), 0, -1)
-        target = ((rank * bins + reports.to[0]) * max_depth + depth) * grows
-        sums = {name: getattr(reports, name)[example] for name in ("node", "parent", "lane")}
-        sums |= {"depth": np.full(len(keys), depth), "symbol": symbol.view(np.int64), "count": counts, "target": target}
-        askers = np.flatnonzero(grows[codes])
-        told = {"slot": reports.slot[askers], "target": target[codes[askers]], "total": counts[codes[askers]]}
-        told |= {"depth": np.full(len(askers), depth), "followers": np.zeros_like(askers)}
-        by_node = sort_order(sums["node"])
-        in_order = pa.table(sums, schema).take(by_node[sort_order(symbol[by_node])])
-        parts = [in_order, pa.table(links.send(reports.block[askers], **told))]
-        return pa.concat_tables(parts, promote_options="default")
-
-    def own_counts(level: Level) -> Columns:
-        return {"parent": level.parent, "count": np.bincount(level.slots, minlength=len(level.node))}
-
-    return _ask(blocks, above, channel, own_counts).groupBy("bin").applyInArrow(add_up, ddl)
-
-
-def _look_up(blocks: Blocks, above: list[DataFrame], facts: DataFrame, fact_count: int) -> DataFrame:
+        counts = np.bincount(codes, reports.count).astype(np.int64)
+        grows = (counts >= min_count) & (depth < max_depth)
+        if depth:
+            grows[grows] = reports.symbol[example[grows]] != END
+        # Numbers that are smallest for frequent targets, and that differ between bins and between levels.
+        leads, target = grows | (depth == 0), np.zeros(len(keys), np.int64)
+        origin = int(reports.to[0]) << depth_bits | depth
+        rarest_first = np.flatnonzero(leads)[sort_order(counts[leads])]
+        target[rarest_first] = np.arange(len(rarest_first), 0, -1) << origin_bits | origin
+        if not depth:
+            # An end's number equals its hash, so it is known on every level.
+            target[reports.symbol[example] == END] = END
+
+        linked, repeated = np.flatnonzero(leads.take(codes)), np.flatnonzero((counts > 1).take(codes))
+        told = {"target": target.take(codes[linked]), "lanes": lanes_for((counts * grows).take(codes[linked]))}
+        mail = [_tell(links, depth, reports, linked, **told)]
+        if depth < max_depth:
+            told = {"count": counts.take(codes[repeated]), "followers": np.zeros_like(repeated)}
+            mail.append(_tell(answers, depth, reports, repeated, **told))
+        lanes = pa.table(_as_lanes(depth, reports, example, counts, target, grows), schema)
+        return pa.concat_tables([lanes, *mail], promote_options="default")
+
+    def own_counts(tokens: Tokens, levels: deque[Level], linked: SimpleNamespace, received: pa.Table) -> Columns:
+        upper, level = levels[0], levels[-1]
+        count = np.bincount(level.slots, minlength=len(level.code))
+        if not depth:
+            return {"count": count, "parent": np.zeros_like(count), "in_parent": np.zeros_like(count)}
+        told = answers.open(received.filter(pc.invert(received["is_link"])))
+        slots = level.slots_in(upper, len(tokens.codes))
+        return {"count": count, "parent": upper.nodes(linked)[slots], "in_parent": _answers_to(upper, told)[0][slots]}
+
+    reported = _ask(blocks, above, root_lanes, channel, own_counts)
+    return reported.groupBy("bin").applyInArrow(add_up, f"{LANES}, going_on long, {_MAIL}")
+
+
+def _as_lanes(
+    depth: int, reports: SimpleNamespace, example: np.ndarray, counts: np.ndarray, target: np.ndarray, grows: np.ndarray
+) -> Columns:
+    """Gather the distinct transitions, each known by one ``example`` among the reports, by node and lane."""
+    lane = (reports.node * (int(reports.lane.max()) + 1) + reports.lane)[example]
+    order = sort_order(lane)
+    runs, example, counts, target = run_offsets(lane[order]), example[order], counts[order], target[order]
+    first, symbols, grows = example[runs[:-1]], reports.symbol[example], grows[order]
+    repeats, leading = np.flatnonzero(counts > 1), np.flatnonzero(grows)
+    repeat_runs, leading_runs = np.searchsorted(repeats, runs), np.searchsorted(leading, runs)
+    return {
+        "depth": np.full(len(first), depth),
+        "node": reports.node[first],
+        "parent": reports.parent[first],
+        "address": address(reports.node[first], reports.lane[first]),
+        "total": row_sums(counts, runs),
+        "followers": np.diff(runs),
+        "singles": np.diff(runs - repeat_runs),
+        "symbols": list_array(symbols, runs),
+        "counts": list_array(counts, runs),
+        "repeats": list_array(counts[repeats], repeat_runs),
+        "in_parent": list_array(reports.in_parent[example[repeats]], repeat_runs),
+        "leading": list_array(symbols[leading], leading_runs),
+        "targets": list_array(target[leading], leading_runs),
+        "numbers": [None] * len(first) if depth else list_array(target, runs),
+        "going_on": row_sums(counts[leading], leading_runs),
+    }
+
+
+def _look_up(blocks: Blocks, above: list[DataFrame], root_lanes: int, facts: DataFrame, fact_count: int) -> DataFrame:
     """Parcels for the blocks, with the counts of their transitions on the next level and, apart, the links."""
     depth, records = len(above), blocks.size / _BYTES_PER_QUESTION + fact_count
     bins = bins_for(facts.sparkSession, records, _RECORDS_PER_BIN)
-    questions, offers = _by_slot(bins, _QUESTION_FIELDS), Channel(bins, _FACT_FIELDS)
+    questions = _by_slot(bins, _QUESTION_FIELDS)
     links, answers = _by_slot(blocks.limit, LINK_FIELDS), _by_slot(blocks.limit, _ANSWER_FIELDS)
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _BATCHES_PER_OFFER):
-            table = pa.Table.from_batches(some)
-            columns = {name: table[name].to_numpy() for name in table.column_names}
-            symbol = columns.pop("symbol").view(np.uint64)
-            yield offers.send(route(symbol, columns["lane"], bins), symbol=symbol, **columns)
-
     def answer(from_blocks: pa.Table, from_model: pa.Table) -> pa.Table:
-        asked, known, parts = questions.open(from_blocks), offers.open(from_model), []
+        asked, leads = questions.open(from_blocks), from_model.filter(pc.is_valid(from_model["target"]))
+        symbols, counts, numbers = (_flat(from_model[name]) for name in ("symbols", "counts", "numbers"))
+        lengths = pc.list_value_length(from_model["symbols"]).fill_null(0).to_numpy()
         wanted = _key(asked.node, asked.symbol)
-        for channel, is_link in ((links, True), (answers, False)):
-            rows = np.flatnonzero((known.target > 0) == is_link)
-            place = places(wanted, _key(known.node[rows], known.symbol[rows]))
-            seen = np.flatnonzero(place >= 0)
-            row = rows[place[seen]]
-            told = {"depth": np.full(len(row), depth), "slot": asked.slot[seen], "count": known.count[row]}
-            if is_link:
-                told |= {"total": told["count"], "target": known.target[row], "followers": known.followers[row]}
-            parcels = pa.table(channel.send(asked.block[seen], **told))
-            parts.append(parcels.append_column("is_link", pa.repeat(is_link, len(parcels))))
-        return pa.concat_tables(parts)
-
-    asked = _ask(blocks, above, questions, lambda level: {}).groupBy("bin")
-    offered = offers.deliver(facts.mapInArrow(offer, PARCELS)).groupBy("bin")
-    return asked.cogroup(offered).applyInArrow(answer, f"{PARCELS}, is_link boolean")
-
-
-def _divergences(counts: DataFrame, discount: float) -> DataFrame:
+        count = places(wanted, _key(from_model["node"].to_numpy().repeat(lengths), symbols))
+        lead = places(wanted, _key(leads["node"].to_numpy(), leads["symbol"].to_numpy()))
+        seen = np.flatnonzero(count >= 0)
+        linked = np.flatnonzero(lead >= 0) if depth else seen
+        # The added 0 serves the transitions that lead to no state.
+        target, total, followers = (np.append(leads[name].to_numpy(), 0) for name in ("target", "total", "followers"))
+        target = target[lead[linked]] if depth else numbers[count[linked]]
+        return pa.concat_tables(
+            [
+                _tell(links, depth, asked, linked, target=target, lanes=lanes_for(total)[lead[linked]]),
+                _tell(answers, depth, asked, seen, count=counts[count[seen]], followers=followers[lead[seen]]),
+            ]
+        )
+
+    asked = _ask(blocks, above, root_lanes, questions, lambda *_: {}).groupBy("bin")
+    offered = facts.withColumn("bin", F.shiftright(F.col("address") * bins, 32)).groupBy("bin")
+    return asked.cogroup(offered).applyInArrow(answer, _MAIL)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _divergences(lanes: DataFrame, discount: float) -> DataFrame:
     """Each node with the Kullback-Leibler divergence of its next-symbol distribution from its parent's.
 
     Every token is judged by counts that leave it out. Plain counts would make any context look informative, since
     most words follow it only once.
     """
     count, followers, total = F.col("count"), F.col("followers"), F.col("total")
-    sums = [F.sum(count).alias("total"), F.count("*").alias("followers"), F.count_if(count == 1).alias("singles")]
-    nodes = stored(counts.groupBy("node", "parent", "depth").agg(*sums), materialize)
+    sums = [F.sum(name).alias(name) for name in ("total", "followers", "singles")]
+    nodes = stored(lanes.groupBy("node", "parent", "depth").agg(*sums), materialize)
     others = F.greatest(total - 1, F.lit(1))
     sizes = nodes.join(nodes.select(F.col("node").alias("parent"), others.alias("above")), "parent")
-    repeated = counts.where("count > 1").select("node", "parent", "symbol", "count")
-    in_parent = repeated.select(F.col("node").alias("parent"), "symbol", count.alias("parent_count"))
-    joined = repeated.where("node > 0").join(in_parent, ["parent", "symbol"]).join(sizes.drop("parent"), "node")
+    repeated = lanes.where("node > 0").select("node", "repeats", "in_parent").join(sizes, "node")
+    each = "inline(arrays_zip(repeats, in_parent)) AS (count, parent_count)"
+    joined = repeated.selectExpr("node", "total", "followers", "above", each)
     parent_chance = (F.col("parent_count") - 1) / F.col("above")
     gain = F.log(((count - 1 - discount) / parent_chance + discount * followers) / others)
     gains = joined.groupBy("node").agg(F.sum(count * gain).alias("gain"))
     of_singles = F.col("singles") * F.log(discount * F.greatest(followers - 1, F.lit(1)) / others)
     divergence = (F.coalesce("gain", F.lit(0.0)) + of_singles) / total
-    sources = counts.where("target > 0").selectExpr("target AS node", "node AS prefix", "symbol", "lane")
+    sources = lanes.selectExpr("node AS prefix", "address", "inline(arrays_zip(targets, leading)) AS (node, symbol)")
     described = nodes.join(gains, "node", "left").join(sources, "node", "left")
     return stored(described.withColumn("divergence", divergence).drop("gain", "singles"), materialize)
 
