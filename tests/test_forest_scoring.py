@@ -1,3 +1,6 @@
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.models.preparation import MedianImputer, Preparation
 from tillwatch.models.random_forest import RandomForest
 from tillwatch.models.training import TrainingSet
+from tillwatch.models.voting_trees import Tree
 
 
 @pytest.mark.parametrize("max_depth", [0, 14])
@@ -23,3 +27,18 @@ def test_batches_get_exactly_the_probabilities_of_a_walk_row_by_row(spark, monke
 
     monkeypatch.setattr(RandomForestClassificationModel, "transform", lambda *_: pytest.fail("walked row by row"))
     assert dict(forest.transform(later).select("row_id", "predicted_probability").collect()) == expected
+
+
+def test_a_tree_divides_the_rows_within_the_room_that_it_is_given():
+    """The nodes of each level test one bit of the row's number, so 1,024 leaves share out the rows in turn."""
+    nodes, rows = np.arange(2047), np.arange(10_240)
+    left, level = np.where(nodes < 1023, 2 * nodes + 1, -2), np.log2(nodes + 1).astype(np.int64)
+    tree = Tree(left, left + 1, level, np.stack([nodes, nodes - 1023], axis=1))
+    goes_left = np.stack([np.packbits(rows & 512 >> bit == 0).view(np.uint64) for bit in range(10)])
+    sets = np.empty((tree.sets_needed, goes_left.shape[1]), np.uint64)
+    tracemalloc.start()
+    votes = tree.votes(goes_left, sets)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert votes[:, 1].tolist() == (rows % 1024).tolist()
+    assert peak < sets.nbytes / 4
