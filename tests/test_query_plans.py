@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from tests import support
 from tests.support import assert_same_rows
-from tillwatch.operators.features import build_features
+from tillwatch.operators.features import build_features, model_inputs
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.plans.monitoring import run_monitoring
 from tillwatch.queries import inputs, loading, monitoring, quality, scoring
+from tillwatch.streaming.detection import RiskModels
 
 
 def plan_of(rows) -> str:
@@ -88,3 +90,10 @@ def test_the_monitoring_reports_share_five_scans_and_equal_those_built_alone(spa
     assert rows_read.value == 5 * ledger.count()
     for name in ("fraud_profile", "type_summary", "overall_summary", "amount_distribution_summary", "amount_by_fraud"):
         assert_same_rows(reports[name], getattr(monitoring, name)(spark, awkward_dir))
+
+
+def test_features_for_learning_keep_every_input_and_no_text(spark):
+    features = build_features(support.ledger(spark, support.messy_transactions(50)))
+    narrow = RiskModels.learning_columns(features)
+    assert_same_rows(narrow, features.select("row_id", "isfraud", *model_inputs(features)))
+    assert model_inputs(narrow) == model_inputs(features) and "string" not in dict(narrow.dtypes).values()
