@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pytest
 
 from tests.llm.corpora import corpus, odd_rows, with_clashes, words_of
 from tests.support import assert_same_rows
+from tillwatch.llm.arrays import hash_places, sorted_together
+from tillwatch.llm.contexts import Tokens, descend
 from tillwatch.llm.parcels import Channel
 from tillwatch.llm.suffix_tree import SuffixTreeModel
 
@@ -171,3 +174,27 @@ def test_parcels_of_narrow_and_of_wide_numbers_open_together():
     channel, sent = Channel(1, {"value": np.int64}), [[0], [255, 256], [2**40], [-1, 2**63 - 1]]
     parcels = [channel.send(np.zeros(len(values), np.int32), value=np.array(values)) for values in sent]
     assert channel.open(pa.Table.from_batches(parcels)).value.tolist() == sum(sent, [])
+
+
+def test_a_level_keeps_the_positions_of_each_transition_together():
+    """Symbol 2 is no context, and the last token precedes the first."""
+    tokens = Tokens(np.arange(4, dtype=np.uint64), np.array([0, 1, 2, 0, 1, 0, 3], np.int32), np.array([0, 7]))
+    links = SimpleNamespace(depth=np.zeros(4), slot=np.arange(4), target=np.arange(5, 9), lanes=np.array([1, 1, 0, 1]))
+    _, level = descend(tokens, links, 1)
+    runs = map(list, np.split(level.positions, level.runs[1:-1]))
+    expected = {(5, 1): [1, 4], (5, 3): [6], (6, 0): [5], (6, 2): [2], (8, 0): [0]}
+    assert dict(zip(zip(level.nodes(links), level.code), runs)) == expected
+    assert dict(zip(links.target[level.reached], level.node_sizes)) == {5: 3, 6: 2, 8: 1}
+
+
+@pytest.mark.parametrize("key_bits", [3, 53, 54, 62])
+def test_pairs_are_sorted_together_however_wide_their_keys(key_bits):
+    keys, values = np.random.default_rng(0).integers(2**key_bits, size=1000), np.arange(1000)
+    assert list(zip(*sorted_together(keys, values))) == sorted(zip(keys, values))
+
+
+@pytest.mark.parametrize("size", [0, 1, 4000])
+def test_hashes_are_found_also_where_they_share_a_cell(size):
+    hashes = np.random.default_rng(0).integers(2**64, size=6000, dtype=np.uint64)
+    assert hash_places(hashes, hashes[:size]).tolist() == [*range(size), *[-1] * (6000 - size)]
+    assert hash_places(hashes[:0], hashes[:size]).tolist() == []

@@ -13,6 +13,14 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def reuse_freed_memory() -> None:
+    """Let this process keep up to 62 MB of freed arrays for the next ones, instead of paging each in afresh.
+
+    The GNU allocator keeps twice the largest allocation under 32 MB that it has seen freed. This one is never touched.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     mixed = values.astype(np.uint64)
@@ -24,6 +32,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def join_bytes(planes: np.ndarray) -> np.ndarray:
+    """Unsigned integers, as narrow as they can be, from one row for each of their bytes, the lowest first."""
+    values = planes[-1].astype(np.min_scalar_type(256 ** len(planes) - 1))
+    for plane in planes[-2::-1]:
+        values *= 256
+        values |= plane
+    return values
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -95,6 +112,18 @@ def sort_order(values: np.ndarray) -> np.ndarray:
     return order
 
 
+def sorted_together(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of non-negative 64-bit integers, in the order of their keys."""
+    value_bits = int(values.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + value_bits > 63:
+        order = sort_order(keys)
+        return keys[order], values[order]
+    packed = keys << value_bits
+    packed |= values
+    packed.sort()
+    return packed >> value_bits, np.bitwise_and(packed, (1 << value_bits) - 1, out=packed)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct non-negative integers in order, and each one's place among them."""
     order = sort_order(values)
@@ -108,6 +137,20 @@ def places(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(table)).fill_null(-1).to_numpy()
 
 
+def hash_places(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """:func:`places` among distinct 64-bit hashes. Most are found at once, in a cell that is theirs alone."""
+    if not len(table):
+        return np.full(len(hashes), -1, np.int32)
+    bits = len(table).bit_length() + 1
+    own, sought = ((values * GOLDEN >> 64 - bits).view(np.int64) for values in (table, hashes))
+    cells, numbers = np.zeros(1 << bits, np.int32), np.arange(len(table), dtype=np.int32)
+    cells[own] = numbers
+    found, displaced = cells.take(sought), np.flatnonzero(cells.take(own) != numbers)
+    missed = np.flatnonzero(table.take(found) != hashes)
+    found[missed] = np.append(displaced, -1)[places(hashes[missed], table[displaced])]
+    return found
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
 import zstandard
 
-from tillwatch.llm.arrays import GOLDEN, factorize, mix, sort_order
+from tillwatch.llm.arrays import GOLDEN, join_bytes, mix, ranges, run_offsets, sort_order, sorted_together
 from tillwatch.llm.texts import Texts, Words
 
 END = np.uint64(1)
@@ -42,16 +42,16 @@ class Tokens:
         """The tokens as bytes. Frequent symbols get the small codes, whose like bytes compress well together."""
         counts = np.bincount(self.codes, minlength=len(self.symbols))
         tokens = self._reordered(sort_order(counts.max() - counts))
-        codes = zstandard.compress(tokens.codes.view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+        planes = [(tokens.codes >> bits).astype(np.uint8) for bits in range(0, len(counts).bit_length(), 8)]
+        codes = zstandard.compress(b"".join(planes), level=1)
         return {b"symbols": tokens.symbols.tobytes(), b"codes": codes, b"offsets": tokens.offsets.tobytes()}
 
     @classmethod
     def unpack(cls, packed: Mapping[bytes, bytes]) -> Tokens:
         """Symbols come back in the order of their lanes, so the slots that travel together are neighbours."""
-        planes = np.frombuffer(zstandard.decompress(packed[b"codes"]), np.uint8).reshape(4, -1)
         symbols, offsets = np.frombuffer(packed[b"symbols"], np.uint64), np.frombuffer(packed[b"offsets"], np.int64)
-        tokens = cls(symbols, np.stack(list(planes), axis=1).reshape(-1).view(np.int32), offsets)
-        return tokens._reordered(sort_order(mix(symbols)))
+        planes = np.frombuffer(zstandard.decompress(packed[b"codes"]), np.uint8).reshape(-1, offsets[-1])
+        return cls(symbols, join_bytes(planes), offsets)._reordered(sort_order(mix(symbols)))
 
     def _reordered(self, order: np.ndarray) -> Tokens:
         place = np.empty(len(order), np.int32)
@@ -59,40 +59,71 @@ class Tokens:
         return Tokens(self.symbols[order], place.take(self.codes), self.offsets)
 
 
-class Level(NamedTuple):
-    """The ``positions`` that have a node of this ``depth`` before them, and the slot of each one's transition.
+@dataclass(frozen=True)
+class Level:
+    """The ``positions`` that have a node of this ``depth`` before them, in ``runs`` of one transition each.
 
-    By slot, ``code`` is the transition's symbol and ``link`` is the link that led to its node.
+    A run's number is its *slot*. By position, ``pairs`` holds the node's place in ``reached``, the links that led to
+    this level, and then the symbol in ``code_bits``. The root lists no positions, since its slots are the codes.
     """
 
     depth: int
-    positions: np.ndarray
-    slots: np.ndarray
-    link: np.ndarray
-    code: np.ndarray
+    positions: np.ndarray | None
+    runs: np.ndarray
+    pairs: np.ndarray
+    reached: np.ndarray
+    code_bits: int
+
+    def __len__(self) -> int:
+        return len(self.runs) - 1
+
+    @cached_property
+    def _distinct(self) -> np.ndarray:
+        return self.pairs.take(self.runs[:-1])
+
+    @property
+    def code(self) -> np.ndarray:
+        """Each slot's symbol."""
+        return self._distinct & (1 << self.code_bits) - 1
+
+    @property
+    def node_sizes(self) -> np.ndarray:
+        """How many positions each of the nodes ``reached`` has. They follow each other in that order."""
+        return np.diff(np.searchsorted(self.pairs, np.arange(len(self.reached) + 1) << self.code_bits))
+
+    def by_slot(self, of_links: np.ndarray) -> np.ndarray:
+        """For each slot, the value of the link that led to its node."""
+        return of_links.take(self.reached).take(self._distinct >> self.code_bits)
+
+    def positions_of(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of some slots, one slot after the other, and how many each has."""
+        starts = self.runs.take(slots)
+        lengths = self.runs[1:].take(slots) - starts
+        return self.positions.take(ranges(starts, lengths)), lengths
 
     def nodes(self, links: SimpleNamespace | None) -> np.ndarray:
-        return links.target[self.link] if self.depth else np.zeros(len(self.code), np.int64)
+        return self.by_slot(links.target) if self.depth else np.zeros(len(self), np.int64)
 
     def transitions(self, tokens: Tokens, links: SimpleNamespace | None, root_lanes: int) -> dict[str, np.ndarray]:
         """Each slot's ``node``, ``symbol`` and ``lane``. A symbol goes by its hash at the root, and below by number.
 
         A rare node's transitions travel together. A frequent one's are spread over lanes, by their symbols.
         """
-        symbols, lanes = tokens.symbols.view(np.int64), root_lanes
+        symbols, lanes, code = tokens.symbols.view(np.int64), root_lanes, self.code
         if self.depth:
             symbols, named = np.zeros(len(symbols), np.int64), np.flatnonzero(links.depth == 0)
             symbols[links.slot[named]] = links.target[named]
-            lanes = links.lanes[self.link]
-        lane = (mix(tokens.symbols) >> 32).view(np.int64)[self.code] * lanes >> 32
-        return {"node": self.nodes(links), "symbol": symbols[self.code], "lane": lane}
+            lanes = self.by_slot(links.lanes)
+        lane = (mix(tokens.symbols) >> 32).view(np.int64).take(code) * lanes >> 32
+        return {"node": self.nodes(links), "symbol": symbols.take(code), "lane": lane}
 
     def slots_in(self, above: Level, size: int) -> np.ndarray:
         """For each slot, that of the same symbol after the node's parent. The batch has ``size`` tokens."""
-        at_position, slots = np.zeros(size, np.int32), np.zeros(len(self.code), np.int64)
-        at_position[above.positions] = above.slots
-        slots[self.slots] = at_position[self.positions]
-        return slots
+        if not above.depth:
+            return self.code
+        at_position = np.zeros(size, np.int32)
+        at_position[above.positions] = np.arange(len(above), dtype=np.int32).repeat(np.diff(above.runs))
+        return at_position.take(self.positions.take(self.runs[:-1]))
 
 
 def lanes_for(tokens: np.ndarray | int) -> np.ndarray | int:
@@ -106,21 +137,31 @@ def address(nodes: np.ndarray, lanes: np.ndarray) -> np.ndarray:
 
 
 def descend(tokens: Tokens, links: SimpleNamespace | None, depth: int) -> Iterator[Level]:
-    """The levels from the root, node 0, down to ``depth``, given the :data:`LINK_FIELDS` of all above that."""
-    size, distinct = len(tokens.codes), len(tokens.symbols)
-    code_bits = distinct.bit_length()
-    level = Level(0, np.arange(size), tokens.codes, np.zeros(distinct, np.int64), np.arange(distinct))
+    """The levels from the root, node 0, down to ``depth``, given the :data:`LINK_FIELDS` of all above that.
+
+    Positions stay in the order of their slots, so a step down touches only those that go on.
+    """
+    size, codes = len(tokens.codes), np.arange(len(tokens.symbols))
+    code_bits = len(codes).bit_length()
+    level = Level(0, None, np.arange(len(codes) + 1), codes, np.zeros(0, np.int64), code_bits)
     yield level
     for above in range(depth):
         told = np.flatnonzero((links.depth == above) & (links.lanes > 0))
         # Links arrive in any order, but a slot must mean the same in every pass.
-        told, place = told[sort_order(mix(links.target[told]))], np.full(len(level.code), -1, np.int32)
-        place[links.slot[told]] = np.arange(len(told))
-        reached = place.take(level.slots)
-        going = np.flatnonzero(reached >= 0)
-        positions = level.positions[going] + 1
+        told = told[sort_order(mix(links.target[told]))]
         # An end also marks a text's start, so the last one serves the first text.
-        positions[positions == size] = 0
-        pairs, slots = factorize(reached[going].astype(np.int64) << code_bits | tokens.codes[positions])
-        level = Level(above + 1, positions, slots, told[pairs >> code_bits], pairs & (1 << code_bits) - 1)
+        if above:
+            positions, lengths = level.positions_of(links.slot[told])
+            positions += 1
+            positions[positions == size] = 0
+            pairs = (np.arange(len(told)) << code_bits).repeat(lengths)
+        else:
+            place = np.full(len(codes), -1, np.int32)
+            place[links.slot[told]] = np.arange(len(told))
+            before = place.take(np.roll(tokens.codes, 1))
+            positions = np.flatnonzero(before >= 0)
+            pairs = np.left_shift(before.take(positions), code_bits, dtype=np.int64)
+        pairs |= tokens.codes.take(positions)
+        pairs, positions = sorted_together(pairs, positions)
+        level = Level(above + 1, positions, run_offsets(pairs), pairs, told, code_bits)
         yield level

@@ -18,7 +18,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm.arrays import offsets_of, run_offsets
+from tillwatch.llm.arrays import join_bytes, offsets_of, run_offsets
 from tillwatch.session import shuffle_partitions
 
 PARCELS = "bin long, parcel binary"
@@ -68,8 +68,7 @@ class Channel:
                 parts[name].append(field.reshape(width, records) if kind.kind == "i" else field.view(kind)[None])
         columns = {name: _from_planes(parts[name], kind) for name, kind in types}
         for name in self.rising:
-            for start, stop in pairwise(offsets_of([part.shape[1] for part in parts["to"]])):
-                columns[name][start:stop] = columns[name][start:stop].cumsum()
+            columns[name] = _from_steps(columns[name], offsets_of([part.shape[1] for part in parts["to"]]))
         return SimpleNamespace(**columns)
 
     @property
@@ -94,11 +93,18 @@ class Channel:
         digit = (to if self._hops == 1 else to // span % base).astype(np.min_scalar_type(base))
         order = np.argsort(digit, kind="stable")
         runs = run_offsets(digit[order])
-        fields = ((name, columns[name].astype(kind, copy=False)[order]) for name, kind in self._types.items())
-        planes = [_to_planes(_steps(values, runs) if name in self.rising else values) for name, values in fields]
+        planes = []
+        for name, kind in self._types.items():
+            values = columns[name].astype(kind, copy=False)
+            if name in self.rising:
+                planes.append(_to_planes(_steps(values.take(order), runs)))
+            else:
+                planes.append(_to_planes(values, order))
         compress = zstandard.ZstdCompressor(level=1).compress
         widths = bytes(len(field) * field.itemsize for field in planes)
-        contents = ([widths, *(field[:, a:b].tobytes() for field in planes)] for a, b in pairwise(runs))
+        # A slice of one row is copied whole, where a slice across rows would be copied byte by byte.
+        rows = [row.data for field in planes for row in field]
+        contents = ([widths, *(row[a:b] for row in rows)] for a, b in pairwise(runs.tolist()))
         parcels = [compress(b"".join(content)) for content in contents]
         bins = to[order[runs[:-1]]].astype(np.int64) // span * span + xxhash.xxh3_64_intdigest(to) % span
         return pa.record_batch({"bin": bins, "parcel": pa.array(parcels, pa.binary())})
@@ -111,15 +117,29 @@ def _steps(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return steps
 
 
-def _to_planes(values: np.ndarray) -> np.ndarray:
+def _from_steps(steps: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Undo :func:`_steps` in one running sum, in which each run first takes back the one before it."""
+    steps[runs[1:-1]] -= np.add.reduceat(steps, runs[:-1], dtype=steps.dtype)[:-1]
+    return steps.cumsum(dtype=steps.dtype)
+
+
+def _to_planes(values: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
     """Signed fields hold small numbers, which compress best with like bytes together. Unsigned ones hold hashes.
 
-    The high bytes that are zero in all numbers are left out.
+    The high bytes that are zero in all numbers are left out, before the numbers are put in ``order``.
     """
     if values.dtype.kind != "i":
-        return values[None]
-    bits = int(values.view(f"u{values.itemsize}").max(initial=1)).bit_length()
-    return np.stack([values.view(np.uint8)[byte :: values.itemsize] for byte in range(math.ceil(bits / 8))])
+        return (values if order is None else values.take(order))[None]
+    largest = int(values.view(f"u{values.itemsize}").max(initial=1))
+    rest = values.astype(np.min_scalar_type(largest))
+    if order is not None and (rest != rest[:1]).any():
+        rest = rest.take(order)
+    planes = np.empty((math.ceil(largest.bit_length() / 8), len(values)), np.uint8)
+    planes[0] = rest
+    for plane in planes[1:]:
+        rest >>= 8
+        plane[:] = rest
+    return planes
 
 
 def _from_planes(parts: list[np.ndarray], kind: np.dtype) -> np.ndarray:
@@ -128,9 +148,8 @@ def _from_planes(parts: list[np.ndarray], kind: np.dtype) -> np.ndarray:
     if kind.kind != "i":
         return np.concatenate(parts, axis=1)[0]
     offsets = offsets_of([part.shape[1] for part in parts]).tolist()
-    planes, values = np.zeros((max(map(len, parts)), offsets[-1]), np.uint8), np.zeros(offsets[-1], kind)
+    planes = np.zeros((max(map(len, parts)), offsets[-1]), np.uint8)
     for part, (start, stop) in zip(parts, pairwise(offsets)):
         planes[: len(part), start:stop] = part
-    for byte, plane in enumerate(planes):
-        values.view(np.uint8)[byte :: kind.itemsize] = plane
-    return values
+    values = join_bytes(planes)
+    return values.view(kind) if values.itemsize == kind.itemsize else values.astype(kind)

@@ -23,7 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import GOLDEN, factorize, list_array, mix, places, row_sums, run_offsets, sort_order
+from tillwatch.llm.arrays import (
+    GOLDEN,
+    factorize,
+    hash_places,
+    list_array,
+    mix,
+    places,
+    reuse_freed_memory,
+    row_sums,
+    run_offsets,
+    sort_order,
+)
 from tillwatch.llm.blocks import Block, Blocks
 from tillwatch.llm.contexts import END, LINK_FIELDS, Level, Tokens, address, descend, lanes_for
 from tillwatch.llm.parcels import PARCELS, Channel, bins_for
@@ -133,23 +144,25 @@ class SuffixTreeModel:
 
             levels = descend(tokens, linked, deepest)
             counts, followers = _answers_to(next(levels), told)
-            at_root = counts.take(tokens.codes)
-            base = (at_root + 1) / smoothed
-            chance, length = base.copy(), np.zeros(len(base), np.int32)
+            codes, is_known, base = tokens.codes.astype(np.intp), counts > 0, (counts + 1) / smoothed
+            chance, length = base.take(codes), np.zeros(len(codes), np.int16)
             for level in levels:
                 # A node's total is the count of the transition that leads to it.
-                source = linked.slot[level.link].take(level.slots)
-                in_state = np.flatnonzero(followers.take(source))
-                positions, source = level.positions[in_state], source[in_state]
+                source = linked.slot[level.reached]
                 total, distinct = counts.take(source), followers.take(source)
                 counts, followers = _answers_to(level, told)
-                own = np.maximum(counts.take(level.slots[in_state]) - discount, 0)
-                chance[positions] = (own + discount * distinct * chance[positions]) / total
-                length[positions] += 1
+                sizes, is_state = level.node_sizes, distinct > 0
+                in_state, sizes = is_state.repeat(sizes), sizes * is_state
+                positions = level.positions[in_state]
+                refined = chance.take(positions)
+                refined *= (discount * distinct).repeat(sizes)
+                refined += np.maximum(counts - discount, 0).repeat(np.diff(level.runs))[in_state]
+                refined /= total.repeat(sizes)
+                chance[positions], length[positions] = refined, level.depth
             return {
                 "n_tokens": np.diff(tokens.offsets),
-                "n_known": row_sums(at_root > 0, tokens.offsets),
-                "base_score": row_sums(np.log10(base), tokens.offsets),
+                "n_known": row_sums(is_known.take(codes), tokens.offsets),
+                "base_score": row_sums(np.log10(base).take(codes), tokens.offsets),
                 "score": row_sums(np.log10(chance), tokens.offsets),
                 "mean_context": row_sums(length, tokens.offsets) / np.diff(tokens.offsets),
             }
@@ -182,6 +195,7 @@ def _tokenized(docs: DataFrame, folder: str, block_bytes: int = BATCH_BYTES, kee
     """Blocks that carry their tokens, so that a text is split into words once and not on every level."""
 
     def with_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
+        reuse_freed_memory()
         texts = rows["text"] if keep_text else pa.nulls(len(rows), rows["text"].type)
         return pa.record_batch({"row": rows["row"], "text": texts}, metadata=Tokens.of(Texts.of(rows["text"])).pack())
 
@@ -189,14 +203,15 @@ def _tokenized(docs: DataFrame, folder: str, block_bytes: int = BATCH_BYTES, kee
 
 
 def _tokens(block: Block) -> Tokens:
+    reuse_freed_memory()
     return Tokens.unpack(block.rows.schema.metadata)
 
 
 def _answers_to(level: Level, answers: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
     """By slot, the count and the followers that a block was told, or 0."""
-    (counts, followers), here = np.zeros((2, len(level.code)), np.int64), answers.depth == level.depth
-    slots = answers.slot[here]
-    counts[slots], followers[slots] = answers.count[here], answers.followers[here]
+    (counts, followers), here = np.zeros((2, len(level)), np.int64), np.flatnonzero(answers.depth == level.depth)
+    slots = answers.slot.take(here).astype(np.intp)
+    counts[slots], followers[slots] = answers.count.take(here), answers.followers.take(here)
     return counts, followers
 
 
@@ -214,7 +229,8 @@ def _ask(
         levels = deque(descend(tokens, linked, depth), maxlen=2)
         columns = levels[-1].transitions(tokens, linked, root_lanes) | more(tokens, levels, linked, received)
         to = address(columns["node"], columns["lane"]) * channel.bins >> 32
-        return channel.send(to, block=np.full(len(to), block.number), slot=np.arange(len(to)), **columns)
+        slots = np.arange(len(to), dtype=np.int32)
+        return channel.send(to, block=np.full_like(slots, block.number), slot=slots, **columns)
 
     if not depth:
         return channel.deliver(blocks.scan(ask, PARCELS))
@@ -319,11 +335,11 @@ def _count_level(
 
     def own_counts(tokens: Tokens, levels: deque[Level], linked: SimpleNamespace, received: pa.Table) -> Columns:
         upper, level = levels[0], levels[-1]
-        count = np.bincount(level.slots, minlength=len(level.code))
         if not depth:
+            count = np.bincount(tokens.codes, minlength=len(level))
             return {"count": count, "parent": np.zeros_like(count), "in_parent": np.zeros_like(count)}
         told = answers.open(received.filter(pc.invert(received["is_link"])))
-        slots = level.slots_in(upper, len(tokens.codes))
+        count, slots = np.diff(level.runs), level.slots_in(upper, len(tokens.codes))
         return {"count": count, "parent": upper.nodes(linked)[slots], "in_parent": _answers_to(upper, told)[0][slots]}
 
     reported = _ask(blocks, above, root_lanes, channel, own_counts)
@@ -370,18 +386,20 @@ def _look_up(blocks: Blocks, above: list[DataFrame], root_lanes: int, facts: Dat
         asked, leads = questions.open(from_blocks), from_model.filter(pc.is_valid(from_model["target"]))
         symbols, counts, numbers = (_flat(from_model[name]) for name in ("symbols", "counts", "numbers"))
         lengths = pc.list_value_length(from_model["symbols"]).fill_null(0).to_numpy()
-        wanted = _key(asked.node, asked.symbol)
-        count = places(wanted, _key(from_model["node"].to_numpy().repeat(lengths), symbols))
-        lead = places(wanted, _key(leads["node"].to_numpy(), leads["symbol"].to_numpy()))
-        seen = np.flatnonzero(count >= 0)
-        linked = np.flatnonzero(lead >= 0) if depth else seen
+        known = _key(from_model["node"].to_numpy().repeat(lengths), symbols)
+        fact = hash_places(_key(asked.node, asked.symbol), known)
+        seen = np.flatnonzero(fact >= 0)
+        fact = fact.take(seen).astype(np.intp)
+        # Only a counted transition can lead anywhere, so each is looked up once, however many blocks ask.
+        lead = places(known, _key(leads["node"].to_numpy(), leads["symbol"].to_numpy())).take(fact)
+        linked = np.flatnonzero(lead >= 0) if depth else slice(None)
         # The added 0 serves the transitions that lead to no state.
         target, total, followers = (np.append(leads[name].to_numpy(), 0) for name in ("target", "total", "followers"))
-        target = target[lead[linked]] if depth else numbers[count[linked]]
+        target = target.take(lead[linked]) if depth else numbers.take(fact)
         return pa.concat_tables(
             [
-                _tell(links, depth, asked, linked, target=target, lanes=lanes_for(total)[lead[linked]]),
-                _tell(answers, depth, asked, seen, count=counts[count[seen]], followers=followers[lead[seen]]),
+                _tell(links, depth, asked, seen[linked], target=target, lanes=lanes_for(total).take(lead[linked])),
+                _tell(answers, depth, asked, seen, count=counts.take(fact), followers=followers.take(lead)),
             ]
         )
 
